@@ -34,6 +34,11 @@ def within(value: Column, low: float, high: float) -> Column:
     return F.when(value.between(low, high), value)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest number in ``[low, high]``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def is_finite(value: Column) -> Column:
     """Whether the value is neither NaN nor infinite."""
     return F.abs(value) < float("inf")

@@ -48,7 +48,9 @@ def score_batteries(samples: DataFrame, devices: DataFrame) -> DataFrame:
     )
     fleet = profiles.agg(*(_median(F.col(m)).alias(m) for m in _MEASURES)).first()
     compared = attach_summary(profiles, norms, ["model"])
-    excess = {m: F.col(m) - F.coalesce(f"{m}_norm", F.lit(fleet[m])) for m in _MEASURES}
+    # A mean of few steps is mostly noise, so its distance from the norm counts for less.
+    trust = F.col("step_count") / (F.col("step_count") + MIN_STEPS)
+    excess = {m: trust * (F.col(m) - F.coalesce(f"{m}_norm", F.lit(fleet[m]))) for m in _MEASURES}
     spread = compared.agg(*(_median(F.abs(excess[m])).alias(m) for m in _MEASURES)).first()
     z = {m: F.try_divide(excess[m] * _MAD_IN_SIGMAS, F.lit(spread[m])) for m in _MEASURES}
     worst = F.greatest(

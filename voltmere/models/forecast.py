@@ -2,25 +2,31 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.conditions import has_valid_level
+from voltmere.functions.numbers import clamp
 from voltmere.schema import BATTERY_STATES
 
 # A day's weight halves with every this many days of age.
 HALF_LIFE_DAYS = 28
 # A weekday's own mean counts half once it rests on this many days.
 PRIOR_WEEKS = 12
+# Daily means are noisy, so by default a forecast stays within this many points of the long-run
+# mean. Its error can then exceed that of the long-run mean by no more than this.
+MAX_SHIFT = 0.75
 # Keeps the weight of the oldest clocks above zero, for a state that has no others.
 _OLDEST_HALF_LIVES = 100
 
 
-def forecast_levels(samples: DataFrame, start: date, days: int = 7) -> DataFrame:
+def forecast_levels(
+    samples: DataFrame, start: date, days: int = 7, max_shift: float = MAX_SHIFT
+) -> DataFrame:
     """Each documented state's mean level for ``days`` from ``start``, forecast and as it turned out.
 
     The forecast uses only earlier days. It is their mean with recent days weighted up, moved part
-    of the way toward the mean of the same weekday.
+    of the way toward the mean of the same weekday, and held within ``max_shift`` of the plain mean.
     """
     end = start + timedelta(days=days - 1)
     daily = (
@@ -33,20 +39,22 @@ def forecast_levels(samples: DataFrame, start: date, days: int = 7) -> DataFrame
     is_past, is_target = F.col("observed") < start, F.col("observed") == F.col("date")
     same_weekday = is_past & (F.weekday("observed") == F.weekday("date"))
     half_lives = F.least(F.datediff(F.lit(start), "observed") / HALF_LIFE_DAYS, F.lit(_OLDEST_HALF_LIVES))
-    weight = F.col("records") * F.pow(0.5, half_lives)
+    recency = F.pow(0.5, half_lives)
 
-    def weighted_level(included):
-        return F.sum(F.when(included, weight * F.col("level"))) / F.sum(F.when(included, weight))
+    def mean_level(included: Column, weight: Column) -> Column:
+        records = F.when(included, weight * F.col("records"))
+        return F.sum(records * F.col("level")) / F.sum(records)
 
-    usual = weighted_level(is_past)
+    long_run, recent = mean_level(is_past, F.lit(1)), mean_level(is_past, recency)
     trust = F.count_if(same_weekday) / (F.count_if(same_weekday) + PRIOR_WEEKS)
-    forecast = usual + trust * F.coalesce(weighted_level(same_weekday) - usual, F.lit(0.0))
+    expected = recent + trust * F.coalesce(mean_level(same_weekday, recency) - recent, F.lit(0.0))
+    forecast = long_run + clamp(expected - long_run, -max_shift, max_shift)
     return (
         daily.groupBy("date", "battery_state")
         .agg(
             F.sum(F.when(is_target, F.col("records")).otherwise(0)).alias("records"),
             F.max(F.when(is_target, F.col("level"))).alias("actual_level"),
-            F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0)).alias("forecast_level"),
+            clamp(forecast, 0.0, 100.0).alias("forecast_level"),
             F.bool_or(is_past).alias("has_past"),
         )
         .where("has_past")

@@ -1,5 +1,7 @@
 """Loading and reading relational tables, with all executors connected at once."""
 
+import math
+import sys
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -18,6 +20,8 @@ FACT_BATCH_ROWS = 5000
 
 _CONNECTION_PROPERTIES = ("user", "password", "driver")
 _DERBY_LONGEST_VARCHAR = 32672
+# Derby has no infinite numbers, so the largest finite ones stand in for them.
+_DERBY_INFINITIES = {math.inf: sys.float_info.max, -math.inf: -sys.float_info.max}
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class Database:
 
     @property
     def is_derby(self) -> bool:
-        """Whether Derby's limits on indexed text apply."""
+        """Whether Derby's limits on indexed text and infinite numbers apply."""
         return self.url.startswith("jdbc:derby:")
 
 
@@ -113,7 +117,11 @@ def jdbc_read(spark: SparkSession, database: Database, table: str, key: str = "i
         reader = reader.options(
             partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=database.connections
         )
-    return reader.load()
+    rows = reader.load()
+    if database.is_derby:
+        infinities = {stand_in: value for value, stand_in in _DERBY_INFINITIES.items()}
+        rows = rows.replace(infinities, subset=_floating(rows))
+    return rows
 
 
 def jdbc_row_count(spark: SparkSession, database: Database, table: str) -> int:
@@ -146,8 +154,9 @@ def jdbc_ensure_index(
 
 
 def _writer(rows: DataFrame, database: Database, table: str, batch_rows: int) -> DataFrameWriter:
-    floating = [name for name, data_type in rows.dtypes if data_type in FLOATING_TYPES]
-    storable = rows.withColumns({name: nan_to_null(F.col(name)) for name in floating})
+    storable = rows.withColumns({name: nan_to_null(F.col(name)) for name in _floating(rows)})
+    if database.is_derby:
+        storable = storable.replace(_DERBY_INFINITIES, subset=_floating(rows))
     return storable.write.format("jdbc").options(
         url=database.url,
         dbtable=table,
@@ -157,6 +166,10 @@ def _writer(rows: DataFrame, database: Database, table: str, batch_rows: int) ->
     )
 
 
+def _floating(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if data_type in FLOATING_TYPES]
+
+
 def _first_row(spark: SparkSession, database: Database, query: str) -> list[str | None]:
     with _statement(spark, database) as statement:
         answer = statement.executeQuery(query)
