@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmere.battery import resampling, sessions, steps, thinning
+from voltmere.battery import resampling, sessions, steps, strain, thinning
 from voltmere.sources.tables import read_devices, read_samples
 
 
@@ -46,6 +46,16 @@ def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.state_transitions(read_samples(spark, data_dir))
 
 
+def flat_battery_shutdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time a phone ran empty and restarted, and for how long it was off."""
+    return strain.flat_battery_shutdowns(read_samples(spark, data_dir))
+
+
+def time_at_full_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their time on each kind of charger the phones of each brand sit at 100%."""
+    return strain.time_at_full_charge(read_samples(spark, data_dir), read_devices(spark, data_dir))
+
+
 def time_weighted_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily battery level per state, weighted by time instead of by sample."""
     return resampling.time_weighted_daily_level(read_samples(spark, data_dir))

@@ -1,4 +1,4 @@
-"""From irregular samples to regular time, so that chatty phones don't weigh more than quiet ones."""
+"""From irregular samples to regular time, so that chatty phones weigh no more than quiet ones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +52,12 @@ def resample_hourly(samples: DataFrame, max_age_hours: int = MAX_AGE_HOURS) -> D
     taken, hour = F.col("timestamp"), F.col("hour_start")
     readings = ["battery_level", "battery_state", "charger"]
     outdated_at = F.least("next_timestamp", taken + duration(max_age_hours * SECONDS_PER_HOUR))
-    hours_spanned = F.floor(seconds_between(start_of_hour(taken), outdated_at) / SECONDS_PER_HOUR)
+    first_hour = start_of_hour(taken)
+    hours_spanned = F.floor(seconds_between(first_hour, outdated_at) / SECONDS_PER_HOUR)
     return (
         neighbours(samples.where(has_valid_level()), first=readings)
         .withColumn("hours", F.explode(F.sequence(F.lit(0), hours_spanned)))
-        .withColumn("hour_start", start_of_hour(taken) + duration(F.col("hours") * SECONDS_PER_HOUR))
+        .withColumn("hour_start", first_hour + duration(F.col("hours") * SECONDS_PER_HOUR))
         .where((taken <= hour) & (hour < outdated_at))
         .select(
             "device_id",

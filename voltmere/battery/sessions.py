@@ -18,7 +18,8 @@ def charger_sessions(samples: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS)
     Samples with an unknown charger or an unreal level are ignored and break nothing.
     """
     usable = samples.where(conditions.has_known_charger() & conditions.has_valid_level())
-    numbered = _with_session_number(usable.select(*_KEYS, "charger", "battery_level"), max_gap_seconds)
+    narrow = usable.select(*_KEYS, "charger", "battery_level")
+    numbered = _with_session_number(narrow, max_gap_seconds)
     reading = F.struct("timestamp", "id", "battery_level")
     sessions = numbered.groupBy("device_id", "session_number", "charger").agg(
         F.min(reading).alias("first"), F.max(reading).alias("last"), F.count("*").alias("records")

@@ -25,14 +25,17 @@ DRAIN_SETTINGS = (
 )
 
 
-def neighbours(samples: DataFrame, both: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
+def neighbours(
+    samples: DataFrame, both: Sequence[str] = (), first: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct sample with the ``seconds`` to its device's next one, null for the last.
 
     Only the columns named are shuffled. Those in ``both`` also come as ``next_<column>``.
     """
     narrow = samples.select("device_id", "timestamp", "id", *both, *first)
     paired = Histories.of(narrow).with_next("timestamp", *both).rows
-    return paired.withColumn("seconds", seconds_between(F.col("timestamp"), F.col("next_timestamp")))
+    gap = seconds_between(F.col("timestamp"), F.col("next_timestamp"))
+    return paired.withColumn("seconds", gap)
 
 
 def level_steps(samples: DataFrame, first: Sequence[str] = ()) -> DataFrame:

@@ -111,7 +111,7 @@ def _per_group(rows: DataFrame, group: str, compute, columns: str) -> DataFrame:
 
 
 class _Crossing(NamedTuple):
-    """A block entered by ``entered_by[i]``, but after the entry before, frees at ``free_after[i]``."""
+    """Entered by ``entered_by[i]``, but after the entry before, it frees at ``free_after[i]``."""
 
     entered_by: np.ndarray
     free_after: np.ndarray
@@ -173,19 +173,44 @@ def _chained(crossings: pd.DataFrame) -> dict[str, list[int]]:
 
 def _walk_slices(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
     """Drop copies from sorted rows, and set ``free_at`` to the free time after each row."""
-    current_slice = previous_id = free_at = None
-    for batch in batches:
-        names = ("device_id", SLICE, "id", "time", "free_at")
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-        free_times, is_distinct = [], []
-        for device, slice_number, sample_id, time, entry in zip(*columns):
-            if (device, slice_number) != current_slice:
-                current_slice, free_at = (device, slice_number), entry
-            if time >= free_at:
-                free_at = time + gap
-            free_times.append(free_at)
-            is_distinct.append(sample_id != previous_id)
-            previous_id = sample_id
-        position = batch.schema.get_field_index("free_at")
-        updated = batch.set_column(position, "free_at", pa.array(free_times, pa.int64()))
-        yield updated.filter(pa.array(is_distinct, pa.bool_()))
+    last = None
+    for batch in filter(len, batches):
+        device, slice_number, sample_id, time, entry = (
+            batch[name].to_numpy(zero_copy_only=False)
+            for name in ("device_id", SLICE, "id", "time", "free_at")
+        )
+        # Numbers the slices in this batch. The first may have begun in the batch before.
+        run = np.cumsum(_changes(device) | _changes(slice_number))
+        is_distinct = _changes(sample_id)
+        if last and (last["device_id"], last[SLICE]) == (device[0], slice_number[0]):
+            entry = np.where(run == 1, last["free_at"], entry)
+            is_distinct[0] = sample_id[0] != last["id"]
+        free_at = pa.array(_free_times(time, entry, run, gap))
+        walked = batch.set_column(batch.schema.get_field_index("free_at"), "free_at", free_at)
+        (last,) = walked.select(["device_id", SLICE, "id", "free_at"])[-1:].to_pylist()
+        yield walked.filter(pa.array(is_distinct))
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
+
+
+def _free_times(time: np.ndarray, entry: np.ndarray, run: np.ndarray, gap: int) -> np.ndarray:
+    """The free time after each row of several sorted runs, each entered at its ``entry``.
+
+    The rows that aren't too early are laid on one line, with a gap between runs, so that a single
+    chain passes through all kept rows. Doubling its stride finds them in few array operations.
+    """
+    rows = np.flatnonzero(time >= entry)
+    if not rows.size:
+        return entry
+    distances = np.minimum(np.diff(time[rows], prepend=time[rows[0]]), gap)
+    line = np.cumsum(np.where(_changes(run[rows]), gap, distances))
+    stride = np.append(np.searchsorted(line, line + gap), rows.size)
+    kept = np.zeros(1, dtype=np.int64)
+    while kept[-1] < rows.size:
+        kept, stride = np.append(kept, stride[kept]), stride[stride]
+    last_kept = kept[np.searchsorted(kept, np.arange(rows.size), side="right") - 1]
+    free_at = entry.copy()
+    free_at[rows] = time[rows[last_kept]] + gap
+    return free_at

@@ -40,6 +40,28 @@ drain_steps AS (
 device_brands AS (
     SELECT DISTINCT id AS device_id, brand FROM devices WHERE brand <> ''
 ),
+-- Each device's record in each delivery that changed it.
+device_versions AS (
+    SELECT
+        * EXCLUDE (delivered_at), row_number() OVER device::INT AS version,
+        delivered_at AS valid_from, lead(delivered_at) OVER device AS valid_to
+    FROM (
+        FROM (
+            FROM (FROM devices UNION ALL BY NAME FROM device_updates)
+            QUALIFY row_number() OVER (
+                PARTITION BY id, delivered_at
+                ORDER BY
+                    created_at DESC, brand DESC, manufacturer DESC, model DESC, os_version DESC,
+                    kernel_version DESC, is_root DESC
+            ) = 1
+        )
+        QUALIFY (brand, manufacturer, model, os_version, kernel_version, is_root, created_at)
+            IS DISTINCT FROM
+            lag((brand, manufacturer, model, os_version, kernel_version, is_root, created_at))
+                OVER (PARTITION BY id ORDER BY delivered_at NULLS FIRST)
+    )
+    WINDOW device AS (PARTITION BY id ORDER BY delivered_at NULLS FIRST)
+),
 -- Dashboard date ranges with their open ends filled in.
 ranges AS (
     SELECT

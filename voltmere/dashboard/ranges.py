@@ -20,7 +20,8 @@ def range_totals(samples: DataFrame, filters: DataFrame) -> DataFrame:
     doesn't grow with the number of filters. A device is counted on its first day in the range: the
     one whose previous active day, if any, lies before the range.
     """
-    first_in_range = F.col("previous_date").isNull() | (F.col("previous_date") < F.col("start_date"))
+    previous = F.col("previous_date")
+    first_in_range = previous.isNull() | (previous < F.col("start_date"))
     counts = (
         join_date_ranges(return_visits(samples), filters)
         .groupBy("filter_id")

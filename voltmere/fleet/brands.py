@@ -85,7 +85,8 @@ def most_often_low_by_country(samples: DataFrame, devices: DataFrame, k: int = 3
     Samples without a country or a valid time zone drop out.
     """
     local_hour = F.hour(local_clock(samples.sparkSession, F.col("timestamp"), "timezone"))
-    low = filters.filter_low_before(filters.filter_on_battery(samples).withColumn("hour", local_hour))
+    on_battery = filters.filter_on_battery(samples)
+    low = filters.filter_low_before(on_battery.withColumn("hour", local_hour))
     located = low.select(F.lower(F.trim("country_code")).alias("country"), "device_id")
     branded = (
         filters.filter_non_empty(located, ["country"])

@@ -6,7 +6,7 @@ samples.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmere.functions.clock import is_plausible
@@ -41,7 +41,7 @@ def rolling_active(samples: DataFrame, window_days: Sequence[int] = (1, 7, 28))
     )
     age = F.col("age")
 
-    def devices_if(condition):
+    def devices_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("devices")).otherwise(0))
 
     active = [

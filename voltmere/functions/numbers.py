@@ -47,3 +47,8 @@ def is_finite(value: Column) -> Column:
 def share_of_rows(condition: Column) -> Column:
     """Aggregate: the share of a group's rows that meet ``condition``. Null counts as no."""
     return F.count_if(condition) / F.count("*")
+
+
+def approx_median(value: Column) -> Column:
+    """Aggregate: a value within 0.1% in rank of the median, from a sketch of bounded size."""
+    return F.percentile_approx(value, 0.5, 1000)

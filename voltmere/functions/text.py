@@ -1,9 +1,10 @@
 """Text expressions."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def quoted(name: str) -> str:
     """A column name in the form that is safe in expressions whatever characters it has."""
@@ -18,14 +19,11 @@ def is_non_empty(text: Column) -> Column:
 def spelling_key(text: Column) -> Column:
     """One form for spellings that differ in case, outer spaces or Unicode composition.
 
-    Spark has no Unicode normalisation, so this runs in Python: use it on dimensions, not facts.
+    Spark has no function for the composed form (NFC), but ships with ICU, which does.
     """
-
-    @F.pandas_udf("string")
-    def normalised(spellings: pd.Series) -> pd.Series:
-        return spellings.astype("string").str.lower().str.normalize("NFC")
-
-    return normalised(F.trim(text))
+    folded = F.lower(F.trim(text))
+    composed = F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), folded, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def clock_text(clock: Column) -> Column:

@@ -60,3 +60,13 @@ def compact(
         table.rewrite(rows.drop("_first_file", "_files"), file_count=file_count)
     before = metadata_table(spark, days, _DAY_FILES_SCHEMA).selectExpr("date", "files files_before")
     return before.join(files_per_day(spark, folder).selectExpr("date", "files files_after"), "date")
+
+
+def compact_and_count(
+    spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact a lake of samples, and add the ``records`` and ``distinct_ids`` each day then has."""
+    file_counts = compact(spark, folder, target_bytes)
+    days = spark.read.schema("id bigint, date date").parquet(folder).groupBy("date")
+    contents = days.agg(F.count("*").alias("records"), F.count_distinct("id").alias("distinct_ids"))
+    return file_counts.join(contents, "date")

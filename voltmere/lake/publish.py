@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.sources import storage
-from voltmere.sources.files import file_names, spread_files, task_file_system
+from voltmere.sources.files import file_names, parquet_footers, spread_files, task_file_system
 from voltmere.sources.parquet import require_parquet_files, store
 from voltmere.sources.tables import metadata_table
 
@@ -57,6 +57,28 @@ def publish(
     return receipts
 
 
+def publish_and_confirm(
+    spark: SparkSession, processed_dir: str, lake_dir: str, inventory: DataFrame | None = None
+) -> DataFrame:
+    """Publish, publish again to confirm that nothing is left, and account for each file's rows.
+
+    ``row_count`` is read from the processed file, and ``rows_added`` from the copy that these two
+    runs made of it, if any.
+    """
+    first = publish(spark, processed_dir, lake_dir, inventory)
+    second = publish(spark, processed_dir, lake_dir, inventory)
+    offered = parquet_footers(spark, processed_dir).selectExpr("path AS object_name", "row_count")
+    stored = parquet_footers(spark, lake_dir).selectExpr("path AS object_name", "row_count AS held")
+    was_uploaded = F.lit("uploaded").isin(F.col("action"), F.col("rerun_action"))
+    return (
+        offered.join(first.select("object_name", "action"), "object_name")
+        .join(second.selectExpr("object_name", "action AS rerun_action"), "object_name")
+        .join(stored, "object_name", "left")
+        .withColumn("rows_added", F.when(was_uploaded, F.col("held")).otherwise(0))
+        .drop("held")
+    )
+
+
 def _copy(objects: DataFrame, source_dir: str, target_dir: str) -> DataFrame:
     """Copy files byte for byte in tasks, and add the time at which each was stored.
 

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmere.lake import deliveries, retention
-from voltmere.operators.cleaning import require_keys
+from voltmere.lake import deliveries, history, retention
+from voltmere.operators.cleaning import clean_samples, require_keys
 from voltmere.sources.parquet import write_parquet
 from voltmere.sources.tables import read_devices, read_raw_samples, read_samples, read_table
 from voltmere.workspace import new_folder
@@ -54,3 +54,17 @@ def upsert_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{new_folder(spark, 'dimension')}/devices"
     table = deliveries.create_device_table(read_devices(spark, data_dir), folder)
     return deliveries.merge_devices(table, read_table(spark, data_dir, "device_updates"))
+
+
+def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each device has had, with the period in which it held."""
+    updates = read_table(spark, data_dir, "device_updates")
+    return history.device_history(read_devices(spark, data_dir), updates)
+
+
+def join_devices_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported and delivered sample with its device's brand and system version back then."""
+    delivered = clean_samples(read_table(spark, data_dir, "sample_updates"))
+    samples = read_samples(spark, data_dir).unionByName(delivered)
+    joined = history.join_devices_as_of(samples, device_history(spark, data_dir))
+    return joined.select("id", "device_id", "timestamp", "version", "brand", "model", "os_version")

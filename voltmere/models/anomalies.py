@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.battery.steps import drain_steps
-from voltmere.models.learning import celsius, cpu_load, indicator, millivolts
+from voltmere.functions.numbers import approx_median
+from voltmere.functions.sensors import celsius, millivolts
+from voltmere.models.learning import cpu_load, indicator
 from voltmere.operators.joins import attach_summary, device_label
 from voltmere.operators.ordering import rank_descending
 from voltmere.workspace import materialize
@@ -43,22 +45,20 @@ def score_batteries(samples: DataFrame, devices: DataFrame) -> DataFrame:
     )
     norms = (
         profiles.groupBy("model")
-        .agg(F.count("*").alias("peers"), *(_median(F.col(m)).alias(f"{m}_norm") for m in _MEASURES))
+        .agg(
+            F.count("*").alias("peers"),
+            *(approx_median(F.col(m)).alias(f"{m}_norm") for m in _MEASURES),
+        )
         .where(F.col("peers") >= MIN_PEERS)
     )
-    fleet = profiles.agg(*(_median(F.col(m)).alias(m) for m in _MEASURES)).first()
+    fleet = profiles.agg(*(approx_median(F.col(m)).alias(m) for m in _MEASURES)).first()
     compared = attach_summary(profiles, norms, ["model"])
     # A mean of few steps is mostly noise, so its distance from the norm counts for less.
     trust = F.col("step_count") / (F.col("step_count") + MIN_STEPS)
     excess = {m: trust * (F.col(m) - F.coalesce(f"{m}_norm", F.lit(fleet[m]))) for m in _MEASURES}
-    spread = compared.agg(*(_median(F.abs(excess[m])).alias(m) for m in _MEASURES)).first()
+    spread = compared.agg(*(approx_median(F.abs(excess[m])).alias(m) for m in _MEASURES)).first()
     z = {m: F.try_divide(excess[m] * _MAD_IN_SIGMAS, F.lit(spread[m])) for m in _MEASURES}
-    worst = F.greatest(
-        *(
-            F.struct(F.coalesce(sign * z[m], F.lit(0.0)).alias("score"), F.lit(name).alias("symptom"))
-            for name, (m, sign) in SYMPTOMS.items()
-        )
-    )
+    worst = F.greatest(*(_finding(name, sign * z[m]) for name, (m, sign) in SYMPTOMS.items()))
     scored = compared.select(
         "device_id",
         "model",
@@ -72,8 +72,8 @@ def score_batteries(samples: DataFrame, devices: DataFrame) -> DataFrame:
     return rank_descending(scored, score, block=F.floor(F.asinh(score) * _SCORE_BLOCKS_PER_SIGMA))
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
+def _finding(symptom: str, score: Column) -> Column:
+    return F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), F.lit(symptom).alias("symptom"))
 
 
 def _device_profiles(samples: DataFrame) -> DataFrame:

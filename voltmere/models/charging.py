@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from voltmere.functions import conditions
 from voltmere.functions.clock import clock_literal, seconds_between
-from voltmere.models.learning import LinearClassifier, indicator, millivolts, rounded
+from voltmere.functions.numbers import approx_median
+from voltmere.functions.sensors import millivolts
+from voltmere.models.learning import LinearClassifier, indicator, rounded
 from voltmere.operators.history import Histories
 from voltmere.operators.joins import attach_summary
 from voltmere.schema import BATTERY_STATES, CHARGERS
@@ -70,7 +72,7 @@ def predict_time_to_full(samples: DataFrame, cutoff: date) -> DataFrame:
     own_paces = (
         paced.where(in_training)
         .groupBy("device_id")
-        .agg(F.pow(_median(F.col("pace") / F.col("usual_pace")), trust).alias("own_pace"))
+        .agg(F.pow(approx_median(F.col("pace") / F.col("usual_pace")), trust).alias("own_pace"))
     )
     predicted = missing * F.col("usual_pace") * F.coalesce("own_pace", F.lit(1.0))
     later = paced.where(F.col("timestamp") >= clock_literal(cutoff))
@@ -91,7 +93,8 @@ def impute_charger(samples: DataFrame, cutoff: date) -> DataFrame:
     readings = samples.select(
         "id", "date", "charger", "battery_state", "battery_level", "voltage"
     ).distinct()
-    in_training = F.coalesce(conditions.has_known_charger(), F.lit(False)) & (F.col("date") < cutoff)
+    is_labelled = F.coalesce(conditions.has_known_charger(), F.lit(False))
+    in_training = is_labelled & (F.col("date") < cutoff)
     training = materialize(readings.where(in_training), "labelled-samples")
     lift, state = F.col("lift"), F.col("battery_state")
     features = [
@@ -113,18 +116,15 @@ def impute_charger(samples: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
-
-
 def _usual_pace(training: DataFrame) -> Column:
     """The median pace by source and band, else by source, else overall, as a lookup expression.
 
     There are four sources and twenty bands, so the medians are collected.
     """
     key = F.concat_ws("/", "source", "band")
-    medians = training.rollup("source", "band").agg(_median(F.col("pace")).alias("pace"))
-    paces = {"": _MINUTES_PER_POINT_UNTRAINED, **dict(medians.select(key, "pace").dropna().collect())}
+    medians = training.rollup("source", "band").agg(approx_median(F.col("pace")).alias("pace"))
+    learned = dict(medians.select(key, "pace").dropna().collect())
+    paces = {"": _MINUTES_PER_POINT_UNTRAINED, **learned}
     table = F.map_from_arrays(F.lit(list(paces)), F.lit(list(paces.values())))
     return F.coalesce(table[key], table[F.col("source")], F.lit(paces[""]))
 

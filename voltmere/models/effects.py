@@ -77,5 +77,5 @@ def _fit_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
         )
         fitted[factor] = materialize(refitted, "drain-effects")
         weighted = cells.join(fitted[factor].drop("step_count"), factor)
-    named = {factor: rows.withColumnRenamed(factor, "factor_value") for factor, rows in fitted.items()}
+    named = {name: rows.withColumnRenamed(name, "factor_value") for name, rows in fitted.items()}
     return stack_named(named, "factor")

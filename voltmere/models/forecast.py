@@ -23,7 +23,7 @@ _OLDEST_HALF_LIVES = 100
 def forecast_levels(
     samples: DataFrame, start: date, days: int = 7, max_shift: float = MAX_SHIFT
 ) -> DataFrame:
-    """Each documented state's mean level for ``days`` from ``start``, forecast and as it turned out.
+    """Each documented state's forecast and real mean level for ``days`` from ``start``.
 
     The forecast uses only earlier days. It is their mean with recent days weighted up, moved part
     of the way toward the mean of the same weekday, and held within ``max_shift`` of the plain mean.
@@ -38,8 +38,8 @@ def forecast_levels(
     )
     is_past, is_target = F.col("observed") < start, F.col("observed") == F.col("date")
     same_weekday = is_past & (F.weekday("observed") == F.weekday("date"))
-    half_lives = F.least(F.datediff(F.lit(start), "observed") / HALF_LIFE_DAYS, F.lit(_OLDEST_HALF_LIVES))
-    recency = F.pow(0.5, half_lives)
+    half_lives = F.datediff(F.lit(start), "observed") / HALF_LIFE_DAYS
+    recency = F.pow(0.5, F.least(half_lives, F.lit(_OLDEST_HALF_LIVES)))
 
     def mean_level(included: Column, weight: Column) -> Column:
         records = F.when(included, weight * F.col("records"))

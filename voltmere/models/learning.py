@@ -35,18 +35,6 @@ def screen_light() -> Column:
     return indicator(F.col("screen_on")) * brightness / 255
 
 
-def millivolts() -> Column:
-    """The battery's voltage if it is possible, else null. Some phones report it in volts."""
-    voltage = F.col("voltage")
-    return F.coalesce(within(voltage, 2000, 6000), within(voltage, 2, 6) * 1000)
-
-
-def celsius() -> Column:
-    """The battery's temperature if it is possible, else null. Some phones report it in tenths."""
-    temperature = F.col("temperature")
-    return F.coalesce(within(temperature, -30, 90), within(temperature, 90, 900) / 10)
-
-
 def rounded(value: Column, step: float) -> Column:
     """The nearest multiple of ``step``."""
     return F.rint(value / step) * step
@@ -59,7 +47,8 @@ def feature_vector(features: Sequence[Column]) -> Column:
 
 def weighted_sum(weights: Sequence[float], features: Sequence[Column]) -> Column:
     """A linear model as a plain expression, so that predictions run in generated code."""
-    return sum((float(w) * feature for w, feature in zip(weights, features, strict=True)), F.lit(0.0))
+    terms = (float(weight) * feature for weight, feature in zip(weights, features, strict=True))
+    return sum(terms, F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -90,7 +79,11 @@ class LinearClassifier:
             "cases",
         )
         model = LogisticRegression(
-            family="multinomial", weightCol="cases", regParam=_RIDGE, maxIter=max_iterations, tol=1e-4
+            family="multinomial",
+            weightCol="cases",
+            regParam=_RIDGE,
+            maxIter=max_iterations,
+            tol=1e-4,
         ).fit(training)
         return cls(
             dict(zip(classes, model.interceptVector.toArray().tolist())),

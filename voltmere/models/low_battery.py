@@ -90,7 +90,8 @@ def risk_by_level(
 def _outlook_features() -> list[Column]:
     """The charge to spare against the time still to go, and whether the phone is in use."""
     spare = rounded(F.col("battery_level") - LOW_LEVEL, 2) + 1
-    hours_left = rounded(EVENING_HOUR - F.hour("timestamp") - F.minute("timestamp") / 60, 0.5) + 0.25
+    time_of_day = F.hour("timestamp") + F.minute("timestamp") / 60
+    hours_left = rounded(EVENING_HOUR - time_of_day, 0.5) + 0.25
     return [
         spare,
         hours_left,

@@ -21,7 +21,9 @@ HOLDOUT_START = date(2024, 3, 1)
 FORECAST_START = date(2024, 3, 11)
 
 
-def learn_battery_drain(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def learn_battery_drain(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The predicted and the real loss of battery for each held-out unplugged step."""
     return drain.predict_drain(read_samples(spark, data_dir), read_devices(spark, data_dir), cutoff)
 
@@ -33,7 +35,9 @@ def learn_low_battery_before_evening(
     return low_battery.predict_low_before_evening(read_samples(spark, data_dir), cutoff)
 
 
-def learn_time_to_full(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def learn_time_to_full(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The predicted and the real minutes until 100% for each held-out charging sample."""
     return charging.predict_time_to_full(read_samples(spark, data_dir), cutoff)
 
@@ -45,7 +49,9 @@ def impute_missing_charger(
     return charging.impute_charger(read_samples(spark, data_dir), cutoff)
 
 
-def forecast_daily_level(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def forecast_daily_level(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START
+) -> DataFrame:
     """A seven-day forecast of the mean level in each battery state, beside the real figures."""
     return forecast.forecast_levels(read_samples(spark, data_dir), start)
 

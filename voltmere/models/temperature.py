@@ -2,7 +2,7 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.numbers import is_finite
@@ -84,10 +84,10 @@ def _summary(bounded: DataFrame) -> DataFrame:
     value, low, high = F.col("temperature"), F.col("low"), F.col("high")
     kept = value.between(low, high)
 
-    def readings(condition):
+    def readings(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("records")).otherwise(0))
 
-    def kept_mean(term):
+    def kept_mean(term: Column) -> Column:
         return F.sum(F.when(kept, term * F.col("records"))) / readings(kept)
 
     means = bounded.groupBy("model").agg(kept_mean(value).alias("mean"))

@@ -80,7 +80,8 @@ def unpublished_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = cleaning.require_keys(read_raw_samples(spark, data_dir)).select(
         sample_object_name().alias("object_name"), *READING_COLUMNS
     )
-    return joins.unpublished_rows(readings, read_table(spark, data_dir, "lake_objects"), "object_name")
+    published = read_table(spark, data_dir, "lake_objects")
+    return joins.unpublished_rows(readings, published, "object_name")
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,8 @@ def distinct_devices_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean battery level per hour of the day and charger."""
-    return aggregates.average_by(read_samples(spark, data_dir), ["hour", "charger"], "battery_level")
+    samples = read_samples(spark, data_dir)
+    return aggregates.average_by(samples, ["hour", "charger"], "battery_level")
 
 
 def share_within(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from voltmere.functions.numbers import FLOATING_TYPES, round_to
@@ -75,14 +75,15 @@ def partition_candidates(table: DataFrame, order_by: str = "id") -> DataFrame:
         schema = "column_name string, data_type string, example string"
         return metadata_table(table.sparkSession, [], schema)
 
-    def described(name: str, kind: str):
+    def described(name: str, kind: str) -> Column:
         value = F.col(quoted(name))
         placed = F.struct(F.col(order_by).alias("place"), value.alias("value"))
         first = F.min(F.when(value.isNotNull(), placed))["value"]
+        example = clock_text(first) if kind == "timestamp_ntz" else first.cast("string")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(kind).alias("data_type"),
-            (clock_text(first) if kind == "timestamp_ntz" else first.cast("string")).alias("example"),
+            example.alias("example"),
         )
 
     examples = F.array(*(described(name, kind) for name, kind in candidates))
@@ -133,7 +134,8 @@ def cluster_candidates(
         .where(_has_value())
         .withColumn("distinct_values", F.count("*").over(Window.partitionBy("column_name")))
     )
-    return _commonest(counts.where(F.col("distinct_values").between(low, high)), k, ["distinct_values"])
+    candidates = counts.where(F.col("distinct_values").between(low, high))
+    return _commonest(candidates, k, ["distinct_values"])
 
 
 def column_stats(table: DataFrame) -> DataFrame:
@@ -183,7 +185,7 @@ def _present(name: str, kind: str) -> str:
     return f"nanvl({quoted(name)}, NULL)" if kind in FLOATING_TYPES else quoted(name)
 
 
-def _has_value():
+def _has_value() -> Column:
     return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in _SLOT_TYPES))
 
 
@@ -193,22 +195,22 @@ def _per_column(table: DataFrame, **measures: Callable[[str], str]) -> DataFrame
         ", ".join(f"'{label}', {sql(_present(name, kind))}" for label, sql in measures.items())
         for name, kind in table.dtypes
     )
-    totals = table.selectExpr(f"array({', '.join(f'named_struct({r})' for r in records)}) AS totals")
+    structs = ", ".join(f"named_struct({record})" for record in records)
+    totals = table.selectExpr(f"array({structs}) AS totals")
     return totals.select(F.posexplode("totals")).select(
         F.lit(table.columns)[F.col("pos")].alias("column_name"), "col.*"
     )
 
 
-def _counts_by_column(table: DataFrame):
+def _counts_by_column(table: DataFrame) -> GroupedData:
     """Value counts grouped by column, with a group for each column even in an empty table."""
     nothing = describe_schema(table).select("column_name", F.lit(0).alias("occurrences"))
     return value_counts(table).unionByName(nothing, allowMissingColumns=True).groupBy("column_name")
 
 
 def _commonest(counts: DataFrame, k: int, extra: Sequence[str] = ()) -> DataFrame:
-    as_text = F.coalesce(
-        "text", F.col("whole").cast("string"), F.col("flag").cast("string"), clock_text(F.col("clock"))
-    )
+    whole, flag = F.col("whole").cast("string"), F.col("flag").cast("string")
+    as_text = F.coalesce("text", whole, flag, clock_text(F.col("clock")))
     return top_k_within(counts, ["column_name"], [F.desc("occurrences"), *_SLOT_TYPES], k).select(
         "column_name",
         *extra,

@@ -11,14 +11,15 @@ from voltmere.sources.files import list_files, parquet_footers
 
 
 def file_inventory(spark: SparkSession, root: str, limit: int = 30) -> DataFrame:
-    """The first ``limit`` files below ``root`` by path, their sizes, and the number of all files."""
-    numbered = list_files(spark, root).select(
+    """The first ``limit`` files below ``root`` by path, with sizes and the number of all files."""
+    files = list_files(spark, root)
+    first = files.orderBy("path").limit(limit)
+    return first.select(
         "path",
         F.row_number().over(Window.orderBy("path")).alias("position"),
-        F.count("*").over(Window.partitionBy()).alias("total_files"),
+        files.agg(F.count("*")).scalar().alias("total_files"),
         _size_mib().alias("size_mib"),
     )
-    return numbered.where(F.col("position") <= limit).orderBy("position")
 
 
 def file_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +38,7 @@ def file_summary(spark: SparkSession, root: str) -> DataFrame:
 def file_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of each file of a table in name order, with the running total of a load."""
     in_order, all_files = Window.orderBy("path"), Window.partitionBy()
-    return _readable_footers(spark, folder).select(
+    return _readable_footers(spark, folder, recursive=False).select(
         F.col("path").alias("file_name"),
         F.row_number().over(in_order).alias("file_number"),
         F.count("*").over(all_files).cast("int").alias("file_count"),
@@ -51,7 +52,7 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     """Files, columns and rows of each folder of ``root`` that directly holds Parquet files."""
     parts = F.split("path", "/")
     return (
-        _readable_footers(spark, root)
+        _readable_footers(spark, root, recursive=True)
         .where(F.size(parts) == 2)
         .groupBy(parts[0].alias("table_name"))
         .agg(
@@ -64,16 +65,18 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that only some of a table's files have, with the files that have and lack them."""
-    files = _readable_footers(spark, folder).select(
-        "column_names", F.count("row_count").over(Window.partitionBy()).alias("files")
+    """The columns that only some of a table's files have, and how many files have and lack them."""
+    layouts = (
+        _readable_footers(spark, folder, recursive=False)
+        .groupBy("column_names")
+        .agg(F.count("row_count").alias("files"))
+        .withColumn("all_files", F.sum("files").over(Window.partitionBy()))
     )
+    having = F.sum("files")
     return (
-        files.select(F.explode("column_names").alias("column_name"), "files")
+        layouts.withColumn("column_name", F.explode("column_names"))
         .groupBy("column_name")
-        .agg(
-            F.count("*").alias("files_with"), (F.max("files") - F.count("*")).alias("files_without")
-        )
+        .agg(having.alias("files_with"), (F.max("all_files") - having).alias("files_without"))
         .where(F.col("files_without") > 0)
     )
 
@@ -82,7 +85,8 @@ def _size_mib() -> Column:
     return convert_units(F.col("size_bytes"), BYTES_PER_MIB)
 
 
-def _readable_footers(spark: SparkSession, root: str) -> DataFrame:
+def _readable_footers(spark: SparkSession, root: str, recursive: bool) -> DataFrame:
     """Footers whose ``row_count`` fails for a damaged file, since a total without it is wrong."""
     failure = F.raise_error(F.format_string("Can't read %s: %s", "path", "error"))
-    return parquet_footers(spark, root).withColumn("row_count", F.coalesce("row_count", failure))
+    footers = parquet_footers(spark, root, recursive)
+    return footers.withColumn("row_count", F.coalesce("row_count", failure))

@@ -8,6 +8,17 @@ from voltmere.lake.retention import sample_object_name
 from voltmere.operators.aggregates import count_by
 
 
+def daily_contents(samples: DataFrame) -> DataFrame:
+    """Each day's rows, ids, devices and span of time: figures that every copy must share."""
+    return samples.groupBy("date").agg(
+        F.count("*").alias("records"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_distinct("device_id").alias("unique_devices"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+    )
+
+
 def device_key_audit(samples: DataFrame, devices: DataFrame) -> DataFrame:
     """For each device id on either side, its rows there and what a join would make of them."""
     listed = devices.groupBy(F.col("id").alias("device_id")).agg(

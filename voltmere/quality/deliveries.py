@@ -41,8 +41,9 @@ def categorical_drift(
     baseline, baseline_sizes = _value_shares(raw, [], columns)
     delivered, _ = _value_shares(updates, ["delivered_at"], columns)
     overlap = F.sum(F.least("share", F.coalesce("base_share", F.lit(0.0))))
+    base_shares = baseline.withColumnRenamed("share", "base_share")
     compared = (
-        delivered.join(baseline.withColumnRenamed("share", "base_share"), ["column_name", "value"], "left")
+        delivered.join(base_shares, ["column_name", "value"], "left")
         .groupBy("delivered_at", "column_name")
         .agg(
             F.greatest(1 - overlap, F.lit(0.0)).alias("distance"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmere.operators.cleaning import clean_samples, require_keys
-from voltmere.quality import audits, deliveries, repair, validation
+from voltmere.quality import audits, deliveries, repair, validation, volume
 from voltmere.sources.parquet import store
 from voltmere.sources.tables import read_devices, read_raw_samples, read_samples, read_table
 from voltmere.workspace import new_folder
@@ -30,6 +30,18 @@ def repair_reset_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_reset_clocks(read_samples(spark, data_dir))
 
 
+def repair_sensor_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample's voltage in millivolts and temperature in degrees, and what was mended."""
+    sensors = ("voltage", "voltage_repair", "temperature", "temperature_repair")
+    repaired = repair.repair_sensor_units(read_samples(spark, data_dir))
+    return repaired.select("id", "device_id", "timestamp", *sensors)
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's samples against the usual number, marking missing, thin and swollen days."""
+    return volume.daily_volume(read_samples(spark, data_dir))
+
+
 def device_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans, silent devices and repeated ids in the key between samples and devices."""
     return audits.device_key_audit(read_samples(spark, data_dir), read_devices(spark, data_dir))

@@ -1,10 +1,14 @@
-"""Mending the samples: removing repeated readings and recovering the time of reset clocks."""
+"""Mending the samples: repeated readings, reset clocks and sensors that report in other units."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.clock import FIRST_PLAUSIBLE_YEAR, clock_literal, duration, is_plausible
+from voltmere.functions.sensors import celsius, millivolts
+from voltmere.operators.aggregates import count_by
 from voltmere.operators.history import Histories
+from voltmere.operators.skew import gather_small_groups
+from voltmere.schema import REQUIRED_KEYS
 
 _MAX_UPTIME_GAP_SECONDS = 2**40
 
@@ -13,11 +17,11 @@ def dedupe_readings(raw: DataFrame) -> DataFrame:
     """One whole row per reading, with its number of ``copies`` and of ``distinct_ids``.
 
     Rows are the same reading if only ``id`` and ``source_file`` differ, as when the server stores a
-    resent sample anew. The row with the least id is kept. Copies are combined before each shuffle,
-    so a reading may be repeated any number of times.
+    resent sample anew. The row with the least id is kept. Rows are normally shuffled once; if a
+    reading is repeated very often, its copies are combined before each of two shuffles instead.
     """
     reading = [name for name in raw.columns if name not in ("id", "source_file")]
-    stored_rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    stored_rows = count_by(gather_small_groups(raw, REQUIRED_KEYS), raw.columns, "copies")
     readings = stored_rows.groupBy(*reading).agg(
         F.min("id").alias("id"),
         F.min_by("source_file", "id").alias("source_file"),
@@ -37,7 +41,7 @@ def repair_reset_clocks(samples: DataFrame) -> DataFrame:
     clock, uptime = F.col("timestamp"), F.col("up_time")
     was_reset = clock < clock_literal(f"{FIRST_PLAUSIBLE_YEAR}-01-01")
     can_anchor = is_plausible(clock) & (uptime >= 0)
-    relevant = samples.where(was_reset | can_anchor).select("id", "device_id", "timestamp", "up_time")
+    relevant = samples.where(was_reset | can_anchor).select("id", "device_id", clock, uptime)
     anchored = Histories.of(relevant, order=["id"]).with_first_after(
         anchor=F.when(can_anchor, F.struct("id", "timestamp", "up_time"))
     )
@@ -57,3 +61,20 @@ def repair_reset_clocks(samples: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+
+
+def repair_sensor_units(samples: DataFrame) -> DataFrame:
+    """Bring ``voltage`` to millivolts and ``temperature`` to degrees Celsius. Nothing is shuffled.
+
+    ``<sensor>_repair`` says whether a reading was ``kept``, ``converted`` from another unit or
+    ``discarded`` as impossible. It is null if there was no reading.
+    """
+    changes = {}
+    for name, repaired in {"voltage": millivolts(), "temperature": celsius()}.items():
+        changes[name] = repaired
+        changes[f"{name}_repair"] = (
+            F.when(repaired == F.col(name), "kept")
+            .when(repaired.isNotNull(), "converted")
+            .when(F.col(name).isNotNull(), "discarded")
+        )
+    return samples.withColumns(changes)

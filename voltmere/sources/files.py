@@ -1,5 +1,6 @@
 """File listings and Parquet footers as DataFrames."""
 
+import re
 import sys
 from collections.abc import Iterator
 from urllib.parse import unquote
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.functions.clock import utc_clock
@@ -21,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARQUET_GLOB = "*.parquet"
 
+_SCHEME = "^[^:]*:/*"
 _FOOTER_SCHEMA = "column_names array<string>, row_count bigint, error string"
 # Hadoop's names for file systems that Arrow calls something else.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -56,7 +58,7 @@ def list_files(
     return names.join(details, "path", "left").fillna(0, ["size_bytes"])
 
 
-def parquet_footers(spark: SparkSession, root: str) -> DataFrame:
+def parquet_footers(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
     """Every Parquet file below ``root`` with its ``column_names`` and ``row_count``, or ``error``.
 
     Tasks read only the footers, and a damaged file costs only its own row.
@@ -70,10 +72,18 @@ def parquet_footers(spark: SparkSession, root: str) -> DataFrame:
             columns = ["column_names", "row_count", "error"]
             yield files.join(pd.DataFrame(footers, files.index, columns, dtype=object))
 
-    files = spread_files(list_files(spark, root, PARQUET_GLOB).select("path", "size_bytes"), "path")
+    listing = list_files(spark, root, PARQUET_GLOB, recursive)
+    files = spread_files(listing.select("path", "size_bytes"), "path")
     return files.mapInPandas(read_footers, f"path string, size_bytes bigint, {_FOOTER_SCHEMA}")
 
 
+def relative_path(spark: SparkSession, file_uri: Column, root: str) -> Column:
+    """A scan's ``_metadata.file_path`` as a plain path relative to ``root``."""
+    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
+    skipped = len(_without_scheme(storage.qualified(spark, root))) + 1
+    return F.substr(F.regexp_replace(decoded, _SCHEME, ""), F.lit(skipped + 1))
+
+
 def spread_files(files: DataFrame, name_column: str) -> DataFrame:
     """Deal a listing out to all cores. It is small, but each of its rows stands for much work."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, name_column)
@@ -93,11 +103,12 @@ def _file_source(spark: SparkSession, root: str, glob: str, recursive: bool) ->
 
 
 def _relative_names(source: DataFrame, root: str) -> list[str]:
-    def without_scheme(uri: str) -> str:
-        return uri.partition(":")[2].lstrip("/")
+    prefix = _without_scheme(storage.qualified(source.sparkSession, root)) + "/"
+    return sorted(_without_scheme(unquote(uri)).removeprefix(prefix) for uri in source.inputFiles())
+
 
-    prefix = without_scheme(storage.qualified(source.sparkSession, root)) + "/"
-    return sorted(without_scheme(unquote(uri)).removeprefix(prefix) for uri in source.inputFiles())
+def _without_scheme(uri: str) -> str:
+    return re.sub(_SCHEME, "", uri)
 
 
 def _footer(file_system: pyarrow.fs.FileSystem, path: str) -> tuple:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from voltmere.functions.clock import clock_literal
 from voltmere.sources.files import PARQUET_GLOB, file_names
 
+# How many files a partial load takes.
+FIRST_FILES = 10
+
 
 def scan_parquet_dir(spark: SparkSession, folder: str) -> DataFrame:
     """All Parquet files directly in ``folder`` as one table. Fails if there is none."""
@@ -24,7 +27,7 @@ def scan_parquet_glob(
     return spark.read.parquet(path, pathGlobFilter=glob, recursiveFileLookup=recursive)
 
 
-def scan_first_files(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+def scan_first_files(spark: SparkSession, folder: str, n: int = FIRST_FILES) -> DataFrame:
     """The first ``n`` Parquet files of a folder in name order. The others aren't opened."""
     names = require_parquet_files(spark, folder)[:n]
     return spark.read.parquet(*(f"{folder}/{name}" for name in names))

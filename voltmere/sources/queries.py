@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmere import workspace
+from voltmere.operators.cleaning import clean_samples
 from voltmere.schema import READING_COLUMNS
 from voltmere.sources import catalog, csv_files, jdbc, parquet
 from voltmere.sources.tables import read_devices, read_raw_samples, read_samples, read_table
-from voltmere.operators.cleaning import clean_samples
 from voltmere.tasks import run_together
 
 BATTERY_HEALTH_BY_OS = """
@@ -63,7 +63,7 @@ def state_time_lookup(
     end: str | date = "2024-02-08",
 ) -> DataFrame:
     """Store the samples by battery state and time, then fetch one state over a range of time."""
-    samples, folder = read_samples(spark, data_dir), workspace.new_folder(spark, "by-state-and-time")
+    samples, folder = read_samples(spark, data_dir), workspace.new_folder(spark, "state-time")
     parquet.write_state_time_index(samples, folder)
     indexed = parquet.read_stored(spark, folder, samples.schema)
     return parquet.state_time_lookup(indexed, state, start, end).select(*READING_COLUMNS)

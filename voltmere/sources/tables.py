@@ -8,9 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voltmere.operators.cleaning import clean_samples
+from voltmere.schema import PROCESSED_NAMES
 from voltmere.sources import storage
 
-# A raw zone may keep the raw samples under the shorter name.
+# A zone may keep its samples, raw or processed, under the shorter name.
 _OTHER_NAMES = {"samples_raw": ("samples",)}
 
 
@@ -33,8 +34,10 @@ def read_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table: the raw samples, cleaned while they are read."""
-    return clean_samples(read_raw_samples(spark, data_dir))
+    """The fact table. Raw samples are cleaned while they are read; processed ones need nothing."""
+    samples = read_raw_samples(spark, data_dir)
+    is_processed = {"date", *PROCESSED_NAMES.values()} <= set(samples.columns)
+    return samples if is_processed else clean_samples(samples)
 
 
 def read_devices(spark: SparkSession, data_dir: str) -> DataFrame:

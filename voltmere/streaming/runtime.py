@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltmere.schema import RAW_SAMPLE_SCHEMA
+from voltmere.sources import storage
 from voltmere.sources.files import PARQUET_GLOB
 
 FILES_PER_BATCH = 1000
@@ -18,6 +19,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk, the default way of renaming a checkpoint file starts several helper processes.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def arriving_samples(
@@ -25,7 +33,8 @@ def arriving_samples(
 ) -> DataFrame:
     """The raw samples of the Parquet files that are or will be in ``inbox``, each file once."""
     reader = spark.readStream.schema(RAW_SAMPLE_SCHEMA)
-    return reader.options(pathGlobFilter=PARQUET_GLOB, maxFilesPerTrigger=files_per_batch).parquet(inbox)
+    reader = reader.options(pathGlobFilter=PARQUET_GLOB, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(inbox)
 
 
 def start(
@@ -34,11 +43,13 @@ def start(
     """Start or resume the stream whose progress is kept in ``folder``.
 
     With ``every``, such as ``"1 minute"``, it keeps running. Without, it works off the files that
-    are there and ends. State settings that the session has chosen itself are respected.
+    are there and ends. Settings that the session has chosen itself are respected.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    is_mounted = storage.qualified(spark, folder).startswith("file:")
+    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if is_mounted else {})
     chosen = spark.conf.getAll
-    defaults = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
+    defaults = {name: value for name, value in settings.items() if name not in chosen}
     for name, value in defaults.items():
         spark.conf.set(name, value)
     try:

@@ -37,7 +37,8 @@ def start_sessions(
         table.upsert(_session_changes(spans, max_gap_seconds), batch_id)
 
     readings = clean_samples(raw).select("device_id", "timestamp", "battery_level")
-    return runtime.start(raw.sparkSession, readings.writeStream.foreachBatch(merge_batch), folder, every)
+    writer = readings.writeStream.foreachBatch(merge_batch)
+    return runtime.start(raw.sparkSession, writer, folder, every)
 
 
 def _spans(samples: DataFrame, max_gap_seconds: int) -> DataFrame:
