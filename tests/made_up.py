@@ -44,8 +44,10 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "date": pa.date32(),
 }
+_POINTS_PER_STEP = {"ac": 20, "wireless": 12, "usb": 6}
 
-ODD_TEXTS = ["", " ", " lte", 'a, "b"', "back\\slash", "two\nlines", "cr\r\nlf", "\\N", "null", "é岚"]
+ODD_TEXTS = ["", " ", " lte", 'a, "b"', "back\\slash", "two\nlines", "cr\r\nlf"]
+ODD_TEXTS += ["\\N", "null", "é岚"]
 
 
 def at(seconds: float = 0, days: int = 0) -> datetime:
@@ -103,12 +105,14 @@ def odd_tables(seed: int = 0, samples: int = 1500) -> dict[str, list[dict]]:
     updates = []
     for delivery in range(3):
         resent = [{**row, **_correction(draw)} for row in draw.sample(raw[:80], 30)]
-        new = [{**row, "id": 10**6 + i} for i, row in enumerate(draw.sample(raw, 20 + 10 * delivery))]
-        label = {"delivered_at": at(7200, 9 + delivery), "source_file": f"update-{delivery}.parquet"}
+        templates = draw.sample(raw, 20 + 10 * delivery)
+        new = [{**row, "id": 10**6 + i} for i, row in enumerate(templates)]
+        label = {"delivered_at": at(7200, 9 + delivery), "source_file": f"new-{delivery}.parquet"}
         updates += [{**row, **label} for row in resent + new]
     days = [None, date(1970, 1, 1), date(2024, 2, 29), date(2024, 3, 10), date(2037, 1, 1)]
     ranges = [(start, end) for start in days for end in days]
-    objects = ["samples/part-1.parquet", "samples/PART-2.parquet", "old/samples/part-3.parquet", "é"]
+    near_misses = ["samples/PART-2.parquet", "old/samples/part-3.parquet", "é"]
+    objects = ["samples/part-1.parquet", *near_misses]
     return {
         "samples_raw": _with_repeats(draw, raw),
         "sample_updates": _with_repeats(draw, updates),
@@ -129,6 +133,37 @@ def odd_tables(seed: int = 0, samples: int = 1500) -> dict[str, list[dict]]:
     }
 
 
+def lifelike_tables(devices: int = 40, seed: int = 0) -> dict[str, list[dict]]:
+    """Phones that drain and charge by simple rules for eight days around 1 March.
+
+    Device 0 runs hot, device 1 has a low voltage and device 2 drains fast.
+    """
+    draw, samples = random.Random(seed), []
+    for device in range(devices):
+        level, charger = draw.uniform(30, 100), "unplugged"
+        thirst = (1.5 if device % 2 else 1.0) * (2.5 if device == 2 else 1.0)
+        for step in range(8 * 72):
+            screen_on, usage = draw.random() < 0.3, draw.uniform(0, 60)
+            if charger == "unplugged" and level < draw.uniform(0, 16):
+                charger = draw.choice(list(_POINTS_PER_STEP))
+            elif level == 100 and draw.random() < 0.5:
+                charger = "unplugged"
+            gain = _POINTS_PER_STEP.get(charger, 0)
+            readings = {
+                "timestamp": at(1200 * step, -14),
+                "battery_state": "Charging" if gain else "Discharging",
+                "battery_level": float(int(level)),
+                "voltage": draw.gauss(3400 + 8 * level + 8 * gain - 150 * (device == 1), 10),
+                "temperature": draw.gauss(25 + usage / 10 + 9 * (device == 0), 1),
+            }
+            state = {"charger": charger, "screen_on": screen_on, "usage": usage}
+            samples.append(sample(len(samples), device_id=device, **state, **readings))
+            loss = thirst * (0.3 + 3 * screen_on + usage / 60)
+            level = min(100, max(0, level + (gain or -loss)))
+    listed = [{"id": n, "brand": "Acme", "model": f"Model {n % 2}"} for n in range(devices)]
+    return {"samples_raw": samples, "devices": listed}
+
+
 def _odd_samples(draw: random.Random, count: int) -> list[dict]:
     any_value = {
         "bigint": [None, -1, 0, 1, 100, 4000, 2**62],
@@ -189,9 +224,11 @@ def _odd_device(draw: random.Random) -> dict:
 
 def _odd_text_sample(draw: random.Random, sample_id: int) -> dict:
     valid = ["2024-03-10", " 2024-03-10 02:30:00 ", "2024-02-29T23:59:59.123456"]
-    malformed = ["2024-3-1", "2024-03-10 02:30", "2024-03-10T01:00:00Z", "2024-03-10\n", "10/03/2024"]
+    malformed = ["2024-3-1", "2024-03-10 02:30", "2024-03-10T01:00:00Z"]
+    malformed += ["2024-03-10\n", "10/03/2024"]
     impossible = ["2023-02-29", "0000-00-00", "2024-03-10 24:00:00", "2024-03-10 01:00:60"]
-    numbers = ["1", " -1.5 ", "+.5", "5.", "1e2", "1E-2", "12,5", "40%", "nan", "inf", "1d", "١", "\t1"]
+    numbers = ["1", " -1.5 ", "+.5", "5.", "1e2", "1E-2"]
+    numbers += ["12,5", "40%", "nan", "inf", "1d", "١", "\t1"]
     return {
         **{name: draw.choice([None, "", *numbers]) for name in _TEXT},
         "id": sample_id,
