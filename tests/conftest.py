@@ -31,16 +31,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Sets a session setting that was unset, for the length of one test."""
-    changed = []
+    """Changes session settings for the length of one test."""
+    before, changed = spark.conf.getAll, set()
 
     def change(name: str, value: object) -> None:
-        changed.append(name)
+        changed.add(name)
         spark.conf.set(name, str(value))
 
     yield change
     for name in changed:
-        spark.conf.unset(name)
+        if name in before:
+            spark.conf.set(name, before[name])
+        else:
+            spark.conf.unset(name)
 
 
 @pytest.fixture(scope="session")

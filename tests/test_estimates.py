@@ -106,3 +106,9 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_order_of_rows(spark):
     first = drawn(rows, 1)
     assert 300 in first
     assert first == drawn(rows[::-1] + rows[:50], 1) != drawn(rows, 2)
+
+
+def test_strata_too_many_to_broadcast_are_all_covered(spark):
+    rows = spark.range(40_000).selectExpr("id", "nullif(id % 20000, 0) AS site")
+    drawn = distribution.stratified_sample(rows, "site").select("site", "stratum_rows")
+    assert drawn.where("stratum_rows = 2").distinct().count() == 20_000

@@ -3,13 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import at, cleaned, sample
 from voltmere.battery import queries, steps, thinning
 from voltmere.operators.aggregates import count_by
-from voltmere.operators.history import SLICE, SLICE_ROWS_SETTING, Histories
+from voltmere.operators.history import MAX_SLICES, SLICE, Histories
+from voltmere.operators.skew import HOT_ROWS_SETTING
 from voltmere.quality.queries import repair_reset_clocks
 from voltmere.sources.tables import read_samples
 from voltmere.specs import spec_sql
@@ -26,18 +28,26 @@ ORDERED_QUERIES = [
 
 @pytest.mark.parametrize("query", ORDERED_QUERIES)
 def test_tiny_slices_change_no_result(spark, setting, odd_dir, query):
-    setting(SLICE_ROWS_SETTING, 4)
+    setting(HOT_ROWS_SETTING, 4)
     assert_matches_sql(query(spark, odd_dir), spec_sql(query), odd_dir)
 
 
 def test_a_device_with_a_frozen_clock_is_still_divided(spark, setting):
-    setting(SLICE_ROWS_SETTING, 100)
+    setting(HOT_ROWS_SETTING, 100)
     histories = Histories.of(cleaned(spark, [sample(n) for n in range(3000)]))
     assert max(row.records for row in count_by(histories.sliced, [SLICE]).collect()) < 300
 
 
+def test_the_greatest_number_of_slices_can_be_planned_and_joined_up(spark, setting):
+    setting(HOT_ROWS_SETTING, 1)
+    rows = spark.range(2 * MAX_SLICES).selectExpr("id", "1L AS device_id")
+    histories = Histories.of(rows, order=["id"]).with_count_before("earlier", F.lit(True))
+    assert histories.slice_count == pytest.approx(MAX_SLICES, rel=0.05)
+    assert histories.rows.where("earlier = id").count() == 2 * MAX_SLICES
+
+
 def test_copies_that_fill_many_slices_count_once(spark, setting):
-    setting(SLICE_ROWS_SETTING, 20)
+    setting(HOT_ROWS_SETTING, 20)
     rows = [sample(1), *[sample(2, timestamp=at(60))] * 500, sample(3, timestamp=at(90))]
     paired = steps.neighbours(cleaned(spark, rows)).select("id", "seconds")
     assert_same_rows(paired.collect(), [(1, 60.0), (2, 30.0), (3, None)])
@@ -50,7 +60,7 @@ def test_thinning_matches_a_plain_walk(spark, odd, odd_dir):
 
 @pytest.mark.parametrize("chained_rows", [thinning.CHAINED_ROWS, 100])
 def test_thinning_carries_across_slices_and_batches(spark, setting, odd, chained_rows):
-    setting(SLICE_ROWS_SETTING, 10)
+    setting(HOT_ROWS_SETTING, 10)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     draw = random.Random(1)
     chatty = [sample(10**7 + n, timestamp=at(draw.randrange(20_000))) for n in range(1000)]

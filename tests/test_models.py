@@ -3,9 +3,10 @@
 import math
 import random
 from datetime import datetime, time, timedelta
-from statistics import fmean, median
+from statistics import fmean, median, mode
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -19,13 +20,12 @@ CUTOFF = datetime.combine(queries.HOLDOUT_START, time())
 
 
 @pytest.fixture(scope="module")
-def fleet():
-    return lifelike_tables()
+def fleet_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("fleet"), **lifelike_tables())
 
 
-@pytest.fixture(scope="module")
-def fleet_dir(fleet, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("fleet"), **fleet)
+def raw_rows(data_dir: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/samples_raw.parquet").to_pylist()
 
 
 def area_under_roc(scored) -> float:
@@ -78,14 +78,16 @@ def test_drain_is_predicted_for_every_later_step_however_odd(spark, odd, odd_dir
     assert all(math.isfinite(row.predicted_drop) for row in predicted)
 
 
-def test_drain_predictions_beat_the_mean_rate(spark, fleet, fleet_dir):
-    steps = brute_force.drain_steps(fleet["samples_raw"])
+@pytest.mark.parametrize(("folder", "bar"), [("fleet_dir", 0.2), ("medium_dir", 0.6)])
+def test_drain_predictions_beat_the_mean_rate(spark, request, folder, bar):
+    data_dir = request.getfixturevalue(folder)
+    steps = brute_force.drain_steps(raw_rows(data_dir))
     seen = [(a, b, hours) for a, b, hours in steps if b["timestamp"] < CUTOFF]
     lost = sum(a["battery_level"] - b["battery_level"] for a, b, _ in seen)
     rate = lost / sum(hours for *_, hours in seen)
-    later = queries.learn_battery_drain(spark, fleet_dir).collect()
+    later = queries.learn_battery_drain(spark, data_dir).collect()
     error = sum((row.actual_drop - row.predicted_drop) ** 2 for row in later)
-    assert error < 0.2 * sum((row.actual_drop - rate * row.hours) ** 2 for row in later)
+    assert error < bar * sum((row.actual_drop - rate * row.hours) ** 2 for row in later)
 
 
 def test_every_later_daytime_sample_gets_a_probability_however_odd(spark, odd, odd_dir):
@@ -116,12 +118,14 @@ def test_every_later_charge_gets_a_time_however_odd(spark, odd, odd_dir):
     assert predicted and all(0 <= row.predicted_minutes <= 360 for row in predicted)
 
 
-def test_charging_times_beat_the_median(spark, fleet, fleet_dir):
-    charges = brute_force.minutes_to_full(fleet["samples_raw"])
+@pytest.mark.parametrize(("folder", "bar"), [("fleet_dir", 0.25), ("medium_dir", 0.75)])
+def test_charging_times_beat_the_median(spark, request, folder, bar):
+    data_dir = request.getfixturevalue(folder)
+    charges = brute_force.minutes_to_full(raw_rows(data_dir))
     usual = median(minutes for row, minutes in charges if row["timestamp"] < CUTOFF)
-    later = queries.learn_time_to_full(spark, fleet_dir).collect()
+    later = queries.learn_time_to_full(spark, data_dir).collect()
     error = sum(abs(row.actual_minutes - row.predicted_minutes) for row in later)
-    assert error < 0.25 * sum(abs(row.actual_minutes - usual) for row in later)
+    assert error < bar * sum(abs(row.actual_minutes - usual) for row in later)
 
 
 def test_every_unlabelled_sample_gets_a_charger_however_odd(spark, odd, odd_dir):
@@ -140,6 +144,17 @@ def test_voltage_tells_the_kinds_of_charger_apart(spark, fleet_dir):
     assert fmean(row.charger == row.predicted_charger for row in imputed.collect()) > 0.9
 
 
+def test_imputed_chargers_beat_the_commonest_one_for_the_state(spark, medium_dir):
+    labelled = (r for r in brute_force.distinct(raw_rows(medium_dir)) if r["charger"] in CHARGERS)
+    guessed_wrong = 0
+    for rows in brute_force.grouped(labelled, lambda row: row["battery_state"]).values():
+        guess = mode([row["charger"] for row in rows if row["timestamp"] < CUTOFF] or ["unplugged"])
+        guessed_wrong += sum(row["charger"] != guess for row in rows if row["timestamp"] >= CUTOFF)
+    imputed = queries.impute_missing_charger(spark, medium_dir).collect()
+    wrong = sum(row.charger != row.predicted_charger for row in imputed if row.charger in CHARGERS)
+    assert wrong <= 0.9 * guessed_wrong
+
+
 def test_planted_faults_rank_first_with_their_symptoms(spark, fleet_dir):
     worst = queries.score_battery_anomalies(spark, fleet_dir).where("rank <= 3").collect()
     symptoms = {row.device_id: row.symptom for row in worst if row.suspect}

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
 from tests.made_up import frame, sample
 from voltmere import workspace
 from voltmere.fleet.queries import brands_low_battery
 from voltmere.operators import joins, ordering
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.queries import clean_samples
+from voltmere.operators.skew import HOT_ROWS_SETTING, join_salted
 from voltmere.quality.repair import dedupe_readings
 from voltmere.sources.parquet import clustered
 from voltmere.sources.queries import state_time_lookup
@@ -50,23 +51,31 @@ def test_a_lookup_lets_parquet_skip_other_states_and_times(spark, small_dir):
 
 
 def test_a_hot_cluster_key_is_written_by_several_tasks(setting, skewed):
-    setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 16)
-    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.shuffle.partitions", 16)
     assert largest_share(clustered(skewed, ["device_id"])) < 0.15
 
 
 def test_a_hot_device_is_split_when_its_summary_is_too_large_to_broadcast(setting, skewed):
+    setting(HOT_ROWS_SETTING, 5000)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.adaptive.coalescePartitions.initialPartitionNum", 32)
-    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.shuffle.partitions", 32)
     joined = joins.attach_summary(skewed, count_by(skewed, ["device_id"]), ["device_id"])
     assert largest_share(joined) < 0.15
 
 
-@pytest.mark.parametrize(("resends", "shuffles"), [(3, 1), (30_000, 2)])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_changes_no_row_of_a_join(spark, setting, how):
+    setting(HOT_ROWS_SETTING, 50)
+    facts = spark.range(0, 600, 1, 6).selectExpr("if(id < 500, nullif(id % 3, 2), id) AS key")
+    other = spark.range(30).selectExpr("array(0, NULL, 550, id + 560)[id % 4] AS key", "id")
+    salted = join_salted(facts, other, ["key"], how)
+    assert "_salt" in plan_of(salted)
+    assert_same_rows(salted.collect(), facts.join(other, "key", how).collect())
+
+
+@pytest.mark.parametrize(("resends", "shuffles"), [(3, 1), (100_000, 2)])
 def test_whole_rows_are_shuffled_once_unless_a_reading_is_hot(spark, resends, shuffles):
     ids = F.explode(F.concat(F.array(F.lit(1)), F.sequence(F.lit(1), F.col("id").cast("int"))))
     raw = frame(spark, "samples_raw", [sample(resends)]).withColumn("id", ids)

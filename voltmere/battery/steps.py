@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltmere.functions.clock import SECONDS_PER_HOUR, seconds_between
 from voltmere.functions.conditions import has_valid_level, is_plugged, is_unplugged
-from voltmere.operators.aggregates import share_within
+from voltmere.operators.aggregates import share_within, summed
 from voltmere.operators.filters import filter_complete
 from voltmere.operators.history import Histories
 from voltmere.operators.joins import device_labels
@@ -60,11 +60,6 @@ def step_totals() -> list[Column]:
     return [F.count("*").alias("step_count"), *summed("hours", "level_drop")]
 
 
-def summed(*columns: str) -> list[Column]:
-    """The sums of columns under their own names."""
-    return [F.sum(name).alias(name) for name in columns]
-
-
 def drain_by_setting(samples: DataFrame, settings: Sequence[str] = DRAIN_SETTINGS) -> DataFrame:
     """Points of battery lost per hour under each value of each setting."""
     combinations = drain_steps(samples, settings).groupBy(*settings).agg(*step_totals())

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.battery.steps import level_steps, neighbours, summed
+from voltmere.battery.steps import level_steps, neighbours
 from voltmere.functions.clock import is_plausible
 from voltmere.functions.conditions import is_plugged, is_unplugged
+from voltmere.operators.aggregates import summed
 from voltmere.operators.joins import device_labels
 
 # A phone that restarts after reporting this percentage or less is taken to have run empty.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.conditions import valid_level
+from voltmere.operators.aggregates import summed
 
 DIMENSIONS = ("date", "charger", "battery_state", "network_type")
 
@@ -14,18 +15,31 @@ def totals_cube(samples: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
     """Records, devices and mean level for each subset of ``dimensions``.
 
     ``rolled_up`` has a bit for each dimension that is left out, the first being the highest, which
-    tells those nulls from real ones. Samples are reduced to one row per device and cell before the
-    cube multiplies them.
+    tells those nulls from real ones.
+
+    ``DataFrame.cube`` with a distinct count would shuffle every device's cells once per subset.
+    Here they are brought together first and rolled up in place, so that only totals are shuffled
+    after that. A device has no more cells than the cube itself, however many samples it sends.
     """
     device_cells = samples.groupBy("device_id", *dimensions).agg(
         F.count("*").alias("records"),
         F.sum(valid_level()).alias("level_sum"),
         F.count(valid_level()).alias("levels"),
     )
-    totals = device_cells.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("records").alias("records"),
-        F.count_distinct("device_id").alias("unique_devices"),
-        F.try_divide(F.sum("level_sum"), F.sum("levels")).alias("avg_battery_level"),
+    kept = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return (
+        device_cells.repartition("device_id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(kept)
+        .groupBy("device_id", "rolled_up", *dimensions)
+        .agg(*summed("records", "level_sum", "levels"))
+        .groupBy("rolled_up", *dimensions)
+        .agg(
+            *summed("records"),
+            F.count("*").alias("unique_devices"),
+            F.try_divide(F.sum("level_sum"), F.sum("levels")).alias("avg_battery_level"),
+        )
     )
-    return totals.select("rolled_up", *dimensions, "records", "unique_devices", "avg_battery_level")

@@ -13,7 +13,7 @@ from voltmere.functions.numbers import convert_units, round_to
 from voltmere.functions.text import spelling_key
 from voltmere.operators import filters
 from voltmere.operators.aggregates import count_by
-from voltmere.operators.joins import device_labels, join_devices
+from voltmere.operators.joins import by_device_id, device_labels
 from voltmere.operators.ordering import rank_descending, top_k, top_k_within
 
 
@@ -26,7 +26,7 @@ def most_often_low(
 ) -> DataFrame:
     """The ``k`` brands with the most devices seen nearly flat, on battery, before the evening."""
     low = filters.filter_low_before(filters.filter_on_battery(samples), max_level, before_hour)
-    branded = join_devices(low.select("device_id").distinct(), filters.filter_non_empty(devices))
+    branded = low.select("device_id").distinct().join(_branded(devices), "device_id")
     counts = branded.groupBy("brand").agg(
         F.count_distinct("device_id").alias("low_battery_devices")
     )
@@ -47,7 +47,7 @@ def longest_up(
     )
     mean_hours = convert_units(F.sum("seconds") / F.sum("records"), SECONDS_PER_HOUR)
     per_brand = (
-        join_devices(per_device, filters.filter_non_empty(devices))
+        per_device.join(_branded(devices), "device_id")
         .groupBy("brand")
         .agg(
             F.count_distinct("device_id").alias("devices"),
@@ -96,3 +96,7 @@ def most_often_low_by_country(samples: DataFrame, devices: DataFrame, k: int = 3
     counts = count_by(branded, ["country", "brand"], "low_battery_devices")
     leaders = top_k_within(counts, ["country"], [F.desc("low_battery_devices"), "brand"], k)
     return leaders.select("country", "rank", "brand", "low_battery_devices")
+
+
+def _branded(devices: DataFrame) -> DataFrame:
+    return filters.filter_non_empty(by_device_id(devices), ["brand"])

@@ -11,6 +11,7 @@ from voltmere.functions.numbers import nan_to_null, share_of_rows
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.joins import device_labels
 from voltmere.operators.ordering import exact_percentiles, with_rows_before
+from voltmere.operators.skew import join_salted
 
 MODEL = ["brand", "model"]
 # Under their raw names.
@@ -98,7 +99,7 @@ def correlations_by_charger(
 def _cpu_percentiles(samples: DataFrame, models: DataFrame) -> DataFrame:
     cpu = F.col("cpu_usage")
     readings = samples.where(cpu.between(0, 100)).select("device_id", "cpu_usage")
-    histogram = count_by(readings.join(models, "device_id"), [*MODEL, "cpu_usage"])
+    histogram = count_by(join_salted(readings, models, ["device_id"]), [*MODEL, "cpu_usage"])
     return (
         with_rows_before(histogram, MODEL, cpu, block=F.floor(cpu * 10))
         .groupBy(*MODEL)

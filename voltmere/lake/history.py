@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmere.lake.deliveries import DEVICE_PRECEDENCE
+from voltmere.operators.joins import by_device_id
 from voltmere.operators.ordering import first_within
+from voltmere.operators.skew import join_salted
 
 
 def device_history(devices: DataFrame, updates: DataFrame) -> DataFrame:
@@ -41,12 +43,10 @@ def join_devices_as_of(samples: DataFrame, history: DataFrame) -> DataFrame:
     """Attach to each sample the version of its device that held when the sample was taken.
 
     Samples often arrive before their device does, so a first version reaches back without limit.
-    No sample is lost or multiplied; those of unknown devices get nulls. The history is rebalanced
-    so that adaptive execution can split the samples of a hot device.
+    No sample is lost or multiplied; those of unknown devices get nulls.
     """
-    taken = F.col("timestamp")
-    versions = history.withColumnRenamed("id", "_device").hint("rebalance")
-    had_begun = (F.col("version") == 1) | (F.col("valid_from") <= taken)
+    taken, version = F.col("timestamp"), F.col("version")
+    had_begun = version.isNull() | (version == 1) | (F.col("valid_from") <= taken)
     still_held = F.col("valid_to").isNull() | (taken < F.col("valid_to"))
-    held = (F.col("device_id") == F.col("_device")) & had_begun & still_held
-    return samples.join(versions, held, "left").drop("_device")
+    candidates = join_salted(samples, by_device_id(history), ["device_id"], "left")
+    return candidates.where(had_begun & still_held)

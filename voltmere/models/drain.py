@@ -6,10 +6,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.battery.steps import drain_steps, summed
+from voltmere.battery.steps import drain_steps
 from voltmere.functions.clock import clock_literal
 from voltmere.functions.conditions import is_on_wifi
 from voltmere.models.learning import cpu_load, feature_vector, indicator, screen_light, weighted_sum
+from voltmere.operators.aggregates import summed
 from voltmere.operators.joins import attach_summary, device_label
 from voltmere.workspace import materialize
 

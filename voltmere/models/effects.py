@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.battery.steps import drain_steps, step_totals, summed
-from voltmere.operators.aggregates import stack_named
+from voltmere.battery.steps import drain_steps, step_totals
+from voltmere.operators.aggregates import stack_named, summed
 from voltmere.operators.joins import device_labels
 from voltmere.workspace import materialize
 

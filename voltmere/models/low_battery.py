@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltmere.battery.steps import level_steps
 from voltmere.functions.conditions import EVENING_HOUR, LOW_LEVEL, is_on_battery, is_unplugged
 from voltmere.models.learning import LinearClassifier, indicator, rounded
-from voltmere.operators.aggregates import count_by
+from voltmere.operators.aggregates import summed
 from voltmere.operators.joins import attach_summary, device_labels
 
 RISK_HORIZON_STEPS = 30
@@ -63,8 +63,11 @@ def risk_by_level(
     moves = (
         level_steps(samples)
         .where(is_unplugged() & (F.col("battery_level") > LOW_LEVEL))
-        .select("device_id", F.ceil("battery_level").alias("level"), outcome.alias("outcome"))
+        .groupBy("device_id", F.ceil("battery_level").alias("level"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("records"))
         .join(device_labels(devices, "brand"), "device_id")
+        .groupBy("brand", "level", "outcome")
+        .agg(*summed("records"))
     )
 
     def iterate_chain(key: tuple, counted: pd.DataFrame) -> pd.DataFrame:
@@ -80,11 +83,8 @@ def risk_by_level(
             {"brand": key[0], "level": levels, "step_count": step_counts, "risk": risk[levels]}
         )
 
-    return (
-        count_by(moves, ["brand", "level", "outcome"])
-        .groupBy("brand")
-        .applyInPandas(iterate_chain, "brand string, level int, step_count bigint, risk double")
-    )
+    schema = "brand string, level int, step_count bigint, risk double"
+    return moves.groupBy("brand").applyInPandas(iterate_chain, schema)
 
 
 def _outlook_features() -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltmere.functions.numbers import is_finite
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.joins import attach_summary, device_labels
+from voltmere.operators.skew import join_salted
 from voltmere.workspace import materialize
 
 SIGMAS = 3.0
@@ -37,7 +38,7 @@ def clipped_baselines(
     normally give few different values; if a model has too many for one task, joins do the work.
     """
     readings = samples.where(is_finite(F.col("temperature"))).select("device_id", "temperature")
-    labelled = readings.join(device_labels(devices, "model"), "device_id")
+    labelled = join_salted(readings, device_labels(devices, "model"), ["device_id"])
     histogram = materialize(count_by(labelled, ["model", "temperature"]), "temperatures")
     fits_tasks = count_by(histogram, ["model"]).where(F.col("records") > in_task_values).isEmpty()
     clip = _clip_in_tasks if fits_tasks else _clip_by_joins

@@ -3,10 +3,15 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def summed(*columns: str) -> list[Column]:
+    """The sums of columns under their own names."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def count_by(rows: DataFrame, keys: Sequence[str], name: str = "records") -> DataFrame:
     """Rows per group. Null is a key value like any other."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
@@ -34,7 +39,7 @@ def reaggregate(
     """
     return view.groupBy(*keys).agg(
         F.count("*").alias("groups"),
-        *(F.sum(name).alias(name) for name in sums),
+        *summed(*sums),
         *(F.avg(name).alias(name) for name in means),
     )
 

@@ -16,6 +16,7 @@ The sample only balances the work. No result depends on it.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,8 +24,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SLICE_ROWS_SETTING = "spark.voltmere.history.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+from voltmere.operators.skew import hot_key_rows
+
 MAX_SLICES = 16_384
 SLICE = "_slice"
 
@@ -154,7 +155,7 @@ def _sample_cuts(keys: DataFrame) -> tuple[list[tuple], int]:
     The first sample suits the smallest slices. If that would give more than ``MAX_SLICES`` it is
     thinned before it is collected, so what is collected doesn't grow with the table.
     """
-    min_rows = int(keys.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = hot_key_rows(keys)
     per_slice = min(_SAMPLED_PER_SLICE, min_rows)
     sample = keys.sample(fraction=per_slice / min_rows, seed=0).persist()
     try:
@@ -169,15 +170,26 @@ def _sample_cuts(keys: DataFrame) -> tuple[list[tuple], int]:
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
-    """Number each row by the cuts at or before it, with a binary search in generated code."""
-    rows = rows.withColumns({SLICE: F.lit(0), _IS_CUT: F.lit(False)})
+    """Number each row by the cuts at or before it. Devices outside their range stay in slice 0.
+
+    The binary search is one expression. As a column for each of its steps, it would grow
+    exponentially when the optimiser traces a join on the slice back to the scan.
+    """
     if not cuts:
-        return rows
-    as_json = json.dumps([dict(zip(keys, cut)) for cut in cuts], default=lambda t: t.isoformat())
+        return rows.withColumns({SLICE: F.lit(0), _IS_CUT: F.lit(False)})
+    as_json = json.dumps([dict(zip(keys, cut)) for cut in cuts], default=datetime.isoformat)
     cut_array = F.from_json(F.lit(as_json), ArrayType(rows.select(*keys).schema))
-    position, passed = F.struct(*keys), F.col(SLICE)
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + 2**bit
-        reached = F.get(cut_array, further - 1) <= position
-        rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(passed))
-    return rows.withColumn(_IS_CUT, F.get(cut_array, passed - 1).eqNullSafe(position))
+    position = F.col("_position")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(cut_array, further - 1) <= position, further).otherwise(passed)
+
+    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+    may_be_cut = F.col("device_id").between(cuts[0][0], cuts[-1][0])
+    return (
+        rows.withColumn("_position", F.struct(*keys))
+        .withColumn(SLICE, F.when(may_be_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0))
+        .withColumn(_IS_CUT, F.get(cut_array, F.col(SLICE) - 1).eqNullSafe(position))
+        .drop("_position")
+    )

@@ -1,8 +1,7 @@
 """Joins of facts with devices, per-key summaries and date ranges.
 
 The device dimension grows with the data, so nothing here forces a broadcast. Spark broadcasts a
-side whose measured size allows it. Otherwise it shuffles both, and adaptive execution splits the
-partition of a device that holds a large share of the facts.
+side whose measured size allows it. Otherwise it shuffles both, with the hot keys salted.
 """
 
 from collections.abc import Sequence
@@ -11,43 +10,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.operators.filters import filter_non_empty
+from voltmere.operators.skew import join_salted
 
 # Bucket widths in days for joining dates with ranges. The last one covers every possible date.
 _BUCKET_DAYS = (16, 256, 4096, 2**32)
 _OPEN_END_DAY = 2**31
 
 
+def by_device_id(devices: DataFrame) -> DataFrame:
+    """The dimension with its key under the name that the facts use."""
+    return devices.withColumnRenamed("id", "device_id")
+
+
 def join_devices(samples: DataFrame, devices: DataFrame) -> DataFrame:
     """Attach device columns to samples. Unknown devices drop out; repeated ids multiply rows."""
-    return samples.join(devices.withColumnRenamed("id", "device_id"), "device_id")
+    return join_salted(samples, by_device_id(devices), ["device_id"])
 
 
 def device_labels(devices: DataFrame, *columns: str) -> DataFrame:
     """Each ``device_id`` once with every non-empty combination of ``columns`` listed for it."""
-    labelled = filter_non_empty(devices, columns)
-    return labelled.select(F.col("id").alias("device_id"), *columns).distinct()
+    labelled = filter_non_empty(by_device_id(devices), columns)
+    return labelled.select("device_id", *columns).distinct()
 
 
 def device_label(devices: DataFrame, column: str) -> DataFrame:
     """Each ``device_id`` at most once, with the least of its non-empty values of ``column``."""
-    labelled = filter_non_empty(devices, [column])
-    return labelled.groupBy(F.col("id").alias("device_id")).agg(F.min(column).alias(column))
+    labelled = filter_non_empty(by_device_id(devices), [column])
+    return labelled.groupBy("device_id").agg(F.min(column).alias(column))
 
 
 def attach_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join facts with an aggregate that was grouped by the very same ``keys``.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an
-    aggregate that is already partitioned by the keys gets none. Rebalancing it restores that.
-    """
-    return facts.join(summary.hint("rebalance"), list(keys), "left")
+    """Add to each fact the row, if any, of an aggregate that was grouped by ``keys``."""
+    return join_salted(facts, summary, keys, "left")
 
 
 def unpublished_rows(
     incoming: DataFrame, published: DataFrame, key: str = "source_file"
 ) -> DataFrame:
     """The incoming rows whose ``key`` doesn't occur in ``published``."""
-    return incoming.join(published.select(key).distinct().hint("rebalance"), key, "left_anti")
+    return join_salted(incoming, published.select(key).distinct(), [key], "left_anti")
 
 
 def join_date_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:

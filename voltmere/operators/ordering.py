@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 _QUANTILE_ACCURACY = 10_000
 # Up to this many rows, merging every task's first rows in one place is cheap.
-_DIRECT_HEAD_ROWS = 5_000_000
+_DIRECT_HEAD_ROWS = 500_000
 
 
 def sort_by(rows: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
@@ -71,20 +71,24 @@ def with_rows_before(
     keys = [*group, "_block"]
     blocked = histogram.withColumn("_block", block)
     whole_group = Window.partitionBy(*group)
+    # A struct is never null, so the join adds no filter to either side. Both then come from one
+    # shuffle of the histogram, rather than from a scan of the facts each.
+    place = F.struct(*keys).alias("_place")
     offsets = (
         blocked.groupBy(*keys)
         .agg(F.sum("records").alias("records"))
         .select(
-            *keys,
-            (F.sum("records").over(whole_group.orderBy("_block"))).alias("_through_block"),
+            place,
+            F.sum("records").over(whole_group.orderBy("_block")).alias("_through_block"),
             F.sum("records").over(whole_group).alias("rows_total"),
         )
     )
-    from_here_on = F.sum("records").over(Window.partitionBy(*keys).orderBy(value.desc()))
+    from_here_on = F.sum("records").over(Window.partitionBy("_place").orderBy(value.desc()))
     return (
-        blocked.join(offsets, keys)
+        blocked.select("*", place)
+        .join(offsets, "_place")
         .withColumn("rows_before", F.col("_through_block") - from_here_on)
-        .drop("_block", "_through_block")
+        .drop("_place", "_block", "_through_block")
     )
 
 

@@ -1,29 +1,63 @@
-"""Choosing a plan by whether any key is hot."""
+"""Plans that adapt to hot keys, which a sample of the key columns reveals.
+
+The sample only balances the work. No result depends on it.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from voltmere.operators.aggregates import count_by
 
-# One task may be given a whole group of about this many rows.
-SMALL_GROUP_ROWS = 10_000
+HOT_ROWS_SETTING = "spark.voltmere.skew.hotKeyRows"
+DEFAULT_HOT_ROWS = 50_000
+# Any further key holds under a hundredth of the rows, and is left to adaptive execution.
+MAX_SALTED_KEYS = 100
+
+_SAMPLED_PER_HOT_KEY = 64
+_SALT = "_salt"
+
 
-# A group of the greatest allowed size shows this many rows in the sample, and half raise the alarm.
-_SAMPLED_PER_GROUP = 64
+def hot_key_rows(rows: DataFrame) -> int:
+    """From how many rows on the session counts a key as hot."""
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def hottest_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
+    """Up to ``limit`` hot values of ``keys``, the hottest first."""
+    threshold = hot_key_rows(rows)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
+    sampled = count_by(rows.select(*keys).sample(fraction=fraction, seed=0), keys)
+    hot = sampled.where(F.col("records") >= fraction * threshold)
+    return hot.orderBy(F.desc("records")).limit(limit).drop("records").collect()
 
 
-def gather_small_groups(
-    rows: DataFrame, keys: Sequence[str], group_rows: int = SMALL_GROUP_ROWS
+def join_salted(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Partition ``rows`` by ``keys``, unless a sample of the keys shows a large group.
+    """An inner or left join in which hot values of the first key are spread over all tasks.
+
+    Facts of a hot key take their salt from the partition that they come from, which also divides
+    exact copies and is the same when a task is run again. The other side's rows of that key are
+    repeated for every salt. Spark still broadcasts that side if its size allows.
+    """
+    hot = [value for (value,) in hottest_keys(facts, keys[:1], MAX_SALTED_KEYS)]
+    if not hot:
+        return facts.join(other, list(keys), how)
+    key, salts = F.col(keys[0]), int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Null matches nothing, so it can be spread without repeating anything.
+    salt = F.when(key.isin(hot) | key.isNull(), F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(key.isin(hot), salts - 1).otherwise(0))
+    repeated = other.withColumn(_SALT, F.explode(every_salt))
+    return facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition ``rows`` by ``keys``, unless one of their values is hot.
 
     Once gathered, any number of aggregations that group by at least these keys need no further
-    shuffle. Rows with a large group are left as they are, so that each aggregation combines them
-    before a shuffle of its own. The result is the same either way.
+    shuffle. Rows with a hot key are left as they are, so that each aggregation combines them
+    before a shuffle of its own.
     """
-    fraction = min(1.0, _SAMPLED_PER_GROUP / group_rows)
-    sampled = count_by(rows.select(*keys).sample(fraction=fraction, seed=0), keys)
-    large = sampled.where(F.col("records") > fraction * group_rows / 2)
-    return rows.repartition(*keys) if large.isEmpty() else rows
+    return rows if hottest_keys(rows, keys, 1) else rows.repartition(*keys)

@@ -1,7 +1,8 @@
 """Profiles of a table's columns, over all its rows. Null and NaN count as missing."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -21,6 +22,8 @@ MOST_CLUSTER_VALUES = 50
 # 2^14 registers: a standard error of 0.8%, and all but exact below a thousand values.
 SKETCH_PRECISION = 14
 
+_GLIMPSE_ROWS_PER_VALUE = 20
+
 # Values of different columns share a table with one typed slot for each kind of value.
 _SLOT_TYPES = {
     "text": "string",
@@ -47,9 +50,7 @@ def describe_schema(table: DataFrame) -> DataFrame:
 
 def null_profile(table: DataFrame) -> DataFrame:
     """The columns whose missing values round to at least 0.01% of the rows, worst first."""
-    missing = _per_column(
-        table, missing_rows=lambda value: f"count(*) - count({value})", rows=lambda _: "count(*)"
-    )
+    missing = _per_column(table, missing_rows="count(*) - count({})", rows="count(*)")
     percent = round_to(F.try_divide(100.0 * F.col("missing_rows"), "rows"), 2)
     return (
         missing.select("column_name", "missing_rows", percent.alias("missing_pct"))
@@ -60,12 +61,15 @@ def null_profile(table: DataFrame) -> DataFrame:
 
 def approx_cardinality(table: DataFrame) -> DataFrame:
     """Each column's exact number of values and estimated number of different ones, in one scan."""
-
-    def estimate(value: str) -> str:
-        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_PRECISION}))"
-
-    return _per_column(table, value_count=lambda value: f"count({value})", approx_distinct=estimate)
+    values = {quoted(name): _present(name, kind) for name, kind in table.dtypes}
+    hashes = table.selectExpr(
+        *(f"if({value} IS NULL, NULL, xxhash64({value})) {name}" for name, value in values.items())
+    )
+    return _per_column(
+        hashes,
+        value_count="count({})",
+        approx_distinct=f"hll_sketch_estimate(hll_sketch_agg({{}}, {SKETCH_PRECISION}))",
+    )
 
 
 def partition_candidates(table: DataFrame, order_by: str = "id") -> DataFrame:
@@ -115,7 +119,7 @@ def value_counts(table: DataFrame) -> DataFrame:
 
 def top_values(table: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most frequent values of every column. Ties go to the lesser value."""
-    return _commonest(value_counts(table).where(_has_value()), k)
+    return _ranked(value_counts(table), k).select("column_name", *_ranked_value())
 
 
 def cluster_candidates(
@@ -123,19 +127,21 @@ def cluster_candidates(
 ) -> DataFrame:
     """The columns with ``low`` to ``high`` different values, each with its ``k`` commonest.
 
-    A sketch first rules out the columns with over twice too many, so that ids and timestamps are
-    never shuffled. The rest are counted exactly.
+    A column that shows too many values within a few rows is certain to have too many, and is never
+    read in full. That spares shuffling ids and timestamps. All others are counted over all rows.
     """
-    estimates = approx_cardinality(table).collect()
-    narrow = [row.column_name for row in estimates if row.approx_distinct <= 2 * high + 2]
-    remaining = table.select(*map(quoted, narrow)) if narrow else table.limit(0)
-    counts = (
-        value_counts(remaining)
-        .where(_has_value())
-        .withColumn("distinct_values", F.count("*").over(Window.partitionBy("column_name")))
+    glimpse = table.head(_GLIMPSE_ROWS_PER_VALUE * high)
+    possible = [
+        quoted(name)
+        for place, name in enumerate(table.columns)
+        if _different_values(row[place] for row in glimpse) <= high
+    ]
+    remaining = table.select(*possible) if possible else table.limit(0)
+    counts = _ranked(value_counts(remaining), high + 1).withColumn(
+        "distinct_values", F.count("*").over(Window.partitionBy("column_name"))
     )
-    candidates = counts.where(F.col("distinct_values").between(low, high))
-    return _commonest(candidates, k, ["distinct_values"])
+    candidates = counts.where(F.col("distinct_values").between(low, high) & (F.col("rank") <= k))
+    return candidates.select("column_name", "distinct_values", *_ranked_value())
 
 
 def column_stats(table: DataFrame) -> DataFrame:
@@ -189,11 +195,12 @@ def _has_value() -> Column:
     return F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in _SLOT_TYPES))
 
 
-def _per_column(table: DataFrame, **measures: Callable[[str], str]) -> DataFrame:
-    """One row per column from a single aggregation. A measure maps a value's SQL to its own."""
+def _per_column(table: DataFrame, **measures: str) -> DataFrame:
+    """One row per column from a single aggregation. In a measure's SQL, ``{}`` is the value."""
+    values = (_present(name, kind) for name, kind in table.dtypes)
     records = (
-        ", ".join(f"'{label}', {sql(_present(name, kind))}" for label, sql in measures.items())
-        for name, kind in table.dtypes
+        ", ".join(f"'{label}', {sql.format(value)}" for label, sql in measures.items())
+        for value in values
     )
     structs = ", ".join(f"named_struct({record})" for record in records)
     totals = table.selectExpr(f"array({structs}) AS totals")
@@ -208,14 +215,19 @@ def _counts_by_column(table: DataFrame) -> GroupedData:
     return value_counts(table).unionByName(nothing, allowMissingColumns=True).groupBy("column_name")
 
 
-def _commonest(counts: DataFrame, k: int, extra: Sequence[str] = ()) -> DataFrame:
+def _different_values(values: Iterable) -> int:
+    """The number of different numbers, texts and times. NaN is the one that isn't itself."""
+    plain = (value for value in values if isinstance(value, int | float | str | date))
+    return len({value for value in plain if value == value})
+
+
+def _ranked(counts: DataFrame, k: int) -> DataFrame:
+    """Each column's ``k`` commonest values with their ``rank``."""
+    order = [F.desc("occurrences"), *_SLOT_TYPES]
+    return top_k_within(counts.where(_has_value()), ["column_name"], order, k)
+
+
+def _ranked_value() -> list[Column | str]:
     whole, flag = F.col("whole").cast("string"), F.col("flag").cast("string")
-    as_text = F.coalesce("text", whole, flag, clock_text(F.col("clock")))
-    return top_k_within(counts, ["column_name"], [F.desc("occurrences"), *_SLOT_TYPES], k).select(
-        "column_name",
-        *extra,
-        "rank",
-        as_text.alias("text_value"),
-        F.col("number").alias("number_value"),
-        "occurrences",
-    )
+    text = F.coalesce("text", whole, flag, clock_text(F.col("clock")))
+    return ["rank", text.alias("text_value"), F.col("number").alias("number_value"), "occurrences"]

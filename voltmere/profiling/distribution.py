@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltmere.functions.numbers import nan_to_null
 from voltmere.operators.aggregates import count_by, stack_named
 from voltmere.operators.ordering import exact_median
+from voltmere.operators.skew import join_salted
 from voltmere.workspace import materialize
 
 LAYOUTS = {
@@ -26,6 +27,8 @@ PERCENTILES = (5, 25, 50, 75, 95, 99)
 _QUANTILE_ACCURACY = 1000
 # A frequent-items sketch of this size miscounts a device by under 0.2% of the day's rows.
 _TRACKED_DEVICES = 1000
+# Up to this many strata are broadcast; more are joined by a salted shuffle.
+_BROADCAST_STRATA = 10_000
 
 
 def layout_skew(samples: DataFrame, layouts: Mapping[str, Sequence[str]] = LAYOUTS) -> DataFrame:
@@ -105,17 +108,19 @@ def stratified_sample(
     stratum's lowest draw is always taken. ``stratum_rows`` is the stratum's number of ids.
     """
     draw = F.xxhash64(F.lit(seed), "id")
+    # As text that is never null, the null stratum joins like any other.
+    label = F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit(""))
+    labelled = rows.withColumn("_stratum", label)
     strata = materialize(
-        rows.select(F.col(stratum).alias("_stratum"), "id")
-        .distinct()
-        .groupBy("_stratum")
-        .agg(F.count("*").alias("stratum_rows"), F.min(draw).alias("_lowest_draw")),
+        labelled.groupBy("_stratum").agg(
+            F.count_distinct("id").alias("stratum_rows"), F.min(draw).alias("_lowest_draw")
+        ),
         "strata",
     )
+    if strata.count() <= _BROADCAST_STRATA:
+        sized = labelled.join(F.broadcast(strata), "_stratum")
+    else:
+        sized = join_salted(labelled, strata, ["_stratum"])
     winning_draw = min(int(fraction * 2**64), 2**64 - 1) - 2**63
-    return (
-        rows.join(strata, F.col(stratum).eqNullSafe(F.col("_stratum")))
-        .where(draw <= F.greatest("_lowest_draw", F.lit(winning_draw)))
-        .select(*rows.columns, "stratum_rows")
-        .distinct()
-    )
+    chosen = sized.where(draw <= F.greatest("_lowest_draw", F.lit(winning_draw)))
+    return chosen.select(*rows.columns, "stratum_rows").distinct()

@@ -7,7 +7,7 @@ from voltmere.functions.clock import FIRST_PLAUSIBLE_YEAR, clock_literal, durati
 from voltmere.functions.sensors import celsius, millivolts
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.history import Histories
-from voltmere.operators.skew import gather_small_groups
+from voltmere.operators.skew import gather_unless_hot
 from voltmere.schema import REQUIRED_KEYS
 
 _MAX_UPTIME_GAP_SECONDS = 2**40
@@ -21,7 +21,7 @@ def dedupe_readings(raw: DataFrame) -> DataFrame:
     reading is repeated very often, its copies are combined before each of two shuffles instead.
     """
     reading = [name for name in raw.columns if name not in ("id", "source_file")]
-    stored_rows = count_by(gather_small_groups(raw, REQUIRED_KEYS), raw.columns, "copies")
+    stored_rows = count_by(gather_unless_hot(raw, REQUIRED_KEYS), raw.columns, "copies")
     readings = stored_rows.groupBy(*reading).agg(
         F.min("id").alias("id"),
         F.min_by("source_file", "id").alias("source_file"),

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from voltmere.functions.clock import is_plausible
 from voltmere.functions.conditions import has_known_charger, has_valid_level
+from voltmere.operators.joins import attach_summary, by_device_id
 from voltmere.schema import BATTERY_STATES
 from voltmere.sources.parquet import read_stored, replacing
 from voltmere.workspace import materialize
@@ -43,14 +44,14 @@ def validate(raw: DataFrame, devices: DataFrame, folder: str) -> dict[str, int]:
         raw.select("device_id")
         .dropna()
         .distinct()
-        .join(devices.selectExpr("id AS device_id"), "device_id", "left_anti")
+        .join(by_device_id(devices), "device_id", "left_anti")
     )
     unknown = materialize(unknown_ids.withColumn("_unknown_device", F.lit(True)), "unknown-devices")
     checks = rules()
     reasons = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
     failures = Observation()
     judged = (
-        raw.join(unknown, "device_id", "left")
+        attach_summary(raw, unknown, ["device_id"])
         .observe(failures, *(F.count_if(fails).alias(name) for name, fails in checks.items()))
         .select(*raw.columns, F.nullif(reasons, F.lit("")).alias("reasons"))
         .withColumn("verdict", F.when(F.col("reasons").isNull(), ACCEPTED).otherwise(QUARANTINED))

@@ -11,12 +11,18 @@ from voltmere.sources import catalog, csv_files, jdbc, parquet
 from voltmere.sources.tables import read_devices, read_raw_samples, read_samples, read_table
 from voltmere.tasks import run_together
 
+# Counting per device first leaves the join one row for each of a device's health values.
 BATTERY_HEALTH_BY_OS = """
+    WITH per_device AS (
+        SELECT device_id, health, count(*) AS records, max(date) AS last_date
+        FROM samples
+        GROUP BY device_id, health
+    )
     SELECT os_version, health,
-           count(*) AS records,
+           sum(records) AS records,
            count(DISTINCT device_id) AS unique_devices,
-           max(date) AS last_date
-    FROM samples JOIN devices ON devices.id = samples.device_id
+           max(last_date) AS last_date
+    FROM per_device JOIN devices ON devices.id = per_device.device_id
     GROUP BY os_version, health
 """
 
