@@ -1,5 +1,7 @@
 """Every ready-made query that has an SQL statement must return what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql, plan_of
@@ -10,11 +12,28 @@ STATED = {name: query for name, query in named_queries().items() if spec_sql(que
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
+def compare(spark, name: str, data_dir: str) -> None:
     result = STATED[name](spark, data_dir)
     assert_matches_sql(result, spec_sql(STATED[name]), data_dir)
     plan = plan_of(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side since each spends most of its time planning."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
+def test_query_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    # Joins on a device that sends a large share of all samples rely on adaptive skew handling.
+    # Ad hoc SQL, and keys that are warm rather than hot, rely on adaptive skew handling.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
