@@ -47,7 +47,7 @@ _ARROW_TYPES = {
 _POINTS_PER_STEP = {"ac": 20, "wireless": 12, "usb": 6}
 
 ODD_TEXTS = ["", " ", " lte", 'a, "b"', "back\\slash", "two\nlines", "cr\r\nlf"]
-ODD_TEXTS += ["\\N", "null", "é岚"]
+ODD_TEXTS += ["\\N", "null", "é岚", "lone\rreturn", '""', "\\"]
 
 
 def at(seconds: float = 0, days: int = 0) -> datetime:
@@ -171,6 +171,7 @@ def _odd_samples(draw: random.Random, count: int) -> list[dict]:
         "boolean": [None, True, False],
         "string": [None, *ODD_TEXTS, "x" * 3000],
     }
+    odd_states = [None, "", "discharging", "Full ", "岚" * 3000]
     pools = {
         **{name: any_value.get(kind, [None]) for name, kind in SAMPLE_TYPES.items()},
         "voltage": [None, NAN, 0.0, 3.9, 3700.0, 4100.0],
@@ -178,7 +179,7 @@ def _odd_samples(draw: random.Random, count: int) -> list[dict]:
         "usage": [None, NAN, -1.0, -0.0, 0.0, 12.5, 12.51, 100.0, 101.0],
         "memory_user": [None, NAN, 512.1],
         "battery_level": [None, NAN, -1.0, 0.0, 15.0, 15.5, 100.0, 100.0, 255.0, *range(5, 100, 7)],
-        "battery_state": [None, "", "discharging", "Full", *["Charging"] * 3, *["Discharging"] * 6],
+        "battery_state": [*odd_states, "Full", *["Charging"] * 4, *["Discharging"] * 8],
         "up_time": [None, -1, 0, 60, 5000, 86400, 86401, 200000],
         "network_type": [None, "", "WiFi", "wifi", "Mobile"],
         "timezone": [None, "", "UTC", "europe/lisbon", "Europe/Nowhere", *["America/New_York"] * 4],

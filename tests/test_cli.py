@@ -39,6 +39,14 @@ def test_merged_deliveries_show_in_an_exported_ranking(raw, tmp_path):
     assert exported.read_text().split() == ["brand,low_battery_devices", "Acme,1", "Bolt,1"]
 
 
+def test_a_partial_upload_is_completed_by_a_full_one(spark, tmp_path):
+    for name in ("devices/a", "samples/a", "samples/b"):
+        write_file(tmp_path / f"processed/{name}.parquet", "samples_raw", [sample(1)])
+    for options, files in [(["--first-files", "1"], 1), ([], 2)]:
+        main(["publish", f"{tmp_path}/processed", f"{tmp_path}/lake", *options])
+        assert len(list(tmp_path.glob("lake/samples/*"))) == files
+
+
 def test_a_stream_works_off_its_inbox_and_ends(spark, tmp_path):
     write_file(tmp_path / "inbox/a.parquet", "samples_raw", [sample(1), sample(2, timestamp=None)])
     main(["stream", "clean", f"{tmp_path}/inbox", f"{tmp_path}/facts"])

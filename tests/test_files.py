@@ -1,11 +1,13 @@
 """Scans, listings, footers and CSV on folders with stray, empty and damaged files."""
 
+import csv
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows
-from tests.made_up import arrow_table, frame, sample, write_file
+from tests.made_up import ODD_TEXTS, arrow_table, frame, sample, write_file
 from voltmere.profiling import files, scans
 from voltmere.sources import csv_files, parquet
 
@@ -111,3 +113,11 @@ def test_a_csv_export_replaces_the_last_and_reads_back_unchanged(spark, odd, tmp
     assert headers == {",".join(devices.columns)}
     read_back = csv_files.import_csv(spark, str(tmp_path), devices.schema)
     assert_same_rows(read_back.collect(), devices.collect())
+
+
+def test_other_programs_can_read_a_csv_export(spark, tmp_path):
+    rows = [{"id": 1, "brand": text} for text in ODD_TEXTS]
+    csv_files.export_csv(frame(spark, "devices", rows).coalesce(1), str(tmp_path))
+    (exported,) = tmp_path.glob("*.csv")
+    with exported.open(newline="", encoding="utf-8") as lines:
+        assert [row["brand"] for row in csv.DictReader(lines)] == ODD_TEXTS

@@ -62,9 +62,11 @@ def refresh_database(
     database_job.refresh_database(spark, raw_dir, processed_dir, database, retry_pause_seconds)
 
 
-def publish(spark: SparkSession, processed_dir: str, lake_dir: str) -> DataFrame:
-    """Copy the processed files that the lake doesn't have yet."""
-    return publishing.publish(spark, processed_dir, lake_dir)
+def publish(
+    spark: SparkSession, processed_dir: str, lake_dir: str, first_files: int = 0
+) -> DataFrame:
+    """Copy the processed files that the lake lacks: all, or only each table's first few."""
+    return publishing.publish(spark, processed_dir, lake_dir, max_files=first_files or None)
 
 
 def refresh_warehouse(

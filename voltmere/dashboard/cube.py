@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.functions.conditions import valid_level
-from voltmere.operators.aggregates import summed
+from voltmere.operators.aggregates import LEVEL_TOTALS, level_totals, summed
 
 DIMENSIONS = ("date", "charger", "battery_state", "network_type")
 
@@ -21,11 +20,7 @@ def totals_cube(samples: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
     Here they are brought together first and rolled up in place, so that only totals are shuffled
     after that. A device has no more cells than the cube itself, however many samples it sends.
     """
-    device_cells = samples.groupBy("device_id", *dimensions).agg(
-        F.count("*").alias("records"),
-        F.sum(valid_level()).alias("level_sum"),
-        F.count(valid_level()).alias("levels"),
-    )
+    device_cells = samples.groupBy("device_id", *dimensions).agg(*level_totals())
     kept = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
@@ -35,7 +30,7 @@ def totals_cube(samples: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> D
         .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions))))))
         .withColumns(kept)
         .groupBy("device_id", "rolled_up", *dimensions)
-        .agg(*summed("records", "level_sum", "levels"))
+        .agg(*summed(*LEVEL_TOTALS))
         .groupBy("rolled_up", *dimensions)
         .agg(
             *summed("records"),

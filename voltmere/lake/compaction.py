@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltmere.functions.numbers import BYTES_PER_MIB
 from voltmere.lake.rewrite import StoredTable, on_days
 from voltmere.schema import SAMPLE_CLUSTER_KEYS
-from voltmere.sources.files import PARQUET_GLOB
+from voltmere.sources.files import PARQUET_GLOB, file_details
 from voltmere.sources.tables import metadata_table
 
 TARGET_FILE_BYTES = 256 * BYTES_PER_MIB
@@ -18,13 +18,9 @@ _DAY_FILES_SCHEMA = "date date, files bigint, size_bytes bigint"
 
 def files_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The number of data ``files`` of each ``date`` and their ``size_bytes``, from a listing."""
-    listing = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter=PARQUET_GLOB, recursiveFileLookup=True
-    )
-    day = F.regexp_extract("path", "/date=([^/]+)/[^/]+$", 1).cast("date")
-    return listing.groupBy(day.alias("date")).agg(
-        F.count("*").alias("files"), F.sum("length").alias("size_bytes")
-    )
+    day = F.regexp_extract("path", "^date=([^/]+)/", 1).cast("date")
+    days = file_details(spark, folder, PARQUET_GLOB).groupBy(day.alias("date"))
+    return days.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
 
 
 def compact(

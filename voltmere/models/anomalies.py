@@ -43,37 +43,50 @@ def score_batteries(samples: DataFrame, devices: DataFrame) -> DataFrame:
         _device_profiles(samples).join(device_label(devices, "model"), "device_id", "left"),
         "battery-profiles",
     )
-    norms = (
-        profiles.groupBy("model")
-        .agg(
-            F.count("*").alias("peers"),
-            *(approx_median(F.col(m)).alias(f"{m}_norm") for m in _MEASURES),
-        )
-        .where(F.col("peers") >= MIN_PEERS)
-    )
-    fleet = profiles.agg(*(approx_median(F.col(m)).alias(m) for m in _MEASURES)).first()
-    compared = attach_summary(profiles, norms, ["model"])
-    # A mean of few steps is mostly noise, so its distance from the norm counts for less.
-    trust = F.col("step_count") / (F.col("step_count") + MIN_STEPS)
-    excess = {m: trust * (F.col(m) - F.coalesce(f"{m}_norm", F.lit(fleet[m]))) for m in _MEASURES}
-    spread = compared.agg(*(approx_median(F.abs(excess[m])).alias(m) for m in _MEASURES)).first()
-    z = {m: F.try_divide(excess[m] * _MAD_IN_SIGMAS, F.lit(spread[m])) for m in _MEASURES}
-    worst = F.greatest(*(_finding(name, sign * z[m]) for name, (m, sign) in SYMPTOMS.items()))
-    scored = compared.select(
-        "device_id",
-        "model",
-        "step_count",
-        *(z[m].alias(f"{m}_z") for m in _MEASURES),
-        worst["score"].alias("anomaly_score"),
-        worst["symptom"].alias("symptom"),
-        (worst["score"] >= SUSPECT_SCORE).alias("suspect"),
-    )
+    findings = (_finding(name, sign * F.col(f"{m}_z")) for name, (m, sign) in SYMPTOMS.items())
     score = F.col("anomaly_score")
+    scored = (
+        _deviations(profiles)
+        .withColumn("worst", F.greatest(*findings))
+        .select("*", "worst.*")
+        .drop("worst")
+        .withColumn("suspect", score >= SUSPECT_SCORE)
+    )
     return rank_descending(scored, score, block=F.floor(F.asinh(score) * _SCORE_BLOCKS_PER_SIGMA))
 
 
 def _finding(symptom: str, score: Column) -> Column:
-    return F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), F.lit(symptom).alias("symptom"))
+    known_score = F.coalesce(score, F.lit(0.0))
+    return F.struct(known_score.alias("anomaly_score"), F.lit(symptom).alias("symptom"))
+
+
+def _medians(label: str) -> list[Column]:
+    return [approx_median(F.col(measure)).alias(f"{measure}_{label}") for measure in _MEASURES]
+
+
+def _deviations(profiles: DataFrame) -> DataFrame:
+    """Each device's distance from its model's norm in robust standard deviations, per measure."""
+    model_norms = profiles.groupBy("model").agg(F.count("*").alias("peers"), *_medians("norm"))
+    fleet_norms = profiles.agg(*_medians("norm")).first()
+    # A mean of few steps is mostly noise, so its distance from the norm counts for less.
+    trust = F.col("step_count") / (F.col("step_count") + MIN_STEPS)
+
+    def excess(measure: str) -> Column:
+        norm = F.coalesce(f"{measure}_norm", F.lit(fleet_norms[f"{measure}_norm"]))
+        return (trust * (F.col(measure) - norm)).alias(measure)
+
+    device = ["device_id", "model", "step_count"]
+    compared = attach_summary(profiles, model_norms.where(F.col("peers") >= MIN_PEERS), ["model"])
+    # Sketched medians can differ between runs, so the later steps must all see the same ones.
+    excesses = materialize(compared.select(*device, *map(excess, _MEASURES)), "battery-excesses")
+    distances = excesses.select(*(F.abs(measure).alias(measure) for measure in _MEASURES))
+    spreads = distances.agg(*_medians("spread")).first()
+
+    def in_sigmas(measure: str) -> Column:
+        spread = F.lit(spreads[f"{measure}_spread"])
+        return F.try_divide(F.col(measure) * _MAD_IN_SIGMAS, spread).alias(f"{measure}_z")
+
+    return excesses.select(*device, *map(in_sigmas, _MEASURES))
 
 
 def _device_profiles(samples: DataFrame) -> DataFrame:

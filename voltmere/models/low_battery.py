@@ -12,6 +12,7 @@ from voltmere.functions.conditions import EVENING_HOUR, LOW_LEVEL, is_on_battery
 from voltmere.models.learning import LinearClassifier, indicator, rounded
 from voltmere.operators.aggregates import summed
 from voltmere.operators.joins import attach_summary, device_labels
+from voltmere.workspace import materialize
 
 RISK_HORIZON_STEPS = 30
 
@@ -20,12 +21,8 @@ _PLUGGED_IN = 0
 _RAN_LOW = 1
 
 
-def predict_low_before_evening(samples: DataFrame, cutoff: date) -> DataFrame:
-    """For each sample with charge left, the chance that the phone is nearly flat by evening.
-
-    The model learns from the days before ``cutoff`` and scores the days from then on, using only
-    the sample itself. ``ran_low`` is what really happened.
-    """
+def daytime_cases(samples: DataFrame) -> DataFrame:
+    """The daytime samples with charge left, and whether the phone then ``ran_low`` by evening."""
     level = F.col("battery_level")
     daytime = samples.where(is_on_battery() & (F.col("hour") < EVENING_HOUR))
     last_lows = (
@@ -36,10 +33,18 @@ def predict_low_before_evening(samples: DataFrame, cutoff: date) -> DataFrame:
     charged = daytime.where((level > LOW_LEVEL) & (level <= 100)).select(
         "id", "device_id", "date", "timestamp", level, "screen_on", "power_saver_enabled"
     )
-    cases = attach_summary(charged.distinct(), last_lows, ["device_id", "date"]).withColumn(
-        "ran_low", F.coalesce(F.col("last_low") > F.col("timestamp"), F.lit(False))
-    )
-    features = _outlook_features()
+    ran_low = F.coalesce(F.col("last_low") > F.col("timestamp"), F.lit(False))
+    outcomes = attach_summary(charged, last_lows, ["device_id", "date"])
+    return outcomes.select(*charged.columns, ran_low.alias("ran_low")).distinct()
+
+
+def predict_low_before_evening(samples: DataFrame, cutoff: date) -> DataFrame:
+    """For each sample with charge left, the chance that the phone is nearly flat by evening.
+
+    The model learns from the days before ``cutoff`` and scores the days from then on, using only
+    the sample itself. ``ran_low`` is what really happened.
+    """
+    cases, features = materialize(daytime_cases(samples), "daytime-cases"), _outlook_features()
     model = LinearClassifier.fit(cases.where(F.col("date") < cutoff), F.col("ran_low"), features)
     return cases.where(F.col("date") >= cutoff).select(
         "id", "device_id", "ran_low", model.probability(features).alias("probability")

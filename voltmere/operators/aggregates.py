@@ -6,6 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltmere.functions.conditions import valid_level
+
+LEVEL_TOTALS = ("records", "level_sum", "levels")
+
+
+def level_totals() -> list[Column]:
+    """The samples, and the sum and number of their real levels. These can be added up again."""
+    totals = (F.count("*"), F.sum(valid_level()), F.count(valid_level()))
+    return [total.alias(name) for total, name in zip(totals, LEVEL_TOTALS)]
+
 
 def summed(*columns: str) -> list[Column]:
     """The sums of columns under their own names."""

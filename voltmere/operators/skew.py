@@ -34,15 +34,23 @@ def hottest_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
 
 
 def join_salted(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which hot values of the first key are spread over all tasks.
 
     Facts of a hot key take their salt from the partition that they come from, which also divides
     exact copies and is the same when a task is run again. The other side's rows of that key are
     repeated for every salt. Spark still broadcasts that side if its size allows.
+
+    The keys are sampled at once, so filter the facts first. If they are costly to compute, name the
+    rows that they derive from in ``sample_from``.
     """
-    hot = [value for (value,) in hottest_keys(facts, keys[:1], MAX_SALTED_KEYS)]
+    sampled = facts if sample_from is None else sample_from
+    hot = [value for (value,) in hottest_keys(sampled, keys[:1], MAX_SALTED_KEYS)]
     if not hot:
         return facts.join(other, list(keys), how)
     key, salts = F.col(keys[0]), int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

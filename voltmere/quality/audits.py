@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.functions.conditions import valid_level
 from voltmere.lake.retention import sample_object_name
-from voltmere.operators.aggregates import count_by
+from voltmere.operators.aggregates import LEVEL_TOTALS, count_by, level_totals, summed
+from voltmere.operators.skew import join_salted
 
 
 def daily_contents(samples: DataFrame) -> DataFrame:
@@ -53,29 +53,23 @@ def reconcile_lake(samples: DataFrame, objects: DataFrame) -> DataFrame:
 
     ``samples`` needs its ``source_file`` column; ``objects`` lists each ``object_name`` once.
     """
-    per_file = samples.groupBy("date", "device_id", "source_file").agg(
-        F.count("*").alias("records"),
-        F.sum(valid_level()).alias("level_sum"),
-        F.count(valid_level()).alias("levels"),
-    )
-    located = per_file.join(objects, sample_object_name() == F.col("object_name"), "left")
-
-    def figures(side: str, belongs: Column) -> dict[str, Column]:
-        def total(name: str) -> Column:
-            return F.sum(F.when(belongs, F.col(name)).otherwise(0))
+    named = samples.withColumn("object_name", sample_object_name())
+    per_object = named.groupBy("date", "device_id", "object_name").agg(*level_totals())
+    in_lake = objects.select("object_name", F.lit(True).alias("published"))
+    located = join_salted(per_object, in_lake, ["object_name"], "left", sample_from=named)
 
-        return {f"{side}_{name}": total(name) for name in ("records", "level_sum", "levels")}
+    def published(name: str) -> Column:
+        return F.sum(F.when(F.col("published"), F.col(name)).otherwise(0)).alias(f"lake_{name}")
 
-    sides = {"processed": F.lit(True), "published": F.col("object_name").isNotNull()}
     per_device = located.groupBy("date", "device_id").agg(
-        *(total.alias(n) for side in sides for n, total in figures(side, sides[side]).items())
+        *summed(*LEVEL_TOTALS), *map(published, LEVEL_TOTALS)
     )
-    per_day = per_device.groupBy("date").agg(
-        *(F.sum(f"{side}_records").alias(f"{side}_rows") for side in sides),
-        *(F.count_if(F.col(f"{side}_records") > 0).alias(f"{side}_devices") for side in sides),
-        *(
-            F.try_divide(F.sum(f"{side}_level_sum"), F.sum(f"{side}_levels")).alias(f"{side}_level")
-            for side in sides
-        ),
+    return per_device.groupBy("date").agg(
+        F.sum("records").alias("processed_rows"),
+        F.sum("lake_records").alias("published_rows"),
+        F.count("*").alias("processed_devices"),
+        F.count_if(F.col("lake_records") > 0).alias("published_devices"),
+        F.try_divide(F.sum("level_sum"), F.sum("levels")).alias("processed_level"),
+        F.try_divide(F.sum("lake_level_sum"), F.sum("lake_levels")).alias("published_level"),
+        (F.sum("lake_records") == F.sum("records")).alias("complete"),
     )
-    return per_day.withColumn("complete", F.col("published_rows") == F.col("processed_rows"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.cleaning import clean_samples
+from voltmere.workspace import materialize
 
 CATEGORICAL_COLUMNS = ("battery_state", "charger", "health", "network_type", "country_code")
 
@@ -38,35 +39,34 @@ def categorical_drift(
     ``distance`` is the total variation distance, computed as 1 minus the overlap of the two mixes.
     That needs only the values that a delivery has, not every pair of delivery and value.
     """
-    baseline, baseline_sizes = _value_shares(raw, [], columns)
-    delivered, _ = _value_shares(updates, ["delivered_at"], columns)
-    overlap = F.sum(F.least("share", F.coalesce("base_share", F.lit(0.0))))
-    base_shares = baseline.withColumnRenamed("share", "base_share")
+    # The first export is the one side without a ``delivered_at``.
+    sides = updates.unionByName(raw, allowMissingColumns=True)
+    values = sides.unpivot("delivered_at", list(columns), "column_name", "value")
+    counts = materialize(count_by(values, values.columns), "value-counts")
+    column, is_export = ["delivered_at", "column_name"], F.col("delivered_at").isNull()
+    exported = _value_shares(counts.where(is_export), ["column_name"], "export_share")
+    delivered = _value_shares(counts.where(~is_export), column, "share")
+    overlap = F.sum(F.least("share", F.coalesce("export_share", F.lit(0.0))))
     compared = (
-        delivered.join(base_shares, ["column_name", "value"], "left")
-        .groupBy("delivered_at", "column_name")
+        delivered.join(exported, ["column_name", "value"], "left")
+        .groupBy(*column)
         .agg(
             F.greatest(1 - overlap, F.lit(0.0)).alias("distance"),
-            F.count_if(F.col("base_share").isNull()).alias("new_values"),
-            F.count("base_share").alias("shared_values"),
+            F.count_if(F.col("export_share").isNull()).alias("new_values"),
+            F.count("export_share").alias("shared_values"),
         )
     )
-    lost = F.coalesce("different_values", F.lit(0)) - F.col("shared_values")
-    return compared.join(baseline_sizes, "column_name", "left").select(
-        "delivered_at", "column_name", "distance", "new_values", lost.alias("lost_values")
+    export_values = count_by(counts.where(is_export), ["column_name"], "export_values")
+    lost = F.coalesce("export_values", F.lit(0)) - F.col("shared_values")
+    return compared.join(export_values, "column_name", "left").select(
+        *column, "distance", "new_values", lost.alias("lost_values")
     )
 
 
-def _value_shares(
-    rows: DataFrame, keys: list[str], columns: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Each value's ``share`` of its column, and each column's number of ``different_values``."""
-    column = [*keys, "column_name"]
-    counts = count_by(rows.unpivot(keys, list(columns), "column_name", "value"), [*column, "value"])
-    sizes = counts.groupBy(*column).agg(
-        F.sum("records").alias("all_records"), F.count("*").alias("different_values")
+def _value_shares(counts: DataFrame, column: list[str], name: str) -> DataFrame:
+    """Each value's share of its column. Inside a struct, null is a join key like any other."""
+    totals = counts.groupBy(*column).agg(F.sum("records").alias("all_records"))
+    share = F.col("records") / F.col("all_records")
+    return counts.join(totals, column).select(
+        *column, F.struct("value").alias("value"), share.alias(name)
     )
-    share = (F.col("records") / F.col("all_records")).alias("share")
-    # Inside a struct, null is a join key like any other.
-    shares = counts.join(sizes, column).select(*column, F.struct("value").alias("value"), share)
-    return shares, sizes

@@ -40,21 +40,27 @@ def file_names(
     return _relative_names(_file_source(spark, root, glob, recursive), root)
 
 
-def list_files(
+def file_details(
     spark: SparkSession, root: str, glob: str = "*", recursive: bool = True
 ) -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` of the files of :func:`file_names`.
+    """``path``, ``size_bytes`` and ``modified_at`` of the non-empty files of :func:`file_names`.
 
-    No file is opened. Spark's file source passes over empty files, so they are added by name and
-    have no ``modified_at``.
+    No file is opened, so one task per core is enough however large they are.
     """
-    source = _file_source(spark, root, glob, recursive)
-    names = metadata_table(spark, zip(_relative_names(source, root)), "path string")
-    details = source.select(
+    details = _file_source(spark, root, glob, recursive).select(
         F.substr(F.col("path"), F.lit(len(storage.qualified(spark, root)) + 2)).alias("path"),
         F.col("length").alias("size_bytes"),
         utc_clock(F.col("modificationTime")).alias("modified_at"),
     )
+    return details.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def list_files(
+    spark: SparkSession, root: str, glob: str = "*", recursive: bool = True
+) -> DataFrame:
+    """:func:`file_details` with the empty files too, which have no ``modified_at``."""
+    names = metadata_table(spark, zip(file_names(spark, root, glob, recursive)), "path string")
+    details = file_details(spark, root, glob, recursive)
     return names.join(details, "path", "left").fillna(0, ["size_bytes"])
 
 

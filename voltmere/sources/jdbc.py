@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere import workspace
-from voltmere.functions.numbers import FLOATING_TYPES, nan_to_null
+from voltmere.functions.numbers import BYTES_PER_MIB, FLOATING_TYPES, nan_to_null
 from voltmere.session import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.voltmere.jdbc."
@@ -20,6 +20,12 @@ FACT_BATCH_ROWS = 5000
 
 _CONNECTION_PROPERTIES = ("user", "password", "driver")
 _DERBY_LONGEST_VARCHAR = 32672
+# With its default sizes, Derby spends much of a bulk load on switching logs and checkpoints.
+_DERBY_BULK_LOAD = {
+    "derby.storage.logBufferSize": BYTES_PER_MIB,
+    "derby.storage.logSwitchInterval": 16 * BYTES_PER_MIB,
+    "derby.storage.checkpointInterval": 128 * BYTES_PER_MIB,
+}
 # Derby has no infinite numbers, so the largest finite ones stand in for them.
 _DERBY_INFINITIES = {math.inf: sys.float_info.max, -math.inf: -sys.float_info.max}
 
@@ -50,7 +56,9 @@ class Database:
                 f"Executors can't reach an embedded database; set {SETTINGS_PREFIX}url"
             )
         folder = workspace.new_folder(spark, "database").removeprefix("file:")
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        properties = _DERBY_BULK_LOAD | {"derby.stream.error.file": f"{folder}/derby.log"}
+        for name, value in properties.items():
+            spark._jvm.java.lang.System.setProperty(name, str(value))
         return cls(f"jdbc:derby:{folder}/telemetry;create=true", connections=2)
 
     @property

@@ -29,7 +29,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+    """Create an empty marker file, unless it is there."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 

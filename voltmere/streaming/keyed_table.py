@@ -14,6 +14,9 @@ from voltmere.streaming import runtime
 
 REMOVED = "_removed"
 
+# Spark leaves this marker too, unless the cluster has turned that off.
+_COMPLETE = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -44,7 +47,9 @@ class KeyedTable:
             kind = "snapshot"
             newest = changes.withColumn("_batch", F.lit(batch_id))
             changes = self._current(self._versions(spark, earlier).unionByName(newest))
-        replacing(changes).parquet(f"{runtime.table_folder(self.folder)}/{batch_id:012d}-{kind}")
+        batch_folder = f"{runtime.table_folder(self.folder)}/{batch_id:012d}-{kind}"
+        replacing(changes).parquet(batch_folder)
+        storage.touch(spark, f"{batch_folder}/{_COMPLETE}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows. Fails if the stream hasn't finished a batch yet."""
@@ -71,7 +76,7 @@ class KeyedTable:
     def _live_folders(self, spark: SparkSession, before: int | None) -> list[str]:
         """The complete batch folders from the last snapshot on."""
         live: list[str] = []
-        for marker in storage.matching(spark, f"{runtime.table_folder(self.folder)}/*/_SUCCESS"):
+        for marker in storage.matching(spark, f"{runtime.table_folder(self.folder)}/*/{_COMPLETE}"):
             folder = marker.rpartition("/")[0]
             batch_id, kind = folder.rpartition("/")[2].split("-")
             if before is None or int(batch_id) < before:
