@@ -99,6 +99,12 @@ def test_bars_of_an_open_range_and_none_of_a_reversed_one(spark, samples):
     assert_same_rows(tiles.state_by_charger(BY_CHARGER.over(samples), filters).collect(), expected)
 
 
+def test_the_line_chart_comes_in_drawing_order(spark, samples):
+    filters = frame(spark, "dashboard_filters", [{"filter_id": 2}, {"filter_id": 1}])
+    points = tiles.level_trend(LEVEL.over(samples), filters).collect()
+    assert len(points) == 8 and points == sorted(points)
+
+
 def test_spellings_share_a_key_whatever_their_case_padding_and_composition(spark):
     spellings = ["A\u00e7me", " AC\u0327ME ", "ac\u0327me", None]
     listed = frame(spark, "devices", [{"id": 1, "brand": brand} for brand in spellings])

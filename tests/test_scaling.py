@@ -90,6 +90,19 @@ def test_the_first_rows_of_a_large_table_are_exact(spark):
     assert first == [(place + 1, 2**60 - 9999 + place // 2) for place in range(5)]
 
 
+def test_the_first_rows_may_be_copies_of_a_hot_row(spark):
+    keys = spark.range(20_000).selectExpr("if(id < 9000, least(id, 2), id) AS id")
+    first = ordering.head_rows(keys, 4, direct_rows=0).collect()
+    assert first == [(1, 0), (2, 1), (3, 2), (4, 2)]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+        workspace.shared_folder(cluster)
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     assert all(shared in file for file in workspace.materialize(spark.range(3), "x").inputFiles())

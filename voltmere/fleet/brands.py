@@ -1,7 +1,7 @@
 """Which brands run flat early, and which stay up.
 
-Samples are reduced to one row per device before they meet the dimension, so a device with a third
-of all samples is one row in the join.
+Both tables are reduced to a row per device, or per device and brand, before they meet. A device
+with a third of all samples is then one row in the join.
 """
 
 from pyspark.sql import DataFrame
@@ -26,10 +26,8 @@ def most_often_low(
 ) -> DataFrame:
     """The ``k`` brands with the most devices seen nearly flat, on battery, before the evening."""
     low = filters.filter_low_before(filters.filter_on_battery(samples), max_level, before_hour)
-    branded = low.select("device_id").distinct().join(_branded(devices), "device_id")
-    counts = branded.groupBy("brand").agg(
-        F.count_distinct("device_id").alias("low_battery_devices")
-    )
+    branded = low.select("device_id").distinct().join(device_labels(devices, "brand"), "device_id")
+    counts = count_by(branded, ["brand"], "low_battery_devices")
     return top_k(counts, "low_battery_devices", "brand", k)
 
 
@@ -45,13 +43,15 @@ def longest_up(
         .groupBy("device_id")
         .agg(F.count("*").alias("records"), F.sum(F.col("up_time").cast("double")).alias("seconds"))
     )
-    mean_hours = convert_units(F.sum("seconds") / F.sum("records"), SECONDS_PER_HOUR)
+    branded = filters.filter_non_empty(by_device_id(devices), ["brand"])
+    weight = F.col("listings")
+    mean_seconds = F.sum(weight * F.col("seconds")) / F.sum(weight * F.col("records"))
     per_brand = (
-        per_device.join(_branded(devices), "device_id")
+        per_device.join(count_by(branded, ["device_id", "brand"], "listings"), "device_id")
         .groupBy("brand")
         .agg(
-            F.count_distinct("device_id").alias("devices"),
-            round_to(mean_hours, 1).alias("avg_uptime_hours"),
+            F.count("*").alias("devices"),
+            round_to(convert_units(mean_seconds, SECONDS_PER_HOUR), 1).alias("avg_uptime_hours"),
         )
     )
     return top_k(per_brand, "devices", "brand", k)
@@ -96,7 +96,3 @@ def most_often_low_by_country(samples: DataFrame, devices: DataFrame, k: int = 3
     counts = count_by(branded, ["country", "brand"], "low_battery_devices")
     leaders = top_k_within(counts, ["country"], [F.desc("low_battery_devices"), "brand"], k)
     return leaders.select("country", "rank", "brand", "low_battery_devices")
-
-
-def _branded(devices: DataFrame) -> DataFrame:
-    return filters.filter_non_empty(by_device_id(devices), ["brand"])

@@ -35,7 +35,7 @@ def append_new_samples(updates: DataFrame, folder: str) -> DataFrame:
     stored = read_stored(updates.sparkSession, folder, complete.drop("delivered_at").schema)
     rows_before = stored.count()
     earliest = first_within(complete, ["id"], ["delivered_at"])
-    known_ids = stored.join(updates.select("id"), "id", "left_semi").select("id").distinct()
+    known_ids = _ids(stored).join(_ids(updates), "id", "left_semi")
     fresh = materialize(earliest.join(known_ids, "id", "left_anti"), "new-samples")
     fresh.drop("delivered_at").write.mode("append").parquet(folder)
 
@@ -77,7 +77,7 @@ def merge_samples(table: StoredTable, updates: DataFrame) -> DataFrame:
     """
     schema = clean_samples(updates, keep=["delivered_at"]).schema
     stored = table.read(schema)
-    versions = stored.join(updates.select("id"), "id", "left_semi").selectExpr(
+    versions = stored.join(_ids(updates), "id", "left_semi").selectExpr(
         "id", "date AS stored_date", "delivered_at AS stored_version"
     )
     changes = materialize(
@@ -124,5 +124,9 @@ def current_devices(versions: DataFrame) -> DataFrame:
     return first_within(versions, ["id"], [F.desc_nulls_last(name) for name in DEVICE_PRECEDENCE])
 
 
+def _ids(rows: DataFrame) -> DataFrame:
+    return rows.select("id").distinct()
+
+
 def _undelivered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))

@@ -6,15 +6,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltmere.operators.aggregates import count_by
+
 _QUANTILE_ACCURACY = 10_000
 # Up to this many rows, merging every task's first rows in one place is cheap.
 _DIRECT_HEAD_ROWS = 500_000
 
 
 def sort_by(rows: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
-    """Sort on several keys, with nulls last."""
+    """Sort on several keys, with nulls last. Many equal rows are divided among tasks."""
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    return rows.orderBy(*map(direction, keys))
+    return rows.orderBy(*map(direction, keys), F.spark_partition_id())
 
 
 def top_k(rows: DataFrame, measure: str, tie_break: str, k: int = 3) -> DataFrame:
@@ -54,6 +56,10 @@ def head_rows(
         rows = rows.where(F.col(order_by) <= bound + math.ceil(math.ulp(bound)))
         before, remaining = remaining, rows.count()
         if remaining > before / 2:
+            # Only copies of one row resist narrowing, and no more than n of them can be needed.
+            needed = F.sequence(F.lit(1), F.least("_copies", F.lit(n)))
+            counted = count_by(rows, rows.columns, "_copies")
+            rows = counted.withColumn("_copy", F.explode(needed)).select(*rows.columns)
             break
     position = F.row_number().over(Window.orderBy(order_by))
     return rows.orderBy(order_by).limit(n).select(position.alias("position"), "*")

@@ -44,7 +44,7 @@ def validate(raw: DataFrame, devices: DataFrame, folder: str) -> dict[str, int]:
         raw.select("device_id")
         .dropna()
         .distinct()
-        .join(by_device_id(devices), "device_id", "left_anti")
+        .join(by_device_id(devices).select("device_id").distinct(), "device_id", "left_anti")
     )
     unknown = materialize(unknown_ids.withColumn("_unknown_device", F.lit(True)), "unknown-devices")
     checks = rules()

@@ -70,13 +70,11 @@ def typed_range_table(
     The partition column is ``range_start``. Parquet tables can't enforce NOT NULL, so a load with
     a missing key is refused here, before the table is touched.
     """
-    spark = samples.sparkSession
     if not samples.where(" OR ".join(f"{key} IS NULL" for key in REQUIRED_KEYS)).isEmpty():
         raise ValueError(f"Load of {name} refused: {' and '.join(REQUIRED_KEYS)} are required")
     typed = samples.select(*(F.col(column).cast(declared) for column, declared in types.items()))
     ranged = typed.withColumn("range_start", F.trunc("timestamp", grain))
-    writer = replacing(ranged.hint("rebalance", "range_start")).partitionBy("range_start")
-    writer.saveAsTable(name, "parquet", path=_table_folder(spark, name))
+    ctas_partitioned(ranged, name, "range_start", ["timestamp"])
 
 
 def create_view(spark: SparkSession, name: str, query: str, temporary: bool = False) -> None:

@@ -9,6 +9,7 @@ from voltmere.functions.conditions import has_valid_level, is_nearly_flat
 from voltmere.functions.numbers import round_to
 from voltmere.operators.cleaning import clean_samples
 from voltmere.operators.filters import filter_complete
+from voltmere.streaming.distinct import first_of_each
 from voltmere.streaming.keyed_table import KeyedTable
 
 
@@ -26,7 +27,8 @@ def start_charger_daily(raw: DataFrame, folder: str, every: str | None = None) -
     table = charger_daily_table(folder)
     samples = filter_complete(clean_samples(raw), table.keys)
     readings = samples.select(*table.keys, "battery_level")
-    sightings = samples.select(*table.keys, "device_id").dropDuplicates()
+    sighting = [*table.keys, "device_id"]
+    sightings = first_of_each(samples.select(*sighting), sighting)
     figures = (
         readings.unionByName(sightings, allowMissingColumns=True)
         .groupBy(*table.keys)

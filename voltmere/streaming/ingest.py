@@ -9,6 +9,7 @@ from voltmere.operators.cleaning import clean_samples, require_keys
 from voltmere.schema import SAMPLE_COLUMNS
 from voltmere.sources.parquet import by_day
 from voltmere.streaming import runtime
+from voltmere.streaming.distinct import first_of_each
 
 
 def start_cleaning(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -24,7 +25,7 @@ def start_deduplication(raw: DataFrame, folder: str, every: str | None = None) -
     The state holds a sample's id and a SHA-256 digest of its values, not the whole row.
     """
     versions = require_keys(raw).select(*SAMPLE_COLUMNS)
-    unseen = versions.withColumn("_digest", _digest(versions)).dropDuplicates(["id", "_digest"])
+    unseen = first_of_each(versions.withColumn("_digest", _digest(versions)), ["id", "_digest"])
     writer = unseen.drop("_digest").writeStream.format("parquet")
     writer = writer.option("path", runtime.table_folder(folder))
     return runtime.start(raw.sparkSession, writer, folder, every)
