@@ -24,15 +24,17 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert listed.keys() == named_queries().keys()
 
 
-def test_sql_runs_over_the_processed_zone(raw, tmp_path, capsys):
+def test_the_processed_zone_answers_sql_and_equals_its_source(raw, tmp_path, capsys):
     main(["transform", raw, f"{tmp_path}/processed"])
     main(["sql", "SELECT sum(battery_level) FROM samples", f"{tmp_path}/processed"])
     assert "53.0" in capsys.readouterr().out
+    main(["compare", raw, f"{tmp_path}/processed"])
+    assert "2024" not in capsys.readouterr().out
 
 
 def test_merged_deliveries_show_in_an_exported_ranking(raw, tmp_path):
     tables, answer = f"{tmp_path}/tables", tmp_path / "answer"
-    for command in ("create-tables", "merge-samples", "merge-devices"):
+    for command in ("create-tables", "apply-delivery"):
         main([command, raw, tables])
     main(["query", "brands_low_battery", tables, "--output", str(answer), "--format", "csv"])
     (exported,) = answer.glob("*.csv")

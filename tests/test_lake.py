@@ -11,8 +11,10 @@ from voltmere.dashboard import stored
 from voltmere.dashboard.views import DAILY_VIEWS
 from voltmere.lake import compaction, deliveries, retention, rewrite
 from voltmere.lake.publish import publish
-from voltmere.quality import validation
+from voltmere.lake.queries import upsert_samples
+from voltmere.quality import audits, validation
 from voltmere.sources.parquet import read_stored, write_parquet
+from voltmere.sources.tables import read_samples, read_table
 
 THREE_DAYS = [sample(n, timestamp=at(days=n)) for n in range(3)]
 
@@ -21,6 +23,13 @@ def delivery(spark, day: int, *rows: dict):
     return frame(spark, "sample_updates", [row | {"delivered_at": at(days=day)} for row in rows])
 
 
+def assert_aggregates_equal(facts, folder: str) -> None:
+    for view in DAILY_VIEWS:
+        expected = view.over(facts)
+        table = read_stored(facts.sparkSession, stored.table_folder(folder, view), expected.schema)
+        assert_same_rows(table.collect(), expected.collect())
+
+
 def stop_while_overwriting(monkeypatch) -> None:
     """Make the next rewrite lose most rows of its days and then fail."""
     overwrite_days = rewrite.overwrite_days
@@ -97,6 +106,25 @@ def test_a_stopped_merge_is_completed_by_the_next_run(spark, tmp_path, monkeypat
     assert sorted(merged.collect()) == [(0, 50.0), (1, 50.0), (2, 50.0), (3, 1.0), (4, 50.0)]
 
 
+def test_a_stopped_merge_does_not_spoil_a_table_that_was_started_anew(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "samples")
+    table = deliveries.create_fact_table(cleaned(spark, [sample(1)]), folder)
+    stop_while_overwriting(monkeypatch)
+    with pytest.raises(OSError, match="made-up"):
+        deliveries.merge_samples(table, delivery(spark, 9, sample(2)))
+    fresh = deliveries.create_fact_table(cleaned(spark, [sample(3)]), folder)
+    assert [row.id for row in fresh.read().collect()] == [3]
+
+
+def test_merging_one_by_one_equals_merging_together(spark, odd_dir, tmp_path):
+    table = deliveries.create_fact_table(read_samples(spark, odd_dir), str(tmp_path / "samples"))
+    updates = read_table(spark, odd_dir, "sample_updates")
+    for day in rewrite.days_of(updates.selectExpr("date(delivered_at) AS date")):
+        merged = deliveries.merge_samples(table, updates.where(f"date(delivered_at) = '{day}'"))
+    together = upsert_samples(spark, odd_dir)
+    assert_same_rows(merged.select(*together.columns).collect(), together.collect())
+
+
 def test_an_older_device_delivery_does_not_replace_a_newer_one(spark, tmp_path):
     exported = frame(spark, "devices", [{"id": 1, "brand": "first"}, {"id": 2, "brand": "kept"}])
     table = deliveries.create_device_table(exported, str(tmp_path / "devices"))
@@ -151,10 +179,28 @@ def test_a_refresh_rewrites_only_its_days_and_equals_a_recomputation(spark, tmp_
         stored.refresh_aggregates(facts, [date(2024, 3, 10)], str(tmp_path))
     replaced = earlier.items() - data_files(tmp_path).items()
     assert [path.split("/")[1] for path, _ in replaced] == ["date=2024-03-10"] * 2
-    for view in DAILY_VIEWS:
-        expected = view.over(facts)
-        table = read_stored(spark, stored.table_folder(str(tmp_path), view), expected.schema)
-        assert_same_rows(table.collect(), expected.collect())
+    assert_aggregates_equal(facts, str(tmp_path))
+
+
+def test_aggregates_catch_up_with_a_merge_even_after_a_stop(spark, tmp_path, monkeypatch):
+    table = deliveries.create_fact_table(cleaned(spark, THREE_DAYS), str(tmp_path / "samples"))
+    folder = str(tmp_path / "aggregates")
+    assert len(stored.follow_facts(table, folder)) == 3
+    facts = deliveries.merge_samples(table, delivery(spark, 9, sample(1, timestamp=at(days=5))))
+    stop_while_overwriting(monkeypatch)
+    with pytest.raises(OSError, match="made-up"):
+        stored.follow_facts(table, folder)
+    assert stored.follow_facts(table, folder) == [date(2024, 3, 11), date(2024, 3, 15)]
+    assert stored.follow_facts(table, folder) == []
+    assert_aggregates_equal(facts, folder)
+
+
+def test_copies_differ_by_a_repeat_a_moved_null_or_a_missing_day(spark):
+    left = [*THREE_DAYS, sample(3, usage=NAN), sample(4, timestamp=at(days=3), voltage=1.0)]
+    moved = sample(4, timestamp=at(days=3), temperature=1.0)
+    right = [moved, left[3], left[1], left[1], left[0]]
+    days = sorted(audits.compare_days(cleaned(spark, left), cleaned(spark, right)).collect())
+    assert [day[1:] for day in days] == [(2, 2, True), (1, 2, False), (1, 0, False), (1, 1, False)]
 
 
 def test_objects_expire_on_their_ninetieth_day_in_the_lake(spark, tmp_path):

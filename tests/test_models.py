@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.made_up import NAN, at, cleaned, lifelike_tables, sample, write_tables
 from voltmere.models import effects, forecast, habits, queries, temperature
+from voltmere.models.calibration import calibration
 from voltmere.schema import CHARGERS
 from voltmere.sources.tables import read_devices, read_samples
 
@@ -107,6 +108,19 @@ def test_phones_that_run_low_get_higher_probabilities(spark, request, folder, ba
     assert area_under_roc(scored) > bar
 
 
+def test_calibration_compares_each_band_and_counts_alerts_from_it_on(spark):
+    cases = [(0.0, False), (0.2, True), (0.1, None), (0.75, False), (1.0, True), (1.0, True)]
+    scored = spark.createDataFrame(cases, "probability double, ran_low boolean")
+    expected = [(0.0, 3, 1, 0.1, 1 / 3, 0.5, 1.0), (0.75, 3, 2, 2.75 / 3, 2 / 3, 2 / 3, 2 / 3)]
+    assert_same_rows(calibration(scored, "ran_low", bands=4).collect(), expected)
+
+
+def test_low_battery_probabilities_are_near_the_observed_rates(spark, fleet_dir):
+    bands = queries.low_battery_calibration(spark, fleet_dir).collect()
+    misses = [abs(band.predicted_rate - band.observed_rate) for band in bands]
+    assert fmean(misses, weights=[band.cases for band in bands]) < 0.1
+
+
 def test_every_later_charge_gets_a_time_however_odd(spark, odd, odd_dir):
     predicted = queries.learn_time_to_full(spark, odd_dir).collect()
     expected = [

@@ -1,5 +1,7 @@
 """Properties of the plans that decide whether they hold at a much larger size."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 

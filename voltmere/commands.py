@@ -11,10 +11,11 @@ from voltmere.lake import compaction, deliveries
 from voltmere.lake import publish as publishing
 from voltmere.named_queries import named_queries
 from voltmere.plans import database as database_job
+from voltmere.plans import delivery
 from voltmere.plans import transform as transform_job
 from voltmere.plans import warehouse as warehouse_job
 from voltmere.profiling import files, scans
-from voltmere.quality import validation
+from voltmere.quality import audits, validation
 from voltmere.sources.jdbc import SETTINGS_PREFIX, Database
 from voltmere.sources.queries import sql_over_views
 from voltmere.sources.tables import read_devices, read_raw_samples, read_samples, read_table
@@ -87,22 +88,10 @@ def append_samples(spark: SparkSession, delivery_dir: str, lake_dir: str) -> Dat
     return deliveries.append_new_samples(updates, f"{lake_dir}/samples")
 
 
-def create_tables(spark: SparkSession, data_dir: str, tables_dir: str) -> None:
-    """Start the sample and device tables that deliveries are merged into."""
-    deliveries.create_fact_table(read_samples(spark, data_dir), f"{tables_dir}/samples")
-    deliveries.create_device_table(read_devices(spark, data_dir), f"{tables_dir}/devices")
-
-
-def merge_samples(spark: SparkSession, delivery_dir: str, tables_dir: str) -> None:
-    """Merge late, resent and corrected samples into the stored table."""
-    table = deliveries.fact_table(spark, f"{tables_dir}/samples")
-    deliveries.merge_samples(table, read_table(spark, delivery_dir, "sample_updates"))
-
-
-def merge_devices(spark: SparkSession, delivery_dir: str, tables_dir: str) -> None:
-    """Merge new and changed devices into the stored table."""
-    table = deliveries.device_table(spark, f"{tables_dir}/devices")
-    deliveries.merge_devices(table, read_table(spark, delivery_dir, "device_updates"))
+def compare(spark: SparkSession, data_dir: str, other_dir: str) -> DataFrame:
+    """List the days on which the samples of two data folders differ."""
+    days = audits.compare_days(read_samples(spark, data_dir), read_samples(spark, other_dir))
+    return days.where("NOT identical").orderBy("date")
 
 
 def compact(
@@ -157,9 +146,12 @@ COMMANDS = (
     publish,
     refresh_warehouse,
     append_samples,
-    create_tables,
-    merge_samples,
-    merge_devices,
+    delivery.create_tables,
+    delivery.apply_delivery,
+    delivery.merge_samples,
+    delivery.merge_devices,
+    delivery.refresh_aggregates,
+    compare,
     compact,
     inspect_files,
     stream,

@@ -40,6 +40,13 @@ drain_steps AS (
 device_brands AS (
     SELECT DISTINCT id AS device_id, brand FROM devices WHERE brand <> ''
 ),
+-- The latest version of each sample, if that has both required keys.
+current_samples AS (
+    SELECT *, timestamp::DATE AS date
+    FROM (FROM samples_raw UNION ALL BY NAME FROM sample_updates)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC NULLS LAST) = 1
+        AND timestamp IS NOT NULL AND device_id IS NOT NULL
+),
 -- Each device's record in each delivery that changed it.
 device_versions AS (
     SELECT

@@ -7,9 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from voltmere.dashboard.views import DAILY_VIEWS, DailyView
-from voltmere.lake.rewrite import on_days, overwrite_days
-from voltmere.sources.parquet import by_day, write_by_day
+from voltmere.lake.compaction import files_per_day
+from voltmere.lake.rewrite import StoredTable, days_of, on_days, overwrite_days
+from voltmere.sources.files import file_names
+from voltmere.sources.parquet import by_day, read_stored, replacing, write_by_day
+from voltmere.sources.tables import no_samples
 from voltmere.tasks import run_together
+from voltmere.workspace import materialize
+
+_DIGESTS_FOLDER = "fact_digests"
 
 
 def table_folder(folder: str, view: DailyView) -> str:
@@ -37,3 +43,36 @@ def refresh_aggregates(samples: DataFrame, days: Sequence[date], folder: str) ->
         overwrite_days(by_day(view.over(on_days(samples, days))), table_folder(folder, view))
 
     run_together(samples.sparkSession, *(partial(refresh, view) for view in DAILY_VIEWS))
+
+
+def follow_facts(facts: StoredTable, folder: str) -> list[date]:
+    """Recompute the days whose fact files have changed since the last call, and return them.
+
+    Every write names its files anew, so a digest of a day's file names shows a change. The digests
+    are saved last, which makes the next call redo whatever a stopped one left unfinished. A day
+    that has lost all its rows loses its aggregates too.
+    """
+    spark, saved_folder = facts.spark, f"{folder}/{_DIGESTS_FOLDER}"
+    facts.recover()
+    digests = materialize(files_per_day(spark, facts.folder).select("date", "digest"), "digests")
+    samples = no_samples(spark) if digests.isEmpty() else facts.read()
+    if file_names(spark, saved_folder):
+        saved = read_stored(spark, saved_folder, digests.schema)
+        days = days_of(digests.subtract(saved).union(saved.subtract(digests)))
+        if days:
+            _replace_days(samples, days, folder)
+    else:
+        days = days_of(digests)
+        store_aggregates(samples, folder)
+    # One row per day; as a single file it is either there whole or not at all.
+    replacing(digests.coalesce(1)).parquet(saved_folder)
+    return days
+
+
+def _replace_days(samples: DataFrame, days: Sequence[date], folder: str) -> None:
+    def replace(view: DailyView) -> None:
+        table = StoredTable(samples.sparkSession, table_folder(folder, view), cluster_keys=())
+        table.recover()
+        table.rewrite(view.over(on_days(samples, days)), days)
+
+    run_together(samples.sparkSession, *(partial(replace, view) for view in DAILY_VIEWS))

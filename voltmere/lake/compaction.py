@@ -13,14 +13,19 @@ from voltmere.sources.tables import metadata_table
 
 TARGET_FILE_BYTES = 256 * BYTES_PER_MIB
 
-_DAY_FILES_SCHEMA = "date date, files bigint, size_bytes bigint"
-
 
 def files_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of data ``files`` of each ``date`` and their ``size_bytes``, from a listing."""
+    """The data ``files`` of each ``date``, their ``size_bytes`` and a ``digest`` of their names."""
     day = F.regexp_extract("path", "^date=([^/]+)/", 1).cast("date")
-    days = file_details(spark, folder, PARQUET_GLOB).groupBy(day.alias("date"))
-    return days.agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+    return (
+        file_details(spark, folder, PARQUET_GLOB)
+        .groupBy(day.alias("date"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.bit_xor(F.xxhash64("path")).alias("digest"),
+        )
+    )
 
 
 def compact(
@@ -36,7 +41,7 @@ def compact(
     """
     table = StoredTable(spark, folder, cluster_keys)
     table.recover()
-    days = files_per_day(spark, folder).collect()
+    days = files_per_day(spark, folder).select("date", "files", "size_bytes").collect()
     plan, file_count = [], 0
     for day, files, size_bytes in days:
         if files > 1 and 2 * size_bytes < files * target_bytes:
@@ -54,8 +59,9 @@ def compact(
             .withColumn("_file", (F.col("_first_file") + F.pmod("_file", "_files")).cast("int"))
         )
         table.rewrite(rows.drop("_first_file", "_files"), file_count=file_count)
-    before = metadata_table(spark, days, _DAY_FILES_SCHEMA).selectExpr("date", "files files_before")
-    return before.join(files_per_day(spark, folder).selectExpr("date", "files files_after"), "date")
+    before = metadata_table(spark, (day[:2] for day in days), "date date, files_before bigint")
+    after = files_per_day(spark, folder).selectExpr("date", "files AS files_after")
+    return before.join(after, "date")
 
 
 def compact_and_count(

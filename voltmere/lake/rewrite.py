@@ -17,6 +17,7 @@ from voltmere.sources import parquet, storage
 
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
+_ABANDONED = "_ABANDONED"
 _EMPTIED_DAY = "_EMPTIED_"
 
 
@@ -47,11 +48,13 @@ class StoredTable:
     by_day: bool = True
 
     def create(self, rows: DataFrame) -> None:
-        """Replace the table with rows that come from elsewhere, and so need no journal."""
-        if self.by_day:
-            parquet.write_by_day(rows, self.folder, self.cluster_keys)
-        else:
-            parquet.replacing(parquet.clustered(rows, self.cluster_keys)).parquet(self.folder)
+        """Replace the table with rows that come from elsewhere, and so need no journal.
+
+        A stopped rewrite of the earlier table is abandoned, since it would spoil the new one.
+        """
+        for entry in self._pending_entries():
+            storage.rename(self.spark, f"{entry}/{_PENDING}", f"{entry}/{_ABANDONED}")
+        self._replace_all(rows)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows, after finishing a stopped rewrite. Only an empty table needs ``schema``."""
@@ -62,8 +65,7 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Its journal entry is marked applied and left."""
-        for marker in storage.matching(self.spark, f"{self._journal}/*/{_PENDING}"):
-            entry = marker.rpartition("/")[0]
+        for entry in self._pending_entries():
             self._apply(entry, self.spark.read.parquet(entry))
 
     def rewrite(self, rows: DataFrame, days: Sequence[date] = (), file_count: int = 0) -> None:
@@ -84,15 +86,26 @@ class StoredTable:
     def _journal(self) -> str:
         return f"{self.folder.rstrip('/')}.journal"
 
+    def _pending_entries(self) -> list[str]:
+        markers = storage.matching(self.spark, f"{self._journal}/*/{_PENDING}")
+        return [marker.rpartition("/")[0] for marker in markers]
+
+    def _replace_all(self, rows: DataFrame) -> None:
+        if self.by_day:
+            parquet.write_by_day(rows, self.folder, self.cluster_keys)
+        else:
+            parquet.replacing(parquet.clustered(rows, self.cluster_keys)).parquet(self.folder)
+
     def _apply(self, entry: str, saved: DataFrame, file_count: int = 0) -> None:
         rows = saved.drop("_file")
         if not self.by_day:
-            self.create(rows)
+            self._replace_all(rows)
         elif file_count:
             files = saved.repartitionById(file_count, "_file").drop("_file")
             overwrite_days(files.sortWithinPartitions("date", *self.cluster_keys), self.folder)
         else:
             overwrite_days(parquet.by_day(rows, self.cluster_keys), self.folder)
+        # Spark replaces only the days that it is given rows for, so the others are named one by one.
         for marker in storage.matching(self.spark, f"{entry}/{_EMPTIED_DAY}*"):
             day_folder = f"{self.folder}/date={marker.rpartition(_EMPTIED_DAY)[2]}"
             parquet.replacing(rows.limit(0)).partitionBy("date").parquet(day_folder)

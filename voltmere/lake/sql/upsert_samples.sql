@@ -1,6 +1,2 @@
-SELECT
-    id, device_id, timestamp, timestamp::DATE AS date, battery_state, charger, battery_level,
-    delivered_at
-FROM (FROM samples_raw UNION ALL BY NAME FROM sample_updates)
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC NULLS LAST) = 1
-    AND timestamp IS NOT NULL AND device_id IS NOT NULL
+SELECT id, device_id, timestamp, date, battery_state, charger, battery_level, delivered_at
+FROM current_samples

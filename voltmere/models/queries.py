@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltmere.models import (
     anomalies,
+    calibration,
     charging,
     drain,
     effects,
@@ -35,6 +36,14 @@ def learn_low_battery_before_evening(
     return low_battery.predict_low_before_evening(read_samples(spark, data_dir), cutoff)
 
 
+def low_battery_calibration(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
+    """How the low-battery probabilities held up, and what alerts at each threshold catch."""
+    scored = learn_low_battery_before_evening(spark, data_dir, cutoff)
+    return calibration.calibration(scored, "ran_low")
+
+
 def learn_time_to_full(
     spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
 ) -> DataFrame:

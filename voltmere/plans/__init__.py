@@ -1 +1 @@
-"""End-to-end batch jobs: raw zone to processed zone, database and warehouse."""
+"""End-to-end batch jobs: the transform, the database, the warehouse and daily deliveries."""

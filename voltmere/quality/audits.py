@@ -1,4 +1,4 @@
-"""Do the tables agree with each other? Device keys, and the lake against the processed zone."""
+"""Do the tables agree with each other? Copies, device keys, and the lake against its source."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,26 @@ def daily_contents(samples: DataFrame) -> DataFrame:
     )
 
 
+def compare_days(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For each ``date``, the rows of two tables and whether they are ``identical``, repeats too.
+
+    The columns that both have are compared through a sum of 64-bit row hashes. That doesn't depend
+    on the order of rows, so each table is only scanned and no row is shuffled.
+    """
+    shared = [name for name in left.columns if name in right.columns]
+    # The hash passes over nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*shared, *map(F.isnull, shared)).cast("decimal(20, 0)")
+
+    def totals(table: DataFrame, side: str) -> DataFrame:
+        return table.groupBy("date").agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(row_hash).alias(f"{side}_sum")
+        )
+
+    days = totals(left, "left").join(totals(right, "right"), "date", "full")
+    identical = F.col("left_sum").eqNullSafe(F.col("right_sum")).alias("identical")
+    return days.select("date", "left_rows", "right_rows", identical).fillna(0)
+
+
 def device_key_audit(samples: DataFrame, devices: DataFrame) -> DataFrame:
     """For each device id on either side, its rows there and what a join would make of them."""
     listed = devices.groupBy(F.col("id").alias("device_id")).agg(

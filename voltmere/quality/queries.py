@@ -1,8 +1,11 @@
 """Data quality jobs run over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltmere.operators.cleaning import clean_samples, require_keys
+from voltmere.operators.joins import unpublished_rows
+from voltmere.operators.ordering import first_within
 from voltmere.quality import audits, deliveries, repair, validation, volume
 from voltmere.sources.parquet import store
 from voltmere.sources.tables import read_devices, read_raw_samples, read_samples, read_table
@@ -53,6 +56,15 @@ def reconcile_lake_with_processed(spark: SparkSession, data_dir: str) -> DataFra
     return audits.reconcile_lake(samples, read_table(spark, data_dir, "lake_objects"))
 
 
+def days_changed_by_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the rows of the first export (left) and after all corrections, and if they agree."""
+    updates = read_table(spark, data_dir, "sample_updates")
+    exported = read_samples(spark, data_dir)
+    latest = first_within(updates, ["id"], [F.desc("delivered_at")])
+    corrected = unpublished_rows(exported, updates, "id").unionByName(clean_samples(latest))
+    return audits.compare_days(exported, corrected)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past days that each delivery reaches back to, with new and resent samples apart."""
     updates = read_table(spark, data_dir, "sample_updates")

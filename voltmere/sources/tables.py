@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voltmere.operators.cleaning import clean_samples
-from voltmere.schema import PROCESSED_NAMES
+from voltmere.schema import PROCESSED_NAMES, RAW_SAMPLE_SCHEMA
 from voltmere.sources import storage
 
 # A zone may keep its samples, raw or processed, under the shorter name.
@@ -40,6 +40,11 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples if is_processed else clean_samples(samples)
 
 
+def no_samples(spark: SparkSession) -> DataFrame:
+    """A fact table without rows, for a stored one that has no file to give its columns."""
+    return clean_samples(metadata_table(spark, [], RAW_SAMPLE_SCHEMA))
+
+
 def read_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device dimension. An id may come more than once."""
     return read_table(spark, data_dir, "devices")
