@@ -5,10 +5,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.made_up import frame, sample
 from voltmere import workspace
 from voltmere.fleet.queries import brands_low_battery
+from voltmere.named_queries import named_queries
 from voltmere.operators import joins, ordering
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.queries import clean_samples
@@ -16,6 +17,7 @@ from voltmere.operators.skew import HOT_ROWS_SETTING, join_salted
 from voltmere.quality.repair import dedupe_readings
 from voltmere.sources.parquet import clustered
 from voltmere.sources.queries import state_time_lookup
+from voltmere.specs import spec_sql
 
 
 @pytest.fixture
@@ -77,6 +79,16 @@ def test_salting_changes_no_row_of_a_join(spark, setting, how):
     assert_same_rows(salted.collect(), facts.join(other, "key", how).collect())
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["dedupe_samples", "join_devices_as_of", "validate_and_quarantine", "resource_use_by_model"],
+)
+def test_treating_every_repeated_key_as_hot_changes_no_result(spark, setting, odd_dir, name):
+    setting(HOT_ROWS_SETTING, 2)
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, odd_dir), spec_sql(query), odd_dir)
+
+
 @pytest.mark.parametrize(("resends", "shuffles"), [(3, 1), (100_000, 2)])
 def test_whole_rows_are_shuffled_once_unless_a_reading_is_hot(spark, resends, shuffles):
     ids = F.explode(F.concat(F.array(F.lit(1)), F.sequence(F.lit(1), F.col("id").cast("int"))))

@@ -105,7 +105,7 @@ class StoredTable:
             overwrite_days(files.sortWithinPartitions("date", *self.cluster_keys), self.folder)
         else:
             overwrite_days(parquet.by_day(rows, self.cluster_keys), self.folder)
-        # Spark replaces only the days that it is given rows for, so the others are named one by one.
+        # That replaced only the days that still have rows, so the others are replaced by name.
         for marker in storage.matching(self.spark, f"{entry}/{_EMPTIED_DAY}*"):
             day_folder = f"{self.folder}/date={marker.rpartition(_EMPTIED_DAY)[2]}"
             parquet.replacing(rows.limit(0)).partitionBy("date").parquet(day_folder)

@@ -59,13 +59,3 @@ def join_salted(
     every_salt = F.sequence(F.lit(0), F.when(key.isin(hot), salts - 1).otherwise(0))
     repeated = other.withColumn(_SALT, F.explode(every_salt))
     return facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-
-def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition ``rows`` by ``keys``, unless one of their values is hot.
-
-    Once gathered, any number of aggregations that group by at least these keys need no further
-    shuffle. Rows with a hot key are left as they are, so that each aggregation combines them
-    before a shuffle of its own.
-    """
-    return rows if hottest_keys(rows, keys, 1) else rows.repartition(*keys)
