@@ -1,5 +1,8 @@
 """The command line, from raw files to an exported answer."""
 
+import os
+from datetime import UTC
+
 import pytest
 
 from tests.made_up import at, sample, write_file, write_tables
@@ -55,8 +58,35 @@ def test_a_stream_works_off_its_inbox_and_ends(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/facts/table").count() == 1
 
 
-@pytest.mark.parametrize("arguments", [["query", "no_such_query", "x"], ["load-database", "x"]])
+def test_a_query_takes_its_dates_from_the_command_line(raw, capsys):
+    main(["query", "filter_date_range", raw, "--parameters", "start=2024-03-10,end=2024-03-10"])
+    assert "2024-03-10" in capsys.readouterr().out
+
+
+def test_files_expire_by_the_time_at_which_they_were_stored(spark, tmp_path, capsys):
+    for name, age in {"old": 90, "young": 89}.items():
+        write_file(tmp_path / f"samples/{name}.parquet", "samples_raw", [sample(1)])
+        stored_at = at(days=-age).replace(tzinfo=UTC).timestamp()
+        os.utime(tmp_path / f"samples/{name}.parquet", (stored_at, stored_at))
+    main(["list-expired", str(tmp_path), "2024-03-10"])
+    listed = capsys.readouterr().out
+    assert "samples/old.parquet" in listed and "young" not in listed
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["query", "no_such_query", "x"],
+        ["query", "top_k", "x", "--parameters", "k=1"],
+        ["load-database", "x"],
+    ],
+)
 def test_mistakes_end_with_a_message(spark, arguments):
     with pytest.raises(SystemExit) as ended:
         main(arguments)
     assert ended.value.code
+
+
+def test_an_existing_folder_is_not_replaced_unasked(raw):
+    with pytest.raises(SystemExit):
+        main(["query", "top_k", raw, "--output", raw])

@@ -71,6 +71,13 @@ def test_a_missing_column_fails_the_transform_before_anything_is_replaced(spark,
     assert data_files(processed) == earlier
 
 
+def test_the_transform_refuses_to_replace_its_own_input(spark, raw):
+    earlier = data_files(raw)
+    with pytest.raises(ValueError, match="holds the input"):
+        transform(spark, str(raw), str(raw))
+    assert data_files(raw) == earlier
+
+
 def test_a_load_that_fails_midway_is_retried_without_doubling_rows(
     spark, raw, tmp_path, monkeypatch
 ):

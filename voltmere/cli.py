@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from voltmere.commands import COMMANDS, FILE_REPORTS, STREAMS
 from voltmere.named_queries import named_queries
 from voltmere.session import build_session
+from voltmere.sources import storage
 from voltmere.sources.csv_files import export_csv
 from voltmere.sources.parquet import write_parquet
 
@@ -33,13 +34,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("voltmere").setLevel(logging.INFO)
     spark = build_session(master=given.master, settings=dict(given.conf))
+    output = getattr(given, "output", None)
+    if output and not given.overwrite and storage.exists(spark, output):
+        parser.error(f"{output} exists; add --overwrite to replace it")
     arguments = {each.name: getattr(given, each.name) for each in _parameters(given.command)}
     result = given.command(spark, **arguments)
-    if result is None:
-        return
-    if given.output:
-        _WRITERS[given.format](result, given.output)
-    else:
+    if output:
+        _WRITERS[given.format](result, output)
+    elif result is not None:
         result.show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
 
 
@@ -70,7 +72,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
                 help="default: %(default)r",
             )
     if inspect.signature(command).return_annotation is DataFrame:
-        parser.add_argument("--output", help="replace this folder with the whole result")
+        parser.add_argument("--output", help="write the whole result to this folder")
+        parser.add_argument("--overwrite", action="store_true", help="replace it if it exists")
         parser.add_argument("--format", choices=_WRITERS, default="parquet")
 
 

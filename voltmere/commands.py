@@ -4,12 +4,14 @@ A command's parameters after the session are its arguments, and those with a def
 A command that has something to show returns it as a DataFrame.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmere.functions.numbers import BYTES_PER_MIB
-from voltmere.lake import compaction, deliveries
+from voltmere.lake import compaction, deliveries, retention
 from voltmere.lake import publish as publishing
-from voltmere.named_queries import named_queries
+from voltmere.named_queries import named_queries, parse_parameters
 from voltmere.plans import database as database_job
 from voltmere.plans import delivery
 from voltmere.plans import transform as transform_job
@@ -103,6 +105,14 @@ def compact(
     return compaction.compact(spark, folder, target_mib * BYTES_PER_MIB)
 
 
+def list_expired(
+    spark: SparkSession, lake_dir: str, as_of: str, days: int = retention.RETENTION_DAYS
+) -> DataFrame:
+    """List the lake's files that have outlived their retention on a date. None is deleted."""
+    objects = retention.list_objects(spark, lake_dir)
+    return retention.with_expiry(objects, date.fromisoformat(as_of), days).where("expired")
+
+
 def inspect_files(spark: SparkSession, report: str, folder: str) -> DataFrame:
     """Describe the files of a zone or table."""
     return FILE_REPORTS[report](spark, folder)
@@ -121,9 +131,14 @@ def stream_alerts(
     devices.start_low_battery_alerts(raw, known, folder, every).awaitTermination()
 
 
-def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a ready-made query over a data folder."""
-    return named_queries()[name](spark, data_dir)
+def query(spark: SparkSession, name: str, data_dir: str, parameters: str = "") -> DataFrame:
+    """Run a ready-made query over a data folder, with parameters such as 'start=2024-05-01'."""
+    chosen = named_queries()[name]
+    try:
+        values = parse_parameters(chosen, parameters)
+    except ValueError as mistake:
+        raise SystemExit(str(mistake)) from None
+    return chosen(spark, data_dir, **values)
 
 
 def sql(spark: SparkSession, statement: str, data_dir: str) -> DataFrame:
@@ -153,6 +168,7 @@ COMMANDS = (
     delivery.refresh_aggregates,
     compare,
     compact,
+    list_expired,
     inspect_files,
     stream,
     stream_alerts,

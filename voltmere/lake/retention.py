@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.operators.aggregates import count_by
+from voltmere.sources.files import file_details
 from voltmere.sources.parquet import read_stored, replacing
 
 RETENTION_DAYS = 90
@@ -16,6 +17,12 @@ def sample_object_name() -> Column:
     return F.concat(F.lit("samples/"), "source_file")
 
 
+def list_objects(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The non-empty files of a lake, for storage that has no inventory of its own."""
+    names = {"path": "object_name", "modified_at": "stored_at"}
+    return file_details(spark, lake_dir).withColumnsRenamed(names)
+
+
 def with_expiry(objects: DataFrame, as_of: date, days: int = RETENTION_DAYS) -> DataFrame:
     """Add ``age_days`` and ``expired``. Age counts from ``stored_at``, never from event time."""
     age = F.datediff(F.lit(as_of), F.col("stored_at").cast("date"))

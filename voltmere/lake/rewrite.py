@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from voltmere.sources import parquet, storage
+from voltmere.sources.files import require_other_folder
 
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
@@ -52,6 +53,7 @@ class StoredTable:
 
         A stopped rewrite of the earlier table is abandoned, since it would spoil the new one.
         """
+        require_other_folder(rows, self.folder)
         for entry in self._pending_entries():
             storage.rename(self.spark, f"{entry}/{_PENDING}", f"{entry}/{_ABANDONED}")
         self._replace_all(rows)

@@ -5,6 +5,7 @@ Each takes a session and a data folder and returns a DataFrame.
 
 import inspect
 from collections.abc import Callable
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,3 +36,16 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parse_parameters(query: Query, text: str) -> dict[str, str | date]:
+    """A query's optional parameters from text of the form ``name=value,name=value``."""
+    optional = list(inspect.signature(query).parameters.values())[2:]
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    values = {}
+    for pair in filter(None, text.split(",")):
+        name, _, value = pair.partition("=")
+        if name not in defaults:
+            raise ValueError(f"{query.__name__} takes {', '.join(defaults) or 'no parameters'}")
+        values[name] = date.fromisoformat(value) if isinstance(defaults[name], date) else value
+    return values

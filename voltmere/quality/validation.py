@@ -10,6 +10,7 @@ from voltmere.functions.clock import is_plausible
 from voltmere.functions.conditions import has_known_charger, has_valid_level
 from voltmere.operators.joins import attach_summary, by_device_id
 from voltmere.schema import BATTERY_STATES
+from voltmere.sources.files import require_other_folder
 from voltmere.sources.parquet import read_stored, replacing
 from voltmere.workspace import materialize
 
@@ -40,6 +41,7 @@ def validate(raw: DataFrame, devices: DataFrame, folder: str) -> dict[str, int]:
     ``reasons`` names the failed rules. The rows are joined only with the ids that the dimension
     lacks. Those are normally few enough to broadcast, however large the dimension is.
     """
+    require_other_folder(raw, folder)
     unknown_ids = (
         raw.select("device_id")
         .dropna()

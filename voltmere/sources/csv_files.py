@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from voltmere.sources.files import require_other_folder
 from voltmere.sources.parquet import replacing
 
 _FORMAT = {
@@ -29,6 +30,7 @@ _ROWS_PER_FILE = 250_000
 
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with CSV files that each start with a header."""
+    require_other_folder(rows, folder)
     writer = replacing(rows).options(maxRecordsPerFile=_ROWS_PER_FILE, **_FORMAT, **_WRITTEN_TIMES)
     writer.csv(folder)
 

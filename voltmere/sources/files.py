@@ -90,6 +90,13 @@ def relative_path(spark: SparkSession, file_uri: Column, root: str) -> Column:
     return F.substr(F.regexp_replace(decoded, _SCHEME, ""), F.lit(skipped + 1))
 
 
+def require_other_folder(rows: DataFrame, folder: str) -> None:
+    """Fail if ``rows`` are read from ``folder``, since replacing it would destroy them unread."""
+    prefix = _without_scheme(storage.qualified(rows.sparkSession, folder)) + "/"
+    if any(_without_scheme(unquote(uri)).startswith(prefix) for uri in rows.inputFiles()):
+        raise ValueError(f"{folder} holds the input, so it can't be replaced with the output")
+
+
 def spread_files(files: DataFrame, name_column: str) -> DataFrame:
     """Deal a listing out to all cores. It is small, but each of its rows stands for much work."""
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, name_column)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmere.functions.clock import clock_literal
-from voltmere.sources.files import PARQUET_GLOB, file_names
+from voltmere.sources.files import PARQUET_GLOB, file_names, require_other_folder
 
 # How many files a partial load takes.
 FIRST_FILES = 10
@@ -53,6 +53,7 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 def write_parquet(rows: DataFrame, folder: str) -> int:
     """Replace ``folder`` with ``rows``. Returns their number, counted as they are written."""
+    require_other_folder(rows, folder)
     written = Observation()
     replacing(rows.observe(written, F.count("*").alias("rows"))).parquet(folder)
     return written.get["rows"]
