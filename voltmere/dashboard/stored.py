@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from voltmere.dashboard.views import DAILY_VIEWS, DailyView
 from voltmere.lake.compaction import files_per_day
-from voltmere.lake.rewrite import StoredTable, days_of, on_days, overwrite_days
+from voltmere.lake.rewrite import StoredTable, days_of, on_days
 from voltmere.sources.files import file_names
-from voltmere.sources.parquet import by_day, read_stored, replacing, write_by_day
+from voltmere.sources.parquet import read_stored, replacing
 from voltmere.sources.tables import no_samples
 from voltmere.tasks import run_together
 from voltmere.workspace import materialize
@@ -27,30 +27,32 @@ def store_aggregates(samples: DataFrame, folder: str) -> None:
     """Replace both stored aggregates with those of ``samples``."""
 
     def store(view: DailyView) -> None:
-        write_by_day(view.over(samples), table_folder(folder, view))
+        _table(samples.sparkSession, folder, view).create(view.over(samples))
 
     run_together(samples.sparkSession, *(partial(store, view) for view in DAILY_VIEWS))
 
 
 def refresh_aggregates(samples: DataFrame, days: Sequence[date], folder: str) -> None:
-    """Recompute ``days`` after facts were appended to them, and leave the other days unwritten.
+    """Recompute ``days`` after their facts have changed, and leave the other days unwritten.
 
     Distinct counts can't be topped up, so each day is computed afresh from all its ``samples``.
-    That also makes the refresh safe to repeat.
+    That also makes the refresh safe to repeat. A day without samples loses its aggregates.
     """
 
     def refresh(view: DailyView) -> None:
-        overwrite_days(by_day(view.over(on_days(samples, days))), table_folder(folder, view))
+        table = _table(samples.sparkSession, folder, view)
+        table.recover()
+        table.rewrite(view.over(on_days(samples, days)), days)
 
-    run_together(samples.sparkSession, *(partial(refresh, view) for view in DAILY_VIEWS))
+    if days:
+        run_together(samples.sparkSession, *(partial(refresh, view) for view in DAILY_VIEWS))
 
 
 def follow_facts(facts: StoredTable, folder: str) -> list[date]:
     """Recompute the days whose fact files have changed since the last call, and return them.
 
     Every write names its files anew, so a digest of a day's file names shows a change. The digests
-    are saved last, which makes the next call redo whatever a stopped one left unfinished. A day
-    that has lost all its rows loses its aggregates too.
+    are saved last, which makes the next call redo whatever a stopped one left unfinished.
     """
     spark, saved_folder = facts.spark, f"{folder}/{_DIGESTS_FOLDER}"
     facts.recover()
@@ -59,8 +61,7 @@ def follow_facts(facts: StoredTable, folder: str) -> list[date]:
     if file_names(spark, saved_folder):
         saved = read_stored(spark, saved_folder, digests.schema)
         days = days_of(digests.subtract(saved).union(saved.subtract(digests)))
-        if days:
-            _replace_days(samples, days, folder)
+        refresh_aggregates(samples, days, folder)
     else:
         days = days_of(digests)
         store_aggregates(samples, folder)
@@ -69,10 +70,5 @@ def follow_facts(facts: StoredTable, folder: str) -> list[date]:
     return days
 
 
-def _replace_days(samples: DataFrame, days: Sequence[date], folder: str) -> None:
-    def replace(view: DailyView) -> None:
-        table = StoredTable(samples.sparkSession, table_folder(folder, view), cluster_keys=())
-        table.recover()
-        table.rewrite(view.over(on_days(samples, days)), days)
-
-    run_together(samples.sparkSession, *(partial(replace, view) for view in DAILY_VIEWS))
+def _table(spark: SparkSession, folder: str, view: DailyView) -> StoredTable:
+    return StoredTable(spark, table_folder(folder, view), cluster_keys=())

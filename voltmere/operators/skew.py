@@ -3,9 +3,10 @@
 The sample only balances the work. No result depends on it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from voltmere.operators.aggregates import count_by
@@ -25,12 +26,12 @@ def hot_key_rows(rows: DataFrame) -> int:
 
 
 def hottest_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
-    """Up to ``limit`` hot values of ``keys``, the hottest first."""
+    """Up to ``limit`` hot values of ``keys`` with their sampled ``records``, the hottest first."""
     threshold = hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
     sampled = count_by(rows.select(*keys).sample(fraction=fraction, seed=0), keys)
     hot = sampled.where(F.col("records") >= fraction * threshold)
-    return hot.orderBy(F.desc("records")).limit(limit).drop("records").collect()
+    return hot.orderBy(F.desc("records")).limit(limit).collect()
 
 
 def join_salted(
@@ -44,18 +45,28 @@ def join_salted(
 
     Facts of a hot key take their salt from the partition that they come from, which also divides
     exact copies and is the same when a task is run again. The other side's rows of that key are
-    repeated for every salt. Spark still broadcasts that side if its size allows.
+    repeated for every salt, which adds about one row per task in all. Spark still broadcasts that
+    side if its size allows.
 
     The keys are sampled at once, so filter the facts first. If they are costly to compute, name the
     rows that they derive from in ``sample_from``.
     """
     sampled = facts if sample_from is None else sample_from
-    hot = [value for (value,) in hottest_keys(sampled, keys[:1], MAX_SALTED_KEYS)]
+    hot = dict(hottest_keys(sampled, keys[:1], MAX_SALTED_KEYS))
     if not hot:
         return facts.join(other, list(keys), how)
-    key, salts = F.col(keys[0]), int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Null matches nothing, so it can be spread without repeating anything.
-    salt = F.when(key.isin(hot) | key.isNull(), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(key.isin(hot), salts - 1).otherwise(0))
-    repeated = other.withColumn(_SALT, F.explode(every_salt))
-    return facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _salt_count(F.col(keys[0]), hot, tasks)
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _salt_count(key: Column, hot: Mapping[object, int], tasks: int) -> Column:
+    """One salt for most keys. The hot ones share ``tasks`` salts in proportion to their rows."""
+    hot_rows = sum(hot.values())
+    shares = (
+        F.when(key.eqNullSafe(value), math.ceil(tasks * rows / hot_rows))
+        for value, rows in hot.items()
+    )
+    return F.coalesce(*shares, F.lit(1))
