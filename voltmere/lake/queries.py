@@ -25,6 +25,11 @@ def lake_retention(spark: SparkSession, data_dir: str, as_of: date = LISTING_DAT
     return plan.select("object_name", "size_bytes", "age_days", "expired", "sample_rows")
 
 
+def apply_retention(spark: SparkSession, data_dir: str, as_of: date = LISTING_DATE) -> DataFrame:
+    """The listing of the lake without the objects that have expired."""
+    return retention.apply_retention(read_table(spark, data_dir, "lake_objects"), as_of)
+
+
 def append_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every delivery's unseen samples to a lake of the first export, with an account."""
     folder = new_folder(spark, "lake-samples")
