@@ -1,6 +1,6 @@
 """Lake upkeep must touch only what changes, and be safe to repeat after a stop."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -171,6 +171,12 @@ def test_a_stopped_compaction_loses_and_doubles_no_row(spark, fragmented, monkey
     assert_same_rows(spark.read.parquet(str(fragmented)).collect(), rows)
 
 
+def test_days_of_the_wildest_clocks_can_be_selected(spark):
+    wild = [sample(year, timestamp=datetime(year, 6, 1)) for year in (1, 9999)]
+    days = rewrite.days_of(cleaned(spark, wild))
+    assert rewrite.on_days(cleaned(spark, wild + THREE_DAYS), days).count() == 2
+
+
 def test_a_refresh_rewrites_only_its_days_and_equals_a_recomputation(spark, tmp_path):
     stored.store_aggregates(cleaned(spark, THREE_DAYS), str(tmp_path))
     earlier = data_files(tmp_path)

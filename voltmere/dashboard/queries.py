@@ -1,12 +1,11 @@
 """The dashboard's figures for a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltmere import workspace
 from voltmere.dashboard import cube, ranges, stored, tiles
 from voltmere.dashboard.views import BY_CHARGER, LEVEL
-from voltmere.lake.rewrite import days_of
+from voltmere.lake.rewrite import days_of, is_on_days
 from voltmere.operators.cleaning import clean_samples
 from voltmere.sources.parquet import read_stored, store
 from voltmere.sources.tables import read_samples, read_table
@@ -65,7 +64,7 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     days = days_of(delivered)
     stored.refresh_aggregates(samples.unionByName(delivered), days, folder)
     levels = read_stored(spark, stored.table_folder(folder, LEVEL), LEVEL.over(samples).schema)
-    return levels.withColumn("refreshed", F.col("date").isin(days))
+    return levels.withColumn("refreshed", is_on_days(days))
 
 
 def _filters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmere.sources import parquet, storage
@@ -27,10 +28,15 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row.date for row in rows.select("date").distinct().collect())
 
 
+def is_on_days(days: Sequence[date]) -> Column:
+    """Whether ``date`` is one of ``days``. As SQL text, even the earliest years reach Spark."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"date IN ({listed})" if days else "false")
+
+
 def on_days(rows: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows of the given days. A table stored by day reads only those folders."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return rows.where(f"date IN ({listed})" if days else "false")
+    return rows.where(is_on_days(days))
 
 
 def overwrite_days(arranged: DataFrame, folder: str) -> None:
