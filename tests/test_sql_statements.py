@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import assert_matches_sql, plan_of
 from voltmere.named_queries import named_queries
@@ -12,11 +13,10 @@ STATED = {name: query for name, query in named_queries().items() if spec_sql(que
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def compare(spark, name: str, data_dir: str) -> None:
+def compare(spark, name: str, data_dir: str) -> DataFrame:
     result = STATED[name](spark, data_dir)
     assert_matches_sql(result, spec_sql(STATED[name]), data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -36,4 +36,6 @@ def comparisons(spark, request):
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_query_matches_its_statement(comparisons, name, folder):
-    comparisons[name, folder].result()
+    plan = plan_of(comparisons[name, folder].result())
+    assert "Physical Plan" in plan
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
