@@ -34,6 +34,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it is there."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name."""
     file_system, location = _locate(spark, path)

@@ -1,7 +1,13 @@
 """Working folders on storage that every executor can reach."""
 
+import io
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +16,9 @@ from voltmere.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_shipped_to = weakref.WeakSet()
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a one-process session may leave it unset."""
@@ -18,8 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="voltmere-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="voltmere-")).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -46,3 +59,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library even if it isn't installed on their machines."""
+    package = Path(__file__).parent
+    with _shipping:
+        # A library that is already an archive came with the application and needs no shipping.
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{new_folder(spark, 'library')}/{package.name}.zip"
+        storage.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(storage.qualified(spark, path))
+        _shipped_to.add(spark.sparkContext)
