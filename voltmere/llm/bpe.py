@@ -56,6 +56,10 @@ class Vocabulary:
             if all(half in self.rank for half in pair) and self.compatible(*pair):
                 self.rank[token], self.halves[token], self.merge_rank[pair] = rank, pair, rank
 
+    def __getstate__(self) -> dict:
+        """The automaton and the remembered answers are built anew wherever they are needed."""
+        return {name: value for name, value in vars(self).items() if not name.startswith("_")}
+
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
         """Read a tokenizer file. Only the application needs it, not the executors."""

@@ -35,6 +35,16 @@ def id_order() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
 
 
+def document_keys() -> dict[str, Column]:
+    """What identifies a document: its id, and a hash that tells texts with the same id apart."""
+    return {"order": id_order(), "variant": F.xxhash64("text", F.col("doc_id").isNull())}
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id``, ``text`` and the ``document_keys``."""
+    return docs.select("doc_id", "text").withColumns(document_keys())
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` doesn't have."""
     taken = {name.lower() for name in rows.columns}
@@ -43,9 +53,9 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def text_blocks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """A binary column without nulls, in blocks of bounded size. No text is split."""
-    return bundles((text.as_py() for text in texts), BLOCK_BYTES, lambda t: len(t) + _ROW_BYTES)
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
+    """A binary column without nulls, in blocks of about ``limit`` bytes. No text is split."""
+    return bundles((text.as_py() for text in texts), limit, lambda text: len(text) + _ROW_BYTES)
 
 
 def annotate(docs: DataFrame, describe: Describe, schema: str) -> DataFrame:
@@ -64,21 +74,24 @@ def annotate(docs: DataFrame, describe: Describe, schema: str) -> DataFrame:
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Spark would otherwise run the function once more for a filter on its result.
-    result = described.asNondeterministic()(text_bytes())
-    name = unused_name(docs, "described")
-    return _unpacked(docs.withColumn(name, result), name, fields.names)
+    return with_fields(docs, described.asNondeterministic()(text_bytes()), fields.names)
 
 
 def attach(docs: DataFrame, findings: DataFrame, **keys: Column) -> DataFrame:
-    """Add the other columns of ``findings``, whose key columns match these expressions, or nulls."""
-    name = unused_name(docs, "found")
-    matches = [key == F.col(name)[column] for column, key in keys.items()]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), matches, "left")
-    return _unpacked(joined, name, [column for column in findings.columns if column not in keys])
-
-
-def _unpacked(rows: DataFrame, struct: str, fields: Sequence[str]) -> DataFrame:
-    return rows.withColumns({field: F.col(struct)[field] for field in fields}).drop(struct)
+    """Add the other columns of the row of ``findings`` that has these keys, or nulls."""
+    key, found = unused_name(docs, "key"), unused_name(docs, "found")
+    keyed = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in keys.items())))
+    matches = [F.col(key)[name] == F.col(found)[name] for name in keys]
+    joined = keyed.join(findings.select(F.struct("*").alias(found)), matches, "left")
+    added = [name for name in findings.columns if name not in keys]
+    return with_fields(joined, F.col(found), added).drop(key, found)
+
+
+def with_fields(rows: DataFrame, struct: Column, fields: Sequence[str]) -> DataFrame:
+    """Add these fields of ``struct``, which is computed once, as columns."""
+    name = unused_name(rows, "fields")
+    columns = {field: F.col(name)[field] for field in fields}
+    return rows.withColumn(name, struct).withColumns(columns).drop(name)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

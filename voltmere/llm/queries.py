@@ -1,8 +1,8 @@
 """Ready-made reports: each operator applied to the tables of a data folder.
 
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Reports give digests in place
-of texts and token lists, so that runs can be compared cheaply.
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Most reports give digests in
+place of texts and token lists, so that runs can be compared cheaply.
 """
 
 import os
@@ -11,7 +11,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmere.llm import bpe, decontamination, language, quality, search, sharding, toxicity
+from voltmere.llm import (
+    bpe,
+    decontamination,
+    language,
+    lines,
+    minhash,
+    quality,
+    repeats,
+    search,
+    sharding,
+    toxicity,
+)
 from voltmere.llm.frames import text_bytes
 from voltmere.sources.tables import read_table
 from voltmere.workspace import ship_library
@@ -22,6 +33,11 @@ NEAREST = 5
 DECISION_SCORE = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# Into how many folds each model's documents are divided, and which of them it never learns from.
+LANGUAGE_FOLD = (3, 1)
+TOXICITY_FOLD = (3, 1)
+QUALITY_FOLD = (4, 2)
+
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether a checksum of ``doc_id`` puts a row in the fold kept for testing; never for null."""
@@ -49,6 +65,12 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that, exactly or nearly, occur earlier in the corpus."""
+    cleaned = lines.remove_repeated_lines(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
     vectors = search.quantise(_table(spark, data_dir, "embeddings"))
@@ -58,21 +80,40 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles learned from two thirds of the documents."""
-    docs, tested = _table(spark, data_dir, "documents"), held_out(3, 1)
+    docs, tested = _table(spark, data_dir, "documents"), held_out(*LANGUAGE_FOLD)
     identified = language.identify_languages(docs, language.learn_profiles(docs.where(~tested)))
     return identified.select("doc_id", tested.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 75% of their five-word shingles."""
+    marked = minhash.mark_near_duplicates(_table(spark, data_dir, "documents"))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without later occurrences of hundred-byte strings."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    size = F.octet_length(text_bytes()).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, with a lexicon learned from two thirds of the labels."""
-    docs, tested = _table(spark, data_dir, "documents"), held_out(3, 1)
+    docs, tested = _table(spark, data_dir, "documents"), held_out(*TOXICITY_FOLD)
     lexicon = toxicity.learn_lexicon(docs, _labels(spark, data_dir, "toxic").where(~tested))
     return _decisions(toxicity.score_toxicity(docs, lexicon), tested)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a vote of examples from three quarters of the labels."""
-    docs, tested = _table(spark, data_dir, "documents"), held_out(4, 2)
+    docs, tested = _table(spark, data_dir, "documents"), held_out(*QUALITY_FOLD)
     neighbours = quality.learn_neighbours(docs, _labels(spark, data_dir, "quality").where(~tested))
     return _decisions(quality.score_quality(docs, neighbours), tested)
 
