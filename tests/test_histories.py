@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import at, cleaned, sample
-from voltmere.battery import queries, steps, thinning
+from voltmere.battery import queries, steps, strain, thinning
 from voltmere.operators.aggregates import count_by
-from voltmere.operators.history import MAX_SLICES, SLICE, Histories
+from voltmere.operators.history import SLICE, Histories
 from voltmere.operators.skew import HOT_ROWS_SETTING
 from voltmere.quality.queries import repair_reset_clocks
 from voltmere.sources.tables import read_samples
@@ -38,12 +38,21 @@ def test_a_device_with_a_frozen_clock_is_still_divided(spark, setting):
     assert max(row.records for row in count_by(histories.sliced, [SLICE]).collect()) < 300
 
 
-def test_the_greatest_number_of_slices_can_be_planned_and_joined_up(spark, setting):
-    setting(HOT_ROWS_SETTING, 1)
-    rows = spark.range(2 * MAX_SLICES).selectExpr("id", "1L AS device_id")
+@pytest.mark.parametrize("size", [64, 80_000])
+def test_slices_keep_their_size_however_many_there_are(spark, setting, size):
+    setting(HOT_ROWS_SETTING, 2)
+    rows = spark.range(size).selectExpr("id", "1L AS device_id")
     histories = Histories.of(rows, order=["id"]).with_count_before("earlier", F.lit(True))
-    assert histories.slice_count == pytest.approx(MAX_SLICES, rel=0.05)
-    assert histories.rows.where("earlier = id").count() == 2 * MAX_SLICES
+    assert count_by(histories.sliced, [SLICE]).agg(F.max("records")).first()[0] == 2
+    assert histories.rows.where("earlier = id").count() == size
+
+
+def test_a_restart_is_seen_even_if_the_uptime_has_risen(spark):
+    flat = sample(1, battery_level=2.0, up_time=600)
+    restarted = sample(2, timestamp=at(36_000), battery_level=3.0, up_time=900)
+    stayed_up = sample(3, timestamp=at(36_060), up_time=960)
+    shutdowns = strain.flat_battery_shutdowns(cleaned(spark, [flat, restarted, stayed_up]))
+    assert shutdowns.select("id", "off_seconds").collect() == [(1, 35_100.0)]
 
 
 def test_copies_that_fill_many_slices_count_once(spark, setting):

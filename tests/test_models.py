@@ -8,11 +8,12 @@ from statistics import fmean, median, mode
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.made_up import NAN, at, cleaned, lifelike_tables, sample, write_tables
-from voltmere.models import effects, forecast, habits, queries, temperature
+from voltmere.models import anomalies, forecast, habits, queries, temperature
 from voltmere.models.calibration import calibration
 from voltmere.schema import CHARGERS
 from voltmere.sources.tables import read_devices, read_samples
@@ -47,23 +48,15 @@ def test_drain_effects(spark, odd, odd_dir):
     assert_same_rows(queries.drain_effects_model_and_os(spark, odd_dir).collect(), expected)
 
 
-def test_drain_effects_of_too_many_pairs_for_one_task(spark, odd, odd_dir):
-    samples, devices = read_samples(spark, odd_dir), read_devices(spark, odd_dir)
-    fitted = effects.drain_effects(samples, devices, iterations=2, in_task_cells=0)
-    expected = brute_force.drain_effects(odd["samples_raw"], odd["devices"], iterations=2)
-    assert_same_rows(fitted.collect(), expected)
-
-
 def test_temperature_baselines(spark, odd, odd_dir):
     expected = brute_force.clipped_baselines(odd["samples_raw"], odd["devices"])
     assert any(hot and cold for *_, hot, cold in expected)
     assert_same_rows(queries.clipped_temperature_baseline(spark, odd_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("in_task_values", [0, temperature.IN_TASK_VALUES])
-def test_clipping_stops_after_the_last_pass(spark, odd, odd_dir, in_task_values):
+def test_clipping_stops_after_the_last_pass(spark, odd, odd_dir):
     samples, devices = read_samples(spark, odd_dir), read_devices(spark, odd_dir)
-    clipped = temperature.clipped_baselines(samples, devices, 1.5, 3, in_task_values)
+    clipped = temperature.clipped_baselines(samples, devices, 1.5, 3)
     expected = brute_force.clipped_baselines(odd["samples_raw"], odd["devices"], 1.5, 3)
     assert_same_rows(clipped.collect(), expected)
 
@@ -175,9 +168,18 @@ def test_planted_faults_rank_first_with_their_symptoms(spark, fleet_dir):
     assert symptoms == {0: "runs_hot", 1: "low_voltage", 2: "drains_fast"}
 
 
-def test_odd_readings_give_each_device_one_finite_score(spark, odd_dir):
+def test_a_fault_shows_in_a_few_readings_on_the_charger(spark, fleet_dir):
+    hot = [sample(-n, device_id=99, charger="ac", temperature=48.0) for n in range(1, 4)]
+    samples = read_samples(spark, fleet_dir).unionByName(cleaned(spark, hot))
+    scored = anomalies.score_batteries(samples, read_devices(spark, fleet_dir))
+    found = scored.where("device_id = 99").select("suspect", "symptom", "drain_readings")
+    assert found.collect() == [(True, "runs_hot", 0)]
+
+
+def test_odd_readings_give_each_device_one_finite_score(spark, odd, odd_dir):
     scored = queries.score_battery_anomalies(spark, odd_dir).collect()
-    assert 0 < len(scored) == len({row.device_id for row in scored})
+    reporting = {row["device_id"] for row in brute_force.keyed(odd["samples_raw"])}
+    assert sorted(row.device_id for row in scored) == sorted(reporting)
     assert all(math.isfinite(row.anomaly_score) for row in scored)
 
 
@@ -219,7 +221,21 @@ def test_the_forecast_follows_a_trend_and_never_looks_ahead(spark):
     assert [row.date for row in low] == [start + timedelta(days) for days in range(7)]
     assert [row[2:4] for row in low] == [(1, 1.0)] + [(0, None)] * 6
     assert [row.forecast_level for row in low] == pytest.approx([r.forecast_level for r in high])
-    assert min(row.forecast_level for row in low) > fmean(row["battery_level"] for row in past)
+    levels = [row.forecast_level for row in low]
+    assert levels == sorted(set(levels))
+    assert levels == pytest.approx([60 + day / 2 for day in range(7)], abs=1)
+
+
+def test_the_forecast_errs_little_more_than_the_plain_mean(spark, medium_dir):
+    earlier = read_samples(spark, medium_dir).where(F.col("date") < queries.FORECAST_START)
+    valid = earlier.where("battery_level BETWEEN 0 AND 100")
+    means = dict(valid.groupBy("battery_state").avg("battery_level").collect())
+    days = queries.forecast_daily_level(spark, medium_dir).where("records > 0").collect()
+    excess = [
+        abs(day.forecast_level - day.actual_level) - abs(means[day.battery_state] - day.actual_level)
+        for day in days
+    ]
+    assert fmean(excess, [day.records for day in days]) <= 1
 
 
 @pytest.mark.parametrize(

@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
-from tests.made_up import frame, sample
+from tests.made_up import at, cleaned, frame, sample
 from voltmere import workspace
 from voltmere.fleet.queries import brands_low_battery
 from voltmere.named_queries import named_queries
-from voltmere.operators import joins, ordering
+from voltmere.operators import joins, ordering, skew
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.queries import clean_samples
 from voltmere.operators.skew import HOT_ROWS_SETTING, join_salted
 from voltmere.quality.repair import dedupe_readings
-from voltmere.sources.parquet import clustered
+from voltmere.sources.parquet import clustered, write_by_day
 from voltmere.sources.queries import state_time_lookup
 from voltmere.specs import spec_sql
 
@@ -69,6 +69,27 @@ def test_a_hot_device_is_split_when_its_summary_is_too_large_to_broadcast(settin
     assert largest_share(joined) < 0.15
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, setting):
+    setting(HOT_ROWS_SETTING, 10)
+    setting("spark.sql.shuffle.partitions", 450)
+    shares = skew._salt_shares(spark.range(3000).selectExpr("id % 150 AS key"), "key")
+    assert sorted(shares.collect()) == [(key, 3) for key in range(150)]
+
+
+def test_a_filter_after_a_salted_join_still_reaches_the_scan(spark, setting, tmp_path):
+    setting(HOT_ROWS_SETTING, 10)
+    rows = [sample(n, timestamp=at(days=n % 3)) for n in range(90)]
+    write_by_day(cleaned(spark, rows), str(tmp_path))
+    listed = frame(spark, "devices", [{"id": 1}])
+    joined = joins.join_devices(spark.read.parquet(str(tmp_path)), listed)
+    chosen = joined.where("date = '2024-03-11' AND battery_state = 'Discharging'").select("brand")
+    plan = plan_of(chosen)
+    assert "_salt" in plan and "voltage" not in lines_with(plan, "ReadSchema")
+    assert "2024-03-11" in lines_with(plan, "PartitionFilters")
+    assert "EqualTo(battery_state,Discharging)" in lines_with(plan, "PushedFilters")
+    assert chosen.count() == 30
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salting_changes_no_row_of_a_join(spark, setting, how):
     setting(HOT_ROWS_SETTING, 50)
@@ -89,24 +110,24 @@ def test_treating_every_repeated_key_as_hot_changes_no_result(spark, setting, od
     assert_matches_sql(query(spark, odd_dir), spec_sql(query), odd_dir)
 
 
-@pytest.mark.parametrize(("resends", "shuffles"), [(3, 1), (100_000, 2)])
-def test_whole_rows_are_shuffled_once_unless_a_reading_is_hot(spark, resends, shuffles):
+@pytest.mark.parametrize("resends", [3, 100_000])
+def test_copies_of_a_reading_are_combined_before_they_are_shuffled(spark, resends):
     ids = F.explode(F.concat(F.array(F.lit(1)), F.sequence(F.lit(1), F.col("id").cast("int"))))
     raw = frame(spark, "samples_raw", [sample(resends)]).withColumn("id", ids)
     readings = dedupe_readings(raw).select("id", "copies", "distinct_ids")
-    assert plan_of(readings).count("hashpartitioning(") == shuffles
+    assert plan_of(readings).count("hashpartitioning(") == 2 and "Window" not in plan_of(readings)
     assert readings.collect() == [(1, resends + 1, resends)]
 
 
 def test_the_first_rows_of_a_large_table_are_exact(spark):
     keys = spark.range(20_000).select((2**60 - F.floor(F.col("id") / 2)).alias("id"))
-    first = ordering.head_rows(keys, 5, direct_rows=0).collect()
+    first = ordering.head_rows(keys, 5).collect()
     assert first == [(place + 1, 2**60 - 9999 + place // 2) for place in range(5)]
 
 
 def test_the_first_rows_may_be_copies_of_a_hot_row(spark):
     keys = spark.range(20_000).selectExpr("if(id < 9000, least(id, 2), id) AS id")
-    first = ordering.head_rows(keys, 4, direct_rows=0).collect()
+    first = ordering.head_rows(keys, 4).collect()
     assert first == [(1, 0), (2, 1), (3, 2), (4, 2)]
 
 

@@ -6,4 +6,5 @@ SELECT
 FROM (SELECT DISTINCT * FROM samples WHERE year BETWEEN 2000 AND 2030 AND up_time >= 0)
 WINDOW device AS (PARTITION BY device_id ORDER BY timestamp, id)
 QUALIFY charger = 'unplugged' AND battery_level BETWEEN 0 AND 5
-    AND lead(up_time) OVER device < up_time
+    AND lead(up_time) OVER device
+        < greatest(up_time, (epoch_us(next_seen) - epoch_us(timestamp)) / 1e6)

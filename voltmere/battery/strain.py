@@ -16,15 +16,17 @@ EMPTY_LEVEL = 5
 def flat_battery_shutdowns(samples: DataFrame, empty_level: float = EMPTY_LEVEL) -> DataFrame:
     """Each time a phone was last seen unplugged and all but empty, and next seen after a restart.
 
+    A restart shows in an uptime that has fallen, or that is shorter than the time in between.
     ``off_seconds`` runs from that last sample to the restart, which the next uptime dates. Samples
     with an implausible clock or without an uptime are ignored.
     """
     uptime, next_uptime = F.col("up_time"), F.col("next_up_time")
     dated = samples.where(is_plausible(F.col("timestamp")) & (uptime >= 0))
     was_empty = is_unplugged() & F.col("battery_level").between(0, empty_level)
+    restarted = (next_uptime < uptime) | (next_uptime < F.col("seconds"))
     return (
         neighbours(dated, ["up_time", "charger"], ["battery_level"])
-        .where(was_empty & (next_uptime < uptime))
+        .where(was_empty & restarted)
         .select(
             "id",
             "device_id",

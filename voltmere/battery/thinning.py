@@ -7,24 +7,21 @@ table that gives the free time on leaving the slice for any free time on enterin
 crossings yields every slice's true entry time, and then all slices are walked at once.
 """
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.clock import MICROS_PER_SECOND, epoch_micros
 from voltmere.operators.history import SLICE, Histories
-from voltmere.workspace import materialize
-
-# Tasks carry this module's functions with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from voltmere.workspace import materialize, ship_library
 
 MIN_GAP_SECONDS = 900
 # How many rows of crossings one task may be asked to chain.
@@ -43,6 +40,7 @@ def thin(
     """
     if min_gap_seconds <= 0:
         raise ValueError("min_gap_seconds must be positive")
+    ship_library(samples.sparkSession)
     gap = min_gap_seconds * MICROS_PER_SECOND
     kept_columns = ["id", "timestamp", "battery_level"]
     histories = Histories.of(
@@ -69,18 +67,21 @@ def thin(
 
 def _with_entry_times(histories: Histories, gap: int, fan_in: int) -> DataFrame:
     """The rows, each with the time at which its slice is entered as ``free_at``."""
-    if not histories.cut_devices:
+    if histories.slice_count == 1:
         return histories.sliced.withColumn("free_at", F.lit(_ALWAYS))
-    slices = histories.cut_rows.select("device_id", F.col(SLICE).alias("block"), "time")
-    crossings = _per_group(slices, "block", lambda rows: _slice_crossing(rows, gap), _CROSSING)
+    slices = histories.cut_rows.selectExpr("device_id", f"bigint({SLICE}) AS block", "time")
+    ordered = slices.repartition("device_id", "block").sortWithinPartitions(*slices.columns)
+    crossings = ordered.mapInArrow(
+        lambda batches: _slice_crossings(batches, gap), _with_device(slices, _CROSSING)
+    )
     entries = _entry_times(crossings, histories.slice_count, fan_in, gap)
     return histories.sliced.join(
-        F.broadcast(entries.withColumnRenamed("block", SLICE)), ["device_id", SLICE], "left"
+        entries.withColumnRenamed("block", SLICE), ["device_id", SLICE], "left"
     ).withColumn("free_at", F.coalesce("free_at", F.lit(_ALWAYS)))
 
 
 def _entry_times(crossings: DataFrame, blocks: int, fan_in: int, gap: int) -> DataFrame:
-    """``free_at`` on entering each block: one row per block, so small enough to broadcast.
+    """``free_at`` on entering each block, stored so that Spark knows how small the table is.
 
     No task gets more than ``fan_in`` crossings. If there are more, neighbours are composed into
     the crossings of wider blocks, whose entry times are found first.
@@ -93,9 +94,14 @@ def _entry_times(crossings: DataFrame, blocks: int, fan_in: int, gap: int) -> Da
         parents = _per_group(children, "parent", lambda rows: _composed(rows, gap), _CROSSING)
         entries = _entry_times(parents, -(-blocks // fan_in), fan_in, gap)
         children = children.join(
-            F.broadcast(entries.withColumnRenamed("block", "parent")), ["device_id", "parent"]
+            entries.withColumnRenamed("block", "parent"), ["device_id", "parent"]
         )
-    return _per_group(children, "parent", _chained, "block bigint, free_at bigint")
+    chained = _per_group(children, "parent", _chained, "block bigint, free_at bigint")
+    return materialize(chained, "entry-times")
+
+
+def _with_device(rows: DataFrame, columns: str) -> str:
+    return f"device_id {rows.schema['device_id'].dataType.simpleString()}, {columns}"
 
 
 def _per_group(rows: DataFrame, group: str, compute, columns: str) -> DataFrame:
@@ -104,10 +110,7 @@ def _per_group(rows: DataFrame, group: str, compute, columns: str) -> DataFrame:
     def labelled(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"device_id": key[0], "block": key[1], **compute(members)})
 
-    device_type = rows.schema["device_id"].dataType.simpleString()
-    return rows.groupBy("device_id", group).applyInPandas(
-        labelled, f"device_id {device_type}, {columns}"
-    )
+    return rows.groupBy("device_id", group).applyInPandas(labelled, _with_device(rows, columns))
 
 
 class _Crossing(NamedTuple):
@@ -138,14 +141,34 @@ class _Crossing(NamedTuple):
         )
 
 
-def _slice_crossing(rows: pd.DataFrame, gap: int) -> dict[str, np.ndarray]:
-    """Follow every sample that can be a slice's first kept one to the end of the slice."""
-    times = np.unique(rows["time"])
+def _slice_crossings(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
+    """The crossing of each slice of sorted rows, built up from its part in each batch."""
+
+    def parts() -> Iterator[tuple[tuple, _Crossing]]:
+        for batch in filter(len, batches):
+            device, block, time = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            firsts = np.flatnonzero(_changes(device) | _changes(block))
+            for first, times in zip(firsts, np.split(time, firsts[1:])):
+                yield (batch["device_id"][first], batch["block"][first]), _crossing(times, gap)
+
+    for key, own in groupby(parts(), itemgetter(0)):
+        crossing = _in_sequence(map(itemgetter(1), own), gap)
+        labels = (pa.repeat(value, len(crossing.entered_by)) for value in key)
+        yield pa.record_batch([*labels, *crossing], ["device_id", "block", *crossing._fields])
+
+
+def _in_sequence(crossings: Iterable[_Crossing], gap: int) -> _Crossing:
+    return reduce(lambda first, second: first.then(second).trimmed(gap), crossings)
+
+
+def _crossing(times: np.ndarray, gap: int) -> _Crossing:
+    """Follow every sample that can be the first kept one to the end of ``times``."""
+    times = np.unique(times)
     successor = np.searchsorted(times, times + gap)
     last_kept = np.where(successor < len(times), successor, np.arange(len(times)))
     while not np.array_equal(further := last_kept[last_kept], last_kept):
         last_kept = further
-    return _Crossing(times, times[last_kept] + gap).trimmed(gap)._asdict()
+    return _Crossing(times, times[last_kept] + gap).trimmed(gap)
 
 
 def _by_block(crossings: pd.DataFrame) -> dict[int, _Crossing]:
@@ -158,8 +181,7 @@ def _by_block(crossings: pd.DataFrame) -> dict[int, _Crossing]:
 
 def _composed(crossings: pd.DataFrame, gap: int) -> dict[str, np.ndarray]:
     """One crossing for several consecutive blocks."""
-    blocks = _by_block(crossings).values()
-    return reduce(lambda first, second: first.then(second).trimmed(gap), blocks)._asdict()
+    return _in_sequence(_by_block(crossings).values(), gap)._asdict()
 
 
 def _chained(crossings: pd.DataFrame) -> dict[str, list[int]]:

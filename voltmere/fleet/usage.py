@@ -98,7 +98,7 @@ def correlations_by_charger(
 
 def _cpu_percentiles(samples: DataFrame, models: DataFrame) -> DataFrame:
     cpu = F.col("cpu_usage")
-    readings = samples.where(cpu.between(0, 100)).select("device_id", "cpu_usage")
+    readings = samples.where(cpu.between(0, 100)).select("id", "device_id", "cpu_usage")
     histogram = count_by(join_salted(readings, models, ["device_id"]), [*MODEL, "cpu_usage"])
     return (
         with_rows_before(histogram, MODEL, cpu, block=F.floor(cpu * 10))

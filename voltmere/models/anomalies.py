@@ -4,17 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.battery.steps import drain_steps
+from voltmere.functions.conditions import valid_level
 from voltmere.functions.numbers import approx_median
 from voltmere.functions.sensors import celsius, millivolts
 from voltmere.models.learning import cpu_load, indicator
 from voltmere.operators.joins import attach_summary, device_label
 from voltmere.operators.ordering import rank_descending
+from voltmere.schema import CHARGERS
 from voltmere.workspace import materialize
 
-# A device needs this many unplugged steps to be judged.
-MIN_STEPS = 10
-# A model needs this many judged devices to have a norm of its own; else the fleet's applies.
-MIN_PEERS = 5
+# A device's mean counts half once it rests on this many readings.
+PRIOR_READINGS = 10
+# A model's norm lies halfway between the fleet's and its own once it has this many devices.
+PRIOR_PEERS = 5
 # From this many robust standard deviations on, a device is suspect.
 SUSPECT_SCORE = 3.5
 
@@ -26,18 +28,19 @@ SYMPTOMS = {
 }
 
 _MEASURES = [measure for measure, _ in SYMPTOMS.values()]
+_SENSORS = ("voltage", "temperature")
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MAD_IN_SIGMAS = 0.6745
 _SCORE_BLOCKS_PER_SIGMA = 100
 
 
 def score_batteries(samples: DataFrame, devices: DataFrame) -> DataFrame:
-    """Devices ranked by how faulty or worn their battery looks while unplugged.
+    """Every device that has samples, ranked by how faulty or worn its battery looks.
 
-    Voltage, temperature and drain are first corrected for what level and use explain, so that a
-    busy phone isn't taken for a bad one. Each is then compared with the median of the device's
+    Voltage, temperature and drain are first corrected for what charger, level and use explain, so
+    that a busy phone isn't taken for a bad one. Each is then compared with the norm of the device's
     model, in robust standard deviations (``<measure>_z``). ``anomaly_score`` is the largest
-    deviation in the bad direction, and ``symptom`` names it.
+    deviation in the bad direction, and ``symptom`` names it. An unknown measure deviates by 0.
     """
     profiles = materialize(
         _device_profiles(samples).join(device_label(devices, "model"), "device_id", "left"),
@@ -57,7 +60,13 @@ def score_batteries(samples: DataFrame, devices: DataFrame) -> DataFrame:
 
 def _finding(symptom: str, score: Column) -> Column:
     known_score = F.coalesce(score, F.lit(0.0))
-    return F.struct(known_score.alias("anomaly_score"), F.lit(symptom).alias("symptom"))
+    known_symptom = F.when(score.isNotNull(), symptom)
+    return F.struct(known_score.alias("anomaly_score"), known_symptom.alias("symptom"))
+
+
+def _trust(count: str, prior: int) -> Column:
+    """The weight of a mean: one of few values is mostly noise, and counts for little."""
+    return F.col(count) / (F.col(count) + prior)
 
 
 def _medians(label: str) -> list[Column]:
@@ -66,17 +75,18 @@ def _medians(label: str) -> list[Column]:
 
 def _deviations(profiles: DataFrame) -> DataFrame:
     """Each device's distance from its model's norm in robust standard deviations, per measure."""
-    model_norms = profiles.groupBy("model").agg(F.count("*").alias("peers"), *_medians("norm"))
+    peers = (F.count(measure).alias(f"{measure}_peers") for measure in _MEASURES)
+    model_norms = profiles.groupBy("model").agg(*peers, *_medians("norm"))
     fleet_norms = profiles.agg(*_medians("norm")).first()
-    # A mean of few steps is mostly noise, so its distance from the norm counts for less.
-    trust = F.col("step_count") / (F.col("step_count") + MIN_STEPS)
 
     def excess(measure: str) -> Column:
-        norm = F.coalesce(f"{measure}_norm", F.lit(fleet_norms[f"{measure}_norm"]))
-        return (trust * (F.col(measure) - norm)).alias(measure)
+        fleet = F.lit(fleet_norms[f"{measure}_norm"])
+        shift = _trust(f"{measure}_peers", PRIOR_PEERS) * (F.col(f"{measure}_norm") - fleet)
+        distance = F.col(measure) - fleet - F.coalesce(shift, F.lit(0.0))
+        return (_trust(f"{measure}_readings", PRIOR_READINGS) * distance).alias(measure)
 
-    device = ["device_id", "model", "step_count"]
-    compared = attach_summary(profiles, model_norms.where(F.col("peers") >= MIN_PEERS), ["model"])
+    device = ["device_id", "model", *(f"{measure}_readings" for measure in _MEASURES)]
+    compared = attach_summary(profiles, model_norms, ["model"])
     # Sketched medians can differ between runs, so the later steps must all see the same ones.
     excesses = materialize(compared.select(*device, *map(excess, _MEASURES)), "battery-excesses")
     distances = excesses.select(*(F.abs(measure).alias(measure) for measure in _MEASURES))
@@ -91,23 +101,51 @@ def _deviations(profiles: DataFrame) -> DataFrame:
 
 def _device_profiles(samples: DataFrame) -> DataFrame:
     """Each device's mean voltage, temperature and drain, less what the fleet's trends explain."""
-    steps = drain_steps(samples, ["voltage", "temperature", "cpu_usage", "screen_on"])
-    hours, level = F.col("hours"), F.col("battery_level")
+    profiles = _sensor_profiles(samples).join(_drain_profiles(samples), "device_id", "left")
+    return profiles.fillna(0, ["drain_readings"])
+
+
+def _sensor_profiles(samples: DataFrame) -> DataFrame:
+    """From all readings. On each charger, voltage follows the level and temperature the load."""
+    readings = samples.select(
+        "device_id",
+        F.when(F.col("charger").isin(*CHARGERS), F.col("charger")).otherwise("").alias("charger"),
+        millivolts().alias("voltage"),
+        valid_level().alias("voltage_cause"),
+        celsius().alias("temperature"),
+        cpu_load().alias("temperature_cause"),
+    )
+
+    def trend(sensor: str) -> Column:
+        line = (fit(sensor, f"{sensor}_cause") for fit in (F.regr_intercept, F.regr_slope))
+        return F.array(F.avg(sensor), *line).alias(f"{sensor}_trend")
+
+    def mean_residual(sensor: str) -> Column:
+        mean, intercept, slope = (F.col(f"{sensor}_trend")[place] for place in range(3))
+        expected = F.coalesce(intercept + slope * F.col(f"{sensor}_cause"), mean)
+        return F.avg(F.col(sensor) - expected).alias(sensor)
+
+    # One row for each documented charger, and one for all others.
+    trends = F.broadcast(readings.groupBy("charger").agg(*map(trend, _SENSORS)))
+    counts = (F.count(sensor).alias(f"{sensor}_readings") for sensor in _SENSORS)
+    by_device = readings.join(trends, "charger").groupBy("device_id")
+    return by_device.agg(*map(mean_residual, _SENSORS), *counts)
+
+
+def _drain_profiles(samples: DataFrame) -> DataFrame:
+    """From the unplugged steps. Drain follows the share of the time that the screen is on."""
+    hours = F.col("hours")
     means = materialize(
-        steps.groupBy("device_id")
+        drain_steps(samples, ["screen_on"])
+        .groupBy("device_id")
         .agg(
-            F.count("*").alias("step_count"),
-            F.avg(millivolts()).alias("voltage"),
-            F.avg(F.when(millivolts().isNotNull(), level)).alias("voltage_cause"),
-            F.avg(celsius()).alias("temperature"),
-            F.avg(F.when(celsius().isNotNull(), cpu_load())).alias("temperature_cause"),
+            F.count("*").alias("drain_readings"),
             # Wear multiplies drain, so it is compared on a logarithmic scale.
             F.asinh(F.sum("level_drop") / F.sum(hours)).alias("drain"),
-            (F.sum(hours * indicator(F.col("screen_on"))) / F.sum(hours)).alias("drain_cause"),
-        )
-        .where(F.col("step_count") >= MIN_STEPS),
-        "battery-means",
+            (F.sum(hours * indicator(F.col("screen_on"))) / F.sum(hours)).alias("screen_share"),
+        ),
+        "drain-means",
     )
-    slopes = means.agg(*(F.regr_slope(m, f"{m}_cause").alias(m) for m in _MEASURES)).first()
-    corrected = ((F.col(m) - (slopes[m] or 0.0) * F.col(f"{m}_cause")).alias(m) for m in _MEASURES)
-    return means.select("device_id", "step_count", *corrected)
+    slope = means.agg(F.regr_slope("drain", "screen_share")).first()[0] or 0.0
+    corrected = F.col("drain") - slope * F.col("screen_share")
+    return means.select("device_id", "drain_readings", corrected.alias("drain"))

@@ -1,7 +1,5 @@
 """Separating the effect of the phone model on battery drain from that of the system version."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +10,18 @@ from voltmere.workspace import materialize
 
 FACTORS = ("model", "os_version")
 ITERATIONS = 20
-# Up to this many pairs of model and version are fitted within one task.
-IN_TASK_CELLS = 1_000_000
+
+# The plan grows with every refit, so the effects are stored after this many.
+_REFITS_PER_PLAN = 8
 
 
 def drain_effects(
-    samples: DataFrame,
-    devices: DataFrame,
-    iterations: int = ITERATIONS,
-    in_task_cells: int = IN_TASK_CELLS,
+    samples: DataFrame, devices: DataFrame, iterations: int = ITERATIONS
 ) -> DataFrame:
     """Effects whose product is the expected drop per hour of a model on a version.
 
     Version effects start at 1, and each iteration refits the models and then the versions. The fit
-    needs only the totals of each pair, so the samples are read once. The pairs are counted: a few
-    are fitted in one task, and more by joins that work at any size.
+    needs only the totals of each pair, so the samples are read once.
     """
     cells = materialize(
         drain_steps(samples)
@@ -38,44 +33,14 @@ def drain_effects(
         .agg(*summed("step_count", "hours", "level_drop")),
         "drain-cells",
     )
-    fit = _fit_in_task if cells.count() <= in_task_cells else _fit_by_joins
-    return fit(cells, iterations)
-
-
-def _fit_in_task(cells: DataFrame, iterations: int) -> DataFrame:
-    def fit(totals: pd.DataFrame) -> pd.DataFrame:
-        coded = {factor: pd.factorize(totals[factor]) for factor in FACTORS}
-        other_effect, fitted = np.ones(len(totals)), {}
-        for factor in FACTORS * iterations:
-            codes = coded[factor][0]
-            drop = np.bincount(codes, totals["level_drop"])
-            exposure = np.bincount(codes, totals["hours"] * other_effect)
-            fitted[factor] = np.divide(drop, exposure, out=np.zeros_like(drop), where=exposure != 0)
-            other_effect = fitted[factor][codes]
-        return pd.concat(
-            pd.DataFrame(
-                {
-                    "factor": factor,
-                    "factor_value": values,
-                    "step_count": totals["step_count"].groupby(codes).sum(),
-                    "effect": fitted[factor],
-                }
-            )
-            for factor, (codes, values) in coded.items()
-        )
-
-    schema = "factor string, factor_value string, step_count bigint, effect double"
-    return cells.groupBy().applyInPandas(fit, schema)
-
-
-def _fit_by_joins(cells: DataFrame, iterations: int) -> DataFrame:
-    weighted, fitted = cells.withColumn("effect", F.lit(1.0)), {}
-    for factor in FACTORS * iterations:
-        effect = F.try_divide(F.sum("level_drop"), F.sum(F.col("hours") * F.col("effect")))
-        refitted = weighted.groupBy(factor).agg(
+    effect = F.try_divide(F.sum("level_drop"), F.sum(F.col("hours") * F.col("effect")))
+    weighted, fitted, refits = cells.withColumn("effect", F.lit(1.0)), {}, FACTORS * iterations
+    for done, factor in enumerate(refits, start=1):
+        fitted[factor] = weighted.groupBy(factor).agg(
             *summed("step_count"), F.coalesce(effect, F.lit(0.0)).alias("effect")
         )
-        fitted[factor] = materialize(refitted, "drain-effects")
+        if (len(refits) - done) % _REFITS_PER_PLAN == 1:
+            fitted[factor] = materialize(fitted[factor], "drain-effects")
         weighted = cells.join(fitted[factor].drop("step_count"), factor)
     named = {name: rows.withColumnRenamed(name, "factor_value") for name, rows in fitted.items()}
     return stack_named(named, "factor")

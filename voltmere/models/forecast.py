@@ -1,62 +1,93 @@
 """A short forecast of the dashboard's level trend."""
 
 from datetime import date, timedelta
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.conditions import has_valid_level
-from voltmere.functions.numbers import clamp
 from voltmere.schema import BATTERY_STATES
+from voltmere.workspace import ship_library
 
-# A day's weight halves with every this many days of age.
-HALF_LIFE_DAYS = 28
-# A weekday's own mean counts half once it rests on this many days.
-PRIOR_WEEKS = 12
-# Daily means are noisy, so by default a forecast stays within this many points of the long-run
-# mean. Its error can then exceed that of the long-run mean by no more than this.
-MAX_SHIFT = 0.75
-# Keeps the weight of the oldest clocks above zero, for a state that has no others.
-_OLDEST_HALF_LIVES = 100
+# Each day ahead adds this share of what the trend added the day before.
+DAMPING = 0.95
+# Candidate models are tried out on each of this many latest days.
+TRIAL_DAYS = 28
 
+_EPOCH = date(1970, 1, 1)
 
-def forecast_levels(
-    samples: DataFrame, start: date, days: int = 7, max_shift: float = MAX_SHIFT
-) -> DataFrame:
+
+class Model(NamedTuple):
+    """A day's weight halves every ``half_life`` days; trend and weekday count by these shares."""
+
+    half_life: float
+    trend: float
+    weekday: float
+
+    def predict(self, past: np.ndarray, days: np.ndarray) -> np.ndarray:
+        """The levels on ``days``, from the rows day, records and level of ``past``."""
+        ages, records, levels = past[0] - past[0, -1], past[1], past[2]
+        weights = records * 2 ** (ages / self.half_life)
+        centred = ages - np.average(ages, weights=weights)
+        mean = np.average(levels, weights=weights)
+        # A day's worth of spread is added, so that a very short history gives no steep slope.
+        slope = self.trend * (weights @ (centred * levels)) / (weights @ (centred**2 + 1))
+        weekdays, ahead = (past[0] % 7).astype(int), days - past[0, -1]
+        residuals = np.bincount(weekdays, weights * (levels - mean - slope * centred), 7)
+        by_weekday = residuals / (np.bincount(weekdays, weights, 7) + weights[-1])
+        damped = DAMPING * (1 - DAMPING**ahead) / (1 - DAMPING)
+        expected = mean + slope * (centred[-1] + damped) + self.weekday * by_weekday[days % 7]
+        return np.clip(expected, 0, 100)
+
+
+PLAIN_MEAN = Model(np.inf, 0, 0)
+MODELS = (PLAIN_MEAN, *map(Model._make, product((56, 28, 7), (0, 0.5, 1), (0, 0.5, 1))))
+
+
+def forecast_levels(samples: DataFrame, start: date, days: int = 7) -> DataFrame:
     """Each documented state's forecast and real mean level for ``days`` from ``start``.
 
-    The forecast uses only earlier days. It is their mean with recent days weighted up, moved part
-    of the way toward the mean of the same weekday, and held within ``max_shift`` of the plain mean.
+    The forecast uses only earlier days: their recent mean, a damped trend and a weekday term. How
+    much each counts is chosen per state by forecasting the last of those days. Spark reduces the
+    samples to one row per state and calendar day, so the choice costs the same at any size.
     """
-    end = start + timedelta(days=days - 1)
-    daily = (
-        samples.where(F.col("battery_state").isin(*BATTERY_STATES) & has_valid_level())
-        .where(F.col("date") <= end)
-        .groupBy(F.col("date").alias("observed"), "battery_state")
-        .agg(F.count("*").alias("records"), F.avg("battery_level").alias("level"))
-        .withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    )
-    is_past, is_target = F.col("observed") < start, F.col("observed") == F.col("date")
-    same_weekday = is_past & (F.weekday("observed") == F.weekday("date"))
-    half_lives = F.datediff(F.lit(start), "observed") / HALF_LIFE_DAYS
-    recency = F.pow(0.5, F.least(half_lives, F.lit(_OLDEST_HALF_LIVES)))
-
-    def mean_level(included: Column, weight: Column) -> Column:
-        records = F.when(included, weight * F.col("records"))
-        return F.sum(records * F.col("level")) / F.sum(records)
-
-    long_run, recent = mean_level(is_past, F.lit(1)), mean_level(is_past, recency)
-    trust = F.count_if(same_weekday) / (F.count_if(same_weekday) + PRIOR_WEEKS)
-    expected = recent + trust * F.coalesce(mean_level(same_weekday, recency) - recent, F.lit(0.0))
-    forecast = long_run + clamp(expected - long_run, -max_shift, max_shift)
+    targets = (start - _EPOCH).days + np.arange(days)
+
+    def forecast(daily: pd.DataFrame) -> pd.DataFrame:
+        earlier = daily[daily["day"] < targets[0]].sort_values("day")
+        if earlier.empty:
+            return pd.DataFrame()
+        past = earlier[["day", "records", "actual_level"]].to_numpy(float).T
+        coming = daily.set_index("day").reindex(targets).fillna({"records": 0}).reset_index()
+        levels = _best_model(past, days).predict(past, targets)
+        return coming.assign(battery_state=daily["battery_state"].iloc[0], forecast_level=levels)
+
+    ship_library(samples.sparkSession)
+    columns = "battery_state string, records bigint, actual_level double, forecast_level double"
     return (
-        daily.groupBy("date", "battery_state")
-        .agg(
-            F.sum(F.when(is_target, F.col("records")).otherwise(0)).alias("records"),
-            F.max(F.when(is_target, F.col("level"))).alias("actual_level"),
-            clamp(forecast, 0.0, 100.0).alias("forecast_level"),
-            F.bool_or(is_past).alias("has_past"),
-        )
-        .where("has_past")
-        .drop("has_past")
+        samples.where(F.col("battery_state").isin(*BATTERY_STATES) & has_valid_level())
+        .where(F.col("date") < start + timedelta(days))
+        .groupBy(F.unix_date("date").alias("day"), "battery_state")
+        .agg(F.count("*").alias("records"), F.avg("battery_level").alias("actual_level"))
+        .groupBy("battery_state")
+        .applyInPandas(forecast, f"day int, {columns}")
+        .select(F.date_from_unix_date("day").alias("date"), "*")
+        .drop("day")
     )
+
+
+def _best_model(past: np.ndarray, horizon: int) -> Model:
+    """The model whose gain over the plain mean, less its standard error, is greatest in trials."""
+    known = np.searchsorted(past[0], past[0] - horizon // 2)
+    trials = np.flatnonzero(known)[-TRIAL_DAYS:]
+    if len(trials) < 2:
+        return PLAIN_MEAN
+    days, records, levels = past[0].astype(int), past[1, trials], past[2, trials]
+    predicted = [[m.predict(past[:, : known[i]], days[i]) for i in trials] for m in MODELS]
+    errors = records * np.abs(np.array(predicted) - levels)
+    gains = errors[0] - errors
+    return MODELS[np.argmax(gains.mean(axis=1) - gains.std(axis=1) / np.sqrt(len(trials) - 1))]

@@ -1,75 +1,38 @@
 """Each model's normal battery temperature, found by sigma clipping."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.numbers import is_finite
 from voltmere.operators.aggregates import count_by
-from voltmere.operators.joins import attach_summary, device_labels
+from voltmere.operators.joins import device_labels
 from voltmere.operators.skew import join_salted
 from voltmere.workspace import materialize
 
 SIGMAS = 3.0
 MAX_PASSES = 10
-# A model with up to this many different temperatures is clipped within one task.
-IN_TASK_VALUES = 1_000_000
 
-_SCHEMA = (
-    "model string, readings bigint, kept_readings bigint, mean_temperature double, "
-    "std_temperature double, hot_readings bigint, cold_readings bigint"
-)
 # A value exactly at the limit is kept, even if rounding puts the limit a hair short of it.
 _ROUNDING_MARGIN = 1 + 1e-11
 
 
 def clipped_baselines(
-    samples: DataFrame,
-    devices: DataFrame,
-    sigmas: float = SIGMAS,
-    max_passes: int = MAX_PASSES,
-    in_task_values: int = IN_TASK_VALUES,
+    samples: DataFrame, devices: DataFrame, sigmas: float = SIGMAS, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Per model, the mean and spread of its temperatures after outliers are dropped pass by pass.
 
     A pass drops for good what lies over ``sigmas`` deviations from the mean of what is still kept.
-    The passes run over counts per different temperature, so the samples are read once. Sensors
-    normally give few different values; if a model has too many for one task, joins do the work.
+    The passes run over counts per different temperature, so the samples are read once. What is
+    kept is always an interval, so a pass only has to narrow each model's bounds.
     """
-    readings = samples.where(is_finite(F.col("temperature"))).select("device_id", "temperature")
+    readings = samples.where(is_finite(F.col("temperature")))
     labelled = join_salted(readings, device_labels(devices, "model"), ["device_id"])
     histogram = materialize(count_by(labelled, ["model", "temperature"]), "temperatures")
-    fits_tasks = count_by(histogram, ["model"]).where(F.col("records") > in_task_values).isEmpty()
-    clip = _clip_in_tasks if fits_tasks else _clip_by_joins
-    return clip(histogram, sigmas * _ROUNDING_MARGIN, max_passes)
-
-
-def _clip_in_tasks(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    def clip(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
-        values, records = counts["temperature"].to_numpy(), counts["records"].to_numpy()
-        kept = np.ones(len(values), dtype=bool)
-        for passes_done in range(max_passes + 1):
-            mean = np.average(values[kept], weights=records[kept])
-            std = np.sqrt(np.average((values[kept] - mean) ** 2, weights=records[kept]))
-            outliers = kept & (np.abs(values - mean) > sigmas * std)
-            if passes_done == max_passes or not outliers.any():
-                break
-            kept &= ~outliers
-        hot, cold = (records[~kept & side].sum() for side in (values > mean, values < mean))
-        return pd.DataFrame([(key[0], records.sum(), records[kept].sum(), mean, std, hot, cold)])
-
-    return histogram.groupBy("model").applyInPandas(clip, _SCHEMA)
-
-
-def _clip_by_joins(histogram: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    """What is kept is always an interval, so a pass only has to narrow each model's bounds."""
-    bounds = histogram.groupBy("model").agg(
-        F.min("temperature").alias("low"), F.max("temperature").alias("high")
-    )
-    mean, reach = F.col("mean_temperature"), sigmas * F.col("std_temperature")
+    extremes = [F.min("temperature").alias("low"), F.max("temperature").alias("high")]
+    bounds = materialize(histogram.groupBy("model").agg(*extremes), "baselines")
+    mean, reach = F.col("mean_temperature"), sigmas * _ROUNDING_MARGIN * F.col("std_temperature")
     for _ in range(max_passes + 1):
-        summary = materialize(_summary(attach_summary(histogram, bounds, ["model"])), "baselines")
+        summary = materialize(_summary(histogram.join(bounds, "model")), "baselines")
         if summary.where((F.col("low") < mean - reach) | (F.col("high") > mean + reach)).isEmpty():
             break
         bounds = summary.select(
@@ -81,7 +44,10 @@ def _clip_by_joins(histogram: DataFrame, sigmas: float, max_passes: int) -> Data
 
 
 def _summary(bounded: DataFrame) -> DataFrame:
-    """Each model's figures under its current bounds, and the extremes of what they keep."""
+    """Each model's figures under its current bounds, and the extremes of what they keep.
+
+    The tables of models are stored, so Spark broadcasts them or splits a large model's join.
+    """
     value, low, high = F.col("temperature"), F.col("low"), F.col("high")
     kept = value.between(low, high)
 
@@ -93,7 +59,7 @@ def _summary(bounded: DataFrame) -> DataFrame:
 
     means = bounded.groupBy("model").agg(kept_mean(value).alias("mean"))
     return (
-        attach_summary(bounded, means, ["model"])
+        bounded.join(materialize(means, "baselines"), "model")
         .groupBy("model")
         .agg(
             F.sum("records").alias("readings"),

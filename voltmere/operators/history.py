@@ -7,30 +7,31 @@ device and slice, and two things join the slices up exactly:
 
 * A cut point is a real row, so a copy of it can close the slice before. That is enough to pair
   every row with the next one.
-* Values that reach further are summarised per slice. There is one summary for each slice of a cut
-  history, so at most twice ``MAX_SLICES``, which makes them safe to broadcast.
+* Values that reach further are summarised per slice, and carried from summary to summary.
 
+The cut points are a table of their own, so the size of a slice doesn't depend on that of the input.
 The sample only balances the work. No result depends on it.
 """
 
-import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from voltmere.operators.aggregates import count_by
 from voltmere.operators.skew import hot_key_rows
+from voltmere.workspace import materialize
 
-MAX_SLICES = 16_384
 SLICE = "_slice"
 
 _SAMPLED_PER_SLICE = 16
+_SAMPLED_PER_TASK = 1_000_000
+# A row finds its slice in steps, each of which chooses among this many stretches of slices.
+_FAN_OUT = 32
 _IS_CUT = "_is_cut"
+_IS_DIVIDED = "_is_divided"
 
 
 @dataclass(frozen=True)
@@ -39,42 +40,44 @@ class Histories:
 
     ``order`` names columns without nulls that, with ``device_id``, tell rows apart: rows equal in
     them are copies. ``slice_count`` is above every slice number, and ``slice_rows`` is the size
-    that the slices of ``cut_devices`` aim at.
+    that slices aim at.
     """
 
     sliced: DataFrame
     order: tuple[str, ...]
-    cut_devices: tuple
     slice_count: int
     slice_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = ("timestamp", "id")) -> "Histories":
         """Divide ``rows``. This reads their key columns once, to sample the cut points."""
-        keys = ("device_id", *order)
-        sampled_cuts, slice_rows = _sample_cuts(rows.select(*keys))
-        cuts = sorted(set(sampled_cuts))
-        if len(cuts) < len(sampled_cuts):
+        slice_rows = hot_key_rows(rows)
+        cuts = _sample_cuts(rows.select("device_id", F.struct(*order).alias("cut")), slice_rows)
+        if cuts is None:
+            whole = {SLICE: F.lit(0), _IS_CUT: F.lit(False), _IS_DIVIDED: F.lit(False)}
+            return cls(rows.withColumns(whole), tuple(order), 1, slice_rows)
+        last_slice, most_draws = cuts.agg(F.max(SLICE), F.max("records")).first()
+        if most_draws > 1:
             # Copies of one row fill more than a slice. No cut can part them, so they are combined.
             rows = rows.distinct()
-        cut_devices = tuple(sorted({cut[0] for cut in cuts}))
-        return cls(_with_slices(rows, keys, cuts), keys[1:], cut_devices, len(cuts) + 1, slice_rows)
+        sliced = _with_slices(rows, F.struct(*order), cuts, last_slice)
+        return cls(sliced, tuple(order), last_slice + 1, slice_rows)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(SLICE, _IS_CUT)
+        return self.sliced.drop(SLICE, _IS_CUT, _IS_DIVIDED)
 
     @property
     def cut_rows(self) -> DataFrame:
         """The rows, with their slice, of the devices that have more than one slice."""
-        return self.sliced.where(F.col("device_id").isin(*self.cut_devices))
+        return self.sliced.where(_IS_DIVIDED)
 
     def with_next(self, *columns: str) -> "Histories":
         """Drop copies, and add ``next_<column>`` from the device's next row, if it has one."""
         own = F.col(SLICE)
         rows = self.sliced.withColumn("_own_slice", own)
-        if self.cut_devices:
+        if self.slice_count > 1:
             slices = F.when(F.col(_IS_CUT), F.array(own - 1, own)).otherwise(F.array(own))
             rows = rows.withColumn(SLICE, F.explode(slices))
         window = self._window()
@@ -100,14 +103,14 @@ class Histories:
     def with_count_before(self, name: str, condition: Column) -> "Histories":
         """Add the number of the device's earlier rows that meet ``condition``."""
         counted = self.sliced.withColumn(name, F.count_if(condition).over(_passed(self._window())))
-        if not self.cut_devices:
+        if self.slice_count == 1:
             return replace(self, sliced=counted)
         carried = (
             self.cut_rows.groupBy("device_id", SLICE)
             .agg(F.count_if(condition).alias("_carried"))
             .withColumn("_carried", F.sum("_carried").over(_passed_slices(backward=False)))
         )
-        joined = counted.join(F.broadcast(carried), ["device_id", SLICE], "left")
+        joined = counted.join(carried, ["device_id", SLICE], "left")
         total = F.col(name) + F.coalesce("_carried", F.lit(0))
         return replace(self, sliced=joined.withColumn(name, total).drop("_carried"))
 
@@ -117,7 +120,7 @@ class Histories:
         filled = self.sliced.withColumns(
             {name: F.last(value, ignorenulls=True).over(passed) for name, value in values.items()}
         )
-        if not self.cut_devices:
+        if self.slice_count == 1:
             return replace(self, sliced=filled)
         outermost = F.min_by if backward else F.max_by
         position = F.struct(*self.order)
@@ -130,7 +133,7 @@ class Histories:
             )
         )
         joined = (
-            filled.join(F.broadcast(carried), ["device_id", SLICE], "left")
+            filled.join(carried, ["device_id", SLICE], "left")
             .withColumns({name: F.coalesce(name, f"_carried_{name}") for name in values})
             .drop(*(f"_carried_{name}" for name in values))
         )
@@ -149,47 +152,64 @@ def _passed_slices(backward: bool) -> WindowSpec:
     return _passed(Window.partitionBy("device_id").orderBy(F.desc(SLICE) if backward else SLICE))
 
 
-def _sample_cuts(keys: DataFrame) -> tuple[list[tuple], int]:
-    """Key values that lie about a slice apart within a device, and the size of such a slice.
+def _sample_cuts(positions: DataFrame, slice_rows: int) -> DataFrame | None:
+    """Positions about a slice apart within a device, or None if no history is that long.
 
-    The first sample suits the smallest slices. If that would give more than ``MAX_SLICES`` it is
-    thinned before it is collected, so what is collected doesn't grow with the table.
+    Each ``cut`` comes with the slice that it opens, and with how often it was drawn (``records``).
     """
-    min_rows = hot_key_rows(keys)
-    per_slice = min(_SAMPLED_PER_SLICE, min_rows)
-    sample = keys.sample(fraction=per_slice / min_rows, seed=0).persist()
+    per_slice = min(_SAMPLED_PER_SLICE, slice_rows)
+    sample = positions.sample(fraction=per_slice / slice_rows, seed=0).persist()
     try:
-        excess = max(1.0, sample.count() / (MAX_SLICES * per_slice))
-        sampled = sorted(map(tuple, sample.sample(fraction=1 / excess, seed=1).collect()))
+        per_device = count_by(sample, ["device_id"])
+        sampled, longest = per_device.agg(F.sum("records"), F.max("records")).first()
+        if not sampled or longest < 2 * per_slice:
+            return None
+        ranged = sample.repartitionByRange(math.ceil(sampled / _SAMPLED_PER_TASK), *sample.columns)
+        place = F.row_number().over(Window.partitionBy("device_id", "range").orderBy("cut"))
+        placed = ranged.withColumn("range", F.spark_partition_id()).withColumn("place", place)
+        cuts = count_by(placed.where(F.col("place") % per_slice == 0), sample.columns)
+        number = F.row_number().over(Window.partitionBy("device_id").orderBy("cut"))
+        return materialize(cuts.withColumn(SLICE, number), "cuts")
     finally:
         sample.unpersist()
-    cuts = []
-    for _, device_rows in groupby(sampled, key=itemgetter(0)):
-        cuts += list(device_rows)[per_slice::per_slice]
-    return cuts, round(min_rows * excess)
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
-    """Number each row by the cuts at or before it. Devices outside their range stay in slice 0.
+def _with_slices(rows: DataFrame, position: Column, cuts: DataFrame, last_slice: int) -> DataFrame:
+    """Number each row by its device's cuts at or before it, going from wide stretches to slices.
 
-    The binary search is one expression. As a column for each of its steps, it would grow
-    exponentially when the optimiser traces a join on the slice back to the scan.
+    The tables of wide stretches are small, and Spark broadcasts them. One that is too large for
+    that has so many keys that its join is balanced.
     """
-    if not cuts:
-        return rows.withColumns({SLICE: F.lit(0), _IS_CUT: F.lit(False)})
-    as_json = json.dumps([dict(zip(keys, cut)) for cut in cuts], default=datetime.isoformat)
-    cut_array = F.from_json(F.lit(as_json), ArrayType(rows.select(*keys).schema))
-    position = F.col("_position")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(cut_array, further - 1) <= position, further).otherwise(passed)
-
-    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
-    may_be_cut = F.col("device_id").between(cuts[0][0], cuts[-1][0])
-    return (
-        rows.withColumn("_position", F.struct(*keys))
-        .withColumn(SLICE, F.when(may_be_cut, F.aggregate(strides, F.lit(0), advance)).otherwise(0))
-        .withColumn(_IS_CUT, F.get(cut_array, F.col(SLICE) - 1).eqNullSafe(position))
-        .drop("_position")
+    widths = [1]
+    while widths[0] * _FAN_OUT <= last_slice:
+        widths.insert(0, widths[0] * _FAN_OUT)
+    holds_row = F.expr(
+        f"device_id = _device AND {SLICE} = _parent"
+        " AND (_low IS NULL OR _low <= _position) AND (_high IS NULL OR _position < _high)"
     )
+    placed = rows.withColumns({"_position": position, SLICE: F.lit(0)})
+    for width in widths:
+        stretches = _stretches(cuts, width)
+        found = {
+            SLICE: F.coalesce("_stretch", F.lit(0)),
+            _IS_CUT: F.col("_low").eqNullSafe(F.col("_position")),
+            _IS_DIVIDED: F.col("_stretch").isNotNull(),
+        }
+        placed = placed.join(stretches, holds_row, "left").withColumns(found)
+        placed = placed.drop(*stretches.columns)
+    return placed.drop("_position")
+
+
+def _stretches(cuts: DataFrame, width: int) -> DataFrame:
+    """The bounds of each run of ``width`` slices, for the devices that have several such runs."""
+    opened, stretch = (F.col(SLICE) / width).cast("int"), F.col("_stretch")
+    bounded = (
+        cuts.where(F.col(SLICE) % width == 0)
+        .withColumn("_stretch", F.explode(F.array(opened - 1, opened)))
+        .groupBy(F.col("device_id").alias("_device"), "_stretch")
+        .agg(
+            F.max(F.when(stretch == opened, F.col("cut"))).alias("_low"),
+            F.max(F.when(stretch < opened, F.col("cut"))).alias("_high"),
+        )
+    )
+    return materialize(bounded.withColumn("_parent", (stretch / _FAN_OUT).cast("int")), "stretches")

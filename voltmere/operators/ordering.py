@@ -1,17 +1,10 @@
 """Sorts, top-k, running totals and exact quantiles that never gather a large group in one task."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmere.operators.aggregates import count_by
-
-_QUANTILE_ACCURACY = 10_000
-# Up to this many rows, merging every task's first rows in one place is cheap.
-_DIRECT_HEAD_ROWS = 500_000
-
 
 def sort_by(rows: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
     """Sort on several keys, with nulls last. Many equal rows are divided among tasks."""
@@ -40,27 +33,8 @@ def first_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     return top_k_within(rows, group, order, 1).drop("rank")
 
 
-def head_rows(
-    rows: DataFrame, n: int, order_by: str = "id", direct_rows: int = _DIRECT_HEAD_ROWS
-) -> DataFrame:
-    """The first ``n`` rows by a numeric key without nulls, with their ``position`` from 1.
-
-    A plain top-n sends ``n`` rows from every task to one place. A table above ``direct_rows`` is
-    therefore first narrowed to the keys below a quantile whose error bound leaves at least ``n``.
-    """
-    remaining = rows.count()
-    while remaining > max(direct_rows, 4 * n):
-        share = (n + 1) / remaining + 2 / _QUANTILE_ACCURACY
-        bound = rows.agg(F.percentile_approx(order_by, share, _QUANTILE_ACCURACY)).first()[0]
-        # The quantile went through a double, which can't hold the last digits of a large key.
-        rows = rows.where(F.col(order_by) <= bound + math.ceil(math.ulp(bound)))
-        before, remaining = remaining, rows.count()
-        if remaining > before / 2:
-            # Only copies of one row resist narrowing, and no more than n of them can be needed.
-            needed = F.sequence(F.lit(1), F.least("_copies", F.lit(n)))
-            counted = count_by(rows, rows.columns, "_copies")
-            rows = counted.withColumn("_copy", F.explode(needed)).select(*rows.columns)
-            break
+def head_rows(rows: DataFrame, n: int, order_by: str = "id") -> DataFrame:
+    """The first ``n`` rows by a key without nulls, with their ``position`` from 1."""
     position = F.row_number().over(Window.orderBy(order_by))
     return rows.orderBy(order_by).limit(n).select(position.alias("position"), "*")
 

@@ -4,17 +4,16 @@ The sample only balances the work. No result depends on it.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.operators.aggregates import count_by
+from voltmere.sources.tables import metadata_table
 
 HOT_ROWS_SETTING = "spark.voltmere.skew.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
-# Any further key holds under a hundredth of the rows, and is left to adaptive execution.
-MAX_SALTED_KEYS = 100
 
 _SAMPLED_PER_HOT_KEY = 64
 _SALT = "_salt"
@@ -25,48 +24,54 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def hottest_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Row]:
-    """Up to ``limit`` hot values of ``keys`` with their sampled ``records``, the hottest first."""
-    threshold = hot_key_rows(rows)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
-    sampled = count_by(rows.select(*keys).sample(fraction=fraction, seed=0), keys)
-    hot = sampled.where(F.col("records") >= fraction * threshold)
-    return hot.orderBy(F.desc("records")).limit(limit).collect()
-
-
 def join_salted(
     facts: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    spread_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """An inner or left join in which hot values of the first key are spread over all tasks.
 
-    Facts of a hot key take their salt from the partition that they come from, which also divides
-    exact copies and is the same when a task is run again. The other side's rows of that key are
-    repeated for every salt, which adds about one row per task in all. Spark still broadcasts that
-    side if its size allows.
+    Facts of a hot key take their salt from a hash of ``spread_by``: by default ``id``, or all
+    columns if there is none. Later filters therefore still reach the scan, and a repeated task
+    deals its rows in the same way. Exact copies share a salt and are left to adaptive execution,
+    unless ``_metadata.row_index`` is named too. The other side's rows of a hot key are repeated for
+    every salt. Spark still broadcasts that side if its size allows.
 
     The keys are sampled at once, so filter the facts first. If they are costly to compute, name the
     rows that they derive from in ``sample_from``.
     """
-    sampled = facts if sample_from is None else sample_from
-    hot = dict(hottest_keys(sampled, keys[:1], MAX_SALTED_KEYS))
-    if not hot:
+    shares = _salt_shares(facts if sample_from is None else sample_from, keys[0])
+    if shares is None:
         return facts.join(other, list(keys), how)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = _salt_count(F.col(keys[0]), hot, tasks)
-    salted = facts.withColumn(_SALT, F.spark_partition_id() % salts)
-    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
-
-
-def _salt_count(key: Column, hot: Mapping[object, int], tasks: int) -> Column:
-    """One salt for most keys. The hot ones share ``tasks`` salts in proportion to their rows."""
-    hot_rows = sum(hot.values())
-    shares = (
-        F.when(key.eqNullSafe(value), math.ceil(tasks * rows / hot_rows))
-        for value, rows in hot.items()
-    )
-    return F.coalesce(*shares, F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        shared = rows.join(F.broadcast(shares), F.col(keys[0]).eqNullSafe(F.col("_hot")), "left")
+        return shared.withColumn(_SALT, salt).drop(*shares.columns)
+
+    spread = F.hash(*(spread_by or (["id"] if "id" in facts.columns else facts.columns)))
+    dealt = salted(facts.withColumn(_SALT, spread), F.pmod(_SALT, salts))
+    repeated = salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _salt_shares(rows: DataFrame, key: str) -> DataFrame | None:
+    """The hot values of ``key``, which share one salt per task in proportion to their rows.
+
+    No more keys than tasks can exceed a task's fair share, which bounds the table.
+    """
+    spark, threshold = rows.sparkSession, hot_key_rows(rows)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / threshold)
+    sampled = count_by(rows.select(key).sample(fraction=fraction, seed=0), [key])
+    frequent = sampled.where(F.col("records") >= fraction * threshold)
+    hot = frequent.orderBy(F.desc("records")).take(tasks)
+    if not hot:
+        return None
+    hot_rows = sum(records for _, records in hot)
+    shares = ((value, math.ceil(tasks * records / hot_rows)) for value, records in hot)
+    key_type = rows.schema[key].dataType.simpleString()
+    return metadata_table(spark, shares, f"_hot {key_type}, _salts int")

@@ -1,8 +1,6 @@
 """Profiles of a table's columns, over all its rows. Null and NaN count as missing."""
 
 from collections import defaultdict
-from collections.abc import Iterable
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -22,8 +20,6 @@ MOST_CLUSTER_VALUES = 50
 # 2^14 registers: a standard error of 0.8%, and all but exact below a thousand values.
 SKETCH_PRECISION = 14
 
-_GLIMPSE_ROWS_PER_VALUE = 20
-
 # Values of different columns share a table with one typed slot for each kind of value.
 _SLOT_TYPES = {
     "text": "string",
@@ -127,15 +123,11 @@ def cluster_candidates(
 ) -> DataFrame:
     """The columns with ``low`` to ``high`` different values, each with its ``k`` commonest.
 
-    A column that shows too many values within a few rows is certain to have too many, and is never
-    read in full. That spares shuffling ids and timestamps. All others are counted over all rows.
+    Sketches over all rows first rule out the columns with more than twice too many values, which
+    spares shuffling ids and timestamps. The others are then counted exactly.
     """
-    glimpse = table.head(_GLIMPSE_ROWS_PER_VALUE * high)
-    possible = [
-        quoted(name)
-        for place, name in enumerate(table.columns)
-        if _different_values(row[place] for row in glimpse) <= high
-    ]
+    narrow = approx_cardinality(table).where(F.col("approx_distinct") <= 2 * high)
+    possible = [quoted(row.column_name) for row in narrow.collect()]
     remaining = table.select(*possible) if possible else table.limit(0)
     counts = _ranked(value_counts(remaining), high + 1).withColumn(
         "distinct_values", F.count("*").over(Window.partitionBy("column_name"))
@@ -215,12 +207,6 @@ def _counts_by_column(table: DataFrame) -> GroupedData:
     return value_counts(table).unionByName(nothing, allowMissingColumns=True).groupBy("column_name")
 
 
-def _different_values(values: Iterable) -> int:
-    """The number of different numbers, texts and times. NaN is the one that isn't itself."""
-    plain = (value for value in values if isinstance(value, int | float | str | date))
-    return len({value for value in plain if value == value})
-
-
 def _ranked(counts: DataFrame, k: int) -> DataFrame:
     """Each column's ``k`` commonest values with their ``rank``."""
     order = [F.desc("occurrences"), *_SLOT_TYPES]

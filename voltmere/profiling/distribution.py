@@ -27,8 +27,6 @@ PERCENTILES = (5, 25, 50, 75, 95, 99)
 _QUANTILE_ACCURACY = 1000
 # A frequent-items sketch of this size miscounts a device by under 0.2% of the day's rows.
 _TRACKED_DEVICES = 1000
-# Up to this many strata are broadcast; more are joined by a salted shuffle.
-_BROADCAST_STRATA = 10_000
 
 
 def layout_skew(samples: DataFrame, layouts: Mapping[str, Sequence[str]] = LAYOUTS) -> DataFrame:
@@ -113,14 +111,12 @@ def stratified_sample(
     labelled = rows.withColumn("_stratum", label)
     strata = materialize(
         labelled.groupBy("_stratum").agg(
-            F.count_distinct("id").alias("stratum_rows"), F.min(draw).alias("_lowest_draw")
+            F.count_distinct("id").alias("stratum_rows"),
+            F.min_by(F.struct(*labelled.columns), draw).alias("_lowest"),
         ),
         "strata",
     )
-    if strata.count() <= _BROADCAST_STRATA:
-        sized = labelled.join(F.broadcast(strata), "_stratum")
-    else:
-        sized = join_salted(labelled, strata, ["_stratum"])
-    winning_draw = min(int(fraction * 2**64), 2**64 - 1) - 2**63
-    chosen = sized.where(draw <= F.greatest("_lowest_draw", F.lit(winning_draw)))
-    return chosen.select(*rows.columns, "stratum_rows").distinct()
+    winners = labelled.where(draw <= min(int(fraction * 2**64), 2**64 - 1) - 2**63)
+    chosen = winners.unionByName(strata.select("_lowest.*")).distinct()
+    sized = join_salted(chosen, strata.drop("_lowest"), ["_stratum"], sample_from=winners)
+    return sized.select(*rows.columns, "stratum_rows")

@@ -20,10 +20,13 @@ PROFILE_SAMPLE_ROWS = 50_000
 PREVIEW_ROWS = 5
 
 
-def profile_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save and return the report on both raw tables from which storage keys are chosen."""
+def profile_raw_zone(spark: SparkSession, data_dir: str, destination: str = "") -> DataFrame:
+    """Save and return the report on both raw tables from which storage keys are chosen.
+
+    It replaces an earlier report in ``destination``, by default a new working folder.
+    """
     report = _for_each_table(spark, data_dir, columns.key_profile)
-    return store(report, new_folder(spark, "raw-zone-profile"))
+    return store(report, destination or new_folder(spark, "raw-zone-profile"))
 
 
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:

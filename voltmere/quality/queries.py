@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.operators.cleaning import clean_samples, require_keys
-from voltmere.operators.joins import unpublished_rows
 from voltmere.operators.ordering import first_within
 from voltmere.quality import audits, deliveries, repair, validation, volume
 from voltmere.sources.parquet import store
@@ -57,11 +56,14 @@ def reconcile_lake_with_processed(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def days_changed_by_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the rows of the first export (left) and after all corrections, and if they agree."""
+    """Per day, the rows of the first export (left) and after all corrections, and if they agree.
+
+    Exact repeats count once on both sides, so a sample that is resent unchanged changes nothing.
+    """
     updates = read_table(spark, data_dir, "sample_updates")
-    exported = read_samples(spark, data_dir)
+    exported = read_samples(spark, data_dir).distinct()
     latest = first_within(updates, ["id"], [F.desc("delivered_at")])
-    corrected = unpublished_rows(exported, updates, "id").unionByName(clean_samples(latest))
+    corrected = exported.join(latest, "id", "left_anti").unionByName(clean_samples(latest))
     return audits.compare_days(exported, corrected)
 
 

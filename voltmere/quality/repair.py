@@ -1,28 +1,33 @@
 """Mending the samples: repeated readings, reset clocks and sensors that report in other units."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.functions.clock import FIRST_PLAUSIBLE_YEAR, clock_literal, duration, is_plausible
 from voltmere.functions.sensors import celsius, millivolts
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.history import Histories
-from voltmere.operators.skew import hottest_keys
-from voltmere.schema import REQUIRED_KEYS
-
-_MAX_UPTIME_GAP_SECONDS = 2**40
 
 
 def dedupe_readings(raw: DataFrame) -> DataFrame:
     """One whole row per reading, with its number of ``copies`` and of ``distinct_ids``.
 
     Rows are the same reading if only ``id`` and ``source_file`` differ, as when the server stores a
-    resent sample anew. The row with the least id is kept. A window does this with one shuffle, but
-    gives a task all rows of a reading. If one is hot, they are combined step by step instead.
+    resent sample anew. The row with the least id is kept. Exact copies are combined first and
+    resent ones next, both before they are shuffled, so a reading may come any number of times.
     """
-    values = [name for name in raw.columns if name not in ("id", "source_file", *REQUIRED_KEYS)]
-    dedupe = _combine_copies if hottest_keys(raw, REQUIRED_KEYS, 1) else _keep_first_copy
-    return dedupe(raw, [*REQUIRED_KEYS, *values]).select(*raw.columns, "copies", "distinct_ids")
+    reading = [name for name in raw.columns if name not in ("id", "source_file")]
+    return (
+        count_by(raw, raw.columns, "copies")
+        .groupBy(*reading)
+        .agg(
+            F.min("id").alias("id"),
+            F.min_by("source_file", "id").alias("source_file"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("distinct_ids"),
+        )
+        .select(*raw.columns, "copies", "distinct_ids")
+    )
 
 
 def repair_reset_clocks(samples: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def repair_reset_clocks(samples: DataFrame) -> DataFrame:
     )
     elapsed = F.when(uptime >= 0, F.col("anchor.up_time") - uptime)
     # A corrupt counter can claim more time than a timestamp is able to go back.
-    stayed_up = elapsed.between(0, _MAX_UPTIME_GAP_SECONDS)
+    earlier = F.try_subtract("anchor.timestamp", F.try_multiply(duration(1), elapsed))
     return (
         anchored.rows.where(was_reset)
         .select(
@@ -49,9 +54,7 @@ def repair_reset_clocks(samples: DataFrame) -> DataFrame:
             "device_id",
             "timestamp",
             F.col("anchor.id").alias("anchor_id"),
-            F.when(stayed_up, F.col("anchor.timestamp") - duration(elapsed)).alias(
-                "repaired_timestamp"
-            ),
+            F.when(elapsed >= 0, earlier).alias("repaired_timestamp"),
         )
         .distinct()
     )
@@ -72,24 +75,3 @@ def repair_sensor_units(samples: DataFrame) -> DataFrame:
             .when(F.col(name).isNotNull(), "discarded")
         )
     return samples.withColumns(changes)
-
-
-def _keep_first_copy(raw: DataFrame, reading: list[str]) -> DataFrame:
-    by_id = Window.partitionBy(*reading).orderBy("id")
-    all_copies = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = {
-        "copies": F.count("*").over(all_copies),
-        "distinct_ids": F.size(F.collect_set("id").over(all_copies)).cast("long"),
-        "place": F.row_number().over(by_id),
-    }
-    return raw.withColumns(counts).where("place = 1")
-
-
-def _combine_copies(raw: DataFrame, reading: list[str]) -> DataFrame:
-    stored_rows = count_by(raw, raw.columns, "copies")
-    return stored_rows.groupBy(*reading).agg(
-        F.min("id").alias("id"),
-        F.min_by("source_file", "id").alias("source_file"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("distinct_ids"),
-    )

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT *, 1 AS on_left, (id NOT IN (SELECT id FROM sample_updates))::INT AS on_right FROM keyed
+    SELECT *, 1 AS on_left, (id NOT IN (SELECT id FROM sample_updates))::INT AS on_right
+    FROM (SELECT DISTINCT * FROM keyed)
     UNION ALL BY NAME
     SELECT *, 0 AS on_left, 1 AS on_right FROM current_samples WHERE delivered_at IS NOT NULL
 )
