@@ -17,6 +17,8 @@ TABLES = (
     "samples_text",
     "lake_objects",
     "dashboard_filters",
+    "battery_history",
+    "device_withdrawals",
 )
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}

@@ -35,6 +35,8 @@ COLUMNS = {
     "samples_text": {"id": "bigint", **dict.fromkeys(_TEXT, "string")},
     "lake_objects": {"object_name": "string", "size_bytes": "bigint", "stored_at": "timestamp_ntz"},
     "dashboard_filters": {"filter_id": "bigint", "start_date": "date", "end_date": "date"},
+    "battery_history": SAMPLE_TYPES,
+    "device_withdrawals": {"device_id": "bigint", "requested_at": "timestamp_ntz"},
 }
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -113,6 +115,7 @@ def odd_tables(seed: int = 0, samples: int = 1500) -> dict[str, list[dict]]:
     ranges = [(start, end) for start in days for end in days]
     near_misses = ["samples/PART-2.parquet", "old/samples/part-3.parquet", "é"]
     objects = ["samples/part-1.parquet", *near_misses]
+    requests = [(2, at(86399, 21)), (3, at(0, 22)), (4, None), (None, at()), (99, at())]
     return {
         "samples_raw": _with_repeats(draw, raw),
         "sample_updates": _with_repeats(draw, updates),
@@ -130,6 +133,11 @@ def odd_tables(seed: int = 0, samples: int = 1500) -> dict[str, list[dict]]:
             {"filter_id": i, "start_date": start, "end_date": end}
             for i, (start, end) in enumerate(ranges)
         ],
+        "battery_history": _with_repeats(draw, _odd_history(draw, raw)),
+        "device_withdrawals": [
+            {"device_id": device, "requested_at": requested}
+            for device, requested in [*requests, *requests[:1]]
+        ],
     }
 
 
@@ -205,6 +213,16 @@ def _odd_samples(draw: random.Random, count: int) -> list[dict]:
     return rows
 
 
+def _odd_history(draw: random.Random, raw: list[dict]) -> list[dict]:
+    """The samples spread over more than a year, with a few dead batteries."""
+    return [
+        row
+        | {"timestamp": row["timestamp"] and row["timestamp"] - timedelta(place // 300 * 100)}
+        | {"health": draw.choice(["Dead", "dead", None, *["Good"] * 150])}
+        for place, row in enumerate(raw)
+    ]
+
+
 def _correction(draw: random.Random) -> dict:
     moved = [{"timestamp": at(0, -200)}, {"timestamp": None}, {"device_id": None}]
     return draw.choice([{}, {}, {"battery_level": 33.0}, {"charger": None}, *moved])

@@ -8,6 +8,7 @@ import pytest
 from tests.compare import data_files, plan_of
 from tests.made_up import NAN, arrow_table, at, cleaned, frame, sample, write_file
 from voltmere import workspace
+from voltmere.lake import publish
 from voltmere.operators.cleaning import project_rename
 from voltmere.plans import warehouse
 from voltmere.plans.database import SAMPLE_INDEX, load_database, refresh_database
@@ -28,6 +29,7 @@ def raw(tmp_path):
     write_file(tmp_path / "raw/samples/a.parquet", "samples_raw", SAMPLES[:2])
     write_file(tmp_path / "raw/samples/b.parquet", "samples_raw", SAMPLES[2:])
     write_file(tmp_path / "raw/devices/a.parquet", "devices", [{"id": 1, "brand": "Acme"}] * 2)
+    (tmp_path / "raw/samples/notes.txt").write_text("not a table")
     return tmp_path / "raw"
 
 
@@ -62,9 +64,12 @@ def test_a_rerun_of_the_transform_leaves_nothing_of_the_earlier_output(spark, ra
     ]
 
 
-def test_a_missing_column_fails_the_transform_before_anything_is_replaced(spark, raw, processed):
+@pytest.mark.parametrize("files", ["a", "b", "*"])
+def test_a_missing_column_fails_the_transform_before_anything_is_replaced(
+    spark, raw, processed, files
+):
     earlier = data_files(processed)
-    for path in raw.glob("samples/*"):
+    for path in raw.glob(f"samples/{files}.parquet"):
         pq.write_table(arrow_table("samples_raw", SAMPLES).drop_columns("voltage"), path)
     with pytest.raises(ValueError, match="voltage"):
         transform(spark, str(raw), str(processed))
@@ -128,6 +133,34 @@ def test_a_second_warehouse_run_uploads_nothing_and_survives_a_failure(
     assert "2024-03-10" in pruning
 
 
+def test_a_new_transform_cannot_double_the_warehouse(spark, raw, processed, tmp_path, monkeypatch):
+    zones = str(raw), str(processed), str(tmp_path / "lake")
+    database = workspace.new_database(spark, "test")
+    warehouse.refresh_warehouse(spark, *zones[1:], database)
+    transform(spark, *zones[:2])
+    with pytest.raises(ValueError, match="another transform"):
+        warehouse.refresh_warehouse(spark, *zones[1:], database)
+    fail_after(monkeypatch, publish, "write_parquet", times=1)
+    warehouse.raw_to_dashboard(spark, *zones, database)
+    sizes = [spark.table(f"{database}.{name}").count() for name in warehouse.WAREHOUSE_OBJECTS]
+    assert sizes == [4, 2, 4, 2, 3, 2]
+
+
+def test_sql_sees_lake_files_come_and_go(spark, processed, tmp_path):
+    lake, database = tmp_path / "lake", workspace.new_database(spark, "test")
+    warehouse.refresh_warehouse(spark, str(processed), str(lake), database)
+    statement = "WITH d AS (SELECT id FROM Devices_External) SELECT id FROM d ORDER BY id DESC;"
+
+    def ids() -> list[int]:
+        return [row.id for row in warehouse.query_warehouse(spark, statement, database).collect()]
+
+    assert ids() == [1, 1]
+    write_file(lake / "devices/late.parquet", "devices", [{"id": 2}])
+    assert ids() == [2, 1, 1]
+    (lake / "devices/late.parquet").unlink()
+    assert ids() == [1, 1]
+
+
 def test_devices_are_built_even_if_the_samples_fail_twice(spark, processed, tmp_path, monkeypatch):
     database = workspace.new_database(spark, "test")
     fail_after(monkeypatch, catalog, "ctas_partitioned", times=2)

@@ -1,18 +1,21 @@
 """Lake upkeep must touch only what changes, and be safe to repeat after a stop."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.fs
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, data_files
-from tests.made_up import NAN, at, cleaned, frame, sample, write_file
+from tests.made_up import NAN, at, cleaned, frame, sample, write_file, write_tables
 from voltmere.dashboard import stored
 from voltmere.dashboard.views import DAILY_VIEWS
-from voltmere.lake import compaction, deliveries, retention, rewrite
-from voltmere.lake.publish import publish
+from voltmere.lake import compaction, deliveries, erasure, retention, rewrite
+from voltmere.lake.publish import copy_whole, publish
 from voltmere.lake.queries import upsert_samples
 from voltmere.quality import audits, validation
+from voltmere.quality.queries import days_changed_by_deliveries
 from voltmere.sources.parquet import read_stored, write_parquet
 from voltmere.sources.tables import read_samples, read_table
 
@@ -62,6 +65,18 @@ def test_publishing_copies_missing_files_whole_and_overwrites_none(spark, tmp_pa
     assert copy.read_bytes() == original.read_bytes()
 
 
+def test_a_failed_copy_leaves_no_fragment(tmp_path, monkeypatch):
+    def copy_half(path, target, *file_systems):
+        Path(target).write_bytes(b"half")
+        raise OSError("made-up stop")
+
+    monkeypatch.setattr(pyarrow.fs, "copy_files", copy_half)
+    local = pyarrow.fs.LocalFileSystem()
+    with pytest.raises(OSError, match="made-up"):
+        copy_whole(local, "a.parquet", local, f"{tmp_path}/a.parquet")
+    assert not list(tmp_path.iterdir())
+
+
 def test_publishing_needs_both_tables(spark, tmp_path):
     write_file(tmp_path / "processed/devices/a.parquet", "devices", [])
     with pytest.raises(FileNotFoundError, match="samples"):
@@ -102,6 +117,8 @@ def test_a_stopped_merge_is_completed_by_the_next_run(spark, tmp_path, monkeypat
     stop_while_overwriting(monkeypatch)
     with pytest.raises(OSError, match="made-up"):
         deliveries.merge_samples(table, updates)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        read_samples(spark, str(tmp_path))
     merged = deliveries.merge_samples(table, updates).select("id", "battery_level")
     assert sorted(merged.collect()) == [(0, 50.0), (1, 50.0), (2, 50.0), (3, 1.0), (4, 50.0)]
 
@@ -125,6 +142,50 @@ def test_merging_one_by_one_equals_merging_together(spark, odd_dir, tmp_path):
     assert_same_rows(merged.select(*together.columns).collect(), together.collect())
 
 
+def test_an_old_delivery_does_not_bring_back_a_removed_sample(spark, tmp_path):
+    folder, exported = str(tmp_path / "samples"), cleaned(spark, THREE_DAYS[:2])
+    table = deliveries.create_fact_table(exported, folder)
+
+    def ids_after(day: int, row: dict) -> list[int]:
+        merged = deliveries.merge_samples(table, delivery(spark, day, row))
+        return sorted(row.id for row in merged.collect())
+
+    assert ids_after(9, sample(1, timestamp=None)) == [0]
+    assert ids_after(8, sample(1)) == [0]
+    assert ids_after(10, sample(1)) == [0, 1]
+    deliveries.create_fact_table(exported.where("id = 0"), folder)
+    assert ids_after(8, sample(1)) == [0, 1]
+
+
+def test_an_unchanged_resend_of_a_repeated_row_changes_no_day(spark, tmp_path):
+    resent = [sample(1, delivered_at=at(days=1))]
+    data_dir = write_tables(tmp_path, samples_raw=[sample(1)] * 2, sample_updates=resent)
+    assert days_changed_by_deliveries(spark, data_dir).collect() == [(at().date(), 1, 1, True)]
+
+
+def test_a_stopped_erasure_is_completed_and_leaves_no_erased_row(spark, tmp_path, monkeypatch):
+    withdrawn = [sample(n, device_id=7, timestamp=at(days=n - 5)) for n in (6, 9)]
+    table = deliveries.fact_table(spark, str(tmp_path / "samples"))
+    table.create(cleaned(spark, [*THREE_DAYS, THREE_DAYS[1], *withdrawn, withdrawn[0]]))
+    untouched = data_files(tmp_path / "samples/date=2024-03-10")
+    requests = frame(spark, "device_withdrawals", [{"device_id": 7}, {"device_id": 8}])
+    stop_while_overwriting(monkeypatch)
+    with pytest.raises(OSError, match="made-up"):
+        erasure.erase_devices(table, requests, at().date())
+    assert erasure.erase_devices(table, requests, at().date())[1] == []
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 1, 2]
+    assert data_files(tmp_path / "samples/date=2024-03-10") == untouched
+    for file in tmp_path.rglob("*.parquet"):
+        assert 7 not in pq.ParquetFile(file).read()["device_id"].to_pylist()
+
+
+def test_an_erasure_reports_every_withdrawn_device(spark, tmp_path):
+    table = deliveries.create_fact_table(cleaned(spark, THREE_DAYS), str(tmp_path / "samples"))
+    requests = frame(spark, "device_withdrawals", [{"device_id": 1}, {"device_id": 8}])
+    report, days = erasure.erase_devices(table, requests, at().date())
+    assert (sorted(report.collect()), len(days), data_files(tmp_path)) == ([(1, 3), (8, 0)], 3, {})
+
+
 def test_an_older_device_delivery_does_not_replace_a_newer_one(spark, tmp_path):
     exported = frame(spark, "devices", [{"id": 1, "brand": "first"}, {"id": 2, "brand": "kept"}])
     table = deliveries.create_device_table(exported, str(tmp_path / "devices"))

@@ -8,8 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmere.dashboard import stored
 from voltmere.functions.numbers import BYTES_PER_MIB
-from voltmere.lake import compaction, deliveries, retention
+from voltmere.lake import compaction, deliveries, erasure, retention
 from voltmere.lake import publish as publishing
 from voltmere.named_queries import named_queries, parse_parameters
 from voltmere.plans import database as database_job
@@ -90,6 +91,19 @@ def append_samples(spark: SparkSession, delivery_dir: str, lake_dir: str) -> Dat
     return deliveries.append_new_samples(updates, f"{lake_dir}/samples")
 
 
+def erase_devices(spark: SparkSession, requests_dir: str, tables_dir: str, as_of: str) -> DataFrame:
+    """Erase the stored samples of devices withdrawn by a date, and count them per device."""
+    table = deliveries.fact_table(spark, f"{tables_dir}/samples")
+    requests = read_table(spark, requests_dir, "device_withdrawals")
+    return erasure.erase_devices(table, requests, date.fromisoformat(as_of))[0]
+
+
+def tiles(spark: SparkSession, tables_dir: str, start: str = "", end: str = "") -> DataFrame:
+    """Show both dashboard tiles for a date range, from the stored aggregates alone."""
+    bounds = (date.fromisoformat(day) if day else None for day in (start, end))
+    return stored.serve_tiles(spark, stored.aggregates_folder(tables_dir), *bounds)
+
+
 def compare(spark: SparkSession, data_dir: str, other_dir: str) -> DataFrame:
     """List the days on which the samples of two data folders differ."""
     days = audits.compare_days(read_samples(spark, data_dir), read_samples(spark, other_dir))
@@ -160,12 +174,16 @@ COMMANDS = (
     refresh_database,
     publish,
     refresh_warehouse,
+    warehouse_job.raw_to_dashboard,
+    warehouse_job.query_warehouse,
     append_samples,
     delivery.create_tables,
     delivery.apply_delivery,
     delivery.merge_samples,
     delivery.merge_devices,
     delivery.refresh_aggregates,
+    erase_devices,
+    tiles,
     compare,
     compact,
     list_expired,

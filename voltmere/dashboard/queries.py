@@ -1,35 +1,43 @@
 """The dashboard's figures for a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmere import workspace
 from voltmere.dashboard import cube, ranges, stored, tiles
-from voltmere.dashboard.views import BY_CHARGER, LEVEL
+from voltmere.dashboard.views import BY_CHARGER, DAILY_VIEWS, LEVEL, DailyView
 from voltmere.lake.rewrite import days_of, is_on_days
+from voltmere.operators.aggregates import stack_named
 from voltmere.operators.cleaning import clean_samples
-from voltmere.sources.parquet import read_stored, store
-from voltmere.sources.tables import read_samples, read_table
+from voltmere.operators.filters import filter_date_range
+from voltmere.sources import storage
+from voltmere.sources.parquet import store
+from voltmere.sources.tables import read_samples, read_table, samples_sql
 
 
 def battery_by_charger_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily records, devices and mean level per charger and battery state."""
-    return BY_CHARGER.register(read_samples(spark, data_dir))
+    return BY_CHARGER.register(spark, samples_sql(spark, data_dir))
 
 
 def battery_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean level, mean uptime, records and devices per battery state."""
-    return LEVEL.register(read_samples(spark, data_dir))
+    return LEVEL.register(spark, samples_sql(spark, data_dir))
 
 
-def tile_state_by_charger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of battery states per charger, for each saved date range."""
-    daily = BY_CHARGER.over(read_samples(spark, data_dir))
-    return tiles.state_by_charger(daily, _filters(spark, data_dir))
+def tile_state_by_charger(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The mix of battery states per charger, from start to end or for each saved date range."""
+    return tiles.state_by_charger(*_tile_input(spark, data_dir, BY_CHARGER, start, end))
 
 
-def tile_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mean level per battery state, for each saved date range."""
-    return tiles.level_trend(LEVEL.over(read_samples(spark, data_dir)), _filters(spark, data_dir))
+def tile_level_trend(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The daily mean level per battery state, from start to end or for each saved date range."""
+    return tiles.level_trend(*_tile_input(spark, data_dir, LEVEL, start, end))
 
 
 def reaggregate_views_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +57,13 @@ def approx_range_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.approx_range_totals(saved, _filters(spark, data_dir))
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store totals for every combination of day, charger, battery state and network type."""
+def dashboard_cube(spark: SparkSession, data_dir: str, destination: str = "") -> DataFrame:
+    """Store totals for every combination of day, charger, battery state and network type.
+
+    They replace an earlier cube in ``destination``, by default a new working folder.
+    """
     totals = cube.totals_cube(read_samples(spark, data_dir))
-    return store(totals, workspace.new_folder(spark, "dashboard-cube"))
+    return store(totals, destination or workspace.new_folder(spark, "dashboard-cube"))
 
 
 def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +74,35 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.store_aggregates(samples, folder)
     days = days_of(delivered)
     stored.refresh_aggregates(samples.unionByName(delivered), days, folder)
-    levels = read_stored(spark, stored.table_folder(folder, LEVEL), LEVEL.over(samples).schema)
-    return levels.withColumn("refreshed", is_on_days(days))
+    return stored.read_aggregate(spark, folder, LEVEL).withColumn("refreshed", is_on_days(days))
+
+
+def serve_dashboard_from_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tiles for each saved date range from stored aggregates, before and after a refresh."""
+    samples = read_samples(spark, data_dir)
+    delivered = clean_samples(read_table(spark, data_dir, "sample_updates"))
+    folder = workspace.new_folder(spark, "daily-aggregates")
+
+    def answers() -> DataFrame:
+        aggregates = (stored.read_aggregate(spark, folder, view) for view in DAILY_VIEWS)
+        return tiles.both_tiles(*aggregates, _filters(spark, data_dir))
+
+    stored.store_aggregates(samples, folder)
+    initial = workspace.materialize(answers(), "tiles")
+    stored.refresh_aggregates(samples.unionByName(delivered), days_of(delivered), folder)
+    return stack_named({"initial": initial, "refreshed": answers()}, "phase")
+
+
+def _tile_input(
+    spark: SparkSession, data_dir: str, view: DailyView, start: date | None, end: date | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """A view's rows, from stored aggregates if the folder keeps them, and the filters to apply."""
+    folder = stored.aggregates_folder(data_dir)
+    if storage.exists(spark, folder):
+        daily = stored.read_aggregate(spark, folder, view, start, end)
+    else:
+        daily = view.over(filter_date_range(read_samples(spark, data_dir), start, end))
+    return daily, None if start or end else _filters(spark, data_dir)
 
 
 def _filters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltmere.dashboard import tiles
 from voltmere.dashboard.views import DAILY_VIEWS, DailyView
 from voltmere.lake.compaction import files_per_day
 from voltmere.lake.rewrite import StoredTable, days_of, on_days
+from voltmere.sources import storage
 from voltmere.sources.files import file_names
 from voltmere.sources.parquet import read_stored, replacing
-from voltmere.sources.tables import no_samples
+from voltmere.sources.tables import metadata_table, no_samples, require_complete
 from voltmere.tasks import run_together
 from voltmere.workspace import materialize
 
@@ -23,6 +25,37 @@ def table_folder(folder: str, view: DailyView) -> str:
     return f"{folder}/{view.table_name}"
 
 
+def aggregates_folder(tables_dir: str) -> str:
+    """Where a folder of tables keeps its stored aggregates."""
+    return f"{tables_dir}/aggregates"
+
+
+def read_aggregate(
+    spark: SparkSession,
+    folder: str,
+    view: DailyView,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """The stored rows of ``view`` from ``start`` to ``end``. Only those days' folders are listed."""
+    table = table_folder(folder, view)
+    require_complete(spark, table)
+    first, last = f"date={start or date.min}", f"date={end or date.max}"
+    days = [name for name in storage.names_in(spark, table) if first <= name <= last]
+    if not days:
+        return metadata_table(spark, [], view.schema)
+    reader = spark.read.schema(view.schema).option("basePath", table)
+    rows = reader.parquet(*(f"{table}/{day}" for day in days))
+    return rows.select("date", *rows.columns[:-1])
+
+
+def serve_tiles(
+    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Both tiles from ``start`` to ``end``, from the stored aggregates alone. None is an open end."""
+    return tiles.both_tiles(*(read_aggregate(spark, folder, v, start, end) for v in DAILY_VIEWS))
+
+
 def store_aggregates(samples: DataFrame, folder: str) -> None:
     """Replace both stored aggregates with those of ``samples``."""
 

@@ -8,20 +8,30 @@ from voltmere.operators.joins import join_date_ranges
 from voltmere.operators.ordering import sort_by
 
 
-def state_by_charger(by_charger: DataFrame, filters: DataFrame) -> DataFrame:
-    """The stacked bars: for each date filter, every charger's records split by battery state."""
-    bars = ["filter_id", "charger"]
-    segments = join_date_ranges(by_charger, filters).groupBy(*bars, "battery_state")
+def state_by_charger(by_charger: DataFrame, filters: DataFrame | None = None) -> DataFrame:
+    """The stacked bars: every charger's records split by battery state, for each date filter."""
+    in_range, bars = _filtered(by_charger, filters, "charger")
+    segments = in_range.groupBy(*bars, "battery_state")
     return share_within(segments.agg(F.sum("records").alias("records")), bars, "records")
 
 
-def level_trend(level_daily: DataFrame, filters: DataFrame) -> DataFrame:
-    """The line chart: for each date filter, the daily level per battery state, in drawing order."""
-    points = ["filter_id", "date", "battery_state"]
-    in_range = join_date_ranges(level_daily, filters)
+def level_trend(level_daily: DataFrame, filters: DataFrame | None = None) -> DataFrame:
+    """The line chart: the daily level per battery state in drawing order, for each date filter."""
+    in_range, points = _filtered(level_daily, filters, "date", "battery_state")
     return sort_by(in_range.select(*points, "avg_battery_level", "unique_devices"), points)
 
 
+def both_tiles(
+    by_charger: DataFrame, level_daily: DataFrame, filters: DataFrame | None = None
+) -> DataFrame:
+    """The points of both tiles in one table. Columns that a ``tile`` lacks are null."""
+    bars = state_by_charger(by_charger, filters).withColumn("tile", F.lit("state_by_charger"))
+    trend = level_trend(level_daily, filters).withColumn("tile", F.lit("level_trend"))
+    points = bars.unionByName(trend, allowMissingColumns=True)
+    keys = [name for name in ("filter_id", "tile", "date") if name in points.columns]
+    return points.select(*keys, *points.drop(*keys).columns)
+
+
 def monthly_by_charger(by_charger: DataFrame) -> DataFrame:
     """The charger view by month. A device counts once a day, and every day weighs the same."""
     months = reaggregate(
@@ -33,3 +43,10 @@ def monthly_by_charger(by_charger: DataFrame) -> DataFrame:
     return months.withColumnsRenamed(
         {"groups": "days", "unique_devices": "device_days", "avg_battery_level": "mean_daily_level"}
     )
+
+
+def _filtered(daily: DataFrame, filters: DataFrame | None, *keys: str) -> tuple[DataFrame, list]:
+    """The rows under each filter, or all rows once if there are no filters, and their keys."""
+    if filters is None:
+        return daily, list(keys)
+    return join_date_ranges(daily, filters), ["filter_id", *keys]

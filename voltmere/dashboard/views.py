@@ -1,8 +1,19 @@
 """The two daily aggregates that feed the dashboard."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from voltmere.sources.catalog import create_view
+
+
+class Measure(NamedTuple):
+    """A column of a view, and the aggregate that computes it."""
+
+    name: str
+    data_type: str
+    sql: str
 
 
 @dataclass(frozen=True)
@@ -14,7 +25,7 @@ class DailyView:
 
     table_name: str
     keys: tuple[str, ...]
-    measures: tuple[str, ...]
+    measures: tuple[Measure, ...]
     required: tuple[str, ...] = ()
 
     @property
@@ -22,27 +33,37 @@ class DailyView:
         """The name of the view."""
         return f"v_{self.table_name}"
 
+    @property
+    def schema(self) -> str:
+        """The columns and their types."""
+        keys = (f"{key} string" for key in self.keys)
+        measures = (f"{measure.name} {measure.data_type}" for measure in self.measures)
+        return ", ".join(("date date", *keys, *measures))
+
     def sql(self, fact_table: str) -> str:
         """The defining query over the named fact table."""
         keys = ("date", *self.keys)
         present = " AND ".join(f"{column} IS NOT NULL" for column in (*keys, *self.required))
-        columns = ", ".join((*keys, *self.measures))
+        columns = ", ".join((*keys, *(f"{each.sql} AS {each.name}" for each in self.measures)))
         return f"SELECT {columns} FROM {fact_table} WHERE {present} GROUP BY {', '.join(keys)}"
 
     def over(self, samples: DataFrame) -> DataFrame:
         """The aggregate of ``samples``."""
         return samples.sparkSession.sql(self.sql("{samples}"), samples=samples)
 
-    def register(self, samples: DataFrame) -> DataFrame:
-        """Create or replace the view for this session, and read it."""
-        self.over(samples).createOrReplaceTempView(self.name)
-        return samples.sparkSession.table(self.name)
+    def register(self, spark: SparkSession, fact_table: str) -> DataFrame:
+        """Create or replace the view for this session, and return what it shows now.
+
+        The view is kept as text, so every later use of its name sees the table as it is then.
+        """
+        create_view(spark, self.name, self.sql(fact_table), temporary=True)
+        return spark.sql(self.sql(fact_table))
 
 
-_RECORDS = "count(*) AS records"
-_DEVICES = "count(DISTINCT device_id) AS unique_devices"
-_LEVEL = "round(avg(battery_level), 2) AS avg_battery_level"
-_UPTIME = "round(avg(up_time) / 3600, 1) AS avg_uptime_hours"
+_RECORDS = Measure("records", "bigint", "count(*)")
+_DEVICES = Measure("unique_devices", "bigint", "count(DISTINCT device_id)")
+_LEVEL = Measure("avg_battery_level", "double", "round(avg(battery_level), 2)")
+_UPTIME = Measure("avg_uptime_hours", "double", "round(avg(up_time) / 3600, 1)")
 
 BY_CHARGER = DailyView(
     "battery_by_charger_daily",

@@ -37,6 +37,16 @@ def utc_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), clock_literal("1970-01-01"))
 
 
+def zoneless_sql(column: str, data_type: str) -> str:
+    """SQL text for a clock column, with :func:`cast_timestamp` or :func:`utc_clock` if needed."""
+    well_formed = f"{column} RLIKE r'{_ISO_TIMESTAMP}' AND ltrim({column}) NOT LIKE '0000%'"
+    conversions = {
+        "string": f"if({well_formed}, try_cast({column} AS TIMESTAMP_NTZ), NULL)",
+        "timestamp": f"dateadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01')",
+    }
+    return conversions.get(data_type, column)
+
+
 def event_date(clock: Column) -> Column:
     """The calendar date that the clock showed."""
     return clock.cast("date")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from voltmere.functions.numbers import BYTES_PER_MIB
 from voltmere.lake.rewrite import StoredTable, on_days
 from voltmere.schema import SAMPLE_CLUSTER_KEYS
-from voltmere.sources.files import PARQUET_GLOB, file_details
-from voltmere.sources.tables import metadata_table
+from voltmere.sources.files import file_details
+from voltmere.sources.tables import PARQUET_GLOB, metadata_table
 
 TARGET_FILE_BYTES = 256 * BYTES_PER_MIB
 

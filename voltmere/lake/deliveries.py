@@ -8,7 +8,9 @@ from voltmere.operators.aggregates import count_by
 from voltmere.operators.cleaning import clean_samples
 from voltmere.operators.ordering import first_within
 from voltmere.schema import DEVICE_CLUSTER_KEYS, SAMPLE_CLUSTER_KEYS
-from voltmere.sources.parquet import read_stored
+from voltmere.sources import storage
+from voltmere.sources.parquet import read_stored, replacing
+from voltmere.sources.tables import metadata_table
 from voltmere.workspace import materialize
 
 # Among rows of one device, the greatest in these columns, in this order, is the current one.
@@ -23,6 +25,8 @@ DEVICE_PRECEDENCE = (
     "is_root",
 )
 
+_REMOVALS = "id bigint, removed_at timestamp_ntz"
+
 
 def append_new_samples(updates: DataFrame, folder: str) -> DataFrame:
     """Append to the processed samples in ``folder`` one row for each id that isn't there yet.
@@ -65,6 +69,8 @@ def create_fact_table(samples: DataFrame, folder: str) -> StoredTable:
     """Start the fact table from the first export, whose rows belong to no delivery."""
     table = fact_table(samples.sparkSession, folder)
     table.create(_undelivered(samples.distinct()))
+    if storage.exists(table.spark, _removals_folder(table)):
+        replacing(metadata_table(table.spark, [], _REMOVALS)).parquet(_removals_folder(table))
     return table
 
 
@@ -72,20 +78,28 @@ def merge_samples(table: StoredTable, updates: DataFrame) -> DataFrame:
     """Make each id's latest delivered row its stored row, and return the table.
 
     A row that has lost its timestamp or device removes the id. Only the days that gain or lose a
-    row are rewritten; finding them reads just ``id`` and ``delivered_at`` of the others. Removed
-    ids aren't remembered, so deliveries must not be merged out of order.
+    row are rewritten; finding them reads just ``id`` and ``delivered_at`` of the others. Removals
+    are remembered beside the table, so deliveries may be repeated and may come in any order.
     """
     schema = clean_samples(updates, keep=["delivered_at"]).schema
     stored = table.read(schema)
     versions = stored.join(_ids(updates), "id", "left_semi").selectExpr(
         "id", "date AS stored_date", "delivered_at AS stored_version"
     )
+    latest = first_within(updates, ["id"], [F.desc("delivered_at")])
     changes = materialize(
-        first_within(updates, ["id"], [F.desc("delivered_at")])
+        _with_removal_times(table, latest)
         .join(versions, "id", "left")
-        .where("stored_version IS NULL OR stored_version < delivered_at"),
+        .where("stored_version IS NULL OR stored_version < delivered_at")
+        .where("removed_at IS NULL OR removed_at <= delivered_at"),
         "sample-changes",
     )
+    # Noted before the rewrite, so that a stop in between can't leave a removal unremembered.
+    removals = changes.where("timestamp IS NULL OR device_id IS NULL")
+    unnoted = removals.where("removed_at IS DISTINCT FROM delivered_at")
+    if not unnoted.isEmpty():
+        noted = unnoted.selectExpr("id", "delivered_at AS removed_at")
+        noted.write.mode("append").parquet(_removals_folder(table))
     arriving = clean_samples(changes, keep=["delivered_at"])
     leaving = changes.selectExpr("stored_date AS date").where("date IS NOT NULL")
     days = days_of(arriving.select("date").union(leaving))
@@ -124,6 +138,19 @@ def current_devices(versions: DataFrame) -> DataFrame:
     return first_within(versions, ["id"], [F.desc_nulls_last(name) for name in DEVICE_PRECEDENCE])
 
 
+def _removals_folder(table: StoredTable) -> str:
+    return f"{table.folder.rstrip('/')}.removed"
+
+
+def _with_removal_times(table: StoredTable, updates: DataFrame) -> DataFrame:
+    """Add ``removed_at``: the latest delivery, if any, that removed the row's id."""
+    if not storage.exists(table.spark, _removals_folder(table)):
+        return updates.withColumn("removed_at", F.lit(None).cast("timestamp_ntz"))
+    removals = table.spark.read.schema(_REMOVALS).parquet(_removals_folder(table))
+    latest = removals.groupBy("id").agg(F.max("removed_at").alias("removed_at"))
+    return updates.join(latest, "id", "left")
+
+
 def _ids(rows: DataFrame) -> DataFrame:
     return rows.select("id").distinct()
 

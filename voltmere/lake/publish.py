@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pandas as pd
 import pyarrow.fs
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from voltmere.sources import storage
 from voltmere.sources.files import file_names, parquet_footers, spread_files, task_file_system
-from voltmere.sources.parquet import require_parquet_files, store
-from voltmere.sources.tables import metadata_table
+from voltmere.sources.parquet import require_parquet_files, scan_parquet_dir, store, write_parquet
+from voltmere.sources.tables import PARQUET_GLOB, metadata_table
 
 log = logging.getLogger(__name__)
 
@@ -79,11 +80,50 @@ def publish_and_confirm(
     )
 
 
+def supersede(spark: SparkSession, processed_dir: str, lake_dir: str) -> None:
+    """Replace the lake's tables with those of the processed zone, whatever their files are called."""
+    tables = {table: scan_parquet_dir(spark, f"{processed_dir}/{table}") for table in LAKE_TABLES}
+    for table, rows in tables.items():
+        log.info("Published %d %s", write_parquet(rows, f"{lake_dir}/{table}"), table)
+
+
+def require_unpublished(spark: SparkSession, processed_dir: str, lake_dir: str) -> None:
+    """Fail if :func:`publish` would add samples that the lake holds under other file names.
+
+    Every transform names its files anew, so publishing a second one by name would double its rows.
+    """
+    folders = f"{processed_dir}/samples", f"{lake_dir}/samples"
+    offered, present = (set(file_names(spark, folder, PARQUET_GLOB)) for folder in folders)
+    if offered <= present or present <= offered:
+        return
+    new, foreign = (
+        spark.read.parquet(*(f"{folder}/{name}" for name in names)).select("id").distinct()
+        for folder, names in zip(folders, (offered - present, present - offered))
+    )
+    if not new.join(foreign, "id").isEmpty():
+        raise ValueError(f"{lake_dir} holds another transform of these samples; supersede it")
+
+
+def copy_whole(
+    source: pyarrow.fs.FileSystem, path: str, lake: pyarrow.fs.FileSystem, target: str
+) -> None:
+    """Copy a file under a hidden name and then rename it, so that a failure leaves nothing."""
+    folder = target.rpartition("/")[0]
+    unfinished = f"{folder}/.copy-{uuid.uuid4().hex}"
+    lake.create_dir(folder)
+    try:
+        pyarrow.fs.copy_files(path, unfinished, source, lake)
+        lake.move(unfinished, target)
+    except BaseException:
+        with suppress(OSError):
+            lake.delete_file(unfinished)
+        raise
+
+
 def _copy(objects: DataFrame, source_dir: str, target_dir: str) -> DataFrame:
     """Copy files byte for byte in tasks, and add the time at which each was stored.
 
-    A copy is written under a hidden name and renamed when complete, so readers never see part of
-    an object. A repeated task finds its earlier copies in place and leaves them alone.
+    A repeated task finds its earlier copies in place and leaves them alone.
     """
     source_uri = storage.qualified(objects.sparkSession, source_dir)
     target_uri = storage.qualified(objects.sparkSession, target_dir)
@@ -95,11 +135,7 @@ def _copy(objects: DataFrame, source_dir: str, target_dir: str) -> DataFrame:
         def copy_file(name: str) -> int:
             target = f"{lake_root}/{name}"
             if lake.get_file_info(target).type == pyarrow.fs.FileType.NotFound:
-                folder = target.rpartition("/")[0]
-                unfinished = f"{folder}/.copy-{uuid.uuid4().hex}"
-                lake.create_dir(folder)
-                pyarrow.fs.copy_files(f"{source_root}/{name}", unfinished, source, lake)
-                lake.move(unfinished, target)
+                copy_whole(source, f"{source_root}/{name}", lake, target)
             return lake.get_file_info(target).mtime_ns // 1000
 
         for batch in batches:

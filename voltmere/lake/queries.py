@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmere.lake import deliveries, history, retention
+from voltmere.lake import deliveries, erasure, history, retention
+from voltmere.lake.rewrite import is_on_days
 from voltmere.operators.cleaning import clean_samples, require_keys
 from voltmere.sources.parquet import write_parquet
 from voltmere.sources.tables import read_devices, read_raw_samples, read_samples, read_table
@@ -12,6 +13,10 @@ from voltmere.workspace import new_folder
 
 # The day on which the table lake_objects was listed.
 LISTING_DATE = date(2024, 6, 19)
+# By default, withdrawals up to this day are carried out.
+ERASURE_DATE = date(2024, 3, 31)
+
+_SHOWN = ("id", "device_id", "timestamp", "date", "battery_state", "charger", "battery_level")
 
 
 def lake_retention(spark: SparkSession, data_dir: str, as_of: date = LISTING_DATE) -> DataFrame:
@@ -42,16 +47,7 @@ def upsert_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{new_folder(spark, 'facts')}/samples"
     table = deliveries.create_fact_table(read_samples(spark, data_dir), folder)
     merged = deliveries.merge_samples(table, read_table(spark, data_dir, "sample_updates"))
-    return merged.select(
-        "id",
-        "device_id",
-        "timestamp",
-        "date",
-        "battery_state",
-        "charger",
-        "battery_level",
-        "delivered_at",
-    )
+    return merged.select(*_SHOWN, "delivered_at")
 
 
 def upsert_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +57,17 @@ def upsert_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.merge_devices(table, read_table(spark, data_dir, "device_updates"))
 
 
+def erase_devices(spark: SparkSession, data_dir: str, as_of: date = ERASURE_DATE) -> DataFrame:
+    """The fact table after the samples of withdrawn devices were erased from it."""
+    samples, folder = read_samples(spark, data_dir), new_folder(spark, "facts")
+    table = deliveries.fact_table(spark, f"{folder}/samples")
+    table.create(samples)
+    requests = read_table(spark, data_dir, "device_withdrawals")
+    report, days = erasure.erase_devices(table, requests, as_of, samples.schema)
+    write_parquet(report, f"{folder}/erased_rows")
+    return table.read(samples.schema).select(*_SHOWN, is_on_days(days).alias("day_rewritten"))
+
+
 def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that each device has had, with the period in which it held."""
     updates = read_table(spark, data_dir, "device_updates")

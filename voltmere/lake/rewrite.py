@@ -10,14 +10,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmere.sources import parquet, storage
 from voltmere.sources.files import require_other_folder
+from voltmere.sources.tables import PENDING, journal_folder, pending_rewrites
 
-_PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 _ABANDONED = "_ABANDONED"
 _EMPTIED_DAY = "_EMPTIED_"
@@ -60,8 +60,8 @@ class StoredTable:
         A stopped rewrite of the earlier table is abandoned, since it would spoil the new one.
         """
         require_other_folder(rows, self.folder)
-        for entry in self._pending_entries():
-            storage.rename(self.spark, f"{entry}/{_PENDING}", f"{entry}/{_ABANDONED}")
+        for entry in pending_rewrites(self.spark, self.folder):
+            storage.rename(self.spark, f"{entry}/{PENDING}", f"{entry}/{_ABANDONED}")
         self._replace_all(rows)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Its journal entry is marked applied and left."""
-        for entry in self._pending_entries():
+        for entry in pending_rewrites(self.spark, self.folder):
             self._apply(entry, self.spark.read.parquet(entry))
 
     def rewrite(self, rows: DataFrame, days: Sequence[date] = (), file_count: int = 0) -> None:
@@ -82,22 +82,18 @@ class StoredTable:
         Files are normally sized by Spark. With a ``file_count``, the column ``_file`` says which of
         that many files each row goes to.
         """
-        entry = storage.FreshFolder(self.spark, self._journal, "rewrite")
+        entry = storage.FreshFolder(self.spark, journal_folder(self.folder), "rewrite")
+        written = Observation()
+        if days:
+            dates = F.array_join(F.collect_set(F.col("date").cast("string")), " ")
+            rows = rows.observe(written, dates.alias("days"))
         saved = parquet.store(rows, entry.path)
-        for day in set(days).difference(days_of(saved)) if days else ():
+        for day in set(map(str, days)).difference(written.get["days"].split()) if days else ():
             storage.touch(self.spark, f"{entry.path}/{_EMPTIED_DAY}{day}")
-        storage.touch(self.spark, f"{entry.path}/{_PENDING}")
+        storage.touch(self.spark, f"{entry.path}/{PENDING}")
         self._apply(entry.path, saved, file_count)
         entry.remove()
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.folder.rstrip('/')}.journal"
-
-    def _pending_entries(self) -> list[str]:
-        markers = storage.matching(self.spark, f"{self._journal}/*/{_PENDING}")
-        return [marker.rpartition("/")[0] for marker in markers]
-
     def _replace_all(self, rows: DataFrame) -> None:
         if self.by_day:
             parquet.write_by_day(rows, self.folder, self.cluster_keys)
@@ -117,4 +113,4 @@ class StoredTable:
         for marker in storage.matching(self.spark, f"{entry}/{_EMPTIED_DAY}*"):
             day_folder = f"{self.folder}/date={marker.rpartition(_EMPTIED_DAY)[2]}"
             parquet.replacing(rows.limit(0)).partitionBy("date").parquet(day_folder)
-        storage.rename(self.spark, f"{entry}/{_PENDING}", f"{entry}/{_APPLIED}")
+        storage.rename(self.spark, f"{entry}/{PENDING}", f"{entry}/{_APPLIED}")

@@ -41,11 +41,11 @@ def named_queries() -> dict[str, Query]:
 def parse_parameters(query: Query, text: str) -> dict[str, str | date]:
     """A query's optional parameters from text of the form ``name=value,name=value``."""
     optional = list(inspect.signature(query).parameters.values())[2:]
-    defaults = {parameter.name: parameter.default for parameter in optional}
+    types = {parameter.name: parameter.annotation for parameter in optional}
     values = {}
     for pair in filter(None, text.split(",")):
         name, _, value = pair.partition("=")
-        if name not in defaults:
-            raise ValueError(f"{query.__name__} takes {', '.join(defaults) or 'no parameters'}")
-        values[name] = date.fromisoformat(value) if isinstance(defaults[name], date) else value
+        if name not in types:
+            raise ValueError(f"{query.__name__} takes {', '.join(types) or 'no parameters'}")
+        values[name] = value if types[name] is str else date.fromisoformat(value)
     return values

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.functions.clock import calendar_parts, cast_timestamp, event_date, utc_clock
+from voltmere.functions.clock import calendar_parts, cast_timestamp, event_date, zoneless_sql
 from voltmere.functions.numbers import cast_number
 from voltmere.operators.filters import filter_complete
 from voltmere.schema import PROCESSED_NAMES, REQUIRED_KEYS, SAMPLE_COLUMNS
@@ -51,9 +51,8 @@ def clean_text_samples(text_samples: DataFrame) -> DataFrame:
 
 
 def _with_zoneless_clock(samples: DataFrame) -> DataFrame:
-    converters = {"string": cast_timestamp, "timestamp": utc_clock}
-    convert = converters.get(samples.schema["timestamp"].dataType.simpleString())
-    return samples.withColumn("timestamp", convert(F.col("timestamp"))) if convert else samples
+    clock = zoneless_sql("timestamp", dict(samples.dtypes)["timestamp"])
+    return samples.withColumn("timestamp", F.expr(clock))
 
 
 def _with_calendar(samples: DataFrame) -> DataFrame:

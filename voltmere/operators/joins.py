@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.operators.filters import filter_non_empty
+from voltmere.operators.filters import filter_date_range, filter_non_empty
 from voltmere.operators.skew import join_salted
 
 # Bucket widths in days for joining dates with ranges. The last one covers every possible date.
@@ -56,7 +56,8 @@ def join_date_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
 
     A null bound is open and a reversed range holds nothing. Each range is filed under the one or
     two calendar buckets of the least width that covers it, and each date under its bucket of
-    every width, which turns the comparison of all pairs into an equi-join.
+    every width, which turns the comparison of all pairs into an equi-join. The outer bounds of
+    all ranges are read at once and reach the scan, so days outside them are never aggregated.
     """
     first = F.coalesce(F.unix_date("start_date").cast("long"), F.lit(-_OPEN_END_DAY))
     last = F.coalesce(F.unix_date("end_date").cast("long"), F.lit(_OPEN_END_DAY))
@@ -68,9 +69,19 @@ def join_date_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
         .withColumn("_bucket", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
     )
     return (
-        daily.withColumn("_width", F.explode(widths))
+        _within_any(daily, ranges.where(first <= last))
+        .withColumn("_width", F.explode(widths))
         .withColumn("_bucket", F.floor(day / width))
         .join(filed_ranges, ["_width", "_bucket"])
         .where(day.between(first, last))
         .drop("_width", "_bucket")
     )
+
+
+def _within_any(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows from the earliest start to the latest end of ``ranges``; an open one sets no bound."""
+    bounds = (
+        F.when(F.count(name) == F.count("*"), outermost(name))
+        for name, outermost in (("start_date", F.min), ("end_date", F.max))
+    )
+    return filter_date_range(daily, *ranges.agg(*bounds).first())

@@ -8,7 +8,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from voltmere.dashboard.stored import follow_facts
+from voltmere.dashboard.stored import aggregates_folder, follow_facts
 from voltmere.lake import deliveries
 from voltmere.sources.tables import read_devices, read_samples, read_table
 from voltmere.tasks import retry_once, run_together
@@ -57,8 +57,3 @@ def apply_delivery(
     }
     for name, task in tasks.items():
         retry_once(name, task, retry_pause_seconds)
-
-
-def aggregates_folder(tables_dir: str) -> str:
-    """Where the dashboard's stored aggregates lie."""
-    return f"{tables_dir}/aggregates"

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere import workspace
-from voltmere.dashboard.stored import table_folder
+from voltmere.dashboard.stored import aggregates_folder, read_aggregate
 from voltmere.dashboard.views import BY_CHARGER
 from voltmere.operators.aggregates import stack_named
 from voltmere.plans import delivery, warehouse
 from voltmere.plans.database import load_database, refresh_database
 from voltmere.plans.transform import transform
 from voltmere.sources.jdbc import Database, jdbc_read
-from voltmere.sources.parquet import read_stored, write_parquet
+from voltmere.sources.parquet import write_parquet
 from voltmere.sources.tables import metadata_table, read_devices, read_samples
 
 STAGE_COUNT_SCHEMA = "stage string, table_name string, row_count bigint, column_count int"
@@ -76,8 +76,7 @@ def daily_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables_dir = workspace.new_folder(spark, "tables")
     delivery.create_tables(spark, data_dir, tables_dir)
     delivery.apply_delivery(spark, data_dir, tables_dir)
-    folder = table_folder(delivery.aggregates_folder(tables_dir), BY_CHARGER)
-    return read_stored(spark, folder, BY_CHARGER.over(read_samples(spark, data_dir)).schema)
+    return read_aggregate(spark, aggregates_folder(tables_dir), BY_CHARGER)
 
 
 def _processed_zone(spark: SparkSession, data_dir: str) -> str:

@@ -1,11 +1,16 @@
 """The warehouse job: processed files to the lake, then tables and dashboard views over it."""
 
+import re
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.dashboard.views import DAILY_VIEWS
-from voltmere.lake.publish import publish
+from voltmere.lake.publish import publish, require_unpublished, supersede
 from voltmere.operators.aggregates import stack_named, table_size
+from voltmere.plans.transform import transform
 from voltmere.sources import catalog
 from voltmere.tasks import retry_once, run_together
 
@@ -17,12 +22,32 @@ WAREHOUSE_OBJECTS = {
     **{view.name: "view" for view in DAILY_VIEWS},
 }
 
+_DAILY_COUNTS = """
+    SELECT *
+    FROM (SELECT date, count(*) AS lake_rows FROM samples_external GROUP BY date)
+    FULL JOIN (
+        SELECT date, count(*) AS warehouse_rows, count(DISTINCT id) AS distinct_ids
+        FROM samples GROUP BY date
+    ) USING (date)
+    LEFT JOIN (
+        SELECT date, sum(records) AS charger_records FROM v_battery_by_charger_daily GROUP BY date
+    ) USING (date)
+    LEFT JOIN (
+        SELECT date, sum(records) AS level_records FROM v_battery_level_daily GROUP BY date
+    ) USING (date)
+"""
+
 
 def build_samples(spark: SparkSession, lake_dir: str, database: str) -> None:
     """Define ``samples_external`` over the lake and rebuild ``samples`` from it, by day."""
-    external = f"{database}.samples_external"
-    catalog.external_table(spark, external, f"{lake_dir}/samples")
-    catalog.ctas_partitioned(spark.table(external), f"{database}.samples")
+    catalog.external_table(spark, f"{database}.samples_external", f"{lake_dir}/samples")
+    rebuild_samples(spark, database)
+
+
+def rebuild_samples(spark: SparkSession, database: str) -> None:
+    """Replace ``samples`` with the files that are in the lake now. The views follow it."""
+    lake = catalog.read_external(spark, f"{database}.samples_external")
+    catalog.ctas_partitioned(lake, f"{database}.samples")
 
 
 def build_devices(spark: SparkSession, lake_dir: str, database: str) -> None:
@@ -48,19 +73,46 @@ def refresh_warehouse(
     """Publish new processed files and rebuild everything in ``database`` from the lake.
 
     Each task gets a second attempt. Samples and devices are built side by side, and a failure of
-    one doesn't stop the other.
+    one doesn't stop the other. A lake that holds the same samples under other names is refused.
     """
+    require_unpublished(spark, processed_dir, lake_dir)
+    attempt = partial(_attempt, spark, retry_pause_seconds)
+    attempt(publish, processed_dir, lake_dir)
+    _build_all(spark, lake_dir, database, attempt)
 
-    def attempt(task, *arguments) -> None:
-        retry_once(task.__name__, lambda: task(spark, *arguments), retry_pause_seconds)
 
-    def samples_and_views() -> None:
-        attempt(build_samples, lake_dir, database)
-        attempt(build_views, database)
+def raw_to_dashboard(
+    spark: SparkSession,
+    raw_dir: str,
+    processed_dir: str,
+    lake_dir: str,
+    database: str,
+    retry_pause_seconds: float = 0.0,
+) -> None:
+    """Transform a raw zone, let it supersede the lake, and rebuild the tables and views.
 
-    attempt(publish, processed_dir, lake_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    run_together(spark, samples_and_views, lambda: attempt(build_devices, lake_dir, database))
+    Every task replaces its whole output and gets a second attempt, so the job can be rerun on the
+    same lake at any time. The warehouse keeps its earlier rows until the lake is complete.
+    """
+    attempt = partial(_attempt, spark, retry_pause_seconds)
+    attempt(transform, raw_dir, processed_dir)
+    attempt(supersede, processed_dir, lake_dir)
+    _build_all(spark, lake_dir, database, attempt)
+
+
+def query_warehouse(spark: SparkSession, statement: str, database: str) -> DataFrame:
+    """Run a query that names the warehouse's tables and views, over the files there are now.
+
+    Spark remembers a table's files, so the tables behind the names in ``statement`` are refreshed
+    first. The names are bound within the query itself, which leaves the session as it was.
+    """
+    words = set(re.findall(r"\w+", statement.lower()))
+    named = [name for name in WAREHOUSE_OBJECTS if name in words]
+    for table in {"samples" if WAREHOUSE_OBJECTS[name] == "view" else name for name in named}:
+        spark.catalog.refreshTable(f"{database}.{table}")
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {database}.{name})" for name in named)
+    query = statement.rstrip("; \n")
+    return spark.sql(f"WITH {bindings} (\n{query}\n)" if named else query)
 
 
 def warehouse_contents(spark: SparkSession, database: str) -> DataFrame:
@@ -70,3 +122,21 @@ def warehouse_contents(spark: SparkSession, database: str) -> DataFrame:
         for name, kind in WAREHOUSE_OBJECTS.items()
     }
     return stack_named(sizes, "object_name")
+
+
+def daily_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Per date, the rows of the lake and of the warehouse, and the records that each view shows."""
+    return query_warehouse(spark, _DAILY_COUNTS, database).fillna(0)
+
+
+def _attempt(spark: SparkSession, pause_seconds: float, task: Callable, *arguments: str) -> None:
+    retry_once(task.__name__, lambda: task(spark, *arguments), pause_seconds)
+
+
+def _build_all(spark: SparkSession, lake_dir: str, database: str, attempt: Callable) -> None:
+    def samples_and_views() -> None:
+        attempt(build_samples, lake_dir, database)
+        attempt(build_views, database)
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    run_together(spark, samples_and_views, lambda: attempt(build_devices, lake_dir, database))

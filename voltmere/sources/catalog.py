@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from voltmere.schema import DEVICE_CLUSTER_KEYS, REQUIRED_KEYS, SAMPLE_CLUSTER_KEYS
 from voltmere.sources import storage
-from voltmere.sources.files import PARQUET_GLOB
-from voltmere.sources.parquet import clustered, replacing, require_parquet_files
+from voltmere.sources.parquet import by_partition, clustered, replacing, require_parquet_files
+from voltmere.sources.tables import PARQUET_GLOB
 
 # The narrow sample table: its columns and their declared types.
 NARROW_SAMPLE_TYPES = {
@@ -47,7 +47,7 @@ def ctas_partitioned(
     cluster: Sequence[str] = SAMPLE_CLUSTER_KEYS,
 ) -> None:
     """Create or replace a table with a folder per ``partition`` value, sorted by ``cluster``."""
-    writer = replacing(clustered(rows, [partition, *cluster])).partitionBy(partition)
+    writer = replacing(by_partition(rows, partition, cluster)).partitionBy(partition)
     writer.saveAsTable(name, "parquet", path=_table_folder(rows.sparkSession, name))
 
 

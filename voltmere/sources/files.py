@@ -1,7 +1,6 @@
 """File listings and Parquet footers as DataFrames."""
 
 import re
-import sys
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -9,18 +8,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.functions.clock import utc_clock
 from voltmere.sources import storage
-from voltmere.sources.tables import metadata_table
-
-# Tasks carry this module's functions with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PARQUET_GLOB = "*.parquet"
+from voltmere.sources.tables import PARQUET_GLOB, metadata_table
+from voltmere.workspace import ship_library
 
 _SCHEME = "^[^:]*:/*"
 _FOOTER_SCHEMA = "column_names array<string>, row_count bigint, error string"
@@ -99,6 +93,7 @@ def require_other_folder(rows: DataFrame, folder: str) -> None:
 
 def spread_files(files: DataFrame, name_column: str) -> DataFrame:
     """Deal a listing out to all cores. It is small, but each of its rows stands for much work."""
+    ship_library(files.sparkSession)
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, name_column)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltmere.functions.clock import clock_literal
-from voltmere.sources.files import PARQUET_GLOB, file_names, require_other_folder
+from voltmere.sources.files import file_names, require_other_folder
+from voltmere.sources.tables import PARQUET_GLOB
 
 # How many files a partial load takes.
 FIRST_FILES = 10
@@ -61,6 +62,7 @@ def write_parquet(rows: DataFrame, folder: str) -> int:
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Replace ``folder`` with ``rows`` and return the stored table."""
+    require_other_folder(rows, folder)
     replacing(rows).parquet(folder)
     return read_stored(rows.sparkSession, folder, rows.schema)
 
@@ -79,11 +81,18 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
+def by_partition(rows: DataFrame, partition: str, cluster_keys: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows for a partitioned table whose files are sorted by ``cluster_keys``.
+
+    The input is read once, since nothing is sampled. Adaptive execution splits heavy partitions.
+    """
+    balanced = rows.hint("rebalance", partition)
+    return balanced.sortWithinPartitions(partition, *cluster_keys) if cluster_keys else balanced
+
+
 def by_day(rows: DataFrame, cluster_keys: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for a table partitioned by ``date``, with ``cluster_keys`` sorted per day."""
-    if cluster_keys:
-        return clustered(rows, ["date", *cluster_keys])
-    return rows.hint("rebalance", "date")
+    """:func:`by_partition` for a table partitioned by ``date``."""
+    return by_partition(rows, "date", cluster_keys)
 
 
 def write_by_day(rows: DataFrame, folder: str, cluster_keys: Sequence[str] = ()) -> None:

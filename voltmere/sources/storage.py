@@ -28,6 +28,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder, in order. Meant for partitions, not for data files."""
+    file_system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there."""
     file_system, location = _locate(spark, path)

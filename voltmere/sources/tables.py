@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from voltmere.functions.clock import zoneless_sql
+from voltmere.functions.text import quoted
 from voltmere.operators.cleaning import clean_samples
 from voltmere.schema import PROCESSED_NAMES, RAW_SAMPLE_SCHEMA
 from voltmere.sources import storage
 
+PARQUET_GLOB = "*.parquet"
+# Marks a journal entry whose rewrite has begun but not ended (see ``voltmere.lake.rewrite``).
+PENDING = "_PENDING"
+
 # A zone may keep its samples, raw or processed, under the shorter name.
 _OTHER_NAMES = {"samples_raw": ("samples",)}
 
@@ -23,9 +29,28 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"No table {name} in {data_dir}")
 
 
+def journal_folder(table: str) -> str:
+    """Where rewrites of the table in this folder are saved before they are applied."""
+    return f"{table.rstrip('/')}.journal"
+
+
+def pending_rewrites(spark: SparkSession, table: str) -> list[str]:
+    """The journal entries of rewrites that may have left the table in this folder incomplete."""
+    markers = storage.matching(spark, f"{journal_folder(table)}/*/{PENDING}")
+    return [marker.rpartition("/")[0] for marker in markers]
+
+
+def require_complete(spark: SparkSession, table: str) -> None:
+    """Fail if the table in this folder has a pending rewrite."""
+    if pending_rewrites(spark, table):
+        raise RuntimeError(f"A rewrite of {table} is unfinished; if its job was stopped, rerun it")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows of a table, with the columns and types that its files declare."""
-    return spark.read.parquet(table_path(spark, data_dir, name))
+    """All rows of a table's Parquet files. Fails rather than show a half-rewritten table."""
+    path = table_path(spark, data_dir, name)
+    require_complete(spark, path)
+    return spark.read.parquet(path, pathGlobFilter=PARQUET_GLOB)
 
 
 def read_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +61,26 @@ def read_raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table. Raw samples are cleaned while they are read; processed ones need nothing."""
     samples = read_raw_samples(spark, data_dir)
-    is_processed = {"date", *PROCESSED_NAMES.values()} <= set(samples.columns)
-    return samples if is_processed else clean_samples(samples)
+    return samples if _is_processed(samples) else clean_samples(samples)
+
+
+def samples_sql(spark: SparkSession, data_dir: str) -> str:
+    """The samples that have both keys, with their ``date``, as text for a FROM clause.
+
+    Spark lists the files anew whenever it reads this text, so a view over it follows the table.
+    """
+    stored = read_raw_samples(spark, data_dir)
+    path = storage.qualified(spark, table_path(spark, data_dir, "samples_raw"))
+    files = f"parquet.{quoted(path)} WITH (pathGlobFilter '{PARQUET_GLOB}')"
+    if _is_processed(stored):
+        return files
+    clock = zoneless_sql("timestamp", dict(stored.dtypes)["timestamp"])
+    keyed = f"{clock} IS NOT NULL AND device_id IS NOT NULL"
+    return f"(SELECT *, CAST({clock} AS DATE) AS date FROM {files} WHERE {keyed})"
+
+
+def _is_processed(samples: DataFrame) -> bool:
+    return {"date", *PROCESSED_NAMES.values()} <= set(samples.columns)
 
 
 def no_samples(spark: SparkSession) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltmere.schema import RAW_SAMPLE_SCHEMA
 from voltmere.sources import storage
-from voltmere.sources.files import PARQUET_GLOB
+from voltmere.sources.tables import PARQUET_GLOB
 
 FILES_PER_BATCH = 1000
 
