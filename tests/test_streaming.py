@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 from tests.made_up import NAN, at, cleaned, frame, sample, write_file
 from voltmere.dashboard.views import BY_CHARGER
 from voltmere.sources.parquet import read_stored
+from voltmere.sources.tables import metadata_table
 from voltmere.streaming import dashboard, devices, ingest, runtime, sessions
 from voltmere.streaming.keyed_table import REMOVED, KeyedTable
 
@@ -109,17 +110,28 @@ def test_late_samples_join_and_extend_stored_sessions(spark, feed, folder):
     ]
 
 
-def test_a_snapshot_replaces_the_batches_before_it(spark, folder):
-    table = KeyedTable(folder, ["key"], snapshot_every=2)
+def test_a_batch_of_the_charger_stream_is_read_once(spark, tmp_path, folder):
+    for number in range(2):
+        write_file(tmp_path / f"inbox/{number}.parquet", "samples_raw", [sample(1)] * 5)
+    arriving = runtime.arriving_samples(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    stream = dashboard.start_charger_daily(arriving, folder)
+    stream.awaitTermination()
+    assert [progress.numInputRows for progress in stream.recentProgress] == [5, 5]
+
+
+def test_merged_batches_replace_the_folders_before_them(spark, folder):
+    table = KeyedTable(folder, ["key"], merge_every=2)
     batches = [
         [(1, "old", False), (2, "doomed", False), (3, "kept", False)],
-        [(2, None, True)],
+        [(4, "doomed", False)],
         [(1, "new", False)],
-        [(4, "added", False)],
+        [(2, None, True)],
+        [(4, None, True)],
+        [(5, "added", False)],
     ]
-    for batch_id in (0, 1, 2, 2, 3):
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
         schema = f"key int, value string, {REMOVED} boolean"
-        table.upsert(spark.createDataFrame(batches[batch_id], schema), batch_id)
+        table.upsert(metadata_table(spark, batches[batch_id], schema), batch_id)
     current = table.read(spark)
-    assert sorted(current.collect()) == [(1, "new"), (3, "kept"), (4, "added")]
+    assert sorted(current.collect()) == [(1, "new"), (3, "kept"), (5, "added")]
     assert len({file.rpartition("/")[0] for file in current.inputFiles()}) == 2

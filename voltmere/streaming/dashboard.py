@@ -1,5 +1,8 @@
 """Streams that keep the dashboard's figures current."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from voltmere.dashboard.views import BY_CHARGER
 from voltmere.functions.conditions import has_valid_level, is_nearly_flat
 from voltmere.functions.numbers import round_to
+from voltmere.operators.aggregates import summed
 from voltmere.operators.cleaning import clean_samples
 from voltmere.operators.filters import filter_complete
-from voltmere.streaming.distinct import first_of_each
+from voltmere.streaming import runtime
 from voltmere.streaming.keyed_table import KeyedTable
+from voltmere.tasks import run_together
 
 
 def charger_daily_table(folder: str) -> KeyedTable:
@@ -21,24 +26,47 @@ def charger_daily_table(folder: str) -> KeyedTable:
 def start_charger_daily(raw: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Maintain the daily charger view, with exact device counts.
 
-    A stream can't count distinct values. Instead, each device's first sighting in a group is passed
-    on once as a row of its own, and those rows are counted beside the samples.
+    Each batch is read once and reduced to one row per group and device. A second table remembers
+    which of those have been seen, so only first sightings are added to a group's device count.
     """
     table = charger_daily_table(folder)
-    samples = filter_complete(clean_samples(raw), table.keys)
-    readings = samples.select(*table.keys, "battery_level")
-    sighting = [*table.keys, "device_id"]
-    sightings = first_of_each(samples.select(*sighting), sighting)
-    figures = (
-        readings.unionByName(sightings, allowMissingColumns=True)
-        .groupBy(*table.keys)
-        .agg(
-            F.count_if(F.col("device_id").isNull()).alias("records"),
-            F.count("device_id").alias("unique_devices"),
-            round_to(F.avg("battery_level"), 2).alias("avg_battery_level"),
+    sightings = KeyedTable(f"{folder}/sightings", [*table.keys, "device_id"])
+
+    def add_batch(samples: DataFrame, batch_id: int) -> None:
+        spark = samples.sparkSession
+        reduced = samples.groupBy(*sightings.keys).agg(
+            F.count("*").alias("records"),
+            F.sum("battery_level").alias("_level_sum"),
+            F.count("battery_level").alias("_levels"),
         )
-    )
-    return table.follow(figures, every)
+        reduced.persist()
+        try:
+            unseen, parts = reduced.select(*sightings.keys), [reduced]
+            if batch_id:
+                seen = sightings.read_before(spark, batch_id, matching=unseen)
+                unseen = unseen.join(seen, sightings.keys, "left_anti")
+                groups = reduced.select(*table.keys).distinct()
+                parts.append(table.read_before(spark, batch_id, matching=groups))
+            parts.append(unseen.withColumn("unique_devices", F.lit(1)))
+            run_together(
+                spark,
+                lambda: sightings.upsert(unseen, batch_id),
+                lambda: table.upsert(_charger_totals(parts, table.keys), batch_id),
+            )
+        finally:
+            reduced.unpersist()
+
+    samples = filter_complete(clean_samples(raw), table.keys)
+    writer = samples.select(*sightings.keys, "battery_level").writeStream.foreachBatch(add_batch)
+    return runtime.start(raw.sparkSession, writer, folder, every)
+
+
+def _charger_totals(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Add up tables that each hold some of the totals of the groups."""
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    totals = rows.groupBy(*keys).agg(*summed("records", "unique_devices", "_level_sum", "_levels"))
+    mean = F.try_divide("_level_sum", "_levels")
+    return totals.withColumn("avg_battery_level", round_to(mean, 2))
 
 
 def sliding_level_table(folder: str) -> KeyedTable:

@@ -13,6 +13,7 @@ from voltmere.operators.filters import filter_low_before, filter_on_battery
 from voltmere.operators.joins import device_label
 from voltmere.streaming import runtime
 from voltmere.streaming.keyed_table import KeyedTable
+from voltmere.workspace import materialize
 
 STATE_COLUMNS = ("battery_state", "charger", "battery_level", "up_time")
 
@@ -60,7 +61,7 @@ def start_low_battery_alerts(
 
     An earlier sample that arrives late revises the alert. An unknown device's alert has no brand.
     """
-    table, brands = alert_table(folder), device_label(devices, "brand")
+    table, brands = alert_table(folder), materialize(device_label(devices, "brand"), "brands")
     alerts = (
         filter_low_before(filter_on_battery(clean_samples(raw)))
         .groupBy(*table.keys)

@@ -1,6 +1,6 @@
 """A table with one current row per key, which a stream updates after every batch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +14,20 @@ from voltmere.streaming import runtime
 
 REMOVED = "_removed"
 
-# Spark leaves this marker too, unless the cluster has turned that off.
-_COMPLETE = "_SUCCESS"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Parquet folders of changed rows, one per batch, in which a key's latest row counts.
 
-    A batch writes only what it changed, and a replayed batch overwrites its own folder. Every
-    ``snapshot_every``-th batch writes the whole table instead, so a reader never merges more
-    folders than that. Earlier folders are then unused and may be left to a retention rule.
+    A batch writes only what it changed, and a replayed batch overwrites its own folder. With the
+    default ``merge_every``, each 8th batch also takes in the changes of the last 8, each 64th those
+    of the last 64 and so on, so a row is rewritten only a few times in a long stream. The folders to
+    read follow from the number of batches; the others may be left to a retention rule.
     """
 
     folder: str
     keys: Sequence[str]
-    snapshot_every: int = 20
+    merge_every: int = 8
 
     def follow(self, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start a stream that keeps the table equal to a streaming aggregate."""
@@ -41,52 +39,68 @@ class KeyedTable:
         spark = changes.sparkSession
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        earlier = self._live_folders(spark, before=batch_id)
-        kind = "changes"
-        if len(earlier) >= self.snapshot_every:
-            kind = "snapshot"
+        first_merged = batch_id + 1 - self._span(batch_id + 1)
+        if merged := [batch for batch in self._live_batches(batch_id) if batch >= first_merged]:
             newest = changes.withColumn("_batch", F.lit(batch_id))
-            changes = self._current(self._versions(spark, earlier).unionByName(newest))
-        batch_folder = f"{runtime.table_folder(self.folder)}/{batch_id:012d}-{kind}"
-        replacing(changes).parquet(batch_folder)
-        storage.touch(spark, f"{batch_folder}/{_COMPLETE}")
+            changes = self._latest(self._versions(spark, merged).unionByName(newest))
+        if first_merged == 0:
+            changes = changes.where(~F.col(REMOVED))
+        replacing(changes).parquet(self._batch_folder(batch_id))
+        marker, stored = f"{self._markers}/{batch_id + 1}", self._stored_batches(spark)
+        if not stored:
+            storage.touch(spark, marker)
+        elif stored <= batch_id:
+            storage.rename(spark, f"{self._markers}/{stored}", marker)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows. Fails if the stream hasn't finished a batch yet."""
-        current = self.read_before(spark, None)
+        """The current rows, without columns that start with ``_``. Fails before the first batch."""
+        current = self.read_before(spark, self._stored_batches(spark))
         if current is None:
             raise FileNotFoundError(f"No batch has been stored in {self.folder}")
-        return current
+        return current.select(*(name for name in current.columns if not name.startswith("_")))
 
     def read_before(
-        self, spark: SparkSession, batch_id: int | None, matching: DataFrame | None = None
+        self, spark: SparkSession, batch_id: int, matching: DataFrame | None = None
     ) -> DataFrame | None:
         """The rows as they were before a batch, or None before the first.
 
         ``matching`` holds values of some key columns; only their rows are merged and returned.
         """
-        folders = self._live_folders(spark, before=batch_id)
-        if not folders:
+        if not batch_id:
             return None
-        versions = self._versions(spark, folders)
+        versions = self._versions(spark, self._live_batches(batch_id))
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
-        return self._current(versions).drop(REMOVED)
-
-    def _live_folders(self, spark: SparkSession, before: int | None) -> list[str]:
-        """The complete batch folders from the last snapshot on."""
-        live: list[str] = []
-        for marker in storage.matching(spark, f"{runtime.table_folder(self.folder)}/*/{_COMPLETE}"):
-            folder = marker.rpartition("/")[0]
-            batch_id, kind = folder.rpartition("/")[2].split("-")
-            if before is None or int(batch_id) < before:
-                live = [folder] if kind == "snapshot" else [*live, folder]
-        return live
-
-    def _versions(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-        batch = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+$", 1).cast("long")
-        return spark.read.parquet(*folders).withColumn("_batch", batch)
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        latest = first_within(versions, self.keys, [F.desc("_batch")])
-        return latest.where(~F.col(REMOVED)).drop("_batch")
+        return self._latest(versions).where(~F.col(REMOVED)).drop(REMOVED)
+
+    @property
+    def _markers(self) -> str:
+        """Holds one empty file, whose name is the number of stored batches."""
+        return f"{runtime.table_folder(self.folder)}/_batches"
+
+    def _stored_batches(self, spark: SparkSession) -> int:
+        markers = storage.matching(spark, f"{self._markers}/[0-9]*")
+        return max((int(marker.rpartition("/")[2]) for marker in markers), default=0)
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{runtime.table_folder(self.folder)}/{batch_id:012d}"
+
+    def _span(self, count: int) -> int:
+        """How many batches the folder of the ``count``-th holds."""
+        span = 1
+        while count % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _live_batches(self, count: int) -> Iterator[int]:
+        """The batches whose folders together hold the first ``count``."""
+        while count:
+            yield count - 1
+            count -= self._span(count)
+
+    def _versions(self, spark: SparkSession, batches: Iterable[int]) -> DataFrame:
+        batch = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+$", 1).cast("long")
+        return spark.read.parquet(*map(self._batch_folder, batches)).withColumn("_batch", batch)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_within(versions, self.keys, [F.desc("_batch")]).drop("_batch")
