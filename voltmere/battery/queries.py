@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltmere.battery import resampling, sessions, steps, strain, thinning
-from voltmere.sources.tables import read_devices, read_samples
+from voltmere.battery import ageing, resampling, sessions, steps, strain, thinning
+from voltmere.sources.tables import read_devices, read_samples, read_table
 
 
 def battery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,14 @@ def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def thin_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's history thinned to samples at least 15 minutes apart."""
     return thinning.thin(read_samples(spark, data_dir))
+
+
+def battery_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each long-term device's drain under like use changes from month to month."""
+    return ageing.wear_trend(read_table(spark, data_dir, "battery_history"))
+
+
+def battery_survival_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's share of batteries that still work after every length of observation."""
+    history = read_table(spark, data_dir, "battery_history")
+    return ageing.survival_by_brand(history, read_devices(spark, data_dir))
