@@ -29,11 +29,14 @@ def test_a_very_long_line_is_compared_quickly():
 
 
 def simhash_bits(form: str) -> np.ndarray:
-    """The majority of the distinct words on each bit, counted one bit at a time."""
-    ballots, bits = np.unique(Words([form.encode()], alphabet(WHITE_SPACE)).hashes() >> 32), []
-    for _ in range(lines.HASH_WORDS):
-        ballots = mix(ballots)
-        bits += [2 * (ballots >> bit & 1).sum() > len(ballots) for bit in range(64)]
+    """The majority of each block's voters on each bit, counted one bit at a time."""
+    draws, bits = np.unique(Words([form.encode()], alphabet(WHITE_SPACE)).hashes() >> 32), []
+    for _ in range(lines.BLOCKS):
+        draws = mix(draws)
+        ordered = np.sort(draws >> 32)
+        ballots = mix(ordered[: max(lines.MIN_VOTERS, (ordered < 2**31).sum())])
+        for votes in (ballots >> bit & 1 for bit in range(lines.BLOCK_BITS)):
+            bits.append(votes[0] == 1 if votes.mean() == 0.5 else votes.mean() > 0.5)
     return np.array(bits)
 
 
@@ -88,3 +91,11 @@ def test_case_and_punctuation_do_not_matter_but_the_order_of_words_does(spark):
         3: ("reserved rights all été", 1, 0),
         4: ("", 1, 1),
     }
+
+
+def test_most_lines_with_one_changed_word_are_found(spark):
+    rng = random.Random(4)
+    originals = [prose(rng, rng.randint(12, 40)) for _ in range(300)]
+    texts = ["\n".join(originals), "\n".join(edited(rng, line, 1) for line in originals)]
+    removed = by_id(lines.remove_repeated_lines(documents(spark, enumerate(texts))), "n_removed")
+    assert removed[0] == 0 and removed[1] > 0.85 * len(originals)

@@ -3,7 +3,10 @@
 A line's normal form is its lower-cased words, without punctuation. Its SimHash is a vote of its
 distinct words on each of 256 bits. The bits are cut into eight blocks, so lines that differ in fewer
 than eight bits must agree in a whole block (Manku, Jain and Das Sarma, "Detecting near-duplicates
-for web crawling", 2007), and many that differ in more do as well.
+for web crawling", 2007).
+
+Lines are short, and one changed word would flip a bit in every block. So the projections are
+sparse: a word votes in about half of the blocks, chosen by its hash, and leaves the rest untouched.
 """
 
 from functools import partial
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.llm.arrays import GOLDEN, changes, lists, mix, offsets, owners, ranges
+from voltmere.llm.arrays import GOLDEN, changes, lists, mix, offsets, owners, ranges, runs
 from voltmere.llm.components import with_component
 from voltmere.llm.edits import within_edits
 from voltmere.llm.frames import (
@@ -28,12 +31,16 @@ from voltmere.llm.frames import (
 from voltmere.llm.linking import linked_groups
 from voltmere.llm.words import NOT_ALPHANUMERIC, Words, alphabet, fold
 
-HASH_WORDS = 4
+BLOCKS = 8
 BLOCK_BITS = 32
-MAX_BITS = 48
+MAX_BITS = 64
+# At least so many of a line's words vote in each block, or common words alone could decide it.
+MIN_VOTERS = 5
 
 _ALPHABET = alphabet(NOT_ALPHANUMERIC)
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_HASH_LONGS = BLOCKS * BLOCK_BITS // 64
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+_LOW_BIT_OF_EACH_BYTE = np.uint32(0x01010101)
 _VOTES_PER_BYTE = 255
 _LINES = "lines array<struct<number long, high long, low long, simhash array<long>>>"
 _CLEANED = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_removed": pa.int64()})
@@ -52,7 +59,7 @@ def describe_lines(texts: list[bytes]) -> tuple[pa.ListArray]:
     hashes, counts = words.hashes(), words.counts[worded]
     placed = mix(hashes + ranges(0, counts).view(np.uint64) * GOLDEN)
     high, low = (np.add.reduceat(half, offsets(counts)[:-1]) for half in (placed, mix(placed)))
-    simhashes = lists(_simhashes(hashes, counts).ravel(), [HASH_WORDS] * len(counts))
+    simhashes = lists(_simhashes(hashes, counts).ravel(), [_HASH_LONGS] * len(counts))
     lines = pa.StructArray.from_arrays(
         [ranges(0, line_counts)[worded], high.view(np.int64), low.view(np.int64), simhashes],
         ["number", "high", "low", "simhash"],
@@ -108,25 +115,36 @@ def remove_repeated_lines(
 
 
 def _simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One row of ``HASH_WORDS`` longs per line, from the hashes of the lines' words."""
+    """One row of longs per line, from the hashes of the lines' words."""
     keys = np.sort(owners(counts).view(np.uint64) << 32 | hashes >> 32)
     keys = keys[changes(keys)]
-    voters = np.bincount((keys >> 32).view(np.int64))
-    # Eight bits are counted at once, each in a byte of its own, so long lines vote in parts.
-    parts = -(-voters // _VOTES_PER_BYTE)
-    firsts = np.repeat(offsets(voters)[:-1], parts) + _VOTES_PER_BYTE * ranges(0, parts)
-    first_parts, line_of_part = offsets(parts)[:-1], owners(parts)
-    further = np.flatnonzero(~changes(line_of_part))
-    simhashes, ballots = np.zeros((len(counts), HASH_WORDS), np.uint64), keys & 0xFFFFFFFF
-    for column in range(HASH_WORDS):
-        ballots = mix(ballots)
-        for bit in range(8):
-            sums = np.add.reduceat(ballots >> bit & _LOW_BIT_OF_EACH_BYTE, firsts)
-            part_votes = sums.view(np.uint8).reshape(-1, 8)
-            votes = part_votes[first_parts].astype(np.int64)
-            np.add.at(votes, line_of_part[further], part_votes[further])
-            simhashes[:, column] |= (2 * votes > voters[:, None]).view("<u8").ravel() << bit
-    return simhashes.view(np.int64)
+    line, draws = keys & ~_LOW_HALF, keys & _LOW_HALF
+    firsts, distinct = runs(line)
+    always_votes = ranges(0, distinct) < MIN_VOTERS
+    blocks = np.empty((len(counts), BLOCKS), "<u4")
+    for block in range(BLOCKS):
+        draws = mix(draws)
+        ordered = np.sort(line | draws >> 32) & _LOW_HALF
+        voting = np.flatnonzero(always_votes | (ordered <= _LOW_HALF // 2))
+        voters = np.diff(np.searchsorted(voting, firsts), append=len(voting))
+        blocks[:, block] = _majority(mix(ordered.take(voting)).astype("<u4"), voters)
+    return blocks.view("<i8")
+
+
+def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    """Each bit as most of a line's ballots have it; its first ballot breaks a tie."""
+    # Four bits are counted at once, each in a byte of its own, so long lines are counted in parts.
+    parts, starts = -(-voters // _VOTES_PER_BYTE), offsets(voters)[:-1]
+    firsts = np.repeat(starts, parts) + _VOTES_PER_BYTE * ranges(0, parts)
+    lanes = ballots >> np.arange(8, dtype=np.uint32)[:, None] & _LOW_BIT_OF_EACH_BYTE
+
+    def by_bit(packed: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(packed.T).view(np.uint8)
+
+    part_votes = by_bit(np.add.reduceat(lanes, firsts, axis=1, dtype=np.uint32))
+    votes = np.add.reduceat(part_votes, offsets(parts)[:-1], dtype=np.int32)
+    won = 2 * votes + by_bit(lanes[:, starts]) > voters[:, None]
+    return np.bitwise_or.reduce(won.view("<u4") << np.arange(8, dtype=np.uint32), axis=1)
 
 
 def _blocks(simhash: Column) -> Column:
@@ -134,7 +152,7 @@ def _blocks(simhash: Column) -> Column:
     blocks = (
         F.shiftrightunsigned(simhash[first // 64], first % 64).bitwiseAND((1 << BLOCK_BITS) - 1)
         + (first << BLOCK_BITS)
-        for first in range(0, 64 * HASH_WORDS, BLOCK_BITS)
+        for first in range(0, BLOCKS * BLOCK_BITS, BLOCK_BITS)
     )
     return F.array(*blocks)
 
@@ -150,7 +168,7 @@ def _verify(min_percent: int, max_bits: int, pairs: DataFrame) -> DataFrame:
 
     differing = sum(
         F.bit_count(F.col("left.simhash")[i].bitwiseXOR(F.col("right.simhash")[i]))
-        for i in range(HASH_WORDS)
+        for i in range(_HASH_LONGS)
     )
     close = pairs.where(differing <= max_bits)
     return close.where(linked.asNondeterministic()("left.line", "right.line"))
