@@ -20,10 +20,12 @@ from voltmere.llm.arrays import find, lists, runs
 from voltmere.llm.frames import annotate, labelled_sample, stored
 from voltmere.llm.words import NOT_ALPHANUMERIC, Words, alphabet, fold
 
-STEM_BYTES = (4, 5, 6, 7)
+STEM_BYTES = (4, 5, 6, 7, 8)
 BUILT_IN_STRENGTH = 0.7
-# Beyond so many words, all but a text's worst clause count for less, as chance matches add up.
+# All but a text's worst clause count by their density, since chance matches add up in a long text.
+# They count in full at the first of these lengths in words, and no more than at the second.
 TYPICAL_WORDS = 300
+FEWEST_WORDS = 75
 
 _ALPHABET = alphabet(NOT_ALPHANUMERIC.translate(None, b"'\""))
 _CLAUSE_ENDS = bytes(code in b".!?;\n" for code in range(256))
@@ -113,7 +115,7 @@ class Lexicon:
             worst[owners[place]] = weights[place]
             wordings[owners[place]] = clauses.wording(matched[place])
         others = np.bincount(owners, weights, len(texts)) - worst
-        damping = np.sqrt(np.maximum(clauses.words.counts / TYPICAL_WORDS, 1))
+        damping = np.sqrt(np.maximum(clauses.words.counts, FEWEST_WORDS) / TYPICAL_WORDS)
         scores = -np.expm1(-(worst + others / damping))
         return scores, np.bincount(owners, minlength=len(texts)), wordings
 
@@ -176,7 +178,7 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .select(F.explode("terms").alias("term"), "label")
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-        .where((toxic >= 2) & (toxic >= texts * (1 + rate) / 2))
+        .where((toxic >= 2) & (toxic >= texts * math.sqrt(rate)))
         .orderBy(deviations.desc(), "term")
         .take(max_terms)
     )
