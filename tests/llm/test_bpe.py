@@ -61,7 +61,8 @@ def test_decoding_ids_that_no_text_gives(spark, library, vocabulary):
     expected = {i: library.decode(ids, skip_special_tokens=False) for i, ids in rows}
     odd = [(-1, None), (-2, []), (-3, [None, -5, 64])]
     table = metadata_table(spark, rows + odd, "doc_id long, token_ids array<int>")
-    assert by_id(bpe.decode_tokens(table, vocabulary), "decoded") == expected | {-1: "", -2: "", -3: "a"}
+    found = by_id(bpe.decode_tokens(table, vocabulary), "decoded")
+    assert found == expected | {-1: "", -2: "", -3: "a"}
 
 
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):

@@ -46,7 +46,8 @@ def test_marks_what_checking_every_position_does(spark, part_bytes):
     texts += [" ".join(long[:12]), " ".join(long[12:30]), f"{other}, {other}"]
     texts += [f"{prose(rng, 247)} {other}", f"{prose(rng, 248)} {other}"]
     texts += [f"{prose(rng, lead)} {other} {prose(rng, 9)}" for lead in range(70)]
-    rows, benchmark = list(enumerate(texts)), metadata_table(spark, items, "item_id long, text string")
+    rows = list(enumerate(texts))
+    benchmark = metadata_table(spark, items, "item_id long, text string")
     marked = mark_contamination(documents(spark, rows), benchmark, part_bytes=part_bytes)
     found = by_id(marked, "n_words", "hit_words", "item_ids", "contaminated")
     assert found == plain.contamination(rows, items)

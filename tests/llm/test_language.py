@@ -12,7 +12,11 @@ from voltmere.llm import language, queries
 from voltmere.sources.tables import metadata_table
 
 # Syllables of three made-up languages.
-LANGUAGES = {"aa": "ka ki ko ta ti".split(), "bb": "Ün ör eß än".split(), "cc": "да но ли ты".split()}
+LANGUAGES = {
+    "aa": "ka ki ko ta ti".split(),
+    "bb": "Ün ör eß än".split(),
+    "cc": "да но ли ты".split(),
+}
 SIZE = 40
 
 
@@ -35,12 +39,14 @@ def test_equals_plain_out_of_place_distances(spark):
     rng = random.Random(1)
     taught = [(name, prose(rng, 50, own)) for name, own in LANGUAGES.items() for _ in range(9)]
     taught += [("twin", text) for name, text in taught if name == "aa"]
-    table = metadata_table(spark, [*taught, (None, "zzz"), ("aa", None)], "lang string, text string")
+    untaught = [(None, "zzz"), ("aa", None)]
+    table = metadata_table(spark, taught + untaught, "lang string, text string")
     profiles = {name: profile([t for own, t in taught if own == name]) for name, _ in taught}
     texts = [prose(rng, rng.randint(1, 40), own) for own in [*LANGUAGES.values()] * 10]
     rows = list(enumerate([*ODD_TEXTS, *texts, " ".join(texts[:2])]))
     learned = language.learn_profiles(table, SIZE)
-    found = by_id(language.identify_languages(documents(spark, rows), learned), "lang_pred", "score")
+    identified = language.identify_languages(documents(spark, rows), learned)
+    found = by_id(identified, "lang_pred", "score")
     for doc_id, text in rows:
         own = profile([text])
         distance, name = min(

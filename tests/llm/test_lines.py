@@ -25,12 +25,13 @@ def test_edit_distance(left, right):
 
 def test_a_very_long_line_is_compared_quickly():
     line = prose(random.Random(1), 300_000)
-    assert within_edits(line, edited(random.Random(2), line, 300), len(line) // 100)
+    changed = edited(random.Random(2), line, 300).split()[50:]
+    assert within_edits(line.split(), changed, 1000)
 
 
-def simhash_bits(form: str) -> np.ndarray:
+def simhash_bits(form: tuple[bytes, ...]) -> np.ndarray:
     """The majority of each block's voters on each bit, counted one bit at a time."""
-    draws, bits = np.unique(Words([form.encode()], alphabet(WHITE_SPACE)).hashes() >> 32), []
+    draws, bits = np.unique(Words(form, alphabet(WHITE_SPACE)).hashes() >> 32), []
     for _ in range(lines.BLOCKS):
         draws = mix(draws)
         ordered = np.sort(draws >> 32)
@@ -99,3 +100,10 @@ def test_most_lines_with_one_changed_word_are_found(spark):
     texts = ["\n".join(originals), "\n".join(edited(rng, line, 1) for line in originals)]
     removed = by_id(lines.remove_repeated_lines(documents(spark, enumerate(texts))), "n_removed")
     assert removed[0] == 0 and removed[1] > 0.85 * len(originals)
+
+
+def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, pairs_tested):
+    rows = [(n, f"This entry was posted by u{n} in f{n} under the tag t{n}") for n in range(4000)]
+    cleaned = lines.remove_repeated_lines(documents(spark, rows))
+    assert set(by_id(cleaned, "n_removed").values()) == {0}
+    assert 1000 < sum(pairs_tested) < lines.BLOCKS * len(rows)

@@ -50,6 +50,13 @@ def test_finds_the_groups_that_comparing_all_pairs_does(spark):
     assert by_id(marked, *COLUMNS) == plain.near_duplicates(rows)
 
 
+def test_documents_that_narrowly_miss_are_not_compared_pair_by_pair(spark, pairs_tested):
+    template = " ".join(f"w{place}" for place in range(86))
+    rows = [(n, template + "".join(f" {n}-{place}" for place in range(18))) for n in range(1000)]
+    assert set(by_id(minhash.mark_near_duplicates(documents(spark, rows)), "kept").values()) == {1}
+    assert len(rows) < sum(pairs_tested) < 20 * len(rows)
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     rng = random.Random(4)
     first, second, third = (prose(rng, 200) for _ in range(3))

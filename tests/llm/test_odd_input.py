@@ -60,7 +60,7 @@ OPERATORS = {
         lambda docs: quality.score_quality(docs, quality.learn_neighbours(docs, labels_of(docs))),
         "score",
     ),
-    "decontamination": (
+    "contamination": (
         lambda docs: decontamination.mark_contamination(
             docs, docs.where("doc_id < 9").withColumn("item_id", F.col("doc_id"))
         ),
@@ -87,7 +87,8 @@ def outcomes(spark, odd_docs, small_dir):
     """Each step's schema and rows for the odd and for an empty table, computed side by side."""
 
     def outcome(name: str, docs: DataFrame) -> tuple:
-        result = STAGES[name](spark, docs, small_dir) if name in STAGES else OPERATORS[name][0](docs)
+        is_stage = name in STAGES
+        result = STAGES[name](spark, docs, small_dir) if is_stage else OPERATORS[name][0](docs)
         return result.dtypes, result.collect()
 
     pool = ThreadPoolExecutor(4)

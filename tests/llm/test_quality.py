@@ -15,7 +15,8 @@ LABELS = "doc_id long, label int"
 def text_of(rng: random.Random, good: bool) -> str:
     """Made-up prose, or the same turned into a table or into shouting."""
     text = prose(rng, rng.randint(20, 60))
-    return text if good else rng.choice([text.replace(" ", " | "), text.upper().replace(" ", "!! ")])
+    spoiled = [text.replace(" ", " | "), text.upper().replace(" ", "!! ")]
+    return text if good else rng.choice(spoiled)
 
 
 def test_blocked_products_give_the_vote_of_the_nearest_examples(spark):

@@ -65,7 +65,8 @@ def test_removes_what_a_scan_of_all_windows_does(spark, window, crowd):
 
 def test_matches_do_not_cross_documents(spark):
     text = prose(random.Random(2), 100, "abcdef")[:160]
-    cut = remove_repeats(documents(spark, enumerate(["." * 30 + text[:80], text[80:] + "," * 30, text])))
+    texts = ["." * 30 + text[:80], text[80:] + "," * 30, text]
+    cut = remove_repeats(documents(spark, enumerate(texts)))
     assert by_id(cut, "spans") == {0: [], 1: [], 2: []}
 
 

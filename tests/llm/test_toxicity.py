@@ -1,4 +1,4 @@
-"""The grammar of abusive clauses, and toxicity scores. All insults here are made up for the tests."""
+"""The grammar of abusive clauses, and toxicity scores. The insults are made up for the tests."""
 
 import math
 import random

@@ -1,9 +1,9 @@
 """Bringing equal windows of bytes together in groups of bounded size.
 
-A window's anchor is its substring of ``gram`` bytes with the least hash. Equal windows have the same
-anchor, and neighbouring windows mostly share theirs, so one small record stands for a run of them.
-Windows whose anchor occurs just once can't repeat. The others get the place of their anchor's first
-occurrence as their home, which keeps a copied passage in one piece, next to its original.
+A window's anchor is its substring of ``gram`` bytes with the least hash. Equal windows have the
+same anchor, and neighbouring windows mostly share theirs, so one small record stands for a run of
+them. Windows whose anchor occurs just once can't repeat. The others get the place of their anchor's
+first occurrence as their home, which keeps a copied passage in one piece, next to its original.
 
 An anchor with more than ``crowd`` occurrences is divided among several homes and its pieces are
 marked as crowded. Hashes only say where windows go; a collision costs time but changes no result.

@@ -57,7 +57,7 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of the ``hashes`` that occur among the sorted ``keys``, and their places there."""
+    """The indexes of the ``hashes`` that are among the sorted ``keys``, and their places there."""
     possible = np.zeros(1 << 16, bool)
     possible[keys.astype(np.uint16)] = True
     indexes = np.flatnonzero(possible.take(hashes.astype(np.uint16)))

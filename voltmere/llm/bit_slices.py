@@ -8,7 +8,7 @@ import numpy as np
 
 
 def slice_attributes(values: np.ndarray) -> np.ndarray:
-    """Bitmaps by attribute and bit for a matrix of non-negative integers with one vector per row."""
+    """Bitmaps by attribute and bit for a matrix whose rows are vectors of unsigned integers."""
     depth = max(1, int(values.max(initial=0)).bit_length())
     return np.stack([_bitmaps(values.T >> bit & 1) for bit in range(depth)], axis=1)
 

@@ -68,8 +68,8 @@ class Vocabulary:
     def compatible(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are when their bytes are encoded together.
 
-        The merges that built them are undone, latest first. The pair that faces the seam must
-        never rank before the merge that took one of its tokens away; equal merges go leftmost first.
+        The merges that built them are undone, latest first. The pair that faces the seam must never
+        rank before the merge that took one of its tokens away; equal merges go leftmost first.
         """
         taken_at = math.inf
         while self.merge_rank.get((left, right), math.inf) >= taken_at:

@@ -47,7 +47,7 @@ def transform(strings: Sequence[bytes]) -> Transform:
 
 
 def merge(shards: Sequence[np.ndarray], depth: int) -> Merge:
-    """Interleave transforms, given only their ``preceding`` symbols, by their first ``depth`` bytes.
+    """Interleave transforms by their first ``depth`` bytes, given only their ``preceding``.
 
     Rows whose suffixes agree so far form a block, within which the interleave is still open. A
     refinement splits each block by the blocks of the rows that lie as far ahead in the text.

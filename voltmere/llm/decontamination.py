@@ -74,7 +74,7 @@ def mark_contamination(
     earlier, gathered = unused_name(found, "earlier"), ("hit_words", "item_ids")
     for part in range(1, parts):
         so_far = stored(found, "contamination").withColumn(earlier, F.struct(*gathered))
-        merged = {name: F.sort_array(F.array_union(name, F.col(earlier)[name])) for name in gathered}
+        merged = {own: F.sort_array(F.array_union(own, F.col(earlier)[own])) for own in gathered}
         found = search_part(so_far, part).withColumns(merged).drop(earlier)
     hits = F.size("hit_words").cast("long")
     enough = 100 * hits >= min_percent * F.col("n_words")

@@ -1,25 +1,27 @@
-"""Deciding whether two strings of any length are within so many edits of each other."""
+"""Deciding whether two sequences of any length are within so many edits of each other."""
 
-_PROBE = 12
-_SHORT = 48
+from collections.abc import Sequence
 
+_PROBE = 3
+_SHORT = 64
 
-def within_edits(left: str, right: str, limit: int) -> bool:
+
+def within_edits(left: Sequence, right: Sequence, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other."""
     if abs(len(left) - len(right)) > limit:
         return False
     return _quick_alignment(left, right) <= limit or edit_distance(left, right) <= limit
 
 
-def edit_distance(left: str, right: str) -> int:
+def edit_distance(left: Sequence, right: Sequence) -> int:
     """The Levenshtein distance, by Myers' bit-vector method with one integer per column."""
     places = {}
-    for place, character in enumerate(left):
-        places[character] = places.get(character, 0) | 1 << place
+    for place, item in enumerate(left):
+        places[item] = places.get(item, 0) | 1 << place
     column = (1 << len(left)) - 1
     rises, falls = column, 0
-    for character in right:
-        equal = places.get(character, 0)
+    for item in right:
+        equal = places.get(item, 0)
         level = ((equal & rises) + rises) ^ rises | equal | falls
         grows = (falls | ~(level | rises)) << 1 | 1
         shrinks = (rises & level) << 1
@@ -27,15 +29,15 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
-def _quick_alignment(left: str, right: str) -> int:
-    """The cost of one way to edit, found by halving both strings at a stretch that they share."""
+def _quick_alignment(left: Sequence, right: Sequence) -> int:
+    """The cost of one way to edit, found by halving both sequences at a stretch that they share."""
     if left == right:
         return 0
     if len(left) <= _SHORT:
         return edit_distance(left, right)
-    middle, expected = len(left) // 2, len(right) // 2
-    slack = abs(len(left) - len(right)) + _SHORT + len(left) // 100
-    cut = right.find(left[middle : middle + _PROBE], max(0, expected - slack), expected + slack)
-    cut = expected if cut < 0 else cut
+    middle, centre = len(left) // 2, len(right) // 2
+    probe = left[middle : middle + _PROBE]
+    outwards = (centre + side * distance for distance in range(centre) for side in (1, -1))
+    cut = next((place for place in outwards if right[place : place + _PROBE] == probe), centre)
     before = _quick_alignment(left[:middle], right[:cut])
     return before + _quick_alignment(left[middle:], right[cut:])

@@ -2,7 +2,8 @@
 
 A profile lists the most frequent n-grams of a text or a language, commonest first. A text gets the
 language whose profile is least out of place (Cavnar and Trenkle, "N-gram-based text
-categorization", 1994). N-grams are taken from lower-cased runs of letters with a space on each side.
+categorization", 1994). N-grams are taken from lower-cased runs of letters with a space on each
+side.
 """
 
 import sys

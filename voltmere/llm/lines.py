@@ -1,9 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's normal form is its lower-cased words, without punctuation. Its SimHash is a vote of its
-distinct words on each of 256 bits. The bits are cut into eight blocks, so lines that differ in fewer
-than eight bits must agree in a whole block (Manku, Jain and Das Sarma, "Detecting near-duplicates
-for web crawling", 2007).
+distinct words on each of 256 bits. The bits are cut into eight blocks, so lines that differ in
+fewer than eight bits must agree in a whole block (Manku, Jain and Das Sarma, "Detecting
+near-duplicates for web crawling", 2007).
 
 Lines are short, and one changed word would flip a bit in every block. So the projections are
 sparse: a word votes in about half of the blocks, chosen by its hash, and leaves the rest untouched.
@@ -28,7 +28,7 @@ from voltmere.llm.frames import (
     unused_name,
     with_fields,
 )
-from voltmere.llm.linking import linked_groups
+from voltmere.llm.linking import count_crossing, linked_groups
 from voltmere.llm.words import NOT_ALPHANUMERIC, Words, alphabet, fold
 
 BLOCKS = 8
@@ -46,9 +46,9 @@ _LINES = "lines array<struct<number long, high long, low long, simhash array<lon
 _CLEANED = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_removed": pa.int64()})
 
 
-def normal_form(line: bytes) -> str:
-    """The lower-cased words of a line, with single spaces between them."""
-    return b" ".join(fold(line).translate(_ALPHABET).split()).decode()
+def normal_form(line: bytes) -> tuple[bytes, ...]:
+    """The lower-cased words of a line."""
+    return tuple(fold(line).translate(_ALPHABET).split())
 
 
 def describe_lines(texts: list[bytes]) -> tuple[pa.ListArray]:
@@ -73,7 +73,7 @@ def remove_repeated_lines(
     """Take repeated lines out of ``text``, and add ``n_lines`` (with words) and ``n_removed``.
 
     Two lines are linked if their SimHashes agree in a block and differ in at most ``max_bits``,
-    and their normal forms have an edit similarity (1 - distance / longer length) of at least
+    and their normal forms have an edit similarity (1 - words edited / longer length) of at least
     ``min_percent``. Equal normal forms always are. Of each connected group, only the occurrence
     with the smallest id and line number stays.
 
@@ -104,7 +104,8 @@ def remove_repeated_lines(
         return found.groupBy("node").agg(F.any_value(item).alias("item"))
 
     members = lines.select(F.explode(_blocks(F.col("simhash"))).alias("bucket"), "node")
-    groups = linked_groups(members, fetch, partial(_verify, min_percent, max_bits))
+    verify, narrow = partial(_verify, min_percent, max_bits), partial(_narrow, min_percent)
+    groups = linked_groups(members, fetch, verify, narrow)
     name = unused_name(docs, "staying")
     staying = _group_firsts(lines, groups).groupBy("order", "variant")
     numbered = attach(docs, staying.agg(F.collect_list("number").alias(name)), **document_keys())
@@ -158,7 +159,7 @@ def _blocks(simhash: Column) -> Column:
 
 
 def _verify(min_percent: int, max_bits: int, pairs: DataFrame) -> DataFrame:
-    def similar(left: str, right: str) -> bool:
+    def similar(left: tuple, right: tuple) -> bool:
         return within_edits(left, right, max(len(left), len(right)) * (100 - min_percent) // 100)
 
     @F.arrow_udf("boolean")
@@ -174,6 +175,18 @@ def _verify(min_percent: int, max_bits: int, pairs: DataFrame) -> DataFrame:
     return close.where(linked.asNondeterministic()("left.line", "right.line"))
 
 
+def _narrow(min_percent: int, members: DataFrame, items: DataFrame) -> DataFrame:
+    """Drop lines with too many words of their own in a bucket, as those of one template have."""
+    texts = members.join(items, "node").withColumn("text", F.col("item.line"))
+    counts = count_crossing(annotate(texts, _word_lists, "features array<long>"), ["bucket"])
+    return counts.where(100 * F.col("count") >= min_percent * F.col("size"))
+
+
+def _word_lists(lines: list[bytes]) -> tuple[pa.ListArray]:
+    words = Words([fold(line) for line in lines], _ALPHABET)
+    return (lists(words.hashes().view(np.int64), words.counts),)
+
+
 def _group_firsts(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """The first occurrence of every group. Only lines that have a link are compared for it."""
     linked = groups.select(F.explode(F.array("node", "component")).alias("node")).distinct()

@@ -10,7 +10,7 @@ Whatever is looked up by bucket is aggregated and stored first, so that adaptive
 split the join at a bucket of any size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +25,14 @@ def linked_groups(
     members: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     verify: Callable[[DataFrame], DataFrame],
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    narrow: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``connected_components`` of verified pairs among ``members`` (``bucket``, ``node``).
 
     ``fetch`` turns a table of nodes into ``node`` and ``item``, which holds what a test needs.
     ``verify`` keeps those rows of a table whose items ``left`` and ``right`` are similar.
-    ``narrow`` is given ``node``, ``item`` and ``component`` after the first pass, and returns the
-    nodes that can still be similar to a node of another component.
+    ``narrow`` is given the members that remain after the first pass, with their ``component``, and
+    the items. It may drop members that can't be similar to any of another component.
     """
     sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     shared = stored(members.join(stored(sizes.where("size > 1"), "buckets"), "bucket"), "members")
@@ -48,8 +48,7 @@ def linked_groups(
     groups = connected_components(links(others))
     waiting = _divided_buckets(others.where("size > 2"), groups)
     if narrow and not waiting.isEmpty():
-        hopeful = narrow(waiting.select("node", "component").distinct().join(items, "node"))
-        waiting = _divided_buckets(waiting.join(stored(hopeful, "hopeful"), "node", "semi"), groups)
+        waiting = _divided_buckets(stored(narrow(waiting, items), "members"), groups)
     quota = 1
     while not waiting.isEmpty():
         quota *= PIVOT_GROWTH
@@ -62,6 +61,20 @@ def linked_groups(
     return groups
 
 
+def count_crossing(nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per ``node``, its ``size`` and the ``count`` of its ``features`` in other components too.
+
+    That bounds its overlap with any of them, at a cost that is linear in the number of nodes.
+    """
+    features = nodes.withColumn("size", F.size("features").cast("long")).select(
+        *within, "node", "component", "size", F.explode("features").alias("feature")
+    )
+    keys, crosses = [*within, "feature"], F.min("component") != F.max("component")
+    crossing = features.groupBy(*keys).agg(crosses.alias("crosses")).where("crosses")
+    shared = features.join(stored(crossing, "features"), keys)
+    return shared.groupBy(*within, "node", "size").count()
+
+
 def _divided_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets with several groups, and whether they lie outside the largest."""
     if members.isEmpty():

@@ -1,8 +1,8 @@
 """Near-duplicate documents by circulant MinHash, banding and exact Jaccard similarity.
 
 Two permutations of the 32-bit numbers give all coordinates of a signature (Li and Li, "C-MinHash",
-2022): the first scatters a document's shingles once, and coordinate ``k`` is their minimum under the
-second, shifted circularly by ``k`` places.
+2022): the first scatters a document's shingles once, and coordinate ``k`` is their minimum under
+the second, shifted circularly by ``k`` places.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from voltmere.llm.arrays import changes, lists, mix, offsets, ranges
 from voltmere.llm.components import with_component
 from voltmere.llm.frames import annotate, attach, document_keys, keyed_texts, stored, text_digest
-from voltmere.llm.linking import linked_groups
+from voltmere.llm.linking import count_crossing, linked_groups
 from voltmere.llm.words import WHITE_SPACE, Words, alphabet
 
 _ALPHABET = alphabet(WHITE_SPACE)
@@ -96,24 +96,28 @@ class CirculantMinHash:
 
         return pairs.where(linked.asNondeterministic()("left", "right"))
 
-    def narrow(self, nodes: DataFrame) -> DataFrame:
-        """The nodes with enough shingles that other components have too.
+    def narrow(self, members: DataFrame, items: DataFrame) -> DataFrame:
+        """The members that could still gain a link, going by how many shingles they share at all.
 
-        No other can gain a link. This empties the buckets that unrelated documents fill because
-        they quote the same passage, at a cost that is linear in their number.
+        This empties the buckets that documents fill because they quote the same passage or follow
+        the same template. A member's ``reach`` is the largest set that it could be linked with.
         """
-        texts = nodes.withColumnRenamed("item", "text")
-        shingles = annotate(texts, self._hash_lists, "shingles array<long>, size long").select(
-            "node", "component", "size", F.explode("shingles").alias("shingle")
+        texts = members.select("node", "component").distinct().join(items, "node")
+        texts = texts.withColumnRenamed("item", "text")
+        counts = count_crossing(annotate(texts, self._hash_lists, "features array<long>"))
+        hopeful = counts.where(f"100 * count >= {self.min_percent} * size").withColumn(
+            "reach", F.expr(f"{100 + self.min_percent} * count DIV {self.min_percent} - size")
         )
-        crosses = (F.min("component") != F.max("component")).alias("crosses")
-        crossing = stored(shingles.groupBy("shingle").agg(crosses).where("crosses"), "shingles")
-        counts = shingles.join(crossing, "shingle").groupBy("node", "size").count()
-        return counts.where(100 * F.col("count") >= self.min_percent * F.col("size")).select("node")
+        candidates = members.join(stored(hopeful, "hopeful"), "node")
+        extremes = candidates.groupBy("bucket").agg(
+            F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+        )
+        compared = candidates.join(stored(extremes, "buckets"), "bucket")
+        return compared.where("least_size <= reach AND size <= most_reach")
 
-    def _hash_lists(self, texts: list[bytes]) -> tuple[pa.ListArray, np.ndarray]:
+    def _hash_lists(self, texts: list[bytes]) -> tuple[pa.ListArray]:
         hashes, sizes = self.shingle_hashes(texts)
-        return lists(hashes.view(np.int64), sizes), sizes
+        return (lists(hashes.view(np.int64), sizes),)
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()

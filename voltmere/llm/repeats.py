@@ -1,8 +1,9 @@
 """Removing every later occurrence of long byte strings, by merging Burrows-Wheeler transforms.
 
-Spark gathers the pieces of text that may repeat into groups of bounded size, such that equal windows
-meet (see ``anchors``). A group is dealt into shards, whose transforms are merged (see ``bwt``). In an
-interval of the merged rows with a long enough common prefix, all but the earliest are repeats.
+Spark gathers the pieces of text that may repeat into groups of bounded size, such that equal
+windows meet (see ``anchors``). A group is dealt into shards, whose transforms are merged (see
+``bwt``). In an interval of the merged rows with a long enough common prefix, all but the earliest
+are repeats.
 
 A window that occurs too often for one group is spread over several. The earliest of each then meet
 in a further pass over just those windows, which divides their number by hundreds every time.

@@ -6,7 +6,7 @@ terms (words and stems) that lean towards toxic texts become insults, with fitte
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -43,7 +43,7 @@ class Matches(NamedTuple):
 
 
 class Clauses:
-    """The words of some texts, cut at sentence marks. Clause ``i`` has ``bounds[i]:bounds[i+1]``."""
+    """The words of some texts, cut at sentence marks. Clauses start at the ``bounds``."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
         self.words = Words([fold(text).replace(b'"', b' " ') for text in texts], _ALPHABET)

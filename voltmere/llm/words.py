@@ -16,7 +16,7 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # Punctuation beyond ASCII (Latin-1, general, ideographic, full-width), then kana and ideographs.
 _WIDE_CHARACTER = re.compile(
-    "([\x80-\xbf -⁯　-〿！-／：-？])|[぀-鿿]"
+    r"([\u0080-\u00bf\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff1f])|[\u3040-\u9fff]"
 )
 _ASCII_MARKS = {
     **dict.fromkeys("‘’", "'"),
