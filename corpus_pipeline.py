@@ -99,5 +99,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read, beside a ``row`` that keeps all others out of their way."""
+    """The two columns that operators read, beside a ``row`` that keeps the others from harm."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
