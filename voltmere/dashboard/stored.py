@@ -37,7 +37,7 @@ def read_aggregate(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """The stored rows of ``view`` from ``start`` to ``end``. Only those days' folders are listed."""
+    """The stored rows of ``view`` from ``start`` to ``end``. Only those days are listed."""
     table = table_folder(folder, view)
     require_complete(spark, table)
     first, last = f"date={start or date.min}", f"date={end or date.max}"
@@ -52,7 +52,7 @@ def read_aggregate(
 def serve_tiles(
     spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Both tiles from ``start`` to ``end``, from the stored aggregates alone. None is an open end."""
+    """Both tiles from ``start`` to ``end``, from the stored aggregates. None is an open end."""
     return tiles.both_tiles(*(read_aggregate(spark, folder, v, start, end) for v in DAILY_VIEWS))
 
 

@@ -81,7 +81,7 @@ def publish_and_confirm(
 
 
 def supersede(spark: SparkSession, processed_dir: str, lake_dir: str) -> None:
-    """Replace the lake's tables with those of the processed zone, whatever their files are called."""
+    """Replace the lake's tables with those of the processed zone, whatever their files' names."""
     tables = {table: scan_parquet_dir(spark, f"{processed_dir}/{table}") for table in LAKE_TABLES}
     for table, rows in tables.items():
         log.info("Published %d %s", write_parquet(rows, f"{lake_dir}/{table}"), table)

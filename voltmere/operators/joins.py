@@ -79,7 +79,7 @@ def join_date_ranges(daily: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def _within_any(daily: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The rows from the earliest start to the latest end of ``ranges``; an open one sets no bound."""
+    """The rows from the earliest start to the latest end of ``ranges``; either may be open."""
     bounds = (
         F.when(F.count(name) == F.count("*"), outermost(name))
         for name, outermost in (("start_date", F.min), ("end_date", F.max))

@@ -21,8 +21,8 @@ class KeyedTable:
 
     A batch writes only what it changed, and a replayed batch overwrites its own folder. With the
     default ``merge_every``, each 8th batch also takes in the changes of the last 8, each 64th those
-    of the last 64 and so on, so a row is rewritten only a few times in a long stream. The folders to
-    read follow from the number of batches; the others may be left to a retention rule.
+    of the last 64 and so on, so a row is rewritten only a few times in a long stream. The folders
+    to read follow from the number of batches; the others may be left to a retention rule.
     """
 
     folder: str
