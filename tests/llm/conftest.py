@@ -10,12 +10,12 @@ def pairs_tested(monkeypatch) -> list[int]:
     """Gets the number of pairs that each pass of a deduplication verifies."""
     counts = []
 
-    def counting(members, fetch, verify, narrow):
+    def counting(members, fetch, verify, overlap):
         def counted(pairs):
             counts.append(pairs.count())
             return verify(pairs)
 
-        return linking.linked_groups(members, fetch, counted, narrow)
+        return linking.linked_groups(members, fetch, counted, overlap)
 
     for module in (lines, minhash):
         monkeypatch.setattr(module, "linked_groups", counting)

@@ -57,6 +57,17 @@ def test_documents_that_narrowly_miss_are_not_compared_pair_by_pair(spark, pairs
     assert len(rows) < sum(pairs_tested) < 20 * len(rows)
 
 
+def test_a_family_around_the_threshold_loses_no_link_and_needs_few_tests(spark, pairs_tested):
+    rng = random.Random(5)
+    base = prose(rng, 134).split()
+    # Their numbers of shingles lie on both sides of 128, where bitmaps double in length.
+    rows = [(n, edited(rng, " ".join(base[: -rng.randint(1, 4)]), 3)) for n in range(600)]
+    expected = plain.near_duplicates(rows)
+    assert by_id(minhash.mark_near_duplicates(documents(spark, rows)), *COLUMNS) == expected
+    assert 50 < sum(kept for _, _, kept in expected.values()) < 550
+    assert sum(pairs_tested) < 20 * len(rows)
+
+
 def test_one_row_of_each_group_stays_even_if_ids_repeat_or_are_null(spark):
     rng = random.Random(4)
     first, second, third = (prose(rng, 200) for _ in range(3))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.llm.arrays import changes, find, mix, offsets, ranges, runs
+from voltmere.llm.arrays import changes, find, mix, offsets, power_of_two, ranges, runs
 from voltmere.llm.frames import text_blocks
 from voltmere.llm.words import eight_bytes
 
@@ -90,7 +90,7 @@ class Router:
         hot = counts.where("count >= 32").orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).toArrow()
         anchors = hot["anchor"].to_numpy().view(np.uint64)
         order = np.argsort(anchors)
-        return anchors[order], _power_of_two(hot["count"].to_numpy()[order])
+        return anchors[order], power_of_two(hot["count"].to_numpy()[order])
 
     def _records(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The runs of windows in a batch of sources, and the anchor of each."""
@@ -133,7 +133,8 @@ class Router:
         records = records.take(order[np.repeat(counts > 1, counts) | records["crowded"][order]])
         records = records.take(np.lexsort((records["start"], records["source"], records["key"])))
         firsts, counts = runs(records["key"])
-        shares = _power_of_two(-(-counts // self.crowd))
+        # Rounding up lets neighbouring anchors be divided in the same way.
+        shares = power_of_two(-(-counts // self.crowd))
         crowded = np.logical_or.reduceat(records["crowded"], firsts) | (shares > 1)
         stretches = _stretches(records)
         homes = mix(np.repeat(stretches[firsts], counts) + stretches % np.repeat(shares, counts))
@@ -164,11 +165,6 @@ def _stretches(records: np.ndarray) -> np.ndarray:
     return mix(mix(records["source"].astype(np.uint64)) + records["start"] // STRETCH)
 
 
-def _power_of_two(counts: np.ndarray) -> np.ndarray:
-    """Counts rounded up, so that neighbouring anchors are mostly divided in the same way."""
-    return np.uint64(1) << np.frexp(counts - 1)[1].astype(np.uint64)
-
-
 def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     keys = np.sort(buckets.view(np.int64) << 32 | np.arange(len(records)))
     ordered = records.take(keys & 0xFFFFFFFF)

@@ -25,6 +25,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def power_of_two(counts: np.ndarray) -> np.ndarray:
+    """Positive counts rounded up to powers of two."""
+    return np.uint64(1) << np.frexp(counts - 1)[1].astype(np.uint64)
+
+
 def offsets(lengths: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these lengths start, followed by their total length."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

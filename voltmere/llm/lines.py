@@ -28,7 +28,8 @@ from voltmere.llm.frames import (
     unused_name,
     with_fields,
 )
-from voltmere.llm.linking import count_crossing, linked_groups
+from voltmere.llm.linking import linked_groups
+from voltmere.llm.overlap import Overlap
 from voltmere.llm.words import NOT_ALPHANUMERIC, Words, alphabet, fold
 
 BLOCKS = 8
@@ -100,12 +101,12 @@ def remove_repeated_lines(
         places = lines.join(wanted, "node").select("node", "simhash", "first.*")
         split = F.posexplode(F.split("text", "\n")).alias("number", "line")
         found = texts.select("order", "variant", split).join(places, ["order", "variant", "number"])
-        item = F.struct("simhash", F.col("line").cast("binary").alias("line"))
+        item = F.struct("simhash", F.col("line").cast("binary").alias("text"))
         return found.groupBy("node").agg(F.any_value(item).alias("item"))
 
     members = lines.select(F.explode(_blocks(F.col("simhash"))).alias("bucket"), "node")
-    verify, narrow = partial(_verify, min_percent, max_bits), partial(_narrow, min_percent)
-    groups = linked_groups(members, fetch, verify, narrow)
+    overlap = Overlap(_word_hashes, partial(_suffices, min_percent), within=("bucket",))
+    groups = linked_groups(members, fetch, partial(_verify, min_percent, max_bits), overlap)
     name = unused_name(docs, "staying")
     staying = _group_firsts(lines, groups).groupBy("order", "variant")
     numbered = attach(docs, staying.agg(F.collect_list("number").alias(name)), **document_keys())
@@ -143,7 +144,9 @@ def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(packed.T).view(np.uint8)
 
     part_votes = by_bit(np.add.reduceat(lanes, firsts, axis=1, dtype=np.uint32))
-    votes = np.add.reduceat(part_votes, offsets(parts)[:-1], dtype=np.int32)
+    is_first = ranges(0, parts) == 0
+    votes = part_votes[is_first].astype(np.int32)
+    np.add.at(votes, owners(parts - 1), part_votes[~is_first])
     won = 2 * votes + by_bit(lanes[:, starts]) > voters[:, None]
     return np.bitwise_or.reduce(won.view("<u4") << np.arange(8, dtype=np.uint32), axis=1)
 
@@ -172,19 +175,17 @@ def _verify(min_percent: int, max_bits: int, pairs: DataFrame) -> DataFrame:
         for i in range(_HASH_LONGS)
     )
     close = pairs.where(differing <= max_bits)
-    return close.where(linked.asNondeterministic()("left.line", "right.line"))
+    return close.where(linked.asNondeterministic()("left.text", "right.text"))
 
 
-def _narrow(min_percent: int, members: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop lines with too many words of their own in a bucket, as those of one template have."""
-    texts = members.join(items, "node").withColumn("text", F.col("item.line"))
-    counts = count_crossing(annotate(texts, _word_lists, "features array<long>"), ["bucket"])
-    return counts.where(100 * F.col("count") >= min_percent * F.col("size"))
+def _suffices(min_percent: int, common_words: Column, *lengths: Column) -> Column:
+    """Every word of the longer line that the other lacks costs an edit."""
+    return 100 * common_words >= min_percent * F.greatest(*lengths)
 
 
-def _word_lists(lines: list[bytes]) -> tuple[pa.ListArray]:
+def _word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = Words([fold(line) for line in lines], _ALPHABET)
-    return (lists(words.hashes().view(np.int64), words.counts),)
+    return words.hashes(), words.counts
 
 
 def _group_firsts(lines: DataFrame, groups: DataFrame) -> DataFrame:

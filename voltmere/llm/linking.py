@@ -1,22 +1,23 @@
 """Groups of similar items from buckets of candidates, without listing the pairs of a bucket.
 
-Every member is first verified against the smallest node of its bucket, which joins up a family of
-near copies with one test per member. After that only pairs from different groups can matter. So in
-a bucket that still holds several groups, some members outside its largest group become pivots, are
-verified against the other groups and leave. The number of pivots grows from pass to pass until no
-bucket is divided. The groups are exactly those that testing all pairs of each bucket would give.
+Every member is first verified against the most central member of its bucket, which joins up a
+family of near copies with about one test per member. After that only pairs from different groups
+can matter. So in a bucket that still holds several groups, some members outside its largest group
+become pivots, are checked against the other groups and leave. The number of pivots grows from pass
+to pass until no bucket is divided. The groups are exactly those that testing all pairs would give.
 
 Whatever is looked up by bucket is aggregated and stored first, so that adaptive execution can
 split the join at a bucket of any size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltmere.llm.components import connected_components, with_component
 from voltmere.llm.frames import stored
+from voltmere.llm.overlap import Overlap
 
 PIVOT_GROWTH = 32
 
@@ -25,17 +26,15 @@ def linked_groups(
     members: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     verify: Callable[[DataFrame], DataFrame],
-    narrow: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    overlap: Overlap | None = None,
 ) -> DataFrame:
     """The ``connected_components`` of verified pairs among ``members`` (``bucket``, ``node``).
 
     ``fetch`` turns a table of nodes into ``node`` and ``item``, which holds what a test needs.
     ``verify`` keeps those rows of a table whose items ``left`` and ``right`` are similar.
-    ``narrow`` is given the members that remain after the first pass, with their ``component``, and
-    the items. It may drop members that can't be similar to any of another component.
+    ``overlap``, for items with a ``text``, spares it most of the pairs after the first pass.
     """
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    shared = stored(members.join(stored(sizes.where("size > 1"), "buckets"), "bucket"), "members")
+    shared = _shared_buckets(members)
     items = stored(fetch(shared.select("node").distinct()), "items")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -46,40 +45,41 @@ def linked_groups(
 
     others = shared.where("node != pivot")
     groups = connected_components(links(others))
-    waiting = _divided_buckets(others.where("size > 2"), groups)
-    if narrow and not waiting.isEmpty():
-        waiting = _divided_buckets(stored(narrow(waiting, items), "members"), groups)
+    waiting = _divided_buckets(others.where("size > 2").select("bucket", "node"), groups)
+    if overlap and not waiting.isEmpty():
+        waiting = _divided_buckets(stored(overlap.narrow(waiting, items), "members"), groups)
     quota = 1
     while not waiting.isEmpty():
         quota *= PIVOT_GROWTH
         drawn = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("outsiders")) < quota
         waiting = waiting.withColumn("is_pivot", F.col("is_outsider") & drawn)
-        if not (found := links(_pivot_pairs(waiting))).isEmpty():
+        if not (found := links(_pivot_pairs(waiting, overlap))).isEmpty():
             groups = connected_components(groups.union(found))
         waiting = waiting.where(~F.col("is_pivot") & (F.col("outsiders") > quota))
         waiting = _divided_buckets(waiting, groups)
     return groups
 
 
-def count_crossing(nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per ``node``, its ``size`` and the ``count`` of its ``features`` in other components too.
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with more than one, with the bucket's ``size`` and first ``pivot``.
 
-    That bounds its overlap with any of them, at a cost that is linear in the number of nodes.
+    The pivot is the member that has the most company over all its buckets, and so is likely to be
+    closest to what the others were copied from.
     """
-    features = nodes.withColumn("size", F.size("features").cast("long")).select(
-        *within, "node", "component", "size", F.explode("features").alias("feature")
-    )
-    keys, crosses = [*within, "feature"], F.min("component") != F.max("component")
-    crossing = features.groupBy(*keys).agg(crosses.alias("crosses")).where("crosses")
-    shared = features.join(stored(crossing, "features"), keys)
-    return shared.groupBy(*within, "node", "size").count()
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(members.join(stored(sizes, "buckets"), "bucket"), "members")
+    company = F.sum("size").over(Window.partitionBy("node"))
+    pivots = shared.withColumn("company", company).groupBy("bucket")
+    pivots = pivots.agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("pivot"))
+    return shared.join(stored(pivots, "buckets"), "bucket", "left")
 
 
 def _divided_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The members of buckets with several groups, and whether they lie outside the largest."""
     if members.isEmpty():
         return members
-    labelled = with_component(members.select("bucket", "node"), groups)
+    outdated = ("component", "largest", "outsiders")
+    labelled = with_component(members.drop(*outdated), groups)
     divided = (
         labelled.groupBy("bucket", "component")
         .count()
@@ -94,10 +94,10 @@ def _divided_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(joined.withColumn("is_outsider", F.expr("component != largest")), "members")
 
 
-def _pivot_pairs(waiting: DataFrame) -> DataFrame:
+def _pivot_pairs(waiting: DataFrame, overlap: Overlap | None) -> DataFrame:
     """Each pivot with the members of other groups in its bucket. Two pivots meet only once."""
-    pivots = waiting.where("is_pivot").select(
-        "bucket", F.col("node").alias("pivot"), F.col("component").alias("pivot_component")
-    )
-    wanted = "component != pivot_component AND (NOT is_pivot OR pivot < node)"
-    return waiting.join(pivots, "bucket").where(wanted)
+    pivots = waiting.where("is_pivot").select("bucket", F.struct("*").alias("own"))
+    wanted = F.expr("component != own.component AND (NOT is_pivot OR own.node < node)")
+    if overlap:
+        wanted &= overlap.admits(F.col("own.sketch"), F.col("sketch"))
+    return waiting.join(pivots, "bucket").where(wanted).selectExpr("own.node AS pivot", "node")

@@ -9,15 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.llm.arrays import changes, lists, mix, offsets, ranges
 from voltmere.llm.components import with_component
 from voltmere.llm.frames import annotate, attach, document_keys, keyed_texts, stored, text_digest
-from voltmere.llm.linking import count_crossing, linked_groups
+from voltmere.llm.linking import linked_groups
+from voltmere.llm.overlap import Overlap
 from voltmere.llm.words import WHITE_SPACE, Words, alphabet
 
+Count = int | Column
+
 _ALPHABET = alphabet(WHITE_SPACE)
 
 # Odd multipliers, each set of which defines one permutation.
@@ -84,40 +87,20 @@ class CirculantMinHash:
     def linked(self, left: bytes, right: bytes) -> bool:
         """The exact test, on the shingles themselves."""
         first, second = self._shingles(left), self._shingles(right)
-        common = len(first & second)
-        return 100 * common >= self.min_percent * (len(first) + len(second) - common)
+        return self.suffices(len(first & second), len(first), len(second))
+
+    def suffices(self, common: Count, first: Count, second: Count) -> bool | Column:
+        """Whether so many common shingles link sets of these two sizes."""
+        return 100 * common >= self.min_percent * (first + second - common)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The rows whose texts ``left`` and ``right`` are linked."""
+        """The rows whose items ``left`` and ``right`` are linked."""
 
         @F.arrow_udf("boolean")
         def linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             return pa.array([self.linked(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)])
 
-        return pairs.where(linked.asNondeterministic()("left", "right"))
-
-    def narrow(self, members: DataFrame, items: DataFrame) -> DataFrame:
-        """The members that could still gain a link, going by how many shingles they share at all.
-
-        This empties the buckets that documents fill because they quote the same passage or follow
-        the same template. A member's ``reach`` is the largest set that it could be linked with.
-        """
-        texts = members.select("node", "component").distinct().join(items, "node")
-        texts = texts.withColumnRenamed("item", "text")
-        counts = count_crossing(annotate(texts, self._hash_lists, "features array<long>"))
-        hopeful = counts.where(f"100 * count >= {self.min_percent} * size").withColumn(
-            "reach", F.expr(f"{100 + self.min_percent} * count DIV {self.min_percent} - size")
-        )
-        candidates = members.join(stored(hopeful, "hopeful"), "node")
-        extremes = candidates.groupBy("bucket").agg(
-            F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-        )
-        compared = candidates.join(stored(extremes, "buckets"), "bucket")
-        return compared.where("least_size <= reach AND size <= most_reach")
-
-    def _hash_lists(self, texts: list[bytes]) -> tuple[pa.ListArray]:
-        hashes, sizes = self.shingle_hashes(texts)
-        return (lists(hashes.view(np.int64), sizes),)
+        return pairs.where(linked.asNondeterministic()("left.text", "right.text"))
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -158,12 +141,10 @@ def _group_leaders(docs: DataFrame, method: CirculantMinHash) -> DataFrame:
     signed = stored(
         signed.select(place, text_digest().alias("digest"), "n_shingles", "buckets"), "signatures"
     )
-    # Small sets get small nodes and so become pivots: they resemble a shared passage most.
     nodes = stored(
         signed.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles")
+        .groupBy("digest")
         .agg(F.min("place").alias("first"), F.any_value("buckets").alias("buckets"))
-        .orderBy("n_shingles", "digest")
         .withColumn("node", F.monotonically_increasing_id()),
         "texts",
     )
@@ -171,10 +152,12 @@ def _group_leaders(docs: DataFrame, method: CirculantMinHash) -> DataFrame:
     def fetch(wanted: DataFrame) -> DataFrame:
         places = nodes.join(wanted, "node").select("node", "first.order", "first.variant")
         found = texts.join(places, ["order", "variant"])
-        return found.groupBy("node").agg(F.any_value(F.col("text").cast("binary")).alias("item"))
+        item = F.struct(F.col("text").cast("binary").alias("text"))
+        return found.groupBy("node").agg(F.any_value(item).alias("item"))
 
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    grouped = with_component(nodes, linked_groups(members, fetch, method.verify, method.narrow))
+    overlap = Overlap(method.shingle_hashes, method.suffices)
+    grouped = with_component(nodes, linked_groups(members, fetch, method.verify, overlap))
     leaders = stored(grouped.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
     by_digest = grouped.join(leaders, "component").select("digest", "leader")
     leader = F.coalesce("leader", "place")
