@@ -43,7 +43,7 @@ def test_equals_plain_out_of_place_distances(spark):
     table = metadata_table(spark, taught + untaught, "lang string, text string")
     profiles = {name: profile([t for own, t in taught if own == name]) for name, _ in taught}
     texts = [prose(rng, rng.randint(1, 40), own) for own in [*LANGUAGES.values()] * 10]
-    rows = list(enumerate([*ODD_TEXTS, *texts, " ".join(texts[:2])]))
+    rows = list(enumerate([*ODD_TEXTS, *texts, " ".join(texts[:2]), prose(rng, 120_000)]))
     learned = language.learn_profiles(table, SIZE)
     identified = language.identify_languages(documents(spark, rows), learned)
     found = by_id(identified, "lang_pred", "score")

@@ -6,6 +6,7 @@ categorization", 1994). N-grams are taken from lower-cased runs of letters with
 side.
 """
 
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmere.llm.arrays import find, ranges, runs
-from voltmere.llm.frames import annotate, text_blocks, text_bytes
+from voltmere.llm.arrays import bundles, find, ranges, runs
+from voltmere.llm.frames import BLOCK_BYTES, annotate, text_blocks, text_bytes
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -26,6 +27,8 @@ MAX_LANGUAGES = 2_000
 GRAM_BASE = 1_000_003
 GRAM_BITS = 44
 _GRAM_MASK = (1 << GRAM_BITS) - 1
+# No n-gram crosses white space, so a long text can be counted in parts that end there.
+_PART = re.compile(rb".{0,%d}\S*" % BLOCK_BYTES, re.DOTALL)
 
 
 class LanguageProfiles:
@@ -95,11 +98,22 @@ def _letters() -> np.ndarray:
 
 def _count_grams(texts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """Group, n-gram and count over the texts of each group, in order of group and n-gram."""
+    parts = [(group, part) for group, text in zip(groups, texts) for part in _PART.findall(text)]
+    blocks = bundles(parts, 2 * BLOCK_BYTES, lambda part: len(part[1]))
+    keys, counts = map(np.concatenate, zip(*(_count_keys(*zip(*block)) for block in blocks)))
+    order = np.argsort(keys, kind="stable")
+    firsts, _ = runs(keys[order])
+    keys = keys[order[firsts]]
+    return keys >> GRAM_BITS, keys & _GRAM_MASK, np.add.reduceat(counts[order], firsts)
+
+
+def _count_keys(groups: Sequence[int], texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of group and n-gram as one number, and its count."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
     letter = _letters()[codes]
     codes = np.where(letter, codes, ord(" "))
-    group = np.repeat(groups.astype(np.int64) << GRAM_BITS, [len(text) for text in padded])
+    group = np.repeat(np.array(groups, np.int64) << GRAM_BITS, [len(text) for text in padded])
     keys, grams, inner = [(group | codes)[letter]], codes, np.ones(len(codes) - 1, bool)
     for extra in range(1, LONGEST_GRAM):
         grams = (grams[:-1] * GRAM_BASE + codes[extra:]) & _GRAM_MASK
@@ -108,7 +122,7 @@ def _count_grams(texts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, ..
         inner = inner[:-1] & letter[extra:-1]
     keys = np.sort(np.concatenate(keys))
     firsts, counts = runs(keys)
-    return keys[firsts] >> GRAM_BITS, keys[firsts] & _GRAM_MASK, counts
+    return keys[firsts], counts
 
 
 def _profiles(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
