@@ -16,7 +16,7 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # Punctuation beyond ASCII (Latin-1, general, ideographic, full-width), then kana and ideographs.
 _WIDE_CHARACTER = re.compile(
-    r"([\u0080-\u00bf\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff1f])|[\u3040-\u9fff]"
+    r"[\u0080-\u00bf\u2000-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff1f\u3040-\u9fff]"
 )
 _ASCII_MARKS = {
     **dict.fromkeys("‘’", "'"),
@@ -39,7 +39,7 @@ def fold(text: bytes) -> bytes:
 
 
 def _narrowed(match: re.Match) -> str:
-    return _ASCII_MARKS.get(match[0], " ") if match[1] else f" {match[0]} "
+    return f" {match[0]} " if match[0].isalnum() else _ASCII_MARKS.get(match[0], " ")
 
 
 def eight_bytes(data: bytes) -> np.ndarray:
