@@ -28,7 +28,7 @@ from voltmere.llm.frames import (
     unused_name,
     with_fields,
 )
-from voltmere.llm.linking import linked_groups
+from voltmere.llm.linking import PIVOT_GROWTH, linked_groups
 from voltmere.llm.overlap import Overlap
 from voltmere.llm.words import NOT_ALPHANUMERIC, Words, alphabet, fold
 
@@ -105,7 +105,7 @@ def remove_repeated_lines(
         return found.groupBy("node").agg(F.any_value(item).alias("item"))
 
     members = lines.select(F.explode(_blocks(F.col("simhash"))).alias("bucket"), "node")
-    overlap = Overlap(_word_hashes, partial(_suffices, min_percent), within=("bucket",))
+    overlap = Overlap(_word_hashes, partial(_suffices, min_percent), ("bucket",), PIVOT_GROWTH)
     groups = linked_groups(members, fetch, partial(_verify, min_percent, max_bits), overlap)
     name = unused_name(docs, "staying")
     staying = _group_firsts(lines, groups).groupBy("order", "variant")

@@ -28,12 +28,14 @@ class Overlap:
     ``features`` gives the hashes of some texts' features, and how many each text has. ``suffices``
     says whether so many common features could do for texts of two sizes; it must get no harder with
     more in common or with smaller texts. Features that are common everywhere are better counted
-    ``within`` each bucket.
+    ``within`` each bucket. Counting is skipped in buckets with fewer than ``min_outsiders`` outside
+    their largest group, where comparing bitmaps is cheaper.
     """
 
     features: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     suffices: Callable[[Column, Column, Column], Column]
     within: tuple[str, ...] = ()
+    min_outsiders: int = 1
 
     def narrow(self, members: DataFrame, items: DataFrame) -> DataFrame:
         """The members that could still be linked with another component, each with its ``sketch``.
@@ -43,6 +45,23 @@ class Overlap:
         """
         texts = items.join(members.select("node").distinct(), "node").select("node", "item.text")
         described = stored(annotate(texts, self._describe, _DESCRIPTION).drop("text"), "features")
+        columns = "bucket", "node", F.struct("count", "size", "bitmap").alias("sketch")
+        is_counted = F.col("outsiders") >= self.min_outsiders
+        uncounted = members.where(~is_counted).join(described, "node")
+        sketched = uncounted.withColumn("count", F.col("size")).select(*columns)
+        if members.where(is_counted).isEmpty():
+            return sketched
+        return sketched.union(self._hopeful(members.where(is_counted), described).select(*columns))
+
+    def admits(self, left: Column, right: Column) -> Column:
+        """Whether the texts of two sketches, from different components, could be similar."""
+        sizes = left["size"], right["size"]
+        by_bitmaps = (sum(sizes) - _differing_bits(left["bitmap"], right["bitmap"])) / 2
+        by_counts = F.least(left["count"], right["count"])
+        return self.suffices(by_counts, *sizes) & self.suffices(by_bitmaps, *sizes)
+
+    def _hopeful(self, members: DataFrame, described: DataFrame) -> DataFrame:
+        """Members whose ``count`` of features in other components could do for their bucket."""
         owner, feature = [*self.within, "node"], [*self.within, "feature"]
         held = members.select(*owner, "component").distinct().join(described, "node")
         held = held.select(*owner, "component", F.explode("features").alias("feature"))
@@ -53,18 +72,8 @@ class Overlap:
         hopeful = counted.where(self.suffices(shared, size, shared)).drop("features")
         candidates = members.select("bucket", "node").join(stored(hopeful, "hopeful"), owner)
         smallest = stored(candidates.groupBy("bucket").agg(F.min(size).alias("least")), "buckets")
-        return (
-            candidates.join(smallest, "bucket")
-            .where(self.suffices(shared, size, F.greatest("least", shared)))
-            .select("bucket", "node", F.struct("count", "size", "bitmap").alias("sketch"))
-        )
-
-    def admits(self, left: Column, right: Column) -> Column:
-        """Whether the texts of two sketches, from different components, could be similar."""
-        sizes = left["size"], right["size"]
-        by_bitmaps = (sum(sizes) - _differing_bits(left["bitmap"], right["bitmap"])) / 2
-        by_counts = F.least(left["count"], right["count"])
-        return self.suffices(by_counts, *sizes) & self.suffices(by_bitmaps, *sizes)
+        compared = candidates.join(smallest, "bucket")
+        return compared.where(self.suffices(shared, size, F.greatest("least", shared)))
 
     def _describe(self, texts: list[bytes]) -> tuple[pa.ListArray, np.ndarray, pa.ListArray]:
         hashes, sizes = self.features(texts)
