@@ -53,6 +53,8 @@ def test_round_trip_of_odd_texts(spark, library, vocabulary):
     decoded = bpe.decode_tokens(bpe.encode_texts(documents(spark, rows), vocabulary), vocabulary)
     expected = {doc_id: (library.encode(text or "").ids, text or "") for doc_id, text in rows}
     assert by_id(decoded, "token_ids", "decoded") == expected
+    at_once = bpe.encode_and_decode(documents(spark, rows), vocabulary)
+    assert by_id(at_once, "token_ids", "decoded") == expected
 
 
 def test_decoding_ids_that_no_text_gives(spark, library, vocabulary):

@@ -96,6 +96,11 @@ class Vocabulary:
         lengths = sequences.value_lengths().fill_null(0).to_numpy()
         return pc.binary_join(lists(spelled, lengths), b"")
 
+    def round_trip(self, texts: list[bytes]) -> tuple[pa.ListArray, pa.Array]:
+        """The ids of each text, and the text that they decode to."""
+        (ids,) = self.encode(texts)
+        return ids, self.decode(ids).cast(pa.string())
+
     def _encode_text(self, text: str) -> bytes:
         encoded = []
         for stretch in self._added_tokens.split(text):
@@ -171,6 +176,11 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(data.cast("string")))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and then ``decode_tokens``, with one Python worker per task and not two."""
+    return annotate(docs, vocabulary.round_trip, "token_ids array<int>, decoded string")
+
+
 def _require_plain_byte_level(description: dict) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
