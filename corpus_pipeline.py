@@ -70,7 +70,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """
     ship_library(spark)
     vocabulary = default_vocabulary()
-    decoded = bpe.decode_tokens(bpe.encode_texts(_wrapped(docs), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(_wrapped(docs), vocabulary)
     row = (
         F.col("row")
         .withField("token_ids", F.col("token_ids"))
