@@ -3,16 +3,18 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from voltmere.llm.arrays import bundles
-from voltmere.workspace import materialize
+from voltmere.workspace import materialize, ship_library
 
 # Texts are worked on in blocks of about this size, whose arrays stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
+BATCH_BYTES = 8 * BLOCK_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 128
 _LAST_ID = (1 << 63) - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -20,6 +22,17 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Describe = Callable[[list[bytes]], Sequence]
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and limit Arrow batches to ``BATCH_BYTES`` unless the session has a limit.
+
+    Spark's default lets ten thousand whole documents travel to Python together. Both sides hold
+    several copies of a batch outside the heap, and their allocators keep that memory afterwards.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_bytes() -> Column:
     """The UTF-8 bytes of ``text``; none for null."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))

@@ -23,9 +23,8 @@ from voltmere.llm import (
     sharding,
     toxicity,
 )
-from voltmere.llm.frames import text_bytes
+from voltmere.llm.frames import prepare_session, text_bytes
 from voltmere.sources.tables import read_table
-from voltmere.workspace import ship_library
 
 SHARDS = 16
 QUERY_EVERY = 50
@@ -146,7 +145,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    ship_library(spark)
+    prepare_session(spark)
     return read_table(spark, data_dir, name)
 
 
