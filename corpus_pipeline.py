@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.llm import bpe, decontamination, language, lines, minhash
-from voltmere.llm.frames import stored
+from voltmere.llm.frames import prepare_session, stored
 from voltmere.llm.queries import LANGUAGE_FOLD, default_vocabulary, held_out
 from voltmere.sources.tables import read_table
-from voltmere.workspace import ship_library
 
 # A text with a lower score has hardly an n-gram in common with any language that was learned.
 MIN_LANGUAGE_SCORE = 0.1
@@ -23,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Profiles are learned from the documents' own ``lang``. A null ``lang`` teaches nothing, but the
     document is judged like any other; if no document teaches anything, none stays.
     """
-    ship_library(spark)
+    prepare_session(spark)
     profiles = language.learn_profiles(docs.where(~held_out(*LANGUAGE_FOLD)))
     identified = language.identify_languages(_wrapped(docs), profiles)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
@@ -35,7 +34,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its lines goes. One that loses none, such as a null or empty one,
     stays exactly as it is. Repeated rows are treated alike.
     """
-    ship_library(spark)
+    prepare_session(spark)
     cleaned = lines.remove_repeated_lines(_wrapped(docs))
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -51,13 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts are in no group, and stay.
     """
-    ship_library(spark)
+    prepare_session(spark)
     return minhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more quotes the benchmark. Null texts stay."""
-    ship_library(spark)
+    prepare_session(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     marked = decontamination.mark_contamination(_wrapped(docs), benchmark)
     return marked.where(~F.col("contaminated")).select("row.*")
@@ -68,7 +67,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Every row is encoded, a null text as an empty one.
     """
-    ship_library(spark)
+    prepare_session(spark)
     vocabulary = default_vocabulary()
     decoded = bpe.encode_and_decode(_wrapped(docs), vocabulary)
     row = (
