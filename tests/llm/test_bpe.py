@@ -3,9 +3,11 @@
 import json
 import os
 import random
+import sys
 from pathlib import Path
 
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -40,6 +42,19 @@ def test_any_text_gets_the_ids_that_merging_gives(library, vocabulary, text):
     assert vocabulary.encode([text.encode()])[0].to_pylist() == [library.encode(text).ids]
 
 
+def test_every_letter_and_number_is_split_as_the_library_splits_it(library):
+    known = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    for first in range(0, len(known), 1000):
+        text = "".join(f"a{character}1{character}!" for character in known[first : first + 1000])
+        places = [place for _, place in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert bpe.split_pieces(text) == [text[start:stop] for start, stop in places]
+
+
+def test_a_newly_assigned_letter_takes_the_apostrophe_from_a_contraction(library, vocabulary):
+    text = "it\U000323b0's \u088f'll"
+    assert vocabulary.encode([text.encode()])[0].to_pylist() == [library.encode(text).ids]
+
+
 def test_tokens_glued_together_are_split_as_merging_splits_them(library, vocabulary):
     rng = random.Random(1)
     texts = [library.decode(rng.choices(range(50_000), k=6)).replace(" ", "") for _ in range(3000)]

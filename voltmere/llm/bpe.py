@@ -8,9 +8,11 @@ and the ids are read off backwards from the end. No merge is ever carried out.
 
 import json
 import math
+import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property, lru_cache
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -28,6 +30,15 @@ from voltmere.llm.frames import annotate
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# Letters and numbers assigned after Unicode 16. To the tokenizers library they are still neither.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
+    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 # A task remembers the answers for so many recent pieces, and for as many pairs of tokens.
 REMEMBERED = 1 << 18
 
@@ -35,6 +46,18 @@ REMEMBERED = 1 << 18
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _ESCAPED = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256))
 
+_NEWER_CLASS = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS)
+_NEWER = re.compile(rf"[^\x00-\xff](?<=[{_NEWER_CLASS}])")
+
+
+def split_pieces(text: str) -> list[str]:
+    """The ``PIECES`` of a text, with ``NEWER_CODE_POINTS`` taken as symbols."""
+    masked, changed = _NEWER.subn("\N{REPLACEMENT CHARACTER}", text)
+    pieces = PIECES.findall(masked, concurrent=False)
+    if not changed:
+        return pieces
+    return [text[start:stop] for start, stop in pairwise(accumulate(map(len, pieces), initial=0))]
+
 
 class Vocabulary:
     """The tokens and merges of a byte-level BPE tokenizer in the ``tokenizer.json`` format."""
@@ -107,8 +130,7 @@ class Vocabulary:
             if stretch in self.added:
                 encoded.append(array("i", [self.added[stretch]]).tobytes())
             else:
-                pieces = PIECES.findall(stretch, concurrent=False)
-                encoded.extend(map(self._remembered_pieces, pieces))
+                encoded.extend(map(self._remembered_pieces, split_pieces(stretch)))
         return b"".join(encoded)
 
     def _encode_piece(self, piece: str) -> bytes:
