@@ -71,7 +71,8 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     company = F.sum("size").over(Window.partitionBy("node"))
     pivots = shared.withColumn("company", company).groupBy("bucket")
     pivots = pivots.agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("pivot"))
-    return shared.join(stored(pivots, "buckets"), "bucket", "left")
+    # A later count by bucket would reuse this join's partitioning, and keep a large bucket whole.
+    return stored(shared.join(stored(pivots, "buckets"), "bucket", "left"), "members")
 
 
 def _divided_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
