@@ -134,9 +134,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE tokens, and the text that they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode_texts(_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    decoded = bpe.encode_and_decode(_table(spark, data_dir, "documents"), default_vocabulary())
+    return decoded.select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _list_digest("token_ids").alias("ids_sha256"),
