@@ -3,16 +3,14 @@
 import random
 from itertools import combinations
 
-import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
 from voltmere.llm import lines
-from voltmere.llm.arrays import mix
 from voltmere.llm.edits import edit_distance, within_edits
-from voltmere.llm.words import WHITE_SPACE, Words, alphabet
 
 
 @given(st.text("abé", max_size=130), st.text("abé", max_size=130))
@@ -29,33 +27,19 @@ def test_a_very_long_line_is_compared_quickly():
     assert within_edits(line.split(), changed, 1000)
 
 
-def simhash_bits(form: tuple[bytes, ...]) -> np.ndarray:
-    """The majority of each block's voters on each bit, counted one bit at a time."""
-    draws, bits = np.unique(Words(form, alphabet(WHITE_SPACE)).hashes() >> 32), []
-    for _ in range(lines.BLOCKS):
-        draws = mix(draws)
-        ordered = np.sort(draws >> 32)
-        ballots = mix(ordered[: max(lines.MIN_VOTERS, (ordered < 2**31).sum())])
-        for votes in (ballots >> bit & 1 for bit in range(lines.BLOCK_BITS)):
-            bits.append(votes[0] == 1 if votes.mean() == 0.5 else votes.mean() > 0.5)
-    return np.array(bits)
-
-
 def without_repeated_lines(rows: list[tuple]) -> dict:
     firsts, split = {}, {i: (text or "").split("\n") for i, text in sorted(rows)}
     for doc_id, own in split.items():
         for number, line in enumerate(own):
             firsts.setdefault(lines.normal_form(line.encode()), (doc_id, number))
-    bits = {form: simhash_bits(form) for form in firsts if form}
+    forms = [form for form in firsts if form]
     links = [
         (firsts[a], firsts[b])
-        for a, b in combinations(bits, 2)
-        if (bits[a] != bits[b]).sum() <= lines.MAX_BITS
-        and (bits[a] == bits[b]).reshape(-1, lines.BLOCK_BITS).all(axis=1).any()
-        and 5 * edit_distance(a, b) <= max(len(a), len(b))
+        for a, b in combinations(forms, 2)
+        if 5 * edit_distance(a, b) <= max(len(a), len(b))
     ]
-    staying = set(plain.components(map(firsts.get, bits), links).values())
-    assert len(staying) < len(bits) - 20
+    staying = set(plain.components(map(firsts.get, forms), links).values())
+    assert len(staying) < len(forms) - 20
     return {
         doc_id: text
         and "\n".join(
@@ -102,8 +86,18 @@ def test_most_lines_with_one_changed_word_are_found(spark):
     assert removed[0] == 0 and removed[1] > 0.85 * len(originals)
 
 
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_every_line_within_the_edit_similarity_is_found(spark, percent):
+    rng = random.Random(percent)
+    # Made-up lines, and copies of them in which words are replaced on purpose.
+    originals = [prose(rng, words) for words in (20, 40, 100) * 100]
+    copies = [edited(rng, line, len(line.split()) * (100 - percent) // 100) for line in originals]
+    rows = enumerate(["\n".join(originals), "\n".join(copies)])
+    assert by_id(lines.remove_repeated_lines(documents(spark, rows)), "n_removed") == {0: 0, 1: 300}
+
+
 def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, pairs_tested):
     rows = [(n, f"This entry was posted by u{n} in f{n} under the tag t{n}") for n in range(4000)]
     cleaned = lines.remove_repeated_lines(documents(spark, rows))
     assert set(by_id(cleaned, "n_removed").values()) == {0}
-    assert 1000 < sum(pairs_tested) < lines.BLOCKS * len(rows)
+    assert 1000 < sum(pairs_tested) < 8 * len(rows)

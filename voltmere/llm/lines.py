@@ -1,22 +1,16 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line's normal form is its lower-cased words, without punctuation. Its SimHash is a vote of its
-distinct words on each of 256 bits. The bits are cut into eight blocks, so lines that differ in
-fewer than eight bits must agree in a whole block (Manku, Jain and Das Sarma, "Detecting
-near-duplicates for web crawling", 2007).
-
-Lines are short, and one changed word would flip a bit in every block. So the projections are
-sparse: a word votes in about half of the blocks, chosen by its hash, and leaves the rest untouched.
+A line's normal form is its lower-cased words, without punctuation. Lines that share one of their
+``blocks`` are candidates, which leaves out no similar pair, and their edit distance decides.
 """
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.llm.arrays import GOLDEN, changes, lists, mix, offsets, owners, ranges, runs
+from voltmere.llm.blocks import shared_blocks, word_hashes
 from voltmere.llm.components import with_component
 from voltmere.llm.edits import within_edits
 from voltmere.llm.frames import (
@@ -30,20 +24,10 @@ from voltmere.llm.frames import (
 )
 from voltmere.llm.linking import PIVOT_GROWTH, linked_groups
 from voltmere.llm.overlap import Overlap
-from voltmere.llm.words import NOT_ALPHANUMERIC, Words, alphabet, fold
-
-BLOCKS = 8
-BLOCK_BITS = 32
-MAX_BITS = 64
-# At least so many of a line's words vote in each block, or common words alone could decide it.
-MIN_VOTERS = 5
+from voltmere.llm.words import NOT_ALPHANUMERIC, alphabet, fold
 
 _ALPHABET = alphabet(NOT_ALPHANUMERIC)
-_HASH_LONGS = BLOCKS * BLOCK_BITS // 64
-_LOW_HALF = np.uint64(0xFFFFFFFF)
-_LOW_BIT_OF_EACH_BYTE = np.uint32(0x01010101)
-_VOTES_PER_BYTE = 255
-_LINES = "lines array<struct<number long, high long, low long, simhash array<long>>>"
+_LINES = "lines array<struct<number long, size long, text binary>>"
 _CLEANED = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "n_removed": pa.int64()})
 
 
@@ -52,31 +36,18 @@ def normal_form(line: bytes) -> tuple[bytes, ...]:
     return tuple(fold(line).translate(_ALPHABET).split())
 
 
-def describe_lines(texts: list[bytes]) -> tuple[pa.ListArray]:
-    """For each line with words: its number, 128 bits for its normal form, and its SimHash."""
-    split = [fold(text).split(b"\n") for text in texts]
-    words = Words([line for own in split for line in own], _ALPHABET)
-    line_counts, worded = np.array([len(own) for own in split]), words.counts > 0
-    hashes, counts = words.hashes(), words.counts[worded]
-    placed = mix(hashes + ranges(0, counts).view(np.uint64) * GOLDEN)
-    high, low = (np.add.reduceat(half, offsets(counts)[:-1]) for half in (placed, mix(placed)))
-    simhashes = lists(_simhashes(hashes, counts).ravel(), [_HASH_LONGS] * len(counts))
-    lines = pa.StructArray.from_arrays(
-        [ranges(0, line_counts)[worded], high.view(np.int64), low.view(np.int64), simhashes],
-        ["number", "high", "low", "simhash"],
-    )
-    return (lists(lines, np.bincount(owners(line_counts)[worded], minlength=len(texts))),)
+def describe_lines(texts: list[bytes]) -> tuple[list[list[tuple]]]:
+    """For each line with words: its number, how many words it has, and its normal form."""
+    forms = (enumerate(map(normal_form, text.split(b"\n"))) for text in texts)
+    return ([[(i, len(form), b" ".join(form)) for i, form in own if form] for own in forms],)
 
 
-def remove_repeated_lines(
-    docs: DataFrame, min_percent: int = 80, max_bits: int = MAX_BITS
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Take repeated lines out of ``text``, and add ``n_lines`` (with words) and ``n_removed``.
 
-    Two lines are linked if their SimHashes agree in a block and differ in at most ``max_bits``,
-    and their normal forms have an edit similarity (1 - words edited / longer length) of at least
-    ``min_percent``. Equal normal forms always are. Of each connected group, only the occurrence
-    with the smallest id and line number stays.
+    Two lines are linked whenever their normal forms have an edit similarity (1 - words edited /
+    longer length) of at least ``min_percent``. Of each connected group, only the occurrence with
+    the smallest id and line number stays.
 
     Lines end at line feeds. Those without words always stay, so null and empty texts are returned
     as they are. Repeated rows are one document and get the same result; different texts under one
@@ -88,25 +59,12 @@ def remove_repeated_lines(
         "order", "variant", F.inline("lines")
     )
     lines = stored(
-        occurrences.groupBy("high", "low")
-        .agg(
-            F.min(F.struct("order", "variant", "number")).alias("first"),
-            F.any_value("simhash").alias("simhash"),
-        )
+        occurrences.groupBy("text", "size")
+        .agg(F.min(F.struct("order", "variant", "number")).alias("first"))
         .withColumn("node", F.monotonically_increasing_id()),
         "lines",
     )
-
-    def fetch(wanted: DataFrame) -> DataFrame:
-        places = lines.join(wanted, "node").select("node", "simhash", "first.*")
-        split = F.posexplode(F.split("text", "\n")).alias("number", "line")
-        found = texts.select("order", "variant", split).join(places, ["order", "variant", "number"])
-        item = F.struct("simhash", F.col("line").cast("binary").alias("text"))
-        return found.groupBy("node").agg(F.any_value(item).alias("item"))
-
-    members = lines.select(F.explode(_blocks(F.col("simhash"))).alias("bucket"), "node")
-    overlap = Overlap(_word_hashes, partial(_suffices, min_percent), ("bucket",), PIVOT_GROWTH)
-    groups = linked_groups(members, fetch, partial(_verify, min_percent, max_bits), overlap)
+    groups = _similar_groups(lines, min_percent)
     name = unused_name(docs, "staying")
     staying = _group_firsts(lines, groups).groupBy("order", "variant")
     numbered = attach(docs, staying.agg(F.collect_list("number").alias(name)), **document_keys())
@@ -116,66 +74,28 @@ def remove_repeated_lines(
     return rebuilt.withColumn("text", F.col("text").cast("string"))
 
 
-def _simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One row of longs per line, from the hashes of the lines' words."""
-    keys = np.sort(owners(counts).view(np.uint64) << 32 | hashes >> 32)
-    keys = keys[changes(keys)]
-    line, draws = keys & ~_LOW_HALF, keys & _LOW_HALF
-    firsts, distinct = runs(line)
-    always_votes = ranges(0, distinct) < MIN_VOTERS
-    blocks = np.empty((len(counts), BLOCKS), "<u4")
-    for block in range(BLOCKS):
-        draws = mix(draws)
-        ordered = np.sort(line | draws >> 32) & _LOW_HALF
-        voting = np.flatnonzero(always_votes | (ordered <= _LOW_HALF // 2))
-        voters = np.diff(np.searchsorted(voting, firsts), append=len(voting))
-        blocks[:, block] = _majority(mix(ordered.take(voting)).astype("<u4"), voters)
-    return blocks.view("<i8")
-
-
-def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """Each bit as most of a line's ballots have it; its first ballot breaks a tie."""
-    # Four bits are counted at once, each in a byte of its own, so long lines are counted in parts.
-    parts, starts = -(-voters // _VOTES_PER_BYTE), offsets(voters)[:-1]
-    firsts = np.repeat(starts, parts) + _VOTES_PER_BYTE * ranges(0, parts)
-    lanes = ballots >> np.arange(8, dtype=np.uint32)[:, None] & _LOW_BIT_OF_EACH_BYTE
-
-    def by_bit(packed: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(packed.T).view(np.uint8)
-
-    part_votes = by_bit(np.add.reduceat(lanes, firsts, axis=1, dtype=np.uint32))
-    is_first = ranges(0, parts) == 0
-    votes = part_votes[is_first].astype(np.int32)
-    np.add.at(votes, owners(parts - 1), part_votes[~is_first])
-    won = 2 * votes + by_bit(lanes[:, starts]) > voters[:, None]
-    return np.bitwise_or.reduce(won.view("<u4") << np.arange(8, dtype=np.uint32), axis=1)
-
-
-def _blocks(simhash: Column) -> Column:
-    """The blocks of a SimHash, each marked with its place."""
-    blocks = (
-        F.shiftrightunsigned(simhash[first // 64], first % 64).bitwiseAND((1 << BLOCK_BITS) - 1)
-        + (first << BLOCK_BITS)
-        for first in range(0, BLOCKS * BLOCK_BITS, BLOCK_BITS)
-    )
-    return F.array(*blocks)
+def _similar_groups(lines: DataFrame, min_percent: int) -> DataFrame:
+    def fetch(wanted: DataFrame) -> DataFrame:
+        return lines.join(wanted, "node").select("node", F.struct("text").alias("item"))
+
+    members = shared_blocks(lines, min_percent)
+    overlap = Overlap(word_hashes, partial(_suffices, min_percent), ("bucket",), PIVOT_GROWTH)
+    return linked_groups(members, fetch, partial(_verify, min_percent), overlap)
 
 
-def _verify(min_percent: int, max_bits: int, pairs: DataFrame) -> DataFrame:
-    def similar(left: tuple, right: tuple) -> bool:
-        return within_edits(left, right, max(len(left), len(right)) * (100 - min_percent) // 100)
+def _verify(min_percent: int, pairs: DataFrame) -> DataFrame:
+    def similar(*forms: list[bytes]) -> bool:
+        shorter, longer = sorted(forms, key=len)
+        limit = len(longer) * (100 - min_percent) // 100
+        lacking = len(longer) - sum(map(set(shorter).__contains__, longer))
+        return lacking <= limit and within_edits(shorter, longer, limit)
 
     @F.arrow_udf("boolean")
     def linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        forms = ((normal_form(line.as_py()) for line in side) for side in (lefts, rights))
+        forms = ((line.as_py().split() for line in side) for side in (lefts, rights))
         return pa.array(list(map(similar, *forms)))
 
-    differing = sum(
-        F.bit_count(F.col("left.simhash")[i].bitwiseXOR(F.col("right.simhash")[i]))
-        for i in range(_HASH_LONGS)
-    )
-    close = pairs.where(differing <= max_bits)
-    return close.where(linked.asNondeterministic()("left.text", "right.text"))
+    return pairs.where(linked.asNondeterministic()("left.text", "right.text"))
 
 
 def _suffices(min_percent: int, common_words: Column, *lengths: Column) -> Column:
@@ -183,11 +103,6 @@ def _suffices(min_percent: int, common_words: Column, *lengths: Column) -> Colum
     return 100 * common_words >= min_percent * F.greatest(*lengths)
 
 
-def _word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words = Words([fold(line) for line in lines], _ALPHABET)
-    return words.hashes(), words.counts
-
-
 def _group_firsts(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """The first occurrence of every group. Only lines that have a link are compared for it."""
     linked = groups.select(F.explode(F.array("node", "component")).alias("node")).distinct()
