@@ -27,17 +27,19 @@ def test_a_very_long_line_is_compared_quickly():
     assert within_edits(line.split(), changed, 1000)
 
 
+def similar(a: tuple[bytes, ...], b: tuple[bytes, ...]) -> bool:
+    if max(len(a), len(b)) < 5:
+        a, b = b" ".join(a).decode(), b" ".join(b).decode()
+    return 5 * edit_distance(a, b) <= max(len(a), len(b))
+
+
 def without_repeated_lines(rows: list[tuple]) -> dict:
     firsts, split = {}, {i: (text or "").split("\n") for i, text in sorted(rows)}
     for doc_id, own in split.items():
         for number, line in enumerate(own):
             firsts.setdefault(lines.normal_form(line.encode()), (doc_id, number))
     forms = [form for form in firsts if form]
-    links = [
-        (firsts[a], firsts[b])
-        for a, b in combinations(forms, 2)
-        if 5 * edit_distance(a, b) <= max(len(a), len(b))
-    ]
+    links = [(firsts[a], firsts[b]) for a, b in combinations(forms, 2) if similar(a, b)]
     staying = set(plain.components(map(firsts.get, forms), links).values())
     assert len(staying) < len(forms) - 20
     return {
@@ -96,6 +98,22 @@ def test_every_line_within_the_edit_similarity_is_found(spark, percent):
     assert by_id(lines.remove_repeated_lines(documents(spark, rows)), "n_removed") == {0: 0, 1: 300}
 
 
+def test_lines_under_five_words_are_compared_by_characters(spark):
+    # Made-up lines, some misspelled on purpose, with how many of each text's must go.
+    removed = {
+        "Copyright 2023 Acme Corp\nCopyright 2024 Acme Corp": 1,
+        "Unsubscribe\nUnsubscribed": 1,
+        "Sign up today\nSignup today": 1,
+        "привет\nпривед": 1,
+        "read the whole story here\nread the whole storm\nread the whole story": 2,
+        "дома\nдама\n𐐨𐐩𐐪𐐫\n𐐨𐐩𐐪𐐬": 0,
+        "back to top\nback to index": 0,
+        "hello\nh e l l o": 0,
+    }
+    cleaned = lines.remove_repeated_lines(documents(spark, enumerate(removed)))
+    assert by_id(cleaned, "n_removed") == dict(enumerate(removed.values()))
+
+
 def test_lines_of_one_template_are_not_compared_pair_by_pair(spark, pairs_tested):
     rows = [(n, f"This entry was posted by u{n} in f{n} under the tag t{n}") for n in range(4000)]
     cleaned = lines.remove_repeated_lines(documents(spark, rows))

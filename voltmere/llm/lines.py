@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltmere.llm.blocks import shared_blocks, word_hashes
-from voltmere.llm.components import with_component
+from voltmere.llm.components import connected_components, with_component
 from voltmere.llm.edits import within_edits
 from voltmere.llm.frames import (
     annotate,
@@ -46,8 +46,9 @@ def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Take repeated lines out of ``text``, and add ``n_lines`` (with words) and ``n_removed``.
 
     Two lines are linked whenever their normal forms have an edit similarity (1 - words edited /
-    longer length) of at least ``min_percent``. Of each connected group, only the occurrence with
-    the smallest id and line number stays.
+    longer length) of at least ``min_percent``. Two lines that are both too short for that to allow
+    an edit (under five words at 80%) are measured in characters instead. Of each connected group,
+    only the occurrence with the smallest id and line number stays.
 
     Lines end at line feeds. Those without words always stay, so null and empty texts are returned
     as they are. Repeated rows are one document and get the same result; different texts under one
@@ -75,12 +76,30 @@ def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
 
 
 def _similar_groups(lines: DataFrame, min_percent: int) -> DataFrame:
+    """A short line takes part twice: as it is, and under a negative node with letters for words."""
+    words = lines.select("node", "text", "size")
+    short = words.where((F.col("size") * (100 - min_percent)).between(1, 99))
+    forms = words.union(stored(_spelled(short), "spelled"))
+
     def fetch(wanted: DataFrame) -> DataFrame:
-        return lines.join(wanted, "node").select("node", F.struct("text").alias("item"))
+        item = F.struct("text", (F.col("node") < 0).alias("is_spelled"))
+        return forms.join(wanted, "node").select("node", item.alias("item"))
 
-    members = shared_blocks(lines, min_percent)
+    members = shared_blocks(forms, min_percent)
     overlap = Overlap(word_hashes, partial(_suffices, min_percent), ("bucket",), PIVOT_GROWTH)
-    return linked_groups(members, fetch, partial(_verify, min_percent), overlap)
+    groups = linked_groups(members, fetch, partial(_verify, min_percent), overlap)
+    ends = (F.greatest(end, F.bitwise_not(end)).alias(end) for end in groups.columns)
+    return connected_components(groups.select(*ends))
+
+
+def _spelled(lines: DataFrame) -> DataFrame:
+    """Every character as a word. A space becomes an underscore, which no normal form has."""
+    characters = F.split(F.translate(F.col("text").cast("string"), " ", "_"), "")
+    return lines.select(
+        F.bitwise_not("node").alias("node"),
+        F.array_join(characters, " ").cast("binary").alias("text"),
+        F.size(characters).cast("long").alias("size"),
+    )
 
 
 def _verify(min_percent: int, pairs: DataFrame) -> DataFrame:
@@ -95,7 +114,8 @@ def _verify(min_percent: int, pairs: DataFrame) -> DataFrame:
         forms = ((line.as_py().split() for line in side) for side in (lefts, rights))
         return pa.array(list(map(similar, *forms)))
 
-    return pairs.where(linked.asNondeterministic()("left.text", "right.text"))
+    comparable = pairs.where(F.col("left.is_spelled") == F.col("right.is_spelled"))
+    return comparable.where(linked.asNondeterministic()("left.text", "right.text"))
 
 
 def _suffices(min_percent: int, common_words: Column, *lengths: Column) -> Column:
