@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltmere.llm import bpe, decontamination, language, lines, minhash
 from voltmere.llm.frames import prepare_session, stored
-from voltmere.llm.queries import LANGUAGE_FOLD, default_vocabulary, held_out
+from voltmere.llm.queries import default_vocabulary
 from voltmere.sources.tables import read_table
 
 # A text with a lower score has hardly an n-gram in common with any language that was learned.
@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     document is judged like any other; if no document teaches anything, none stays.
     """
     prepare_session(spark)
-    profiles = language.learn_profiles(docs.where(~held_out(*LANGUAGE_FOLD)))
+    profiles = language.learn_profiles(docs)
     identified = language.identify_languages(_wrapped(docs), profiles)
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("row.*")
 

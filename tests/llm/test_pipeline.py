@@ -40,6 +40,14 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert by_id(decoded, "decoded", "n_chars", "round_trip") == expected
 
 
+def test_a_language_with_one_document_is_known_whatever_its_id(spark, tmp_path):
+    # Made-up languages, each of which has a letter of its own.
+    rows = [(doc_id, chr(ord("а") + doc_id) * 20, f"lang{doc_id}", 20) for doc_id in range(12)]
+    docs = metadata_table(spark, rows, DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == rows
+
+
 @pytest.mark.parametrize(
     ("report", "folds", "fold"),
     [
