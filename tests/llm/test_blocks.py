@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm import plain
 from tests.llm.corpus import edited, prose
-from voltmere.llm import blocks
+from voltmere.llm import blocks, sifting
 
 WORDS = st.text("abc", min_size=1, max_size=4)
 
@@ -35,3 +35,43 @@ def test_lines_meet_within_a_task_and_across_tasks(spark):
     members = blocks.shared_blocks(lines, 80).collect()
     buckets = {row.bucket for row in members if row.node == 0}
     assert {row.node for row in members if row.bucket in buckets} == set(range(12))
+
+
+def line_table(spark, texts: list[str]):
+    rows = [(node, text.encode(), len(text.split())) for node, text in enumerate(texts)]
+    dealt = spark.sparkContext.parallelize(rows, 2)
+    return spark.createDataFrame(dealt, "node long, text binary, size long")
+
+
+def numbered(stem: str, count: int) -> str:
+    """Made-up words that are all different."""
+    return " ".join(f"{stem}w{number}" for number in range(count))
+
+
+def test_near_copies_meet_once_and_a_common_phrase_makes_no_candidates(spark):
+    quoting = [f"{numbered(f'q{n}', 45)} {numbered('phrase', 8)}" for n in range(50)]
+    texts = [numbered("a", 200), *quoting, numbered("a", 199)]
+    members = blocks.shared_blocks(line_table(spark, texts), 80).collect()
+    assert sorted(row.node for row in members) == [0, 51]
+    assert len({row.bucket for row in members}) == 1
+
+
+def test_lines_meet_when_a_bundle_repeats_more_blocks_than_a_page_holds(spark):
+    texts = [numbered("a", 400_000), numbered("a", 399_000), numbered("b", 9), numbered("c", 9)]
+    members = blocks.shared_blocks(line_table(spark, texts), 95).collect()
+    buckets = {row.bucket for row in members if row.node == 0}
+    assert {row.node for row in members if row.bucket in buckets} == {0, 1}
+
+
+def test_sifting_parts_lines_that_only_share_a_passage(spark):
+    ends = [("a", 30), ("b", 30), ("c", 30), ("a", 18), ("b", 29)]
+    lines = line_table(spark, [f"{numbered('passage', 30)} {numbered(*end)}" for end in ends])
+    members, _ = sifting.sift_buckets(lines.selectExpr("7L AS bucket", "node"), lines, 80)
+    assert sorted(members.collect()) == [(0, 0), (0, 3), (1, 1), (1, 4)]
+
+
+def test_sifting_pairs_the_neighbours_in_a_chain_of_similar_lines(spark):
+    lines = line_table(spark, [numbered("a", size) for size in (40, 49, 60, 74)])
+    members, _ = sifting.sift_buckets(lines.selectExpr("7L AS bucket", "node"), lines, 80)
+    buckets = members.toPandas().groupby("bucket")["node"].apply(sorted)
+    assert sorted(buckets) == [[0, 1], [0, 1, 2, 3], [1, 2], [2, 3]]

@@ -3,8 +3,11 @@
 A line of n words has n overlapping blocks, those at its ends padded. An edit spoils no more blocks
 than a block has words, which bounds how many of them a similar line can lack. So if all lines rank
 their blocks alike and keep one more than that, two similar lines both keep the first block that
-they have in common (Xiao, Wang and Lin, "Ed-Join", 2008). Blocks of long words rank first, because
-they tend to be rare.
+they have in common (Xiao, Wang and Lin, "Ed-Join", 2008). Blocks that are rare in the corpus rank
+first, so that most lines keep only blocks that no other line has, and drop out.
+
+There are as many blocks as words, so they are shuffled in arrays rather than rows. A bundle of
+lines sends its blocks to the parts that count them, and gets back the ranks of those that repeat.
 """
 
 from collections.abc import Iterator
@@ -12,10 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.llm.arrays import bundles, changes, lists, mix, runs
+from voltmere.llm.arrays import bundles, changes, lists, mix, offsets, owners, ranges, runs
 from voltmere.llm.frames import stored, text_blocks
 from voltmere.llm.words import WHITE_SPACE, Words, alphabet
 
@@ -24,30 +28,46 @@ BLOCK_WORDS = 4
 _ALPHABET = alphabet(WHITE_SPACE)
 _MIN_PARTS = 1024
 _BLOCKS_PER_SORT = 1 << 19
-_PACKED = "route long, part long, keys array<int>, nodes array<long>"
+# A slot says who in a bundle holds a block. Its low bits travel with the block, the rest as a page.
+_SLOT_BITS = 16
+_SLOT_MASK = (1 << _SLOT_BITS) - 1
+# A line counts as so many more blocks, which keeps the lines of a bundle within one page.
+_LINE_WEIGHT = 16
+_NAME_BITS = 40
+_PACKED = "route long, bundle long, page long, keys binary, slots binary, layout array<array<long>>"
+_RANKED = "bundle long, page long, ranks binary, layout array<array<long>>"
+_LAYOUT = pa.list_(pa.list_(pa.int64()))
 
 
 def word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of some lines' words, and how many each line has."""
+    """The hashes of some lines' words, and how many each line has.
+
+    A word gets another hash each time that its line repeats it, so two lines share as many of them
+    as the one with fewer has.
+    """
     words = Words(lines, _ALPHABET)
-    return words.hashes(), words.counts
+    ordered = np.sort(words.texts().view(np.uint64) << 44 | words.hashes() >> 20)
+    return mix(ordered << 20) + ranges(0, runs(ordered)[1]).view(np.uint64), words.counts
 
 
 def kept_blocks(lines: list[bytes], min_percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Line and hash of the blocks that cover a similarity of ``min_percent``. No line is blank."""
-    slack = 100 - min_percent
-    width = min(BLOCK_WORDS, 99 // max(slack, 1))
+    """Line and hash of the blocks that cover a similarity of ``min_percent``. No line is blank.
+
+    A few blocks of the shortest words are left out, since they are too common to be worth counting.
+    """
+    width = _width(min_percent)
     words = Words(lines, _ALPHABET)
     line = words.texts()
     places = np.arange(len(words)) + width * (line + 1)
-    padded = np.zeros((2, len(words) + width * (len(lines) + 1)), np.uint64)
+    padded = np.zeros((2, len(words) + width * (len(lines) + 2)), np.uint64)
     padded[0, places], padded[1, places] = words.hashes(), words.stops - words.starts
-    hashes, lengths = np.zeros((2, len(words)), np.uint64)
+    hashes, lengths = np.zeros((2, padded.shape[1] - width), np.uint64)
     for step in range(width):
-        word, length = padded.take(places + (step - width // 2), axis=1)
+        word, length = padded[:, step : step + len(hashes)]
         hashes, lengths = mix(hashes + word), lengths + length
+    hashes, lengths = hashes[places - width // 2], lengths[places - width // 2]
     ranks = line.view(np.uint64) << 40 | (255 - np.minimum(lengths, 255)) << 32 | hashes >> 32
-    last = np.sort(ranks)[words.bounds[:-1] + words.counts * width * slack // 100]
+    last = np.sort(ranks)[words.bounds[1:] - 1 - _spare(words.counts, min_percent)[0]]
     kept = ranks <= last[line]
     return line[kept], hashes[kept]
 
@@ -55,60 +75,130 @@ def kept_blocks(lines: list[bytes], min_percent: int) -> tuple[np.ndarray, np.nd
 def shared_blocks(lines: DataFrame, min_percent: int) -> DataFrame:
     """``bucket`` and ``node``, such that any two similar ``lines`` meet in a bucket.
 
-    ``lines`` has ``node``, a binary ``text`` and its ``size`` in words. Nearly all blocks occur
-    once, so they are shuffled in arrays rather than rows, and sorted out in parts whose number
-    grows with the input. Of buckets with the same members, only one is returned.
+    ``lines`` has ``node``, a binary ``text`` and its ``size`` in words. Blocks are counted in parts
+    whose number grows with the input. Those that are about equally common and first occur in the
+    same line make one bucket, so near copies meet a few times rather than once for every word.
     """
     parts = _MIN_PARTS + (lines.agg(F.sum("size")).first()[0] or 0) // _BLOCKS_PER_SORT
-    packed = lines.select("node", "text").mapInArrow(partial(_pack, min_percent, parts), _PACKED)
-    repeated = packed.groupBy("route").applyInArrow(_unpack_repeated, "bucket long, node long")
-    members = stored(stored(repeated, "members").distinct(), "members")
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "node")) for half in range(2))
-    digests = members.groupBy("bucket").agg(F.struct(*halves).alias("digest"))
-    buckets = digests.groupBy("digest").agg(F.min("bucket").alias("bucket")).select("bucket")
-    return stored(members.join(stored(buckets, "buckets"), "bucket"), "members")
+    pack = partial(_pack, min_percent, parts)
+    packed = lines.select("node", "text", "size").mapInArrow(pack, _PACKED)
+    ranked = packed.groupBy("route").applyInArrow(_rank_repeated, _RANKED)
+    members = ranked.groupBy("bundle").applyInArrow(_keep_rarest, "bucket long, node long")
+    return stored(members, "members")
+
+
+def _width(min_percent: int) -> int:
+    return min(BLOCK_WORDS, 99 // max(100 - min_percent, 1))
+
+
+def _spare(sizes: np.ndarray, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many blocks lines of these sizes leave out: before they are counted, and afterwards."""
+    spare = sizes - sizes * _width(min_percent) * (100 - min_percent) // 100 - 1
+    return spare // 4, spare - spare // 4
 
 
 def _pack(
     min_percent: int, parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A bundle sends one member of each bucket to its part, so that no part is crowded.
-
-    Buckets that repeat within the bundle also take a route of the bundle's own, with all members.
-    """
-
-    def members() -> Iterator[np.ndarray]:
+    def described() -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            nodes = batch["node"].to_numpy()
+            nodes, sizes, done = batch["node"].to_numpy(), batch["size"].to_numpy(), 0
             for lines in text_blocks(batch["text"]):
                 line, hashes = kept_blocks(lines, min_percent)
-                yield np.stack(((hashes % (parts << 32)).view(np.int64), nodes[line]))
-                nodes = nodes[len(lines) :]
-
-    for bundle in bundles(members(), _BLOCKS_PER_SORT, lambda found: found.shape[1]):
-        found = np.concatenate(bundle, axis=1)
-        buckets, nodes = found.take(np.argsort(found[0]), axis=1)
-        for is_own, chosen in ((False, changes(buckets)), (True, _is_repeated(buckets))):
-            part = buckets[chosen] >> 32
-            firsts, counts = runs(part)
-            columns = {
-                "route": np.where(is_own, ~abs(nodes[0]), part[firsts]),
-                "part": part[firsts],
-                "keys": lists(buckets[chosen].astype(np.int32), counts),
-                "nodes": lists(nodes[chosen], counts),
-            }
-            yield pa.record_batch(columns)
-
-
-def _unpack_repeated(packed: pa.Table) -> pa.Table:
-    keys, nodes = packed["keys"].combine_chunks(), packed["nodes"].combine_chunks()
-    part = np.repeat(packed["part"].to_numpy(), keys.value_lengths().to_numpy())
-    buckets = part << 32 | keys.flatten().to_numpy().view(np.uint32)
-    order = np.argsort(buckets)
-    repeated = order[_is_repeated(buckets[order])]
-    return pa.table({"bucket": buckets[repeated], "node": nodes.flatten().take(repeated)})
-
-
-def _is_repeated(ordered: np.ndarray) -> np.ndarray:
-    counts = runs(ordered)[1]
-    return np.repeat(counts > 1, counts)
+                own = slice(done, done := done + len(lines))
+                yield hashes, np.bincount(line), nodes[own], _spare(sizes[own], min_percent)[1]
+
+    def weight(found: tuple[np.ndarray, ...]) -> int:
+        return len(found[0]) + _LINE_WEIGHT * len(found[1])
+
+    for bundle in bundles(described(), _BLOCKS_PER_SORT, weight):
+        yield from _pack_bundle(parts, *map(np.concatenate, zip(*bundle)))
+
+
+def _pack_bundle(
+    parts: int, hashes: np.ndarray, counts: np.ndarray, nodes: np.ndarray, spare: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A bundle sends a block at most twice, so that no part is crowded.
+
+    One slot is the first line that has the block. Another, numbered after the lines, stands for all
+    further occurrences. The ``layout``, which takes a route of its own, lists their lines.
+    """
+    ordered = np.sort(hashes << _SLOT_BITS | owners(counts).view(np.uint64))
+    blocks, slots = ordered >> _SLOT_BITS, (ordered & _SLOT_MASK).view(np.int64)
+    is_sent = changes(blocks)
+    firsts, times = runs(blocks)
+    layout = nodes, spare, times[times > 1] - 1, slots[~is_sent]
+    seconds = firsts[times > 1] + 1
+    slots[seconds], is_sent[seconds] = len(nodes) + np.arange(len(seconds)), True
+
+    def rows(routes: np.ndarray, page: int, sent: np.ndarray, lengths: np.ndarray) -> dict:
+        return {
+            "route": routes,
+            "bundle": np.full(len(routes), nodes[0]),
+            "page": np.full(len(routes), page),
+            "keys": _to_binary(blocks[sent].astype("<u4"), lengths),
+            "slots": _to_binary(slots[sent].astype("<u2"), lengths),
+            "layout": pa.nulls(len(routes), _LAYOUT),
+        }
+
+    for page in range((slots.max() >> _SLOT_BITS) + 1):
+        sent = np.flatnonzero(is_sent & (slots >> _SLOT_BITS == page))
+        part = ((ordered[sent] >> 32) * parts >> 32).view(np.int64)
+        starts, lengths = runs(part)
+        yield pa.record_batch(rows(part[starts], page, sent, lengths))
+    nested = lists(lists(np.concatenate(layout), list(map(len, layout))), [len(layout)])
+    yield pa.record_batch(rows(~abs(nodes[:1]), 0, seconds[:0], [0]) | {"layout": nested})
+
+
+def _rank_repeated(packed: pa.Table) -> pa.Table:
+    """For each slot whose block repeats: how common it is, a name for its first line, the slot."""
+    if not packed["layout"].null_count:
+        layouts = packed.select(["bundle", "page", "keys", "layout"])
+        return layouts.rename_columns({"keys": "ranks"})
+    packed = packed.sort_by([("bundle", "ascending"), ("page", "ascending")])
+    keys, row = _from_binary(packed["keys"], "<u4")
+    slots = _from_binary(packed["slots"], "<u2")[0]
+    ordered = np.sort(keys << 32 | np.arange(len(keys), dtype=np.uint64))
+    entries = (ordered & 0xFFFFFFFF).view(np.int64)
+    firsts, times = runs(ordered >> 32)
+    firsts, times = firsts[times > 1], times[times > 1]
+    leaders = entries[firsts]
+    names = mix(mix(packed["bundle"].to_numpy().view(np.uint64))[row[leaders]] + slots[leaders])
+    buckets = np.frexp(times - 1)[1].astype(np.uint64) << _NAME_BITS | names >> 64 - _NAME_BITS
+    ranks = np.zeros(len(keys), np.uint64)
+    ranks[entries[ranges(firsts, times)]] = np.repeat(buckets, times)
+    repeated = np.flatnonzero(ranks)
+    starts, lengths = runs(row[repeated])
+    answers = _to_binary((ranks[repeated] << _SLOT_BITS | slots[repeated]).astype("<u8"), lengths)
+    senders = packed.select(["bundle", "page", "layout"]).take(row[repeated[starts]])
+    return senders.add_column(2, "ranks", answers)
+
+
+def _keep_rarest(ranked: pa.Table) -> pa.Table:
+    """The buckets of each line of a bundle, without those of the commonest blocks it can spare."""
+    layout = ranked["layout"].drop_null()[0]
+    nodes, spare, further, holders = (field.values.to_numpy() for field in layout)
+    ranks, row = _from_binary(ranked["ranks"], "<u8")
+    slots = ranked["page"].to_numpy()[row] << _SLOT_BITS | (ranks & _SLOT_MASK).view(np.int64)
+    counts = np.concatenate((np.ones(len(nodes), np.int64), further))
+    holders = np.concatenate((np.arange(len(nodes)), holders)).view(np.uint64)
+    line = holders[ranges(offsets(counts)[slots], counts[slots])]
+    bucket_bits = 64 - _SLOT_BITS
+    ordered = np.sort(line << bucket_bits | np.repeat(ranks >> _SLOT_BITS, counts[slots]))
+    firsts, held = runs(ordered >> bucket_bits)
+    kept = ordered[ranges(firsts, np.maximum(held - spare[ordered[firsts] >> bucket_bits], 0))]
+    line, buckets = np.divmod(kept[changes(kept)], 1 << bucket_bits)
+    return pa.table({"bucket": buckets.view(np.int64), "node": nodes[line]})
+
+
+def _to_binary(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A column in which each row holds the bytes of its stretch of ``values``."""
+    bounds = (offsets(lengths) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def _from_binary(column: pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all rows of a column, and the row of each."""
+    values = np.frombuffer(b"".join(column.to_numpy()), dtype)
+    return values.astype(np.uint64), owners(pc.binary_length(column).to_numpy() // values.itemsize)

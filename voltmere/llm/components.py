@@ -39,17 +39,22 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def joined_roots(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Each index's root after joining ``links``, two rows of roots. ``roots`` is overwritten."""
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots = higher
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    return roots
+
+
 def _collapse(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     for bundle in bundles(batches, limit, len):
         ends = [column.to_numpy() for column in pa.Table.from_batches(bundle).columns]
         nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)
-        links, roots = numbers.reshape(2, -1), np.arange(len(nodes))
-        while links.size:
-            np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
-            while not np.array_equal(roots, higher := roots[roots]):
-                roots = higher
-            links = roots[links]
-            links = links[:, links[0] != links[1]]
+        roots = joined_roots(np.arange(len(nodes)), numbers.reshape(2, -1))
         moved = nodes != nodes[roots]
         yield pa.record_batch({"node": nodes[moved], "component": nodes[roots[moved]]})
 

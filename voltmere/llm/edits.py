@@ -1,6 +1,7 @@
 """Deciding whether two sequences of any length are within so many edits of each other."""
 
 from collections.abc import Sequence
+from operator import ne
 
 _PROBE = 3
 _SHORT = 64
@@ -8,8 +9,11 @@ _SHORT = 64
 
 def within_edits(left: Sequence, right: Sequence, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other."""
-    if abs(len(left) - len(right)) > limit:
+    surplus = abs(len(left) - len(right))
+    if surplus > limit:
         return False
+    if surplus + sum(map(ne, left, right)) <= limit:
+        return True
     return _quick_alignment(left, right) <= limit or edit_distance(left, right) <= limit
 
 

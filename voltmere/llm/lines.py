@@ -1,7 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's normal form is its lower-cased words, without punctuation. Lines that share one of their
-``blocks`` are candidates, which leaves out no similar pair, and their edit distance decides.
+``blocks`` and pass the ``sifting`` are candidates, which leaves out no similar pair, and their edit
+distance decides.
 """
 
 from functools import partial
@@ -24,6 +25,7 @@ from voltmere.llm.frames import (
 )
 from voltmere.llm.linking import PIVOT_GROWTH, linked_groups
 from voltmere.llm.overlap import Overlap
+from voltmere.llm.sifting import sift_buckets
 from voltmere.llm.words import NOT_ALPHANUMERIC, alphabet, fold
 
 _ALPHABET = alphabet(NOT_ALPHANUMERIC)
@@ -64,6 +66,7 @@ def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
         .agg(F.min(F.struct("order", "variant", "number")).alias("first"))
         .withColumn("node", F.monotonically_increasing_id()),
         "lines",
+        "zstd",
     )
     groups = _similar_groups(lines, min_percent)
     name = unused_name(docs, "staying")
@@ -80,12 +83,12 @@ def _similar_groups(lines: DataFrame, min_percent: int) -> DataFrame:
     words = lines.select("node", "text", "size")
     short = words.where((F.col("size") * (100 - min_percent)).between(1, 99))
     forms = words.union(stored(_spelled(short), "spelled"))
+    members, candidates = sift_buckets(shared_blocks(forms, min_percent), forms, min_percent)
 
     def fetch(wanted: DataFrame) -> DataFrame:
         item = F.struct("text", (F.col("node") < 0).alias("is_spelled"))
-        return forms.join(wanted, "node").select("node", item.alias("item"))
+        return candidates.join(wanted, "node").select("node", item.alias("item"))
 
-    members = shared_blocks(forms, min_percent)
     overlap = Overlap(word_hashes, partial(_suffices, min_percent), ("bucket",), PIVOT_GROWTH)
     groups = linked_groups(members, fetch, partial(_verify, min_percent), overlap)
     ends = (F.greatest(end, F.bitwise_not(end)).alias(end) for end in groups.columns)

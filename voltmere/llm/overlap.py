@@ -18,6 +18,7 @@ from voltmere.llm.arrays import lists, mix, offsets, power_of_two
 from voltmere.llm.frames import annotate, stored
 
 _FEATURES_PER_LONG = 16
+_NODES_PER_LIST = 8192
 _DESCRIPTION = "features array<long>, size long, bitmap array<long>"
 
 
@@ -62,19 +63,38 @@ class Overlap:
 
     def _hopeful(self, members: DataFrame, described: DataFrame) -> DataFrame:
         """Members whose ``count`` of features in other components could do for their bucket."""
-        owner, feature = [*self.within, "node"], [*self.within, "feature"]
-        held = members.select(*owner, "component").distinct().join(described, "node")
-        held = held.select(*owner, "component", F.explode("features").alias("feature"))
-        crosses = (F.min("component") != F.max("component")).alias("crosses")
-        crossing = stored(held.groupBy(*feature).agg(crosses).where("crosses"), "crossing")
+        owner = [*self.within, "node"]
+        find = self._crossing_within if self.within else self._crossing
+        crossing = find(members.select(*owner, "component").distinct(), described)
         shared, size = F.col("count"), F.col("size")
-        counted = held.join(crossing, feature).groupBy(*owner).count().join(described, "node")
+        counted = crossing.groupBy(*owner).count().join(described, "node")
         hopeful = counted.where(self.suffices(shared, size, shared)).drop("features")
         candidates = members.select("bucket", "node").join(stored(hopeful, "hopeful"), owner)
         smallest = stored(candidates.groupBy("bucket").agg(F.min(size).alias("least")), "buckets")
         compared = candidates.join(smallest, "bucket")
         return compared.where(self.suffices(shared, size, F.greatest("least", shared)))
 
+    def _crossing(self, members: DataFrame, described: DataFrame) -> DataFrame:
+        """A row for each feature of a member that another component has too."""
+        held = members.join(described, "node")
+        held = held.select("node", "component", F.explode("features").alias("feature"))
+        crosses = (F.min("component") != F.max("component")).alias("crosses")
+        crossing = stored(held.groupBy("feature").agg(crosses).where("crosses"), "crossing")
+        return held.join(crossing, "feature")
+
+    def _crossing_within(self, members: DataFrame, described: DataFrame) -> DataFrame:
+        """The same within buckets. Many hold each feature there, so they go in bounded lists."""
+        within, feature = list(self.within), [*self.within, "feature"]
+        count = F.ceil(F.count("*") / _NODES_PER_LIST).alias("lists")
+        dealt = members.join(stored(members.groupBy(*within).agg(count), "buckets"), within)
+        held = dealt.join(described, "node").withColumn("feature", F.explode("features"))
+        ends = F.min("component").alias("low"), F.max("component").alias("high")
+        listed = held.groupBy(*feature, F.pmod(F.xxhash64("node"), "lists").alias("list"))
+        holders = stored(listed.agg(*ends, F.collect_list("node").alias("nodes")), "holders")
+        crosses = (F.min("low") != F.max("high")).alias("crosses")
+        crossing = stored(holders.groupBy(*feature).agg(crosses).where("crosses"), "crossing")
+        return holders.join(crossing, feature).select(*within, F.explode("nodes").alias("node"))
+
     def _describe(self, texts: list[bytes]) -> tuple[pa.ListArray, np.ndarray, pa.ListArray]:
         hashes, sizes = self.features(texts)
         longs = power_of_two(sizes // _FEATURES_PER_LONG + 1).view(np.int64)
