@@ -202,3 +202,20 @@ def test_ad_hoc_sql_leaves_a_view_of_the_same_name_as_it_was(spark):
     spark.range(1).createOrReplaceTempView("numbers")
     answer = catalog.sql_over_views(spark, "SELECT count(*) FROM numbers", numbers=spark.range(5))
     assert (answer.first()[0], spark.table("numbers").count()) == (5, 1)
+
+
+def test_superseding_copies_the_files_and_leaves_no_earlier_row(spark, processed, tmp_path):
+    lake = tmp_path / "the lake 100%"
+    write_file(lake / "devices/earlier.parquet", "devices", [{"id": 9}])
+    publish.supersede(spark, str(processed), str(lake))
+    for file in processed.glob("*/*.parquet"):
+        assert (lake / file.relative_to(processed)).read_bytes() == file.read_bytes()
+    assert [row.id for row in spark.read.parquet(str(lake / "devices")).collect()] == [1, 1]
+
+
+def test_a_lake_that_only_spark_can_open_is_superseded(spark, processed, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "tasks_can_open", lambda *_: False)
+    for _ in range(2):
+        publish.supersede(spark, str(processed), str(tmp_path / "lake"))
+    samples = spark.read.parquet(str(tmp_path / "lake/samples"))
+    assert sorted(row.id for row in samples.collect()) == [1, 2, 3, 4]

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import suppress
+from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow.fs
@@ -11,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltmere.sources import storage
-from voltmere.sources.files import file_names, parquet_footers, spread_files, task_file_system
+from voltmere.sources.files import (
+    file_names,
+    parquet_footers,
+    require_other_folder,
+    spread_files,
+    task_file_system,
+    tasks_can_open,
+)
 from voltmere.sources.parquet import require_parquet_files, scan_parquet_dir, store, write_parquet
 from voltmere.sources.tables import PARQUET_GLOB, metadata_table
 
@@ -84,7 +92,26 @@ def supersede(spark: SparkSession, processed_dir: str, lake_dir: str) -> None:
     """Replace the lake's tables with those of the processed zone, whatever their files' names."""
     tables = {table: scan_parquet_dir(spark, f"{processed_dir}/{table}") for table in LAKE_TABLES}
     for table, rows in tables.items():
-        log.info("Published %d %s", write_parquet(rows, f"{lake_dir}/{table}"), table)
+        replace_with_copy(rows, f"{lake_dir}/{table}")
+        log.info("Published %d files of %s", len(rows.inputFiles()), table)
+
+
+def replace_with_copy(scan: DataFrame, folder: str) -> None:
+    """Replace ``folder`` with a Parquet table. ``scan`` must be a plain read of whole files.
+
+    The folder is overwritten with the table's schema, and tasks then copy the files into it without
+    decoding them. Partitioned tables, and paths that only Spark can open, are written row by row.
+    """
+    spark = scan.sparkSession
+    require_other_folder(scan, folder)
+    files = [unquote(uri).rpartition("/") for uri in scan.inputFiles()]
+    sources = {source for source, _, _ in files}
+    if len(sources) != 1 or not all(tasks_can_open(spark, path) for path in (*sources, folder)):
+        write_parquet(scan, folder)
+        return
+    write_parquet(scan.limit(0), folder)
+    names = metadata_table(spark, ([name] for _, _, name in files), "object_name string")
+    _copy(names, sources.pop(), folder).write.format("noop").mode("append").save()
 
 
 def require_unpublished(spark: SparkSession, processed_dir: str, lake_dir: str) -> None:

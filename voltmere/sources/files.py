@@ -105,6 +105,15 @@ def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
+def tasks_can_open(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`task_file_system` supports the file system of ``path``."""
+    try:
+        task_file_system(storage.qualified(spark, path))
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 def _file_source(spark: SparkSession, root: str, glob: str, recursive: bool) -> DataFrame:
     reader = spark.read.format("binaryFile")
     return reader.load(root, pathGlobFilter=glob, recursiveFileLookup=recursive)
