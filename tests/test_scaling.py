@@ -141,3 +141,14 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_working_folders_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     assert all(shared in file for file in workspace.materialize(spark.range(3), "x").inputFiles())
+
+
+@pytest.mark.parametrize("hot_rows", [1000, 1_000_000])
+def test_distinct_rows_are_found_in_tasks_of_bounded_size(spark, setting, hot_rows):
+    setting(skew.TASK_ROWS_SETTING, 2000)
+    setting(HOT_ROWS_SETTING, hot_rows)
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 20_000)
+    rows = spark.range(0, 30_000, 1, 2).select(key.alias("id"), F.expr("id % 7 > 0 AS flag"))
+    found = skew.distinct_rows(rows, "id")
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
+    assert largest_share(found) < 0.1

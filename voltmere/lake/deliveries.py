@@ -7,6 +7,7 @@ from voltmere.lake.rewrite import StoredTable, days_of, on_days
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.cleaning import clean_samples
 from voltmere.operators.ordering import first_within
+from voltmere.operators.skew import distinct_rows
 from voltmere.schema import DEVICE_CLUSTER_KEYS, SAMPLE_CLUSTER_KEYS
 from voltmere.sources import storage
 from voltmere.sources.parquet import read_stored, replacing
@@ -68,7 +69,7 @@ def fact_table(spark: SparkSession, folder: str) -> StoredTable:
 def create_fact_table(samples: DataFrame, folder: str) -> StoredTable:
     """Start the fact table from the first export, whose rows belong to no delivery."""
     table = fact_table(samples.sparkSession, folder)
-    table.create(_undelivered(samples.distinct()))
+    table.create(_undelivered(distinct_rows(samples, "id")))
     if storage.exists(table.spark, _removals_folder(table)):
         replacing(metadata_table(table.spark, [], _REMOVALS)).parquet(_removals_folder(table))
     return table

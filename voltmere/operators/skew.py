@@ -14,6 +14,8 @@ from voltmere.sources.tables import metadata_table
 
 HOT_ROWS_SETTING = "spark.voltmere.skew.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.voltmere.rowsPerTask"
+DEFAULT_TASK_ROWS = 200_000
 
 _SAMPLED_PER_HOT_KEY = 64
 _SALT = "_salt"
@@ -24,6 +26,27 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Enough shuffle partitions for each to get a bounded number of ``rows``, which are counted."""
+    settings = rows.sparkSession.conf
+    needed = math.ceil(rows.count() / int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return max(needed, int(settings.get("spark.sql.shuffle.partitions")))
+
+
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """``distinct`` for wide rows that mostly differ in ``key``, with bounded memory per task.
+
+    A plain ``distinct`` holds a whole input split in a hash table, and then a fixed share of the
+    table. Here only the rows of hot keys, which that does shrink, are combined before the shuffle.
+    """
+    tasks, shares = tasks_for(rows), _salt_shares(rows, key)
+    if shares is None:
+        return rows.repartition(tasks, key).distinct()
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    hot, others = (rows.join(F.broadcast(shares), is_hot, how) for how in ("semi", "anti"))
+    return others.repartition(tasks, key).distinct().union(hot.distinct())
+
+
 def join_salted(
     facts: DataFrame,
     other: DataFrame,
