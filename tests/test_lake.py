@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.fs
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, data_files
 from tests.made_up import NAN, at, cleaned, frame, sample, write_file, write_tables
@@ -14,6 +15,7 @@ from voltmere.dashboard.views import DAILY_VIEWS
 from voltmere.lake import compaction, deliveries, erasure, retention, rewrite
 from voltmere.lake.publish import copy_whole, publish
 from voltmere.lake.queries import upsert_samples
+from voltmere.operators.skew import TASK_ROWS_SETTING
 from voltmere.quality import audits, validation
 from voltmere.quality.queries import days_changed_by_deliveries
 from voltmere.sources.parquet import read_stored, write_parquet
@@ -292,3 +294,14 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, odd, tmp_pa
     assert_same_rows([row[:-1] for row in accepted + quarantined], raw.collect())
     for rule, count in failures.items():
         assert 0 < count == sum(rule in row.reasons.split(",") for row in quarantined)
+
+
+def test_a_merge_that_cannot_broadcast_sorts_bounded_parts(spark, tmp_path, setting, monkeypatch):
+    setting(TASK_ROWS_SETTING, 20)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    samples = cleaned(spark, [sample(n) for n in range(300)])
+    table, rewritten = deliveries.create_fact_table(samples, str(tmp_path / "facts")), []
+    monkeypatch.setattr(rewrite.StoredTable, "rewrite", lambda _, rows, __: rewritten.append(rows))
+    deliveries.merge_samples(table, delivery(spark, 5, sample(1, charger="ac")))
+    sizes = [size for _, size in rewritten[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) < 40

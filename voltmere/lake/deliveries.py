@@ -7,7 +7,7 @@ from voltmere.lake.rewrite import StoredTable, days_of, on_days
 from voltmere.operators.aggregates import count_by
 from voltmere.operators.cleaning import clean_samples
 from voltmere.operators.ordering import first_within
-from voltmere.operators.skew import distinct_rows
+from voltmere.operators.skew import distinct_rows, tasks_for
 from voltmere.schema import DEVICE_CLUSTER_KEYS, SAMPLE_CLUSTER_KEYS
 from voltmere.sources import storage
 from voltmere.sources.parquet import read_stored, replacing
@@ -84,7 +84,9 @@ def merge_samples(table: StoredTable, updates: DataFrame) -> DataFrame:
     """
     schema = clean_samples(updates, keep=["delivered_at"]).schema
     stored = table.read(schema)
-    versions = stored.join(_ids(updates), "id", "left_semi").selectExpr(
+    # If the ids are too many to broadcast, the table is sorted in as many parts as they come in.
+    tasks = tasks_for(stored)
+    versions = stored.join(_ids(updates).repartition(tasks, "id"), "id", "left_semi").selectExpr(
         "id", "date AS stored_date", "delivered_at AS stored_version"
     )
     latest = first_within(updates, ["id"], [F.desc("delivered_at")])
@@ -106,9 +108,8 @@ def merge_samples(table: StoredTable, updates: DataFrame) -> DataFrame:
     days = days_of(arriving.select("date").union(leaving))
     if not days:
         return stored
-    unchanged = on_days(stored, days).join(
-        changes.where("stored_date IS NOT NULL").select("id"), "id", "left_anti"
-    )
+    replaced = changes.where("stored_date IS NOT NULL").select("id").repartition(tasks, "id")
+    unchanged = on_days(stored, days).join(replaced, "id", "left_anti")
     table.rewrite(unchanged.unionByName(arriving), days)
     return table.read(schema)
 
