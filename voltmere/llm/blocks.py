@@ -50,6 +50,14 @@ def word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return mix(ordered << 20) + ranges(0, runs(ordered)[1]).view(np.uint64), words.counts
 
 
+def neighbour_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each two neighbouring words, a line's ends included, and how many each line has."""
+    words = Words(lines, _ALPHABET)
+    padded = np.zeros(len(words) + len(lines) + 1, np.uint64)
+    padded[np.arange(len(words)) + words.texts() + 1] = words.hashes()
+    return mix(padded[:-1]) + padded[1:], words.counts + 1
+
+
 def kept_blocks(lines: list[bytes], min_percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Line and hash of the blocks that cover a similarity of ``min_percent``. No line is blank.
 

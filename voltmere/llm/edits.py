@@ -7,6 +7,14 @@ _PROBE = 3
 _SHORT = 64
 
 
+def similar_words(min_percent: int, *forms: Sequence) -> bool:
+    """Whether two sequences have an edit similarity (1 - edits / longer length) of so much."""
+    shorter, longer = sorted(forms, key=len)
+    limit = len(longer) * (100 - min_percent) // 100
+    lacking = len(longer) - sum(map(set(shorter).__contains__, longer))
+    return lacking <= limit and within_edits(shorter, longer, limit)
+
+
 def within_edits(left: Sequence, right: Sequence, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other."""
     surplus = abs(len(left) - len(right))

@@ -8,12 +8,12 @@ distance decides.
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.llm.blocks import shared_blocks, word_hashes
+from voltmere.llm.blocks import shared_blocks
 from voltmere.llm.components import connected_components, with_component
-from voltmere.llm.edits import within_edits
+from voltmere.llm.edits import similar_words
 from voltmere.llm.frames import (
     annotate,
     attach,
@@ -23,9 +23,9 @@ from voltmere.llm.frames import (
     unused_name,
     with_fields,
 )
-from voltmere.llm.linking import PIVOT_GROWTH, linked_groups
-from voltmere.llm.overlap import Overlap
-from voltmere.llm.sifting import sift_buckets
+from voltmere.llm.linking import linked_groups
+from voltmere.llm.sifting import LARGEST_SIFTED, sift_buckets
+from voltmere.llm.tiles import Tiling
 from voltmere.llm.words import NOT_ALPHANUMERIC, alphabet, fold
 
 _ALPHABET = alphabet(NOT_ALPHANUMERIC)
@@ -89,8 +89,8 @@ def _similar_groups(lines: DataFrame, min_percent: int) -> DataFrame:
         item = F.struct("text", (F.col("node") < 0).alias("is_spelled"))
         return candidates.join(wanted, "node").select("node", item.alias("item"))
 
-    overlap = Overlap(word_hashes, partial(_suffices, min_percent), ("bucket",), PIVOT_GROWTH)
-    groups = linked_groups(members, fetch, partial(_verify, min_percent), overlap)
+    tiling = Tiling(min_percent, LARGEST_SIFTED)
+    groups = linked_groups(members, fetch, partial(_verify, min_percent), tiling)
     ends = (F.greatest(end, F.bitwise_not(end)).alias(end) for end in groups.columns)
     return connected_components(groups.select(*ends))
 
@@ -106,26 +106,15 @@ def _spelled(lines: DataFrame) -> DataFrame:
 
 
 def _verify(min_percent: int, pairs: DataFrame) -> DataFrame:
-    def similar(*forms: list[bytes]) -> bool:
-        shorter, longer = sorted(forms, key=len)
-        limit = len(longer) * (100 - min_percent) // 100
-        lacking = len(longer) - sum(map(set(shorter).__contains__, longer))
-        return lacking <= limit and within_edits(shorter, longer, limit)
-
     @F.arrow_udf("boolean")
     def linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         forms = ((line.as_py().split() for line in side) for side in (lefts, rights))
-        return pa.array(list(map(similar, *forms)))
+        return pa.array(list(map(partial(similar_words, min_percent), *forms)))
 
     comparable = pairs.where(F.col("left.is_spelled") == F.col("right.is_spelled"))
     return comparable.where(linked.asNondeterministic()("left.text", "right.text"))
 
 
-def _suffices(min_percent: int, common_words: Column, *lengths: Column) -> Column:
-    """Every word of the longer line that the other lacks costs an edit."""
-    return 100 * common_words >= min_percent * F.greatest(*lengths)
-
-
 def _group_firsts(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """The first occurrence of every group. Only lines that have a link are compared for it."""
     linked = groups.select(F.explode(F.array("node", "component")).alias("node")).distinct()

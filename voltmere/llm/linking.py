@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from voltmere.llm.components import connected_components, with_component
 from voltmere.llm.frames import stored
 from voltmere.llm.overlap import Overlap
+from voltmere.llm.tiles import Tiling
 
 PIVOT_GROWTH = 32
 
@@ -26,13 +27,14 @@ def linked_groups(
     members: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     verify: Callable[[DataFrame], DataFrame],
-    overlap: Overlap | None = None,
+    overlap: Overlap | Tiling | None = None,
 ) -> DataFrame:
     """The ``connected_components`` of verified pairs among ``members`` (``bucket``, ``node``).
 
     ``fetch`` turns a table of nodes into ``node`` and ``item``, which holds what a test needs.
     ``verify`` keeps those rows of a table whose items ``left`` and ``right`` are similar.
-    ``overlap``, for items with a ``text``, spares it most of the pairs after the first pass.
+    ``overlap``, for items with a ``text``, spares it most of the pairs after the first pass. A
+    ``Tiling``, for lines, takes over from it after that pass.
     """
     shared = _shared_buckets(members)
     items = stored(fetch(shared.select("node").distinct()), "items")
@@ -46,7 +48,11 @@ def linked_groups(
     others = shared.where("node != pivot")
     groups = connected_components(links(others))
     waiting = _divided_buckets(others.where("size > 2").select("bucket", "node"), groups)
-    if overlap and not waiting.isEmpty():
+    if waiting.isEmpty():
+        return groups
+    if isinstance(overlap, Tiling):
+        return _tiled_groups(waiting, items, groups, overlap)
+    if overlap:
         waiting = _divided_buckets(stored(overlap.narrow(waiting, items), "members"), groups)
     quota = 1
     while not waiting.isEmpty():
@@ -60,6 +66,20 @@ def linked_groups(
     return groups
 
 
+def _tiled_groups(
+    waiting: DataFrame, items: DataFrame, groups: DataFrame, tiling: Tiling
+) -> DataFrame:
+    """A whole stripe serves as pivots. What stays divided is narrowed, then compared in full."""
+    found, rest = tiling.first_links(tiling.deal(waiting, items))
+    groups = connected_components(groups.union(found))
+    waiting = _divided_buckets(stored(rest, "members"), groups)
+    if not waiting.isEmpty():
+        waiting = _divided_buckets(tiling.narrow(tiling.deal(waiting, items)), groups)
+    if not waiting.isEmpty():
+        groups = connected_components(groups.union(tiling.all_links(tiling.deal(waiting, items))))
+    return groups
+
+
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with more than one, with the bucket's ``size`` and first ``pivot``.
 

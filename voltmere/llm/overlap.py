@@ -18,7 +18,6 @@ from voltmere.llm.arrays import lists, mix, offsets, power_of_two
 from voltmere.llm.frames import annotate, stored
 
 _FEATURES_PER_LONG = 16
-_NODES_PER_LIST = 8192
 _DESCRIPTION = "features array<long>, size long, bitmap array<long>"
 
 
@@ -28,15 +27,11 @@ class Overlap:
 
     ``features`` gives the hashes of some texts' features, and how many each text has. ``suffices``
     says whether so many common features could do for texts of two sizes; it must get no harder with
-    more in common or with smaller texts. Features that are common everywhere are better counted
-    ``within`` each bucket. Counting is skipped in buckets with fewer than ``min_outsiders`` outside
-    their largest group, where comparing bitmaps is cheaper.
+    more in common or with smaller texts.
     """
 
     features: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
     suffices: Callable[[Column, Column, Column], Column]
-    within: tuple[str, ...] = ()
-    min_outsiders: int = 1
 
     def narrow(self, members: DataFrame, items: DataFrame) -> DataFrame:
         """The members that could still be linked with another component, each with its ``sketch``.
@@ -47,12 +42,7 @@ class Overlap:
         texts = items.join(members.select("node").distinct(), "node").select("node", "item.text")
         described = stored(annotate(texts, self._describe, _DESCRIPTION).drop("text"), "features")
         columns = "bucket", "node", F.struct("count", "size", "bitmap").alias("sketch")
-        is_counted = F.col("outsiders") >= self.min_outsiders
-        uncounted = members.where(~is_counted).join(described, "node")
-        sketched = uncounted.withColumn("count", F.col("size")).select(*columns)
-        if members.where(is_counted).isEmpty():
-            return sketched
-        return sketched.union(self._hopeful(members.where(is_counted), described).select(*columns))
+        return self._hopeful(members, described).select(*columns)
 
     def admits(self, left: Column, right: Column) -> Column:
         """Whether the texts of two sketches, from different components, could be similar."""
@@ -63,13 +53,11 @@ class Overlap:
 
     def _hopeful(self, members: DataFrame, described: DataFrame) -> DataFrame:
         """Members whose ``count`` of features in other components could do for their bucket."""
-        owner = [*self.within, "node"]
-        find = self._crossing_within if self.within else self._crossing
-        crossing = find(members.select(*owner, "component").distinct(), described)
+        crossing = self._crossing(members.select("node", "component").distinct(), described)
         shared, size = F.col("count"), F.col("size")
-        counted = crossing.groupBy(*owner).count().join(described, "node")
+        counted = crossing.groupBy("node").count().join(described, "node")
         hopeful = counted.where(self.suffices(shared, size, shared)).drop("features")
-        candidates = members.select("bucket", "node").join(stored(hopeful, "hopeful"), owner)
+        candidates = members.select("bucket", "node").join(stored(hopeful, "hopeful"), "node")
         smallest = stored(candidates.groupBy("bucket").agg(F.min(size).alias("least")), "buckets")
         compared = candidates.join(smallest, "bucket")
         return compared.where(self.suffices(shared, size, F.greatest("least", shared)))
@@ -82,19 +70,6 @@ class Overlap:
         crossing = stored(held.groupBy("feature").agg(crosses).where("crosses"), "crossing")
         return held.join(crossing, "feature")
 
-    def _crossing_within(self, members: DataFrame, described: DataFrame) -> DataFrame:
-        """The same within buckets. Many hold each feature there, so they go in bounded lists."""
-        within, feature = list(self.within), [*self.within, "feature"]
-        count = F.ceil(F.count("*") / _NODES_PER_LIST).alias("lists")
-        dealt = members.join(stored(members.groupBy(*within).agg(count), "buckets"), within)
-        held = dealt.join(described, "node").withColumn("feature", F.explode("features"))
-        ends = F.min("component").alias("low"), F.max("component").alias("high")
-        listed = held.groupBy(*feature, F.pmod(F.xxhash64("node"), "lists").alias("list"))
-        holders = stored(listed.agg(*ends, F.collect_list("node").alias("nodes")), "holders")
-        crosses = (F.min("low") != F.max("high")).alias("crosses")
-        crossing = stored(holders.groupBy(*feature).agg(crosses).where("crosses"), "crossing")
-        return holders.join(crossing, feature).select(*within, F.explode("nodes").alias("node"))
-
     def _describe(self, texts: list[bytes]) -> tuple[pa.ListArray, np.ndarray, pa.ListArray]:
         hashes, sizes = self.features(texts)
         longs = power_of_two(sizes // _FEATURES_PER_LONG + 1).view(np.int64)
