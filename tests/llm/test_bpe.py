@@ -1,5 +1,6 @@
 """Byte-level BPE, against the tokenizers library."""
 
+import copy
 import json
 import os
 import random
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, read_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows
 from voltmere.llm import bpe, queries
 from voltmere.sources.tables import metadata_table
 
@@ -95,3 +96,27 @@ def test_report_on_the_given_documents(spark, small_dir, library):
         expected[doc_id] = len(ids), plain.sha256(",".join(map(str, ids))), plain.sha256(text)
     report = queries.token_round_trip(spark, small_dir)
     assert by_id(report, "n_tokens", "ids_sha256", "decoded_sha256") == expected
+
+
+@given(texts=st.lists(st.text("'strevml \n\xa01é!", max_size=8) | FRAGMENTS, max_size=8))
+@settings(deadline=None, database=None, max_examples=1000)
+def test_texts_of_one_block_do_not_affect_each_other(library, vocabulary, texts):
+    (found,) = vocabulary.encode([text.encode() for text in texts])
+    assert found.to_pylist() == [library.encode(text).ids for text in texts]
+
+
+def test_new_words_are_not_encoded_one_by_one(library, vocabulary, monkeypatch):
+    alone = []
+    monkeypatch.setattr(bpe.Vocabulary, "_encode_piece", lambda _, word: alone.append(word) or b"")
+    text = prose(random.Random(3), 30_000)
+    (found,) = copy.copy(vocabulary).encode([text.encode()])
+    assert not alone
+    assert found.to_pylist() == [library.encode(text).ids]
+
+
+def test_ids_stay_the_same_when_little_is_remembered(library, vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 8)
+    monkeypatch.setattr(bpe, "_PAIR_SLOTS", 8)
+    rng, forgetful = random.Random(4), copy.copy(vocabulary)
+    for text in (f"{prose(rng, 200)}<|endoftext|>" for _ in range(3)):
+        assert forgetful.encode([text.encode()])[0].to_pylist() == [library.encode(text).ids]

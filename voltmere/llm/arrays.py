@@ -87,3 +87,20 @@ def bundles(items: Iterable[Item], limit: int, size: Callable[[Item], int]) -> I
             bundle, total = [], 0
     if bundle:
         yield bundle
+
+
+class PairCache:
+    """Applies a function to many pairs of 31-bit numbers. A slot remembers its latest pair."""
+
+    def __init__(self, function: Callable[[int, int], int], slots: int, dtype: type) -> None:
+        self.function, self.answers = function, np.zeros(slots, dtype)
+        self.pairs = np.full(slots, -1, np.int64)
+
+    def __call__(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts.astype(np.int64) << 31 | rights
+        slots = ((pairs.view(np.uint64) * GOLDEN >> 32) * len(self.pairs) >> 32).view(np.int64)
+        answers = self.answers[slots]
+        if len(new := np.flatnonzero(self.pairs[slots] != pairs)):
+            answers[new] = list(map(self.function, lefts[new].tolist(), rights[new].tolist()))
+            self.pairs[slots[new]], self.answers[slots[new]] = pairs[new], answers[new]
+        return answers

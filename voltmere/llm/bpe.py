@@ -8,14 +8,12 @@ and the ids are read off backwards from the end. No merge is ever carried out.
 
 import json
 import math
-import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,40 +21,27 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltmere.llm.arrays import lists
+from voltmere.llm.arrays import PairCache, lists, offsets, ranges
+from voltmere.llm.automaton import TokenAutomaton
 from voltmere.llm.frames import annotate
+from voltmere.llm.pieces import split_texts
 
-# How byte-level tokenizers split a text into the pieces that no token crosses.
-PIECES = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-# Letters and numbers assigned after Unicode 16. To the tokenizers library they are still neither.
-NEWER_CODE_POINTS = """
-    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
-    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
-    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA
-    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
-    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF
-    2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-"""
 # A task remembers the answers for so many recent pieces, and for as many pairs of tokens.
 REMEMBERED = 1 << 18
 
+# Pieces of up to so many bytes are encoded side by side, one byte of each in a step.
+_SHORT_PIECE = 32
+_PIECES_AT_ONCE = 1 << 13
+_PAIR_SLOTS = 2 * REMEMBERED
+
 # A tokenizer file writes these bytes as themselves, and the others as U+0100, U+0101 and so on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _ESCAPED = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=256))
 
-_NEWER_CLASS = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS)
-_NEWER = re.compile(rf"[^\x00-\xff](?<=[{_NEWER_CLASS}])")
-
 
 def split_pieces(text: str) -> list[str]:
-    """The ``PIECES`` of a text, with ``NEWER_CODE_POINTS`` taken as symbols."""
-    masked, changed = _NEWER.subn("\N{REPLACEMENT CHARACTER}", text)
-    pieces = PIECES.findall(masked, concurrent=False)
-    if not changed:
-        return pieces
-    return [text[start:stop] for start, stop in pairwise(accumulate(map(len, pieces), initial=0))]
+    """The pieces of one text, which no token crosses."""
+    return split_texts([text])[0].cast(pa.string()).to_pylist()
 
 
 class Vocabulary:
@@ -107,9 +92,15 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> tuple[pa.ListArray]:
         """The ids of each text."""
-        encoded = [self._encode_text(text.decode(errors="replace")) for text in texts]
-        ids = np.frombuffer(b"".join(encoded), np.int32)
-        return (lists(ids, [len(own) // ids.itemsize for own in encoded]),)
+        stretches = [self._added_tokens.split(text.decode(errors="replace")) for text in texts]
+        pieces, bounds = split_texts(list(chain.from_iterable(stretches)), self.added)
+        distinct = pieces.dictionary_encode()
+        encoded = self._encode_distinct(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, chosen = np.frombuffer(b"".join(encoded), np.int32), distinct.indices.to_numpy()
+        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ids.itemsize
+        by_piece = lists(ids, counts).take(chosen)
+        firsts = bounds[offsets(list(map(len, stretches)))]
+        return (lists(by_piece.flatten(), np.diff(by_piece.offsets.to_numpy()[firsts])),)
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         """The bytes that each sequence of ids spells."""
@@ -124,45 +115,84 @@ class Vocabulary:
         (ids,) = self.encode(texts)
         return ids, self.decode(ids).cast(pa.string())
 
-    def _encode_text(self, text: str) -> bytes:
-        encoded = []
-        for stretch in self._added_tokens.split(text):
-            if stretch in self.added:
-                encoded.append(array("i", [self.added[stretch]]).tobytes())
-            else:
-                encoded.extend(map(self._remembered_pieces, split_pieces(stretch)))
-        return b"".join(encoded)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode().decode("latin-1")
-        last_token, compatible = [None] * len(data), self._remembered_pairs
-        for end, (token, length) in self._automaton.iter(data):
-            if last_token[end] is None:
-                if end < length or compatible(last_token[end - length], token):
-                    last_token[end] = token
-        ids, end = array("i"), len(data) - 1
+    def _encode_distinct(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece. Only those that aren't remembered are worked out."""
+        known = self._remembered_pieces
+        if not 0 < len(known) < REMEMBERED:
+            known.clear()
+            known |= {name.encode(): array("i", [i]).tobytes() for name, i in self.added.items()}
+        encoded = list(map(known.get, pieces))
+        new = [piece for piece, ids in zip(pieces, encoded) if ids is None]
+        short = [piece for piece in new if len(piece) <= _SHORT_PIECE]
+        for first in range(0, len(short), _PIECES_AT_ONCE):
+            some = short[first : first + _PIECES_AT_ONCE]
+            known.update(zip(some, self._encode_side_by_side(some)))
+        known |= {piece: self._encode_piece(piece) for piece in new if len(piece) > _SHORT_PIECE}
+        return [known[piece] if ids is None else ids for piece, ids in zip(pieces, encoded)]
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        automaton, compatible = self._automaton, self._remembered_pairs
+        last_token, state = array("i"), 0
+        for end, byte in enumerate(piece):
+            state = automaton.step(state, byte)
+            token = automaton.longest.item(state)
+            while (before := end - len(self.spelling[token])) >= 0:
+                if compatible(last_token[before], token):
+                    break
+                token = automaton.shorter.item(token)
+            last_token.append(token)
+        ids, end = array("i"), len(piece) - 1
         while end >= 0:
             ids.append(last_token[end])
             end -= len(self.spelling[last_token[end]])
         return ids[::-1].tobytes()
 
+    def _encode_side_by_side(self, pieces: list[bytes]) -> list[bytes]:
+        """What ``_encode_piece`` gives for each, with all prefixes of one length in one step."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        bounds, depths = offsets(sizes), ranges(1, sizes)
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        last_token, states = np.empty(len(data), np.int64), np.zeros(len(pieces), np.int32)
+        longest_first = bounds[np.argsort(-sizes)]
+        for depth in range(1, sizes.max() + 1):
+            ends = longest_first[: np.count_nonzero(sizes >= depth)] + depth - 1
+            states = self._steps(states[: len(ends)], data[ends])
+            last_token[ends] = self._automaton.longest[states]
+            while len(ends := ends[self._lengths[last_token[ends]] < depth]):
+                last = last_token[ends]
+                ends = ends[~self._are_compatible(last_token[ends - self._lengths[last]], last)]
+                last_token[ends] = self._automaton.shorter[last_token[ends]]
+        is_end, ends = np.zeros(len(depths), bool), bounds[1:] - 1
+        while len(ends):
+            is_end[ends], lengths = True, self._lengths[last_token[ends]]
+            ends = (ends - lengths)[lengths < depths[ends]]
+        ids = last_token[is_end].astype(np.int32)
+        packed, cuts = ids.tobytes(), offsets(is_end)[bounds] * ids.itemsize
+        return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
+
+    @cached_property
+    def _remembered_pieces(self) -> dict[bytes, bytes]:
+        return {}
+
+    @cached_property
+    def _are_compatible(self) -> PairCache:
+        return PairCache(self.compatible, _PAIR_SLOTS, bool)
+
+    @cached_property
+    def _steps(self) -> PairCache:
+        return PairCache(self._automaton.step, _PAIR_SLOTS, np.int32)
+
     @cached_property
-    def _remembered_pieces(self) -> Callable[[str], bytes]:
-        return lru_cache(REMEMBERED)(self._encode_piece)
+    def _lengths(self) -> np.ndarray:
+        return pc.binary_length(self._spellings).to_numpy().astype(np.int64)
 
     @cached_property
     def _remembered_pairs(self) -> Callable[[int, int], bool]:
         return lru_cache(REMEMBERED)(self.compatible)
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Reports at each byte the tokens that are a suffix of what has been read."""
-        automaton = ahocorasick.Automaton()
-        for token in self.rank:
-            data = self.spelling[token]
-            automaton.add_word(data.decode("latin-1"), (token, len(data)))
-        automaton.make_automaton()
-        return automaton
+    def _automaton(self) -> TokenAutomaton:
+        return TokenAutomaton({self.spelling[token]: token for token in self.rank})
 
     @cached_property
     def _added_tokens(self) -> regex.Pattern:
