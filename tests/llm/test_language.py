@@ -1,6 +1,8 @@
 """Language identification."""
 
 import random
+import sys
+import tracemalloc
 from collections import Counter
 from functools import reduce
 from itertools import groupby
@@ -57,6 +59,33 @@ def test_equals_plain_out_of_place_distances(spark):
         assert found[doc_id] == expected
 
 
+def test_texts_with_thousands_of_different_letters():
+    rng = random.Random(2)
+    texts = [prose(rng, 3000, [chr(first + i) for i in range(3000)]) for first in (0x4E00, 0x20000)]
+    grams = {name: list(profile([text])) for name, text in zip("ab", texts)}
+    names, scores = language.LanguageProfiles(grams, SIZE).identify([t.encode() for t in texts])
+    assert (names, list(scores)) == (["a", "b"], [1, 1])
+
+
+def test_a_text_of_all_letters_after_many_without_any():
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    profiles = language.LanguageProfiles({"all": list(profile([letters]))}, SIZE)
+    names, scores = profiles.identify([b"?"] * 2000 + [letters.encode()])
+    assert (names, list(scores)) == (["und"] * 2000 + ["all"], [0] * 2000 + [1])
+    assert profiles.identify([b""]) == (["und"], 0)
+
+
+def test_counting_takes_few_bytes_per_character():
+    text = prose(random.Random(3), 40_000, LANGUAGES["aa"]).encode()
+    profiles = language.LanguageProfiles({"aa": list(profile([text.decode()]))}, SIZE)
+    assert profiles.identify([text]) == (["aa"], 1)
+    tracemalloc.start()
+    profiles.identify([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30 * len(text)
+
+
 def test_without_a_learned_language_nothing_is_determined(spark):
     untaught = metadata_table(spark, [(None, "some words")], "lang string, text string")
     docs = documents(spark, [(1, "some words")])

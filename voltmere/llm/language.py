@@ -2,8 +2,8 @@
 
 A profile lists the most frequent n-grams of a text or a language, commonest first. A text gets the
 language whose profile is least out of place (Cavnar and Trenkle, "N-gram-based text
-categorization", 1994). N-grams are taken from lower-cased runs of letters with a space on each
-side.
+categorization", 1994). N-grams of one to three characters are taken from lower-cased runs of
+letters with a space on each side.
 """
 
 import re
@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltmere.llm.arrays import bundles, find, ranges, runs
+from voltmere.llm.arrays import bundles, find, offsets, ranges, runs
 from voltmere.llm.frames import BLOCK_BYTES, annotate, text_blocks, text_bytes
 
 UNDETERMINED = "und"
-LONGEST_GRAM = 3
 MAX_LANGUAGES = 2_000
 
 # An n-gram is known by a polynomial of its code points, cut to so many bits.
@@ -29,6 +28,9 @@ GRAM_BITS = 44
 _GRAM_MASK = (1 << GRAM_BITS) - 1
 # No n-gram crosses white space, so a long text can be counted in parts that end there.
 _PART = re.compile(rb".{0,%d}\S*" % BLOCK_BYTES, re.DOTALL)
+# A part counts as so many more bytes, which leaves a block few enough groups to fit a long together
+# with three of any letters.
+_PART_WEIGHT = 2 * BLOCK_BYTES >> 9
 
 
 class LanguageProfiles:
@@ -99,39 +101,78 @@ def _letters() -> np.ndarray:
 def _count_grams(texts: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """Group, n-gram and count over the texts of each group, in order of group and n-gram."""
     parts = [(group, part) for group, text in zip(groups, texts) for part in _PART.findall(text)]
-    blocks = bundles(parts, 2 * BLOCK_BYTES, lambda part: len(part[1]))
+    blocks = bundles(parts, 2 * BLOCK_BYTES, lambda part: len(part[1]) + _PART_WEIGHT)
     keys, counts = map(np.concatenate, zip(*(_count_keys(*zip(*block)) for block in blocks)))
-    order = np.argsort(keys, kind="stable")
-    firsts, _ = runs(keys[order])
-    keys = keys[order[firsts]]
-    return keys >> GRAM_BITS, keys & _GRAM_MASK, np.add.reduceat(counts[order], firsts)
+    order = np.argsort(keys)
+    keys, counts = _sums(keys[order], counts[order])
+    return keys >> GRAM_BITS, keys & _GRAM_MASK, counts
 
 
 def _count_keys(groups: Sequence[int], texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of group and n-gram as one number, and its count."""
+    """Pairs of group and n-gram, each as one number, and their counts.
+
+    Only letters with their two neighbours are counted in the text. Every shorter n-gram starts at
+    such a letter, or at the space before it, so its count is a sum of theirs.
+    """
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.int64)
-    letter = _letters()[codes]
-    codes = np.where(letter, codes, ord(" "))
-    group = np.repeat(np.array(groups, np.int64) << GRAM_BITS, [len(text) for text in padded])
-    keys, grams, inner = [(group | codes)[letter]], codes, np.ones(len(codes) - 1, bool)
-    for extra in range(1, LONGEST_GRAM):
-        grams = (grams[:-1] * GRAM_BASE + codes[extra:]) & _GRAM_MASK
-        in_word = letter[:-1] | letter[1:] if extra == 1 else inner
-        keys.append((group[:-extra] | grams)[in_word])
-        inner = inner[:-1] & letter[extra:-1]
-    keys = np.sort(np.concatenate(keys))
-    firsts, counts = runs(keys)
-    return keys[firsts], counts
+    symbols, codes = _symbols("".join(padded))
+    bits = (len(codes) - 1).bit_length()
+    mask = (1 << bits) - 1
+    groups, numbers = np.unique(np.array(groups, np.int64), return_inverse=True)
+    kind = np.uint32 if len(groups) << 3 * bits <= 1 << 32 else np.uint64
+    packed = np.repeat(numbers.astype(kind), [len(text) for text in padded])[1:-1]
+    for column in (symbols[1:-1], symbols[2:], symbols[:-2]):
+        packed <<= bits
+        packed |= column
+    packed.sort()
+    firsts, counts = runs(packed)
+    is_letter = packed[firsts] >> 2 * bits & mask > 0
+    triples, counts = packed[firsts[is_letter]].astype(np.int64), counts[is_letter]
+    is_opening = triples & mask == 0
+
+    def numbered(keys: np.ndarray, *places: int, gram: int = 0) -> np.ndarray:
+        for place in places:
+            gram = (gram * GRAM_BASE + codes[keys >> place * bits & mask]) & _GRAM_MASK
+        return groups[keys >> len(places) * bits] << GRAM_BITS | gram
+
+    pairs, pair_counts = _sums(triples >> bits, counts)
+    singles, single_counts = _sums(pairs >> bits, pair_counts)
+    openings, opening_counts = _sums(triples[is_opening] >> 2 * bits, counts[is_opening])
+    counted = (
+        (numbered(singles, 0), single_counts),
+        (numbered(openings, 0, gram=ord(" ")), opening_counts),
+        (numbered(pairs, 1, 0), pair_counts),
+        (numbered(triples, 0, 2, 1), counts),
+    )
+    return tuple(map(np.concatenate, zip(*counted)))
+
+
+def _symbols(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A small number for each character, 0 unless it is a letter, and each number's code point."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
+    present = np.zeros(codes.max() + 1, bool)
+    present[codes] = True
+    letters = np.flatnonzero(present & _letters()[: len(present)])
+    numbers = np.zeros(len(present), np.min_scalar_type(len(letters)))
+    numbers[letters] = np.arange(1, len(letters) + 1)
+    return numbers.take(codes), np.concatenate(([ord(" ")], letters))
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key and the total count of each run of equal keys."""
+    firsts, _ = runs(keys)
+    return keys[firsts], np.diff(offsets(counts)[firsts], append=counts.sum())
 
 
 def _profiles(texts: list[bytes], size: int) -> tuple[np.ndarray, ...]:
     """Text, n-gram and rank for the ``size`` commonest n-grams of each text."""
     text, grams, counts = _count_grams(texts, np.arange(len(texts)))
-    order = np.argsort((text << 32) - counts, kind="stable")
-    ranks = ranges(0, runs(text)[1])
-    kept = order[ranks < size]
-    return text[kept], grams[kept], ranks[ranks < size]
+    firsts, held = runs(text)
+    rarity = np.repeat(np.cumsum(np.maximum.reduceat(counts, firsts)), held) - counts
+    ordered = np.sort(rarity << 32 | np.arange(len(text)))
+    held = np.minimum(held, size)
+    kept = ordered[ranges(firsts, held)] & 0xFFFFFFFF
+    return text[kept], grams[kept], ranges(0, held)
 
 
 def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
