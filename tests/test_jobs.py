@@ -5,15 +5,17 @@ from dataclasses import astuple
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import data_files, plan_of
+from tests.compare import assert_matches_sql, data_files, plan_of
 from tests.made_up import NAN, arrow_table, at, cleaned, frame, sample, write_file
 from voltmere import workspace
 from voltmere.lake import publish
+from voltmere.named_queries import named_queries
 from voltmere.operators.cleaning import project_rename
 from voltmere.plans import warehouse
 from voltmere.plans.database import SAMPLE_INDEX, load_database, refresh_database
 from voltmere.plans.transform import transform
 from voltmere.sources import catalog, jdbc
+from voltmere.specs import spec_sql
 
 SAMPLES = [
     sample(1, battery_state="Full", charger="usb"),
@@ -110,6 +112,27 @@ def test_the_database_comes_from_settings_and_keeps_its_password_out_of_logs(spa
     assert "made-up" not in repr(database)
 
 
+@pytest.mark.parametrize("name", ["database_full_refresh"])
+def test_a_database_query_runs_in_a_shared_folder_named_by_uri(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: tmp_path.as_uri())
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, odd_dir), spec_sql(query), odd_dir)
+    assert len(list(tmp_path.glob("database-*/telemetry"))) == 1
+
+
+def test_the_embedded_database_works_beside_a_shared_folder_that_only_spark_can_open(
+    spark, raw, tmp_path, monkeypatch
+):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: "viewfs://far/shared")
+    database = jdbc.Database.embedded(spark)
+    refresh_database(spark, str(raw), workspace.new_folder(spark, "processed"), database)
+    loaded = jdbc.jdbc_read(spark, database, "samples")
+    assert sorted(row.id for row in loaded.collect()) == [1, 2, 3, 4]
+
+
 def test_a_second_warehouse_run_uploads_nothing_and_survives_a_failure(
     spark, processed, tmp_path, monkeypatch
 ):
