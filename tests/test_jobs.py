@@ -112,7 +112,9 @@ def test_the_database_comes_from_settings_and_keeps_its_password_out_of_logs(spa
     assert "made-up" not in repr(database)
 
 
-@pytest.mark.parametrize("name", ["database_full_refresh", "jdbc_append", "jdbc_replace"])
+@pytest.mark.parametrize(
+    "name", ["database_full_refresh", "jdbc_append", "jdbc_replace", "load_processed_to_database"]
+)
 def test_a_database_query_runs_in_a_shared_folder_named_by_uri(
     spark, odd_dir, tmp_path, monkeypatch, name
 ):
